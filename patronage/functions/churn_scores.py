@@ -6,6 +6,7 @@ branches take longer to plan than to run and are too large for the JVM to compil
 
 import itertools
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,8 @@ from patronage.models.churn import FEATURES, LEAF, LogisticModel, TreeEnsemble,
 
 EFFECTS = tuple(f"{feature}_effect" for feature in FEATURES)
 
+_TreeWalk = Callable[[TreeEnsemble, TreeNode, np.ndarray], np.ndarray]
+
 
 def probability(margin: Column) -> Column:
     """The chance that belongs to log-odds."""
@@ -31,7 +34,7 @@ def logistic_margin(model: LogisticModel) -> Column:
 
 def tree_margin(trees: TreeEnsemble) -> Column:
     """Log-odds of churn: the sum of the leaves that the row reaches."""
-    return apply_kernel(partial(_margins, trees), FEATURES)
+    return apply_kernel(partial(_sum_over_trees, trees, _leaf_reached), FEATURES)
 
 
 def tree_effects(trees: TreeEnsemble) -> Column:
@@ -39,43 +42,53 @@ def tree_effects(trees: TreeEnsemble) -> Column:
     return apply_kernel(partial(_shapley_values, trees), FEATURES, ("base_value", *EFFECTS))
 
 
-def _margins(trees: TreeEnsemble, *features: np.ndarray) -> np.ndarray:
-    def reached(node: TreeNode) -> np.ndarray | float:
-        if node.feature == LEAF:
-            return node.leaf_value
-        yes, no = trees.children(node)
-        below = features[FEATURES.index(node.feature)] < node.threshold
-        return np.where(below, reached(yes), reached(no))
+def _sum_over_trees(trees: TreeEnsemble, walk: _TreeWalk, *columns: np.ndarray) -> np.ndarray:
+    """Rows between the same thresholds of a tree fare alike in it, so only one of them walks it."""
+    features, rows = np.stack(columns), np.arange(len(columns[0]))
+    total = 0.0
+    for root in trees.roots:
+        cell, cells = np.zeros(len(rows), np.int32), 1
+        for name, values in zip(FEATURES, features):
+            thresholds = {split.threshold for split in trees.splits(root) if split.feature == name}
+            cell, cells = cell * (len(thresholds) + 1), cells * (len(thresholds) + 1)
+            for threshold in thresholds:
+                cell += values < threshold
+        if cells > len(rows):
+            cell, cells = rows, len(rows)
+        walkers = np.zeros(cells, int)
+        walkers[cell] = rows
+        total += walk(trees, root, features[:, walkers]).take(cell, axis=-1)
+    return total
+
 
-    return sum(map(reached, trees.roots), np.zeros_like(features[0]))
+def _leaf_reached(trees: TreeEnsemble, node: TreeNode, features: np.ndarray) -> np.ndarray:
+    if node.feature == LEAF:
+        return np.full(features.shape[1], node.leaf_value)
+    yes, no = (_leaf_reached(trees, child, features) for child in trees.children(node))
+    return np.where(features[FEATURES.index(node.feature)] < node.threshold, yes, no)
 
 
-def _coalition_values(trees: TreeEnsemble, features: tuple[np.ndarray, ...]) -> np.ndarray:
-    """Margins indexed by one known-or-not flag per feature, then by row.
+def _leaf_expected(trees: TreeEnsemble, node: TreeNode, features: np.ndarray) -> np.ndarray:
+    """Values indexed by one known-or-not flag per feature, then by row.
 
     A split on a feature that is not known averages its children by their training weight.
     """
-
-    def expected(node: TreeNode) -> np.ndarray | float:
-        if node.feature == LEAF:
-            return node.leaf_value
-        yes, no = trees.children(node)
-        below = features[FEATURES.index(node.feature)] < node.threshold
-        share = np.stack([np.full(len(below), yes.cover / (yes.cover + no.cover)), below])
-        shape = [2 if name == node.feature else 1 for name in FEATURES]
-        otherwise = expected(no)
-        return otherwise + share.reshape(*shape, len(below)) * (expected(yes) - otherwise)
-
-    return sum(map(expected, trees.roots), np.zeros([2] * len(FEATURES) + [len(features[0])]))
-
-
-def _shapley_values(trees: TreeEnsemble, *features: np.ndarray) -> np.ndarray:
-    values = _coalition_values(trees, features)
-    effects = np.zeros((len(features), len(features[0])))
-    for order in itertools.permutations(range(len(features))):
-        known = [0] * len(features)
+    if node.feature == LEAF:
+        return np.full([2] * len(FEATURES) + [features.shape[1]], node.leaf_value)
+    axis, (left, right) = FEATURES.index(node.feature), trees.children(node)
+    yes, no = (_leaf_expected(trees, child, features).swapaxes(0, axis) for child in (left, right))
+    no[0] += left.cover / (left.cover + right.cover) * (yes[0] - no[0])
+    no[1] = np.where(features[axis] < node.threshold, yes[1], no[1])
+    return no.swapaxes(0, axis)
+
+
+def _shapley_values(trees: TreeEnsemble, *columns: np.ndarray) -> np.ndarray:
+    values = _sum_over_trees(trees, _leaf_expected, *columns)
+    effects = np.zeros((len(columns), len(columns[0])))
+    for order in itertools.permutations(range(len(columns))):
+        known = [0] * len(columns)
         for joining in order:
             before = values[tuple(known)]
             known[joining] = 1
             effects[joining] += values[tuple(known)] - before
-    return np.vstack([values[(0,) * len(features)], effects / math.factorial(len(features))])
+    return np.vstack([values[(0,) * len(columns)], effects / math.factorial(len(columns))])

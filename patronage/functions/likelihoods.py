@@ -1,43 +1,46 @@
-"""Log-likelihoods of the lifetime value models, as generated JVM code.
+"""Log-likelihoods of the lifetime value models.
 
-Both read a customer's history and the model's parameters from columns, so one pass over the
-customers can judge many parameter sets.
+Each is the sum of two parts. The first differs from customer to customer and is a Spark expression
+over the customer's history and the model's parameters. The second holds the Gamma functions, which
+Spark lacks; it depends on the repeat count ``x`` alone, so it is needed only once per count.
 """
 
-import math
+from math import lgamma
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STIRLING_SHIFT = 8
+from patronage.models.lifetime import PurchaseModel, SpendModel
 
 
-def log_gamma_sql(argument: str) -> str:
-    """SQL for ln Gamma of a positive number: Stirling's series after eight steps of recurrence."""
-    z = f"({argument} + {_STIRLING_SHIFT}D)"
-    square = f"({z} * {z})"
-    steps = " * ".join(f"({argument} + {step}D)" for step in range(_STIRLING_SHIFT))
-    series = f"(1D/12D - (1D/360D - (1D/1260D - 1D/1680D / {square}) / {square}) / {square}) / {z}"
-    return f"(({z} - 0.5D) * ln({z}) - {z} + {math.log(math.tau) / 2}D + {series} - ln({steps}))"
-
-
-def purchase_loglik() -> Column:
+def purchase_terms() -> Column:
     """BG/NBD (Fader, Hardie and Lee, 2005) for history ``x, tx, age`` under ``r, alpha, a, b``."""
-    gamma_terms = (
-        f"{log_gamma_sql('r + x')} - {log_gamma_sql('r')}"
-        f" + {log_gamma_sql('b + x')} - {log_gamma_sql('b')}"
-        f" - {log_gamma_sql('a + b + x')} + {log_gamma_sql('a + b')}"
-    )
-    still_active = f"{gamma_terms} + r * ln(alpha) - (r + x) * ln(alpha + age)"
+    still_active = F.expr("r * ln(alpha) - (r + x) * ln(alpha + age)")
     # The odds of having left after the last purchase overflow for busy customers, their log never.
-    log_odds = "(ln(a / (b + (x - 1D))) + (r + x) * ln((alpha + age) / (alpha + tx)))"
-    or_gone = f"greatest({log_odds}, 0D) + log1p(exp(-abs({log_odds})))"
-    return F.expr(f"{still_active} + CASE WHEN x > 0D THEN {or_gone} ELSE 0D END")
+    log_odds = F.expr("ln(a / (b + (x - 1))) + (r + x) * ln((alpha + age) / (alpha + tx))")
+    return still_active + F.when(F.col("x") > 0, log1p_exp(log_odds)).otherwise(0.0)
+
 
+def purchase_gamma_terms(model: PurchaseModel, x: int) -> float:
+    """The rest of the BG/NBD log-likelihood."""
+    r, _, a, b = model
+    return _log_rising(r, x) + _log_rising(b, x) - _log_rising(a + b, x)
 
-def spend_loglik() -> Column:
+
+def spend_terms() -> Column:
     """Gamma-Gamma (Fader and Hardie, 2013) for ``x`` purchases of mean ``m`` under ``p, q, v``."""
-    return F.expr(
-        f"{log_gamma_sql('p * x + q')} - {log_gamma_sql('p * x')} - {log_gamma_sql('q')}"
-        " - q * log1p(x * m / v) - p * x * log1p(v / (x * m)) - ln(m)"
-    )
+    return F.expr("-q * log1p(x * m / v) - p * x * log1p(v / (x * m)) - ln(m)")
+
+
+def spend_gamma_terms(model: SpendModel, x: int) -> float:
+    """The rest of the Gamma-Gamma log-likelihood."""
+    return _log_rising(model.p * x, model.q) - lgamma(model.q)
+
+
+def log1p_exp(value: Column) -> Column:
+    """``ln(1 + exp(value))`` without overflow."""
+    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
+
+
+def _log_rising(start: float, steps: float) -> float:
+    return lgamma(start + steps) - lgamma(start)

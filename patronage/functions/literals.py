@@ -19,13 +19,13 @@ def mapped(key: Column | str, mapping: Mapping[Any, str]) -> Column:
     return entries[F.col(key) if isinstance(key, str) else key]
 
 
-def records_literal(records: Sequence[Mapping[str, Any]], fields: str) -> Column:
-    """A constant array of structs.
+def array_literal(values: Sequence[Any], element_type: str) -> Column:
+    """A constant array of numbers, or of structs given as dictionaries.
 
-    Its values stay out of the generated code, so a plan that is run again with other records
+    Its values stay out of the generated code, so a plan that is run again with other values
     reuses its compiled stages.
     """
-    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

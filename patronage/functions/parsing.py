@@ -10,6 +10,12 @@ _NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,4})?\s*\z"
 _SHORT_NUMBER_BYTES = 7
 _ISO_DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 _CUSTOMER_ID = r"^\d+(\.0)?\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def once(value: Column) -> Column:
+    """``value`` as a column of its own, which later filters read instead of computing it again."""
+    return F.explode(F.array(value))
 
 
 def parse_decimal(text: Column, decimal_type: str) -> Column:
@@ -53,3 +59,24 @@ def parse_invoice_time(text: Column, time_format: str = INVOICE_TIME_FORMAT) ->
 def parse_request_date(text: Column) -> Column:
     """A real date written year-month-day with nothing around it; zero padding is optional."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+
+
+def parse_json_object(text: Column, fields: str) -> Column:
+    """A struct of ``fields``, if the text is one strict JSON object and nothing more.
+
+    Spark stops reading at the end of the first value. So the text is read as the first element of an
+    array whose second element holds the text's digest, which the text cannot have supplied itself.
+    """
+    digest = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", _STRICT_JSON)
+
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)["_seal"] == digest, F.get(pair, 0))
+
+    return F.transform(F.array(parsed), unsealed)[0]
+
+
+def json_text(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for a number or any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -12,6 +12,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
+def month_end(time: Column | str) -> Column:
+    """The last day of the UTC calendar month of a timestamp."""
+    return F.last_day(utc_date(time))
+
+
 def window_start(time: Column | str, seconds: int) -> Column:
     """The start of the clock-aligned window of ``seconds`` that holds a timestamp."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / seconds) * seconds)

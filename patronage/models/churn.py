@@ -1,6 +1,6 @@
 """The two churn models."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,3 +47,17 @@ class TreeEnsemble:
     def children(self, split: TreeNode) -> tuple[TreeNode, TreeNode]:
         """The nodes for values below the threshold and for all others."""
         return self.nodes[split.yes_id], self.nodes[split.no_id]
+
+    def splits(self, node: TreeNode) -> Iterator[TreeNode]:
+        """Every split at or below a node."""
+        if node.feature != LEAF:
+            yield node
+            for child in self.children(node):
+                yield from self.splits(child)
+
+
+class ChurnModels(NamedTuple):
+    """The baseline and the main model, trained on the same rows."""
+
+    logistic: LogisticModel
+    trees: TreeEnsemble

@@ -4,27 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.parsing import parse_customer_id, parse_decimal
+from patronage.sources.tables import LINE_FIELDS
 
 EXPORT_ENCODING = "ISO-8859-1"
 
-# The fields of an export, in the order of its header. They are taken by position, so it does not
-# matter whether the header says "Customer ID" or "CustomerID".
-EXPORT_FIELDS = (
-    "invoice",
-    "stock_code",
-    "description",
-    "quantity",
-    "invoice_date",
-    "price",
-    "customer_id",
-    "country",
-)
-EXPORT_SCHEMA = ", ".join(f"{name} string" for name in EXPORT_FIELDS)
+# Fields are taken by position, so the header may say "Customer ID" or "CustomerID".
+EXPORT_SCHEMA = ", ".join(f"{name} string" for name in LINE_FIELDS)
 
 # A field is quoted if it starts with a quote; only then may it hold commas and line breaks.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_TOO_MANY_FIELDS = rf"\A(?:{_FIELD},){{{len(EXPORT_FIELDS)}}}"
+_TOO_MANY_FIELDS = rf"\A(?:{_FIELD},){{{len(LINE_FIELDS)}}}"
 
 _DIALECT = {
     "escape": '"',

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from patronage.errors import ArtifactError
 from patronage.functions.literals import small_table
-from patronage.models.churn import FEATURES, LEAF, LogisticModel, TreeEnsemble, TreeNode
+from patronage.models.churn import FEATURES, LEAF, ChurnModels, LogisticModel, TreeEnsemble, TreeNode
 from patronage.models.lifetime import Fit, LifetimeModels, PurchaseModel, SpendModel
 from patronage.models.scaling import Scaling
 from patronage.models.segments import Center
+from patronage.runtime import concurrently
 from patronage.sources.outputs import OutputFolder
 from patronage.sources.tables import CHURN_TREES, LTV_MODELS, SEGMENT_CENTERS
 
@@ -69,6 +71,11 @@ def save_fit(folder: OutputFolder, fit: Fit) -> DataFrame:
     return _save(folder, name, [(*fit.model, *outcome)], schema)
 
 
+def save_fits(folder: OutputFolder, fits: Sequence[Fit]) -> None:
+    """Save the purchase model and the spend model."""
+    concurrently(folder.spark, *(partial(save_fit, folder, fit) for fit in fits))
+
+
 def load_purchase_model(folder: OutputFolder) -> PurchaseModel:
     """The purchase model that a build saved."""
     return _load_parameters(folder, PURCHASE_MODEL, PurchaseModel)
@@ -103,6 +110,17 @@ def load_logistic(folder: OutputFolder) -> LogisticModel:
     return LogisticModel(scaling, row.intercept, tuple(row.weights))
 
 
+def save_churn_models(folder: OutputFolder, models: ChurnModels) -> None:
+    """Save the logistic baseline and the boosted trees."""
+    saves = (partial(save_logistic, folder, models.logistic), partial(save_trees, folder, models.trees))
+    concurrently(folder.spark, *saves)
+
+
+def load_churn_models(folder: OutputFolder) -> ChurnModels:
+    """The two churn models that a build saved."""
+    return ChurnModels(load_logistic(folder), load_trees(folder))
+
+
 def save_centers(folder: OutputFolder, centers: Sequence[Center]) -> DataFrame:
     """Save cluster centres in the shape of the ``segment_centers`` table."""
     rows = [(center.cluster_id, *center.location, *center.scales) for center in centers]

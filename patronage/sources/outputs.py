@@ -1,15 +1,20 @@
 """The folder in which a job keeps its tables."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage.functions.literals import small_table
 from patronage.runtime import concurrently, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 class OutputFolder:
     """Named Parquet tables below one root. Writing a table never touches anything beside it.
@@ -25,30 +30,55 @@ class OutputFolder:
         """Where the table lies."""
         return f"{self.root}/{name}"
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table that was written earlier."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+    def subfolder(self, name: str) -> "OutputFolder":
+        """A folder of its own below this one."""
+        return OutputFolder(self.spark, self.path(name))
 
-    def replace(self, name: str, table: DataFrame) -> DataFrame:
+    def read(self, name: str, schema: str) -> DataFrame:
+        """A table that was written earlier; empty if it was not."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return small_table(self.spark, [], schema)
+
+    def replace(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table in place of an earlier one, and return it as stored."""
-        table.write.mode("overwrite").parquet(self.path(name))
+        writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def replace_small(self, name: str, table: DataFrame) -> DataFrame:
         """Write a model or a report, whose size does not depend on the data, as a single file."""
         return self.replace(name, table.coalesce(1) if table.isLocal() else table.repartition(1))
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_batch(
+        self, name: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write one numbered batch of a table, and leave its other batches alone."""
+        return self.replace(f"{name}/batch_id={batch_id}", rows, partition_by)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Write several tables side by side."""
-        concurrently(self.spark, *(partial(self.replace, *entry) for entry in tables.items()))
+        return concurrently(self.spark, *(partial(self.replace, *entry) for entry in tables.items()))
 
     def append(self, name: str, table: DataFrame) -> None:
         """Add rows to a table."""
         table.write.mode("append").parquet(self.path(name))
 
+    def report(self, **summaries: DataFrame) -> list[DataFrame]:
+        """Write summaries of a few rows each below ``reports``, and log them."""
+        return concurrently(self.spark, *(partial(self._report, *entry) for entry in summaries.items()))
 
-class BatchedTable:
+    def _report(self, name: str, summary: DataFrame) -> DataFrame:
+        stored = self.replace_small(f"reports/{name}", summary)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s: %s", name, [row.asDict() for row in stored.collect()])
+        return stored
+
+
+class BatchedTable(NamedTuple):
     """A table that grows by numbered batches, each in its own ``batch_id=<n>`` partition.
 
     Writing a batch again replaces it, so a job that stopped midway can simply repeat the batch.
@@ -56,24 +86,24 @@ class BatchedTable:
     the table is read. A batch therefore costs what it changes, however large the table is.
     """
 
-    def __init__(self, folder: OutputFolder, name: str, schema: str, keys: Sequence[str] = ()):
-        self.folder, self.name, self.schema, self.keys = folder, name, schema, tuple(keys)
+    name: str
+    schema: str
+    keys: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return StructType.fromDDL(self.schema).names
+
+    def write(self, folder: OutputFolder, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch, and return it as stored."""
-        return self.folder.replace(f"{self.name}/batch_id={batch_id}", rows)
+        return folder.replace_batch(self.name, rows.select(self.columns()), batch_id, self.partition_by)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, folder: OutputFolder, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the batch with that number."""
-        try:
-            rows = self.folder.read(self.name, f"{self.schema}, batch_id bigint")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return small_table(self.folder.spark, [], self.schema)
+        rows, columns = folder.read(self.name, f"{self.schema}, batch_id bigint"), self.columns()
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
-        columns = [name for name in rows.columns if name != "batch_id"]
         if self.keys:
             values = [name for name in columns if name not in self.keys]
             latest = (F.max_by(name, "batch_id").alias(name) for name in values)

@@ -4,12 +4,28 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What an invoice line consists of, in the order of an export's header.
+LINE_FIELDS = (
+    "invoice",
+    "stock_code",
+    "description",
+    "quantity",
+    "invoice_date",
+    "price",
+    "customer_id",
+    "country",
+)
+
 
 class Table(NamedTuple):
-    """A Parquet table, stored as one file or as a folder of files."""
+    """A Parquet table, stored as one file or as a folder of files.
+
+    Rows with the same ``delivery_id`` are copies of one message that was delivered several times.
+    """
 
     name: str
     schema: str
+    delivery_id: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -19,6 +35,10 @@ class Table(NamedTuple):
         """The table's rows, typed as declared."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_once(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """One row for each message, however often it was delivered."""
+        return self.read(spark, data_dir).dropDuplicates([self.delivery_id])
+
 
 INVOICE_LINES = Table(
     "invoice_lines",
@@ -32,13 +52,15 @@ SCORE_REQUESTS = Table(
     "score_requests",
     "request_id bigint, received_at timestamp, client_address string, first_purchase_date string,"
     " last_purchase_date string, total_orders bigint, total_spent double",
+    "request_id",
 )
 REQUEST_MESSAGES = Table(
     "request_messages",
     "message_id bigint, received_at timestamp, client_address string, payload string",
+    "message_id",
 )
 LOOKUP_REQUESTS = Table(
-    "lookup_requests", "lookup_id bigint, received_at timestamp, customer_id bigint"
+    "lookup_requests", "lookup_id bigint, received_at timestamp, customer_id bigint", "lookup_id"
 )
 LTV_MODELS = Table(
     "ltv_models",
@@ -54,3 +76,16 @@ SEGMENT_CENTERS = Table(
     "cluster_id bigint, recency_center double, frequency_center double, monetary_center double,"
     " recency_scale double, frequency_scale double, monetary_scale double",
 )
+
+# The two tables that jobs write for other jobs.
+CLEAN_LINE_SCHEMA = (
+    "invoice string, stock_code string, description string, quantity decimal(12,3),"
+    " invoice_date timestamp, price decimal(18,2), customer_id bigint, country string,"
+    " total_price decimal(31,5)"
+)
+MATRIX_SCHEMA = (
+    "customer_id bigint, recency int, frequency bigint, monetary double, r_score int, f_score int,"
+    " m_score int, rfm_score string, cluster_id bigint, segment string, predicted_ltv double,"
+    " last_purchase_date timestamp, churned int, churn_probability double, action_code string,"
+    " action_label string, action string"
+)
