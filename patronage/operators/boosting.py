@@ -56,9 +56,10 @@ def fit_boosted_trees(rows: DataFrame, settings: Boosting = DEFAULT_BOOSTING) ->
 
 
 def _bin_edges(rows: DataFrame, bins: int) -> dict[str, list[float]]:
+    """Each bin ends a hair above a quantile, so that no rounding moves a customer across an edge."""
     keyed = rows.withColumn("spread", F.spark_partition_id())
     return {
-        name: sorted({edge.last_value for edge in edges[1:-1]})
+        name: sorted({edge.last_value + 1e-6 * (1 + abs(edge.last_value)) for edge in edges[1:-1]})
         for name, edges in exact_quantiles(keyed, FEATURES, bins, key="spread").items()
     }
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Up to this many 8-byte key hashes are broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Salts are hashed to tasks, so it takes several per task for each to get a like share.
+_SALTS_PER_TASK = 16
+
 
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Left-join ``rows`` to a ``table`` with unique ``keys``, however often a key is asked for.
@@ -15,8 +18,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id
     The rows of a key are spread over all tasks by their ``row_id``. A row of the table is copied
     only to the tasks that ask for it, so keys that are rarely asked for cost nothing extra.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(tasks)))
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 

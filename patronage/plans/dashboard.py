@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import dashboard, segments
 from patronage.plans import inputs
-from patronage.plans.decisions import advised_customers, rescore_decision_matrix
+from patronage.plans.decisions import rescore_decision_matrix
 from patronage.sources.model_store import stored_centers
 from patronage.sources.outputs import OutputFolder
 
@@ -17,7 +17,7 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per recommended action, for the action chart."""
-    return dashboard.action_counts(advised_customers(spark, data_dir))
+    return dashboard.action_counts(inputs.advised_customers(spark, data_dir))
 
 
 def retain_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def publish_dashboard(matrix: DataFrame, folder: OutputFolder) -> DataFrame:
 
 def _advised_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     centers = stored_centers(spark, data_dir)
-    return segments.segmented(advised_customers(spark, data_dir), centers)
+    return segments.segmented(inputs.advised_customers(spark, data_dir), centers)

@@ -87,7 +87,7 @@ def rescore_decision_matrix(
 
 def action_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's place in the grid of value and risk, and the action that belongs to it."""
-    return advised_customers(spark, data_dir).select(
+    return inputs.advised_customers(spark, data_dir).select(
         "customer_id",
         "predicted_ltv",
         "churn_probability",
@@ -106,9 +106,3 @@ def action_matrix_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.with_action(scored, approximate_median(valued, "predicted_ltv")).selectExpr(
         "customer_id", "predicted_ltv", "churn_probability", "ltv_median AS ltv_cut", "action_code"
     )
-
-
-def advised_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profiles with value, risk and action under the stored models."""
-    trees = model_store.stored_trees(spark, data_dir)
-    return decisions.advise(materialize(inputs.valued_customers(spark, data_dir)), trees)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import cleaning, customers, lifetime
-from patronage.sources.model_store import stored_lifetime_models
+from patronage.operators import cleaning, customers, decisions, lifetime
+from patronage.runtime import materialize
+from patronage.sources.model_store import stored_lifetime_models, stored_trees
 from patronage.sources.tables import INVOICE_LINES
 
 
@@ -21,3 +22,9 @@ def valued_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles with their ``predicted_ltv`` under the current stored models."""
     models = stored_lifetime_models(spark, data_dir)
     return lifetime.with_lifetime_value(profiles(spark, data_dir), models)
+
+
+def advised_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles with value, risk and action under the stored models."""
+    trees = stored_trees(spark, data_dir)
+    return decisions.advise(materialize(valued_customers(spark, data_dir)), trees)

@@ -12,7 +12,7 @@ from patronage.operators.requests import REQUEST_FIELDS, check_requests, parse_m
 from patronage.operators.scoring import ANSWER_COLUMNS, Scorer
 from patronage.plans import inputs
 from patronage.plans.decisions import DECISION_MATRIX, build_decision_matrix, rescore_decision_matrix
-from patronage.plans.startup import saved_scorer, stored_scorer
+from patronage.plans.startup import load_build, saved_scorer, stored_scorer
 from patronage.runtime import materialize
 from patronage.sources.model_store import save_trees, stored_lifetime_models, stored_trees
 from patronage.sources.outputs import OutputFolder
@@ -71,6 +71,11 @@ def serve_requests(
     return _answer(data_dir, saved_scorer(OutputFolder(spark, build_dir), folder), folder)
 
 
+def check_health(spark: SparkSession, build_dir: str) -> DataFrame:
+    """Whether a saved build can answer requests, whether it would fall back, and what is missing."""
+    return load_build(OutputFolder(spark, build_dir)).health(spark)
+
+
 def build_and_serve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and save fresh models and a matrix, then answer the requests from what was saved."""
     root = OutputFolder(spark, output_dir).root
