@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from patronage.errors import PatronageError
 from patronage.plans import (
+    backtests,
     churn,
     dashboard,
     decisions,
@@ -32,6 +33,7 @@ _MODULES = (
     lifetime,
     churn,
     training,
+    backtests,
     dashboard,
     serving,
     sales,
@@ -48,17 +50,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 _ARGUMENTS = {
-    "data_dir": ("data_dir", {"help": "folder of the input tables"}),
-    "build_dir": ("build_dir", {"help": "output folder of build_decision_matrix"}),
-    "output_dir": ("--output-dir", {"help": "folder for the tables that the job writes"}),
-    "from_csv": ("--from-csv", {"action": "store_true", "help": "data_dir holds CSV exports"}),
+    "data_dir": {"help": "folder of the input tables"},
+    "build_dir": {"help": "output folder of build_decision_matrix"},
+    "output_dir": {"help": "folder for the tables that the job writes"},
+    "from_csv": {"action": "store_true", "help": "data_dir holds CSV exports"},
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and show or save its result."""
     options = vars(_parser().parse_args(arguments))
-    job, master, result_path = JOBS[options.pop("job")], options.pop("master"), options.pop("result")
+    job = JOBS[options.pop("job")]
+    master, result_path = options.pop("master"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger = logging.getLogger("patronage")
     logger.setLevel(logging.INFO)
@@ -80,10 +83,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
-        for parameter in inspect.signature(job).parameters:
-            if parameter in _ARGUMENTS:
-                flag, settings = _ARGUMENTS[parameter]
-                command.add_argument(flag, **settings)
-        command.add_argument("--result", help="save the result to this new path instead of showing it")
+        for key, parameter in inspect.signature(job).parameters.items():
+            if key in _ARGUMENTS:
+                required = parameter.default is parameter.empty
+                flag = key if required else f"--{key.replace('_', '-')}"
+                command.add_argument(flag, **_ARGUMENTS[key])
+        command.add_argument("--result", help="save the result to this new Parquet path")
         command.add_argument("--master", help="Spark master, unless spark-submit has set one")
     return parser

@@ -9,6 +9,7 @@ DISTANCE_DECIMALS = 6
 
 _LEAF_POINTS = 12
 _QUERIES_AT_ONCE = 1024
+_ROUNDING_ERROR = 1e-12
 
 
 class Boxes(NamedTuple):
@@ -22,19 +23,25 @@ class Boxes(NamedTuple):
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The box that holds each point."""
-        return self.within_reach(points, np.full(len(points), -np.inf))[1]
+        turned, box = _turn(points), np.zeros(len(points), int)
+        for axes, cuts in self.levels:
+            box = 2 * box + (turned[np.arange(len(points)), axes[box]] >= cuts[box])
+        return box
 
     def within_reach(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's index and a box that holds it or is no further than its reach."""
-        turned, reach = _turn(points), reach + 1e-12 * np.abs(points).sum(axis=1)
-        point, box, gaps = np.arange(len(points)), np.zeros(len(points), int), np.zeros_like(points)
+        turned, reach = _turn(points), reach + _ROUNDING_ERROR * np.abs(points).sum(axis=1)
+        point, box = np.arange(len(points)), np.zeros(len(points), int)
+        # For each pair, how far the point lies outside the box along each axis.
+        gaps = np.zeros_like(points)
         for axes, cuts in self.levels:
             offset = turned[point, axes[box]] - cuts[box]
-            beyond = np.where(np.arange(gaps.shape[1]) == axes[box, None], offset[:, None], gaps)
-            crosses = np.linalg.norm(beyond, axis=1) <= reach[point]
-            near = 2 * box + (offset >= 0)
-            point, box = np.append(point, point[crosses]), np.append(near, near[crosses] ^ 1)
-            gaps = np.vstack([gaps, beyond[crosses]])
+            near_half, far_half = 2 * box + (offset >= 0), 2 * box + (offset < 0)
+            far_gaps = gaps.copy()
+            far_gaps[np.arange(len(point)), axes[box]] = offset
+            crosses = np.linalg.norm(far_gaps, axis=1) <= reach[point]
+            point, box = np.append(point, point[crosses]), np.append(near_half, far_half[crosses])
+            gaps = np.vstack([gaps, far_gaps[crosses]])
         return point, box
 
 
@@ -42,20 +49,20 @@ def cut_into_boxes(points: np.ndarray, least: int) -> tuple[Boxes, np.ndarray]:
     """Boxes of at least ``least`` points, and each box's point indexes, padded with -1."""
     turned, count = _turn(points), len(points)
     levels, order, bounds = [], np.arange(count), np.array([0, count])
-    while count >= 2 * least * (len(bounds) - 1):
+    while count >= least * (halves := 2 ** (len(levels) + 1)):
         placed, starts = turned[order], bounds[:-1]
-        axes = (np.maximum.reduceat(placed, starts) - np.minimum.reduceat(placed, starts)).argmax(1)
-        box = np.repeat(np.arange(len(starts)), np.diff(bounds))
+        widths = np.maximum.reduceat(placed, starts) - np.minimum.reduceat(placed, starts)
+        axes, box = widths.argmax(axis=1), np.repeat(np.arange(len(starts)), np.diff(bounds))
         order = order[np.lexsort((placed[np.arange(count), axes[box]], box))]
-        bounds = np.arange(2 * len(starts) + 1) * count // (2 * len(starts))
-        below, above = turned[order[bounds[1::2] - 1], axes], turned[order[bounds[1::2]], axes]
-        levels.append((axes, (below + above) / 2))
+        bounds = np.arange(halves + 1) * count // halves
+        middles = bounds[1::2]
+        levels.append((axes, (turned[order[middles - 1], axes] + turned[order[middles], axes]) / 2))
     slots = bounds[:-1, None] + np.arange(np.diff(bounds).max())
     return Boxes(levels), np.where(slots < bounds[1:, None], order.take(slots, mode="clip"), -1)
 
 
 def nearest(
-    queries: np.ndarray, points: np.ndarray, ids: np.ndarray, count: int, limits: np.ndarray
+    queries: np.ndarray, limits: np.ndarray, points: np.ndarray, ids: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the indexes and distances of the ``count`` nearest points within its limit.
 
@@ -65,29 +72,38 @@ def nearest(
     contents = np.where(members[..., None] >= 0, points[members], np.nan)
     found, distances = np.zeros((len(queries), count), int), np.full((len(queries), count), np.inf)
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        asking, limit = (values[first : first + _QUERIES_AT_ONCE] for values in (queries, limits))
+        block = slice(first, first + _QUERIES_AT_ONCE)
+        asking, limit = queries[block], limits[block]
         if len(points) >= count:
-            at_home = np.linalg.norm(contents[leaves.home(asking)] - asking[:, None], axis=2)
+            at_home = _distances(asking, contents[leaves.home(asking)])
             limit = np.minimum(limit, np.sort(at_home)[:, count - 1])
+
         reach = with_ties(limit)
         query, leaf = leaves.within_reach(asking, reach)
-        apart = np.linalg.norm(contents[leaf] - asking[query, None], axis=2)
+        apart = _distances(asking[query], contents[leaf])
         pair, slot = np.nonzero(apart <= reach[query, None])
         query, point, apart = query[pair], members[leaf[pair], slot], apart[pair, slot]
+
         order = np.lexsort((ids[point], apart.round(DISTANCE_DECIMALS), query))
         place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        order, place = order[place < count], place[place < count]
-        found[first + query[order], place] = point[order]
-        distances[first + query[order], place] = apart[order]
+        kept, place = order[place < count], place[place < count]
+        found[block][query[kept], place] = point[kept]
+        distances[block][query[kept], place] = apart[kept]
     return found, distances
 
 
 def with_ties(distance: np.ndarray) -> np.ndarray:
     """A distance widened to take in every other that rounds to the same value."""
-    return distance * (1 + 1e-12) + 2 * 10.0**-DISTANCE_DECIMALS
+    return distance * (1 + _ROUNDING_ERROR) + 10.0**-DISTANCE_DECIMALS
+
+
+def _distances(queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    gaps = leaves - queries[:, None]
+    return np.sqrt(np.einsum("qpd,qpd->qp", gaps, gaps))
 
 
 def _turn(points: np.ndarray) -> np.ndarray:
+    """A fixed rotation by angles that no data is likely to line up with."""
     size = points.shape[1]
     rotation = np.linalg.qr(np.cos(np.arange(1, size * size + 1) ** 2).reshape(size, size)).Q
-    return (points[:, :, None] * rotation).sum(axis=1)
+    return np.einsum("pd,de->pe", points, rotation)

@@ -26,14 +26,15 @@ FALLBACK_GROWTH = 1.2
 FALLBACK_FIXED_SHARE = 0.6
 FALLBACK_IDLE_SHARE = 0.4
 
-_TIMING = ("repeat_count", "repeat_recency", "age_days")
+TIMING_COLUMNS = ("repeat_count", "repeat_recency", "age_days")
+
 _MAX_SERIES_TERMS = 600
 _MAX_CANCELLATION = 1e4
 
 
 def expected_purchases(model: PurchaseModel, days: float = FORECAST_DAYS) -> Column:
     """Purchases expected within ``days``; finite for all positive parameters."""
-    return apply_kernel(partial(forecast_purchases, model, days), _TIMING)
+    return apply_kernel(partial(forecast_purchases, model, days), TIMING_COLUMNS)
 
 
 def expected_spend(model: SpendModel) -> Column:
@@ -54,7 +55,7 @@ def discounted_value(
             total, earlier = total + (so_far - earlier) / (1 + discount) ** month, so_far
         return total
 
-    return expected_spend(models.spend) * apply_kernel(discounted_purchases, _TIMING)
+    return expected_spend(models.spend) * apply_kernel(discounted_purchases, TIMING_COLUMNS)
 
 
 def fallback_value() -> Column:
@@ -63,6 +64,11 @@ def fallback_value() -> Column:
     return FALLBACK_GROWTH * F.col("monetary") * (FALLBACK_FIXED_SHARE + FALLBACK_IDLE_SHARE * idle)
 
 
+def in_cents(money: Column) -> Column:
+    """An amount as callers are told it."""
+    return F.round(money, 2)
+
+
 def forecast_purchases(
     model: PurchaseModel, days: float, x: np.ndarray, tx: np.ndarray, age: np.ndarray
 ) -> np.ndarray:

@@ -64,8 +64,8 @@ def parse_request_date(text: Column) -> Column:
 def parse_json_object(text: Column, fields: str) -> Column:
     """A struct of ``fields``, if the text is one strict JSON object and nothing more.
 
-    Spark stops reading at the end of the first value. So the text is read as the first element of an
-    array whose second element holds the text's digest, which the text cannot have supplied itself.
+    Spark stops reading at the end of the first value. So the text is read as the first element of
+    an array whose second element holds the text's digest, which the text cannot have supplied.
     """
     digest = F.md5(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), digest, F.lit('"}]'))

@@ -15,9 +15,8 @@ def apply_kernel(
 
     The result is a double, or a struct of doubles if the kernel returns one array per field.
     """
-    struct = ", ".join(f"{name} double" for name in fields)
 
-    @F.arrow_udf(f"struct<{struct}>" if fields else "double")
+    @F.arrow_udf(f"struct<{double_fields(fields)}>" if fields else "double")
     def batch_kernel(*arrays: pa.Array) -> pa.Array:
         result = kernel(*(array.to_numpy(zero_copy_only=False) for array in arrays))
         return pa.StructArray.from_arrays(list(result), fields) if fields else pa.array(result)
@@ -28,3 +27,8 @@ def apply_kernel(
 def as_matrix(batch: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """The given columns side by side as floats, one row per row."""
     return np.column_stack([np.asarray(batch[name], dtype=float) for name in columns])
+
+
+def double_fields(names: Sequence[str]) -> str:
+    """The part of a schema that declares these columns as doubles."""
+    return ", ".join(f"{name} double" for name in names)

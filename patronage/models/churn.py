@@ -44,6 +44,13 @@ class TreeEnsemble:
         roots = (node for node in self.nodes.values() if node.node_depth == 0)
         self.roots = sorted(roots, key=lambda node: node.tree_id)
 
+    def is_whole(self) -> bool:
+        """Whether there is a tree, every child exists and every split is on a known feature."""
+        return bool(self.roots) and all(
+            node.feature in (*FEATURES, LEAF) and {node.yes_id, node.no_id} <= self.nodes.keys()
+            for node in self.nodes.values()
+        )
+
     def children(self, split: TreeNode) -> tuple[TreeNode, TreeNode]:
         """The nodes for values below the threshold and for all others."""
         return self.nodes[split.yes_id], self.nodes[split.no_id]

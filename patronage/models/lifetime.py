@@ -39,3 +39,15 @@ class Fit:
     passes: int
     converged: bool
     time_scale: float | None = None
+
+
+class LifetimeFits(NamedTuple):
+    """The fits of both models to the same customers."""
+
+    purchase: Fit
+    spend: Fit
+
+    @property
+    def models(self) -> LifetimeModels:
+        """The fitted parameters alone."""
+        return LifetimeModels(self.purchase.model, self.spend.model)

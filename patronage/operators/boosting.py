@@ -6,13 +6,13 @@ hundreds of passes then read a table whose size is bounded by the bins, not by t
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.models import DEFAULT_SEED
@@ -20,6 +20,8 @@ from patronage.models.churn import FEATURES, LABEL, LEAF, TreeEnsemble, TreeNode
 from patronage.operators.quantiles import exact_quantiles
 from patronage.runtime import materialize, scratch_folder
 
+_Edges = Mapping[str, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -38,10 +40,6 @@ DEFAULT_BOOSTING = Boosting()
 def fit_boosted_trees(rows: DataFrame, settings: Boosting = DEFAULT_BOOSTING) -> TreeEnsemble:
     """Trees that predict the label from the features, in the form in which they are stored."""
     edges = _bin_edges(rows, settings.bins)
-    bins = [f"{name}_bin" for name in FEATURES]
-    splits = [[-math.inf, *edges[name], math.inf] for name in FEATURES]
-    binned = Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=bins).transform(rows)
-    cells = materialize(binned.groupBy(*bins, LABEL).count().sortWithinPartitions(*bins, LABEL))
     estimator = GBTClassifier(
         labelCol=LABEL,
         weightCol="count",
@@ -51,45 +49,52 @@ def fit_boosted_trees(rows: DataFrame, settings: Boosting = DEFAULT_BOOSTING) ->
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    fitted = estimator.fit(cells.withColumn("features", array_to_vector(F.array(*bins))))
+    fitted = estimator.fit(materialize(_weighted_cells(rows, edges)))
     return _as_ensemble(rows.sparkSession, fitted, edges)
 
 
-def _bin_edges(rows: DataFrame, bins: int) -> dict[str, list[float]]:
-    """Each bin ends a hair above a quantile, so that no rounding moves a customer across an edge."""
-    keyed = rows.withColumn("spread", F.spark_partition_id())
+def _bin_edges(rows: DataFrame, bins: int) -> _Edges:
+    """Each bin ends a hair above a quantile, so that no rounding moves a customer over an edge."""
+    keyed = rows.withColumn("origin", F.spark_partition_id())
     return {
         name: sorted({edge.last_value + 1e-6 * (1 + abs(edge.last_value)) for edge in edges[1:-1]})
-        for name, edges in exact_quantiles(keyed, FEATURES, bins, key="spread").items()
+        for name, edges in exact_quantiles(keyed, FEATURES, bins, key="origin").items()
     }
 
 
+def _weighted_cells(rows: DataFrame, edges: _Edges) -> DataFrame:
+    bins = [f"{name}_bin" for name in FEATURES]
+    splits = [[-math.inf, *edges[name], math.inf] for name in FEATURES]
+    binning = Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=bins)
+    cells = binning.transform(rows).groupBy(*bins, LABEL).count()
+    # In a fixed order the sums round alike on every run, so equally good splits tie alike.
+    ordered = cells.sortWithinPartitions(*bins, LABEL)
+    return ordered.select(array_to_vector(F.array(*bins)).alias("features"), LABEL, "count")
+
+
 def _as_ensemble(
-    spark: SparkSession, fitted: GBTClassificationModel, edges: Mapping[str, Sequence[float]]
+    spark: SparkSession, fitted: GBTClassificationModel, edges: _Edges
 ) -> TreeEnsemble:
     """Python sees the nodes of an MLlib model only in its saved form."""
     path = scratch_folder(spark)
     fitted.save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
-    ids = {key: number for number, key in enumerate(sorted((row.treeID, row.id) for row in saved))}
-    weights = fitted.treeWeights
-
-    nodes, depths = [], {}
-    for row in sorted(saved, key=lambda row: ids[row.treeID, row.id]):
-        node = _as_node(row, ids, edges, weights[row.treeID])
-        nodes.append(node._replace(node_depth=depths.get(node.node_id, 0)))
-        depths[node.yes_id] = depths[node.no_id] = nodes[-1].node_depth + 1
-    return TreeEnsemble(nodes)
-
-
-def _as_node(
-    row: Row, ids: Mapping[tuple[int, int], int], edges: Mapping[str, Sequence[float]], weight: float
-) -> TreeNode:
-    own, cover = ids[row.treeID, row.id], row.impurityStats[0]
-    if row.leftChild < 0:
-        # MLlib's trees add up to half the log-odds.
-        return TreeNode(own, row.treeID, 0, LEAF, 0.0, own, own, 2 * weight * row.prediction, cover)
-    feature = FEATURES[row.split.featureIndex]
-    threshold = edges[feature][math.floor(row.split.leftCategoriesOrThreshold[0])]
-    yes, no = ids[row.treeID, row.leftChild], ids[row.treeID, row.rightChild]
-    return TreeNode(own, row.treeID, 0, feature, threshold, yes, no, 0.0, cover)
+    rows = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
+    saved = {(row.treeID, row.id): row for row in rows}
+    ids = {key: number for number, key in enumerate(sorted(saved))}
+    # MLlib's trees add up to half the log-odds.
+    weights = [2 * weight for weight in fitted.treeWeights]
+
+    def subtree(tree: int, node: int, depth: int) -> Iterator[TreeNode]:
+        row, own = saved[tree, node], ids[tree, node]
+        value, cover = weights[tree] * row.prediction, row.impurityStats[0]
+        if row.leftChild < 0:
+            yield TreeNode(own, tree, depth, LEAF, 0.0, own, own, value, cover)
+            return
+        feature = FEATURES[row.split.featureIndex]
+        threshold = edges[feature][math.floor(row.split.leftCategoriesOrThreshold[0])]
+        yes, no = ids[tree, row.leftChild], ids[tree, row.rightChild]
+        yield TreeNode(own, tree, depth, feature, threshold, yes, no, 0.0, cover)
+        yield from subtree(tree, row.leftChild, depth + 1)
+        yield from subtree(tree, row.rightChild, depth + 1)
+
+    return TreeEnsemble(node for tree in range(len(weights)) for node in subtree(tree, 0, 0))

@@ -4,7 +4,9 @@ A line must name a customer, have a positive quantity and price, and be neither
 Of equal lines one is kept, and its date must be readable.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +15,9 @@ from patronage.functions.parsing import INVOICE_TIME_FORMAT, once, parse_decimal
 from patronage.sources.tables import LINE_FIELDS
 
 # Stock codes of postage, fees, discounts, samples and manual entries.
-NON_PRODUCT_CODES = ("POST", "DOT", "M", "D", "C2", "S", "BANK CHARGES", "AMAZONFEE", "CRUK", "PADS")
+JUNK_CODES = ("POST", "DOT", "M", "D", "C2", "S", "BANK CHARGES", "AMAZONFEE", "CRUK", "PADS")
 # How the stock codes of vouchers begin.
-VOUCHER_PREFIX = "gift_"
+GIFT_PREFIX = "gift_"
 
 ORDER_FIELDS = ("customer_id", "invoice", "invoice_date")
 
@@ -26,19 +28,19 @@ _QUANTITY_TYPE = "decimal(12,3)"
 class CleaningRules:
     """What differs from shop to shop. Codes match in any case, the prefix only as written."""
 
-    non_product_codes: tuple[str, ...] = NON_PRODUCT_CODES
-    voucher_prefix: str = VOUCHER_PREFIX
+    junk_codes: tuple[str, ...] = JUNK_CODES
+    gift_prefix: str = GIFT_PREFIX
     time_format: str = INVOICE_TIME_FORMAT
 
     def checks(self) -> dict[str, Column]:
         """What a product sale must meet, in order, given its quantity as the number ``units``."""
         code = F.coalesce("stock_code", F.lit(""))
         return {
-            "customer": F.col("customer_id").isNotNull(),
+            "customer": F.isnotnull("customer_id"),
             "quantity": F.col("units") > 0,
             "price": F.col("price") > 0,
-            "junk_code": ~F.upper(code).isin([text.upper() for text in self.non_product_codes]),
-            "gift_prefix": ~code.startswith(self.voucher_prefix),
+            "junk_code": ~F.upper(code).isin([junk.upper() for junk in self.junk_codes]),
+            "gift_prefix": ~code.startswith(self.gift_prefix),
         }
 
     def invoice_time(self) -> Column:
@@ -49,38 +51,41 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
-def product_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The lines that pass every check, with ``quantity`` as a number and the date still as text."""
-    sales = _with_units(raw)
-    for check in rules.checks().values():
-        sales = sales.where(check)
-    return sales.withColumn("quantity", F.col("units")).drop("units")
+def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The valid, distinct, priced product sales that all analysis starts from."""
+    return dated(distinct_sales(raw, rules), rules)
 
 
-def priced(sales: DataFrame) -> DataFrame:
-    """Add ``total_price``, as a decimal so that sums do not depend on the order of the rows."""
-    return sales.withColumn("total_price", F.col("quantity") * F.col("price"))
+def clean_orders(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The clean lines summed per order, which spares reading the same date on each of its lines."""
+    return dated(order_totals(distinct_sales(raw, rules)), rules)
 
 
-def dated(sales: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The rows whose ``invoice_date`` can be read, with it as a timestamp."""
-    timed = sales.withColumn("invoice_date", once(rules.invoice_time()))
-    return timed.where(F.col("invoice_date").isNotNull())
+def order_times(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Who ordered when. Repeated lines change none of this, so no whole line is shuffled."""
+    return dated(product_sales(raw, rules).select(*ORDER_FIELDS).distinct(), rules)
+
+
+def product_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The lines that pass every check, with ``quantity`` as a number and the date still as text."""
+    passed = _with_units(raw).where(reduce(operator.and_, rules.checks().values()))
+    return _units_as_quantity(passed)
 
 
 def distinct_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Each product sale once, with its total. Every task drops its own copies before the shuffle."""
+    """Each product sale once, priced. Every task drops its own copies before the shuffle."""
     return priced(product_sales(raw, rules).select(*LINE_FIELDS).distinct())
 
 
-def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The valid, distinct, priced product sales that all analysis starts from."""
-    return dated(distinct_sales(raw, rules), rules)
+def priced(sales: DataFrame) -> DataFrame:
+    """Add ``total_price``, as a decimal so that sums do not depend on the order of the rows."""
+    return sales.withColumn("total_price", F.col("quantity") * F.col("price"))
 
 
-def clean_orders(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The clean lines summed per order, which spares reading the same date on each of its lines."""
-    return dated(order_totals(distinct_sales(raw, rules)), rules)
+def dated(sales: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The rows whose ``invoice_date`` can be read, with it as a timestamp."""
+    timed = sales.withColumn("invoice_date", once(rules.invoice_time()))
+    return timed.where(F.isnotnull("invoice_date"))
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -88,21 +93,27 @@ def order_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*ORDER_FIELDS).agg(F.sum("total_price").alias("total_price"))
 
 
-def order_times(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Who ordered when. Repeated lines change none of this, so no whole line is shuffled."""
-    return dated(product_sales(raw, rules).select(*ORDER_FIELDS).distinct(), rules)
+def with_status(sales: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Sales as they are stored: ``clean``, or ``quarantined`` if their date cannot be read.
 
+    Written as partitions of one table, both kinds come from a single pass and appear together.
+    """
+    timed = sales.withColumn("date_text", F.col("invoice_date"))
+    timed = timed.withColumn("invoice_date", once(rules.invoice_time()))
+    status = F.when(F.isnull("invoice_date"), "quarantined").otherwise("clean")
+    return timed.withColumn("status", status)
 
-def undated_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The product sales that are lost only because their date cannot be read."""
-    return product_sales(raw, rules).where(rules.invoice_time().isNull())
+
+def without_quarantined(stored: DataFrame) -> DataFrame:
+    """The clean lines among stored sales."""
+    return stored.where(F.col("status") == "clean").select(*LINE_FIELDS, "total_price")
 
 
 def rejected_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every raw line that fails a check, unchanged, with the first such check as its ``reason``."""
     reason = _first_failed({**rules.checks(), "date": rules.invoice_time().isNotNull()})
     judged = _with_units(raw).withColumn("reason", once(reason)).drop("units")
-    return judged.where(F.col("reason").isNotNull())
+    return judged.where(F.isnotnull("reason"))
 
 
 def repeated_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -113,15 +124,16 @@ def repeated_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
         F.min("export_day").alias("first_export_day"),
         F.max("export_day").alias("last_export_day"),
     )
-    surplus = F.expr("CAST((copies - 1) * (quantity * price) AS double)")
+    surplus = F.expr("(copies - 1) * (quantity * price)").cast("double")
     return counted.where(F.col("copies") > 1).withColumn("surplus_value", surplus)
 
 
 def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """How many lines each step of cleaning leaves and drops, from one scan."""
     checks = rules.checks()
-    judged = _with_units(raw).withColumns({"failed": _first_failed(checks), "quantity": F.col("units")})
+    judged = _units_as_quantity(_with_units(raw).withColumn("failed", _first_failed(checks)))
     groups = judged.groupBy("failed", *LINE_FIELDS).agg(F.count("*").alias("copies"))
+
     failed, copies = F.col("failed"), F.col("copies")
     losses = {
         "raw": F.lit(0),
@@ -131,17 +143,22 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     }
     sums = {"lines": copies, **losses}
     totals = groups.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in sums.items()))
-    steps, left = [], F.col("lines")
+
+    cells, left = [], F.col("lines")
     for step, name in enumerate(losses):
         left = left - F.col(name)
-        steps += [F.lit(step), F.lit(name), left, F.col(name)]
-    funnel = F.stack(F.lit(len(losses)), *steps)
-    return totals.select(funnel.alias("step", "step_name", "rows_left", "rows_dropped"))
+        cells += [F.lit(step), F.lit(name), left, F.col(name)]
+    steps = F.stack(F.lit(len(losses)), *cells)
+    return totals.select(steps.alias("step", "step_name", "rows_left", "rows_dropped"))
 
 
 def _with_units(raw: DataFrame) -> DataFrame:
     return raw.withColumn("units", once(parse_decimal(F.col("quantity"), _QUANTITY_TYPE)))
 
 
+def _units_as_quantity(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("quantity", F.col("units")).drop("units")
+
+
 def _first_failed(checks: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(check, None).otherwise(name) for name, check in checks.items()))

@@ -49,8 +49,8 @@ def customer_profiles(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFra
 
     That is ``recency``, ``frequency`` and ``monetary``, the churn label, and the repeat-purchase
     summary: the number of purchase days after the first (``repeat_count``), the days from the first
-    to the last (``repeat_recency``) and to the end of the history (``age_days``), and the mean spend
-    on those later days (``mean_value``). The result is stored, so it is cheap to read many times.
+    to the last (``repeat_recency``) and to the end of the history (``age_days``), and the mean
+    spend on those later days (``mean_value``). The result is stored, so it is cheap to read again.
     """
     totals = materialize(_totals(lines))
     latest = _latest_purchase(totals)

@@ -36,7 +36,7 @@ def retain_list(matrix: DataFrame, length: int = RETAIN_LIST_LENGTH) -> DataFram
 
 def key_figures(matrix: DataFrame, length: int = RETAIN_LIST_LENGTH) -> DataFrame:
     """What is at risk, once for the retain list and once for all customers to retain."""
-    total_customers = matrix.select(F.count("*")).scalar()
+    total_customers = matrix.select(F.count("*")).scalar().alias("total_customers")
 
     def figures(scope: str, covered: DataFrame) -> DataFrame:
         sums = covered.agg(
@@ -45,7 +45,7 @@ def key_figures(matrix: DataFrame, length: int = RETAIN_LIST_LENGTH) -> DataFram
             _mean_risk_percent(),
         )
         tier = risk_tier(F.col("mean_risk_percent")).alias("risk_tier")
-        return sums.select(F.lit(scope).alias("scope"), total_customers.alias("total_customers"), "*", tier)
+        return sums.select(F.lit(scope).alias("scope"), total_customers, "*", tier)
 
     listed = figures(f"top{length}", retain_list(matrix, length))
     return listed.union(figures("all", _to_retain(matrix)))

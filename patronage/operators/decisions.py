@@ -48,7 +48,8 @@ def with_action(scored: DataFrame, ltv_median: float | None) -> DataFrame:
             "action_code": choose_action(high_risk, high_value),
         }
     )
-    return placed.withColumns(dict.fromkeys(("action_label", "action"), action_label("action_code")))
+    label = action_label("action_code")
+    return placed.withColumns({"action_label": label, "action": label})
 
 
 def advise(valued: DataFrame, trees: TreeEnsemble) -> DataFrame:

@@ -77,7 +77,9 @@ def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     return climbing.groupBy(*by).agg(*_area())
 
 
-def approximate_roc_auc(scored: DataFrame, score: str, max_error: float = MAX_AUC_ERROR) -> DataFrame:
+def approximate_roc_auc(
+    scored: DataFrame, score: str, max_error: float = MAX_AUC_ERROR
+) -> DataFrame:
     """The ROC area from a fixed histogram of probabilities, within ``max_error`` of the exact one.
 
     Only pairs within one bin can be misjudged. If there are too many, the exact area is computed.

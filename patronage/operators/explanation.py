@@ -9,7 +9,7 @@ from patronage.operators.ranks import with_position
 
 
 def with_effects(customers: DataFrame, trees: TreeEnsemble) -> DataFrame:
-    """Add ``base_value`` and each feature's Shapley value, which add up to the log-odds of churn."""
+    """Add ``base_value`` and each feature's Shapley value, which add up to the log-odds."""
     explained = customers.withColumn("_effects", tree_effects(trees))
     return explained.select(*customers.columns, "_effects.*")
 

@@ -45,7 +45,10 @@ def month_totals(lines: DataFrame) -> DataFrame:
 
 
 def with_empty_months(months: DataFrame) -> DataFrame:
-    """Every month from the first to the last, with 0 where nothing was sold."""
+    """Every month from the first to the last, with 0 where nothing was sold.
+
+    The months are gathered in one row; the calendar bounds their number.
+    """
     calendar = months.agg(
         F.trunc(F.min("month_end"), "month").alias("first"),
         F.max("month_end").alias("last"),
@@ -99,7 +102,7 @@ def order_count_stats(counts: DataFrame) -> DataFrame:
 def exploration_report(lines: DataFrame) -> DataFrame:
     """All of the above as rows of ``section``, ``item`` and ``value``.
 
-    The lines are read once, into totals per order and per product, from which every section follows.
+    The lines are read once, into totals per order and per product that serve every section.
     """
     order, product = [*ORDER_FIELDS, "country"], ["stock_code", "description"]
     groups = lines.groupingSets([order, product], *order, *product)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.runtime import shuffle_tasks
+
 # Up to this many 8-byte key hashes are broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -18,7 +20,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id
     The rows of a key are spread over all tasks by their ``row_id``. A row of the table is copied
     only to the tasks that ask for it, so keys that are rarely asked for cost nothing extra.
     """
-    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

@@ -6,6 +6,7 @@ later pass over the rows measures and moves the centres of all of them at once.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.randomness import uniform
-from patronage.functions.vectorized import apply_kernel, as_matrix
+from patronage.functions.vectorized import apply_kernel, as_matrix, double_fields
 from patronage.models import DEFAULT_SEED
 
 STARTS = 10
 
 _SEEDING_PASSES = 3
 _CANDIDATES_PER_PASS = 200
+_TRIES_PER_CENTER = 3
 _MAX_PASSES = 300
 # Centres are settled when moving them to their means would gain less than this share of the cost.
 _TOLERANCE = 1e-4
@@ -28,25 +30,28 @@ _ROWS_AT_ONCE = 1024
 
 
 class Clustering(NamedTuple):
-    """Centres, the number and the sum of the rows nearest to each, and the squared distances' sum."""
+    """Centres and, for the rows nearest to each, their number and mean; and the total cost."""
 
     centers: np.ndarray
     sizes: np.ndarray
-    sums: np.ndarray
+    means: np.ndarray
     inertia: float
 
-    def means(self) -> np.ndarray:
-        """The mean of each centre's rows; a centre without rows stays where it is."""
-        sizes = self.sizes[:, None]
-        return np.divide(self.sums, sizes, out=self.centers.copy(), where=sizes > 0)
+    @classmethod
+    def from_tally(cls, centers: np.ndarray, tally: np.ndarray) -> "Clustering":
+        """A centre without rows is taken as its own mean."""
+        sizes, squares, sums = tally[:, :1], tally[:, 1], tally[:, 2:]
+        means = np.divide(sums, sizes, out=centers.copy(), where=sizes > 0)
+        return cls(centers, sizes[:, 0], means, float(squares.sum()))
 
-    def gain(self) -> float:
-        """What moving the centres to their means takes off the inertia."""
-        return self.sizes @ ((self.means() - self.centers) ** 2).sum(axis=1)
+    def is_settled(self) -> bool:
+        """Whether another of Lloyd's steps is not worth a pass."""
+        gain = self.sizes @ ((self.means - self.centers) ** 2).sum(axis=1)
+        return gain <= _TOLERANCE * self.inertia
 
-    def badness(self) -> tuple[bool, float]:
-        """A sort key that prefers full clusters, then low inertia."""
-        return not self.sizes.all(), self.inertia
+    def beats(self, other: "Clustering") -> bool:
+        """Having no empty cluster counts first, then the lower cost."""
+        return (self.sizes.all(), -self.inertia) > (other.sizes.all(), -other.inertia)
 
 
 def fit_kmeans(
@@ -62,107 +67,112 @@ def fit_kmeans(
     """
     counts, rows = sorted(cluster_counts), points.drop(key)
     candidates = _draw_candidates(points, key, counts[-1], seed)
-    if not len(candidates):
+    if len(candidates) == 0:
         return {}
     (cells,) = _measure(rows, [candidates])
-    places, weights = cells.means()[cells.sizes > 0], cells.sizes[cells.sizes > 0]
-    filled = {count: min(count, len(places)) for count in counts}
+    places, weights = cells.means[cells.sizes > 0], cells.sizes[cells.sizes > 0]
+
+    possible = {count: min(count, len(places)) for count in counts}
     seeded = (
         _seed_centers(places, weights, count, np.random.default_rng([seed, count, start]))
-        for count in sorted(set(filled.values()))
+        for count in sorted(set(possible.values()))
         for start in range(starts)
     )
-    best = _refine(rows, list({centers.tobytes(): centers for centers in seeded}.values()))
-    return {count: best[filled[count]] for count in counts}
-
-
-def _refine(rows: DataFrame, trials: Sequence[np.ndarray]) -> dict[int, Clustering]:
-    """Judge every start on all rows, then run Lloyd's steps on the best of each cluster count."""
-    best: dict[int, Clustering] = {}
-    for _ in range(_MAX_PASSES):
-        if not trials:
-            break
-        improved = {}
-        for outcome in _measure(rows, trials):
-            count = len(outcome.centers)
-            if count not in best or outcome.badness() < best[count].badness():
-                best[count] = improved[count] = outcome
-        trials = [one.means() for one in improved.values() if one.gain() > _TOLERANCE * one.inertia]
-    return best
+    different = {centers.tobytes(): centers for centers in seeded}
+    best = _refine(rows, list(different.values()))
+    return {count: best[possible[count]] for count in counts}
 
 
 def _draw_candidates(points: DataFrame, key: str, least: int, seed: int) -> np.ndarray:
-    """Rows drawn with chances by their squared distance from those that were drawn before."""
-    columns = points.drop(key).columns
-    candidates = np.empty((0, len(columns)))
-    for number in range(max(_SEEDING_PASSES, least)):
-        if number >= _SEEDING_PASSES and len(candidates) >= least:
-            break
-
-        def squared_distance(*values: np.ndarray, known: np.ndarray = candidates) -> np.ndarray:
-            return _nearest(np.column_stack(values), known)[1]
+    """Rows drawn with chances by their squared distance from those that were drawn before.
 
-        weight = apply_kernel(squared_distance, columns) if number else F.lit(1.0)
-        waiting_time = -F.log1p(-uniform(key, seed, f"candidate {number}")) / F.col("weight")
-        drawn = points.withColumn("weight", weight).where(F.col("weight") > 0)
-        drawn = drawn.orderBy(waiting_time).limit(_CANDIDATES_PER_PASS).select(*columns).distinct()
-        rows = as_matrix(drawn.toArrow(), columns)
-        if not len(rows):
+    Each row gets an exponential waiting time with that rate, and the earliest rows are taken.
+    """
+    columns = points.drop(key).columns
+    candidates, rate = np.empty((0, len(columns))), F.lit(1.0)
+    for number in range(1, max(_SEEDING_PASSES, least) + 1):
+        waiting_time = -F.log1p(-uniform(key, seed, f"candidate {number}")) / F.col("rate")
+        racing = points.withColumn("rate", rate).where(F.col("rate") > 0)
+        earliest = racing.orderBy(waiting_time).limit(_CANDIDATES_PER_PASS)
+        drawn = as_matrix(earliest.select(*columns).distinct().toArrow(), columns)
+        candidates = np.unique(np.vstack([candidates, drawn]), axis=0)
+        if len(drawn) == 0 or (number >= _SEEDING_PASSES and len(candidates) >= least):
             break
-        candidates = np.unique(np.vstack([candidates, rows]), axis=0)
+        rate = apply_kernel(partial(_squared_distances, candidates), columns)
     return candidates
 
 
 def _seed_centers(
     places: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
 ) -> np.ndarray:
-    """One start: k-means++ on the few hundred weighted candidates."""
-    centers, chances = np.empty((0, places.shape[1])), weights
+    """One start: k-means++ and Lloyd's steps on the few hundred weighted candidates."""
+    chosen, chances, squares = [], weights, np.inf
     for _ in range(count):
-        drawn = random.choice(places, size=3, p=chances / chances.sum())
-        options = (np.vstack([centers, place]) for place in drawn)
-        centers = min(options, key=lambda option: weights @ _nearest(places, option)[1])
-        chances = weights * _nearest(places, centers)[1]
+        tries = random.choice(places, _TRIES_PER_CENTER, p=chances / chances.sum())
+        outcomes = np.minimum(squares, ((places - tries[:, None]) ** 2).sum(axis=2))
+        best = np.argmin(outcomes @ weights)
+        chosen.append(tries[best])
+        squares, chances = outcomes[best], outcomes[best] * weights
+
+    centers = np.array(chosen)
     for _ in range(_MAX_PASSES):
-        outcome = _clustering(centers, _tally(places, weights, centers))
-        if not outcome.gain():
+        step = Clustering.from_tally(centers, _tally(places, weights, centers))
+        centers = step.means
+        if step.is_settled():
             break
-        centers = outcome.means()
-    return centers[np.lexsort(centers.T[::-1])]
+    return np.array(sorted(centers.tolist()))
+
+
+def _refine(rows: DataFrame, trials: Sequence[np.ndarray]) -> dict[int, Clustering]:
+    """Judge every start on all rows, then run Lloyd's steps on the best of each cluster count."""
+    best: dict[int, Clustering] = {}
+    for _ in range(_MAX_PASSES):
+        improved = {}
+        for outcome in _measure(rows, trials):
+            count = len(outcome.centers)
+            if count not in best or outcome.beats(best[count]):
+                best[count] = improved[count] = outcome
+        trials = [outcome.means for outcome in improved.values() if not outcome.is_settled()]
+        if not trials:
+            break
+    return best
 
 
 def _measure(rows: DataFrame, trials: Sequence[np.ndarray]) -> list[Clustering]:
     """One pass that assigns every row under each set of centres. Tasks send only their tallies."""
     columns = rows.columns
     totals = ["size", "inertia", *columns]
+    ends = np.cumsum([len(centers) for centers in trials])
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros((sum(map(len, trials)), len(totals)))
+        tally = np.zeros((ends[-1], len(totals)))
         for batch in batches:
-            points = as_matrix(batch, columns)
-            tally += np.vstack([_tally(points, np.ones(len(points)), centers) for centers in trials])
+            points, weights = as_matrix(batch, columns), np.ones(len(batch))
+            tally += np.vstack([_tally(points, weights, centers) for centers in trials])
         yield pa.record_batch([np.arange(len(tally)), *tally.T], names=["center", *totals])
 
-    schema = "center bigint, " + ", ".join(f"{name} double" for name in totals)
+    schema = f"center bigint, {double_fields(totals)}"
     summed = rows.mapInArrow(tally_task, schema).groupBy("center").sum(*totals)
     tallies = np.array(sorted(summed.collect()))[:, 1:]
-    ends = np.cumsum([len(centers) for centers in trials])
-    return list(map(_clustering, trials, np.split(tallies, ends[:-1])))
-
-
-def _clustering(centers: np.ndarray, tally: np.ndarray) -> Clustering:
-    return Clustering(centers, tally[:, 0], tally[:, 2:], float(tally[:, 1].sum()))
+    return list(map(Clustering.from_tally, trials, np.split(tallies, ends[:-1])))
 
 
 def _tally(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """For each centre: the weight of its points, their squared distances and their coordinates."""
-    center, squared = _nearest(points, centers)
-    amounts = (1.0, squared, *points.T)
+    """For each centre, the sums of its points' weights, squared distances and coordinates."""
+    center, squares = _nearest(points, centers)
+    amounts = (1.0, squares, *points.T)
     return np.column_stack([np.bincount(center, weights * part, len(centers)) for part in amounts])
 
 
+def _squared_distances(centers: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    return _nearest(np.column_stack(columns), centers)[1]
+
+
 def _nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    half_norms = (centers**2).sum(axis=1) / 2
-    blocks = np.split(points, range(_ROWS_AT_ONCE, len(points), _ROWS_AT_ONCE))
-    center = np.concatenate([(half_norms - block @ centers.T).argmin(axis=1) for block in blocks])
-    return center, ((points - centers[center]) ** 2).sum(axis=1)
+    """Each point's nearest centre, and the squared distance to it."""
+    center, half_norms = np.empty(len(points), int), (centers**2).sum(axis=1) / 2
+    for first in range(0, len(points), _ROWS_AT_ONCE):
+        block = slice(first, first + _ROWS_AT_ONCE)
+        center[block] = (half_norms - points[block] @ centers.T).argmin(axis=1)
+    gaps = points - centers[center]
+    return center, np.einsum("ij,ij->i", gaps, gaps)

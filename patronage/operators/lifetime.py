@@ -17,9 +17,10 @@ from patronage.functions import likelihoods
 from patronage.functions.forecasts import discounted_value, expected_purchases
 from patronage.functions.literals import array_literal, small_table
 from patronage.functions.parsing import is_finite
-from patronage.models.lifetime import Fit, LifetimeModels, PurchaseModel, SpendModel
+from patronage.functions.vectorized import double_fields
+from patronage.models.lifetime import Fit, LifetimeFits, LifetimeModels, PurchaseModel, SpendModel
 from patronage.operators.newton import MAX_PASSES, minimize
-from patronage.runtime import materialize
+from patronage.runtime import concurrently, materialize
 
 # What the sum of the squared parameters is weighted with in each model's objective.
 PURCHASE_PENALTY = 0.5
@@ -46,16 +47,17 @@ class Evidence:
 
     def mean_logliks(self, models: Sequence[_Model]) -> np.ndarray:
         """The mean log-likelihood under each of the models, from one pass."""
-        fields = ", ".join(f"{name} double" for name in models[0]._fields)
+        fields = double_fields(models[0]._fields)
         listed = array_literal([model._asdict() for model in models], f"struct<{fields}>")
-        tried = self.histories.select("*", F.posexplode(listed)).select("*", "col.*")
-        sums = dict(tried.groupBy("pos").agg(F.sum(F.col("count") * self.terms)).collect())
-        totals = (
-            sums[number]
-            + math.fsum(count * self.gamma_terms(model, x) for x, count in self.repeat_counts.items())
-            for number, model in enumerate(models)
-        )
-        return np.fromiter(totals, float) / self.customers
+        tried = self.histories.select("*", F.posexplode(listed).alias("number", "model"))
+        by_model = tried.select("*", "model.*").groupBy("number")
+        sums = dict(by_model.agg(F.sum(F.col("count") * self.terms)).collect())
+        totals = [sums[number] + self._gamma_sum(model) for number, model in enumerate(models)]
+        return np.array(totals) / self.customers
+
+    def _gamma_sum(self, model: _Model) -> float:
+        counts = self.repeat_counts.items()
+        return math.fsum(customers * self.gamma_terms(model, x) for x, customers in counts)
 
 
 def returning(customers: DataFrame) -> DataFrame:
@@ -92,6 +94,12 @@ def judge_models(evidence: Evidence, models: Mapping[int, _Model], penalty: floa
     return small_table(evidence.histories.sparkSession, rows, schema)
 
 
+def fit_models(customers: DataFrame) -> LifetimeFits:
+    """Fit the purchase model and the spend model side by side."""
+    fits = (lambda: fit_purchase_model(customers), lambda: fit_spend_model(customers))
+    return LifetimeFits(*concurrently(customers.sparkSession, *fits))
+
+
 def fit_purchase_model(
     customers: DataFrame, penalty: float = PURCHASE_PENALTY, max_passes: int = MAX_PASSES
 ) -> Fit:

@@ -21,8 +21,6 @@ MAX_ITERATIONS = 1000
 # Half the squared weights, times this, is added to the summed log loss.
 L2_PENALTY = 1.0
 
-_TOLERANCE = 1e-8
-
 
 def fit_logistic(rows: DataFrame, scaled: bool = True) -> LogisticModel:
     """Ridge logistic regression of the label on the features, standardised first if ``scaled``."""
@@ -35,7 +33,6 @@ def fit_logistic(rows: DataFrame, scaled: bool = True) -> LogisticModel:
         maxIter=MAX_ITERATIONS,
         regParam=L2_PENALTY / sum(sizes),
         standardization=False,
-        tol=_TOLERANCE,
     )
     features = array_to_vector(F.array(*scaling.columns())).alias("features")
     fitted = estimator.fit(rows.select(features, LABEL))

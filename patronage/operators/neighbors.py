@@ -6,27 +6,28 @@ far each place must look within its own box, and then sends it to every box with
 """
 
 from collections.abc import Sequence
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.boxes import DISTANCE_DECIMALS, Boxes, cut_into_boxes, nearest, with_ties
 from patronage.functions.randomness import uniform
-from patronage.functions.vectorized import apply_kernel, as_matrix
+from patronage.functions.vectorized import apply_kernel, as_matrix, double_fields
 from patronage.models import DEFAULT_SEED
 from patronage.models.churn import FEATURES
 from patronage.operators.joins import salted_lookup
-from patronage.runtime import materialize
+from patronage.runtime import materialize, shuffle_tasks
 
 NEIGHBORS = 5
 
-# Boxes hold about this many places: small tables aim at a box per core, large ones at the upper end.
-_BOX_PLACES = (1_000, 16_000)
+# A box holds about an eighth of the places, but stays within these bounds.
 _FEW_BOXES = 8
-# The cuts come from this many sampled places per box, and from at most a million in all.
+_MIN_BOX_PLACES = 1_000
+_MAX_BOX_PLACES = 16_000
+# The cuts come from at least this many sampled places per box, and from at most a million in all.
 _SAMPLE_PER_BOX = 32
 _MAX_SAMPLE = 1_000_000
 
@@ -40,21 +41,15 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Add ``neighbors``: an array of ``neighbor_id``, ``distance`` and features, nearest first.
 
-    Distance is Euclidean, and ties go to the smaller id. Unless ``exact``, a place is searched in its
-    own box only, which saves two shuffles and misses a few neighbours near the walls.
+    Distance is Euclidean, and ties go to the smaller id. Unless ``exact``, a place is searched in
+    its own box only, which halves the work and misses a few neighbours near the walls.
     """
     located = customers.withColumns({name: F.col(name).cast("double") for name in features})
-    # Of the customers in one place, only the first few by id can be anyone's neighbours. Spark drops
-    # the others before the shuffle, so a crowded place costs no more than any other.
-    by_id = Window.partitionBy(*features).orderBy("customer_id")
-    numbered = located.select("customer_id", *features, F.row_number().over(by_id).alias("copy"))
-    points = materialize(numbered.where(F.col("copy") <= count + 1))
-
-    boxes = _cut_space(points.where(F.col("copy") == 1), features, box_places)
-    home = apply_kernel(lambda *values: boxes.home(np.column_stack(values)).astype(float), features)
-    housed = points.withColumn("box", home.cast("bigint"))
-    search = _search_within_reach if exact else _search_at_home
-    found = search(housed, boxes, features, count + 1)
+    # One more than is wanted, since a customer is among the nearest to their own place.
+    wanted = count + 1
+    points = materialize(_first_of_each_place(located, features, wanted))
+    search = _BoxSearch(_cut_space(points, features, box_places), features, wanted)
+    found = search.everywhere(points) if exact and search.boxes.levels else search.at_home(points)
 
     offer = F.struct(
         F.round("distance", DISTANCE_DECIMALS).alias("rounded"),
@@ -62,10 +57,11 @@ def nearest_neighbors(
         "distance",
         *(F.col(f"neighbor_{name}").alias(name) for name in features),
     )
-    best = F.slice(F.sort_array(F.collect_list(offer)), 1, count + 1)
+    # A place has at most ``wanted`` offers from each box that it visited.
+    best = F.slice(F.sort_array(F.collect_list(offer)), 1, wanted)
     places = found.groupBy(*features).agg(best.alias("neighbors"))
-    others = F.filter("neighbors", lambda neighbor: neighbor.neighbor_id != F.col("customer_id"))
     matched = salted_lookup(located, places, features, "customer_id")
+    others = F.filter("neighbors", lambda neighbor: neighbor.neighbor_id != F.col("customer_id"))
     return matched.select(*customers.columns, F.slice(others, 1, count).alias("neighbors"))
 
 
@@ -75,68 +71,93 @@ def neighbor_pairs(customers: DataFrame) -> DataFrame:
     return pairs.selectExpr("customer_id", "pos + 1 AS position", "col.neighbor_id", "col.distance")
 
 
-def _cut_space(places: DataFrame, features: Sequence[str], box_places: int | None) -> Boxes:
+def _first_of_each_place(located: DataFrame, features: Sequence[str], count: int) -> DataFrame:
+    """Only the first customers of a place, by id, can be anyone's neighbours.
+
+    Spark drops the others before the shuffle, so a crowded place costs no more than any other.
+    """
+    copy = F.row_number().over(Window.partitionBy(*features).orderBy("customer_id"))
+    numbered = located.select("customer_id", *features, copy.alias("copy"))
+    return numbered.where(F.col("copy") <= count)
+
+
+def _cut_space(points: DataFrame, features: Sequence[str], box_places: int | None) -> Boxes:
+    """The sample decides only how the work is divided, not what an exact search finds."""
+    places = points.where(F.col("copy") == 1)
     total = places.count()
-    size = box_places or np.clip(total // _FEW_BOXES, *_BOX_PLACES)
+    size = box_places or min(max(total // _FEW_BOXES, _MIN_BOX_PLACES), _MAX_BOX_PLACES)
     if total < 2 * size:
         return Boxes([])
     share = min(1.5 * _SAMPLE_PER_BOX / size, _MAX_SAMPLE / total)
-    sample = places.where(uniform("customer_id", DEFAULT_SEED, "boxes") < float(share))
-    rows = np.unique(as_matrix(sample.select(*features).toArrow(), features), axis=0)
-    return cut_into_boxes(rows, _SAMPLE_PER_BOX)[0]
-
-
-def _search_at_home(housed: DataFrame, _: Boxes, features: Sequence[str], count: int) -> DataFrame:
-    def search(residents: pa.Table) -> pa.Table:
-        return _search_box(features, count, _places(residents), residents)
-
-    return housed.groupBy("box").applyInArrow(search, _found_schema(features))
-
-
-def _search_within_reach(
-    housed: DataFrame, boxes: Boxes, features: Sequence[str], count: int
-) -> DataFrame:
-    def plan_visits(residents: pa.Table) -> pa.Table:
-        places, _, distances = _nearest_residents(features, count, _places(residents), residents)
-        reach = distances.max(axis=1)
-        place, box = boxes.within_reach(places, with_ties(reach))
-        return pa.table([box, reach[place], *places[place].T], names=["box", "reach", *features])
-
-    schema = ", ".join(["box bigint", "reach double", *(f"{name} double" for name in features)])
-    visits = housed.groupBy("box").applyInArrow(plan_visits, schema)
-    together = visits.groupBy("box").cogroup(housed.groupBy("box"))
-    return together.applyInArrow(partial(_search_box, features, count), _found_schema(features))
-
-
-def _places(residents: pa.Table) -> pa.Table:
-    places = residents.filter(np.asarray(residents["copy"]) == 1)
-    return places.append_column("reach", pa.array(np.full(len(places), np.inf)))
-
-
-def _nearest_residents(
-    features: Sequence[str], count: int, visitors: pa.Table, residents: pa.Table
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    places, points = as_matrix(visitors, features), as_matrix(residents, features)
-    ids, reach = np.asarray(residents["customer_id"]), np.asarray(visitors["reach"])
-    return places, *nearest(places, points, ids, count, reach)
-
-
-def _search_box(
-    features: Sequence[str], count: int, visitors: pa.Table, residents: pa.Table
-) -> pa.Table:
-    places, found, distances = _nearest_residents(features, count, visitors, residents)
-    filled = np.isfinite(distances)
-    neighbors = residents.take(found[filled])
-    return pa.table(
-        {
-            "neighbor_id": neighbors["customer_id"],
-            "distance": distances[filled],
-            **dict(zip(features, places[filled.nonzero()[0]].T)),
-            **{f"neighbor_{name}": neighbors[name] for name in features},
-        }
-    )
-
-
-def _found_schema(features: Sequence[str]) -> str:
-    doubles = ["distance", *features, *(f"neighbor_{name}" for name in features)]
-    return ", ".join(["neighbor_id bigint", *(f"{name} double" for name in doubles)])
+    sample = places.where(uniform("customer_id", DEFAULT_SEED, "boxes") < share).select(*features)
+    in_order = np.unique(as_matrix(sample.toArrow(), features), axis=0)
+    return cut_into_boxes(in_order, _SAMPLE_PER_BOX)[0]
+
+
+class _BoxSearch(NamedTuple):
+    """Finds, for each place, up to ``count`` points in each box that is searched for it."""
+
+    boxes: Boxes
+    features: Sequence[str]
+    count: int
+
+    def at_home(self, points: DataFrame) -> DataFrame:
+        def search(residents: pa.Table) -> pa.Table:
+            return self._offers(self._places(residents), residents)
+
+        return self._housed(points).applyInArrow(search, self._offer_schema())
+
+    def everywhere(self, points: DataFrame) -> DataFrame:
+        def plan(residents: pa.Table) -> pa.Table:
+            return self._visits(self._places(residents), residents)
+
+        def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            return self._offers(visitors, residents)
+
+        visit_schema = f"box bigint, {double_fields(['limit', *self.features])}"
+        visits = self._housed(points).applyInArrow(plan, visit_schema)
+        meetings = _by_box(visits).cogroup(self._housed(points))
+        return meetings.applyInArrow(search, self._offer_schema())
+
+    def _housed(self, points: DataFrame) -> GroupedData:
+        def home(*columns: np.ndarray) -> np.ndarray:
+            return self.boxes.home(np.column_stack(columns)).astype(float)
+
+        return _by_box(points.withColumn("box", apply_kernel(home, self.features).cast("bigint")))
+
+    def _offer_schema(self) -> str:
+        theirs = (f"neighbor_{name}" for name in self.features)
+        return f"neighbor_id bigint, {double_fields(['distance', *self.features, *theirs])}"
+
+    def _places(self, residents: pa.Table) -> pa.Table:
+        places = residents.filter(np.asarray(residents["copy"]) == 1)
+        return places.append_column("limit", pa.array(np.full(len(places), np.inf)))
+
+    def _nearest(self, visitors: pa.Table, residents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        places, limits = as_matrix(visitors, self.features), np.asarray(visitors["limit"])
+        points, ids = as_matrix(residents, self.features), np.asarray(residents["customer_id"])
+        return nearest(places, limits, points, ids, self.count)
+
+    def _visits(self, places: pa.Table, residents: pa.Table) -> pa.Table:
+        limits = self._nearest(places, residents)[1].max(axis=1)
+        place, box = self.boxes.within_reach(as_matrix(places, self.features), with_ties(limits))
+        locations = {name: places[name].take(place) for name in self.features}
+        return pa.table({"box": box, "limit": limits[place], **locations})
+
+    def _offers(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        found, distances = self._nearest(visitors, residents)
+        filled = np.isfinite(distances)
+        places, neighbors = visitors.take(filled.nonzero()[0]), residents.take(found[filled])
+        return pa.table(
+            {
+                "neighbor_id": neighbors["customer_id"],
+                "distance": distances[filled],
+                **{name: places[name] for name in self.features},
+                **{f"neighbor_{name}": neighbors[name] for name in self.features},
+            }
+        )
+
+
+def _by_box(rows: DataFrame) -> GroupedData:
+    """A box is few bytes but much work, so Spark is kept from merging the boxes into one task."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), "box").groupBy("box")

@@ -31,7 +31,7 @@ class Minimum(NamedTuple):
 
 
 def minimize(objective: Objective, start: np.ndarray, max_passes: int = MAX_PASSES) -> Minimum:
-    """Descend from ``start``. ``objective`` takes one point per row and gives one value for each."""
+    """Descend from ``start``. ``objective`` takes a point per row and gives a value for each."""
     point, value, step, reach = start, np.inf, np.zeros_like(start), _LONGEST_STEP
     for passes in range(1, max_passes + 1):
         length = np.linalg.norm(step)

@@ -47,9 +47,9 @@ def synthetic_rows(
         one_of(neighbors, "id", seed, "neighbor").cast("int").alias("position"),
         uniform("id", seed, "gap").alias("gap"),
     )
-    neighbor = F.element_at("neighbors", F.col("position"))
+    neighbor, gap = F.element_at("neighbors", F.col("position")), F.col("gap")
     between = (
-        (F.col(name) + F.col("gap") * (neighbor[name] - F.col(name))).alias(name) for name in FEATURES
+        (F.col(name) + gap * (neighbor[name] - F.col(name))).alias(name) for name in FEATURES
     )
     return draws.join(sources, "rank").select(
         "customer_id",

@@ -19,7 +19,10 @@ SKETCH_ACCURACY = 10_000
 
 
 class Quantile(NamedTuple):
-    """A place in the sorted values, counted from 0, and what lies there."""
+    """A position in the sorted values, counted from 0, and the value interpolated there.
+
+    ``last_value`` and ``last_key`` belong to the last row at or before the position.
+    """
 
     position: Fraction
     value: Fraction
@@ -30,28 +33,28 @@ class Quantile(NamedTuple):
 def exact_quantiles(
     table: DataFrame, measures: Sequence[str], parts: int, key: str = "customer_id"
 ) -> dict[str, list[Quantile]]:
-    """The ``parts + 1`` edges that cut each finite measure into equal parts; none without rows.
+    """The ``parts + 1`` edges that cut each measure into equal parts; none without rows.
 
-    ``value`` is interpolated in exact arithmetic. ``last_value`` and ``last_key`` belong to the last
-    row at or before the edge. Ties are ordered by ``key``, which spreads them over the tasks.
+    The measures must be finite. Their ties are ordered by ``key``, which spreads them over tasks.
     """
-    pairs = [part for n, name in enumerate(measures) for part in (F.lit(n), F.col(name).cast("double"))]
-    values = table.select(F.stack(F.lit(len(measures)), *pairs).alias("measure", "value"), key)
-    in_order, size = ranked(values, "measure", "value", key)
+    values = F.posexplode(F.array(*measures).cast("array<double>")).alias("measure", "value")
+    in_order, size = ranked(table.select(values, key), "measure", "value", key)
     rows = size // len(measures)
-    if not rows:
+    if rows == 0:
         return {name: [] for name in measures}
+
     positions = [Fraction(part * (rows - 1), parts) for part in range(parts + 1)]
-    firsts = range(1, size + 1, rows)
-    ranks = {first + side(at) for first in firsts for at in positions for side in (math.floor, math.ceil)}
-    found = {row.rank: row for row in in_order.where(F.col("rank").isin(ranks)).collect()}
+    places = {side(position) for position in positions for side in (math.floor, math.ceil)}
+    placed = in_order.withColumn("place", (F.col("rank") - 1) % rows)
+    wanted = placed.where(F.col("place").isin(places)).collect()
+    found = {(measures[row.measure], row.place): row for row in wanted}
 
-    def quantile(first: int, position: Fraction) -> Quantile:
-        below, above = found[first + math.floor(position)], found[first + math.ceil(position)]
+    def quantile(name: str, position: Fraction) -> Quantile:
+        below, above = found[name, math.floor(position)], found[name, math.ceil(position)]
         rise = (Fraction(above.value) - Fraction(below.value)) * (position % 1)
         return Quantile(position, Fraction(below.value) + rise, below.value, below[key])
 
-    return {name: [quantile(first, at) for at in positions] for name, first in zip(measures, firsts)}
+    return {name: [quantile(name, position) for position in positions] for name in measures}
 
 
 def exact_median(table: DataFrame, measure: str, key: str = "customer_id") -> float | None:

@@ -26,14 +26,15 @@ def ranked(table: DataFrame, *order: Column | str) -> Ranked:
     """Number all rows by ``order``, which should end in a key so that it has no long ties."""
     ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    # The ranges come from a sample, so they are stored before they are both counted and read.
     placed = materialize(ranges.withColumns(places))
-    extents = placed.groupBy("_range").agg(F.min("_row"), F.count("*")).collect()
-    shifts, size = {}, 0
-    for number, first_row, rows in sorted(extents):
+    extents = sorted(placed.groupBy("_range").agg(F.min("_row"), F.count("*")).collect())
+
+    shifts, size = [0] * (extents[-1]["_range"] + 1 if extents else 0), 0
+    for number, first_row, rows in extents:
         shifts[number] = size + 1 - first_row
         size += rows
-    shift = array_literal([shifts.get(n, 0) for n in range(max(shifts, default=0) + 1)], "bigint")
-    rank = F.col("_row") + shift[F.col("_range")]
+    rank = F.col("_row") + array_literal(shifts, "bigint")[F.col("_range")]
     return Ranked(placed.withColumn("rank", rank).drop(*places), size)
 
 
@@ -44,24 +45,12 @@ def with_running_total(
 
     ``order`` must tell the rows of a group apart. A group may span any number of ranges.
     """
-    group = F.struct(*groups) if groups else F.lit(0)
     ranges = table.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     so_far = Window.partitionBy("_range", *groups).orderBy(*order)
-    local = materialize(ranges.withColumn(name, F.sum(amount).over(so_far)))
-
-    # Only the group that a range ends with can go on, and only as the first group of later ranges.
-    ends = local.groupBy("_range").agg(
-        F.struct(F.min(group).alias("_group"), F.lit(None).alias("_total")).alias("opening"),
-        F.max(F.struct(group.alias("_group"), F.col(name).alias("_total"))).alias("closing"),
-    )
-    before = Window.partitionBy("_group").orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ends.select("_range", F.inline(F.array("opening", "closing")))
-        .withColumn("_carried", F.sum("_total").over(before))
-        .where(F.col("_total").isNull())
-    )
-    joined = local.withColumn("_group", group).join(F.broadcast(carried), ["_range", "_group"], "left")
-    return joined.select(*table.columns, (F.col(name) + F.zeroifnull("_carried")).alias(name))
+    local = materialize(ranges.withColumn("_total", F.sum(amount).over(so_far)))
+    local = local.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+    joined = local.join(F.broadcast(_carried_into_ranges(local)), ["_range", "_group"], "left")
+    return joined.select(*table.columns, (F.col("_total") + F.zeroifnull("_carried")).alias(name))
 
 
 def top(table: DataFrame, count: int, *order: Column | str) -> DataFrame:
@@ -72,3 +61,22 @@ def top(table: DataFrame, count: int, *order: Column | str) -> DataFrame:
 def with_position(summary: DataFrame, *order: Column | str) -> DataFrame:
     """Number the few rows of a summary from 1. For a table that grows, use ``ranked``."""
     return summary.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def _carried_into_ranges(local: DataFrame) -> DataFrame:
+    """One row per range: its first group, and what that group has gathered in the earlier ranges.
+
+    Only the group that a range ends with can go on, and only as the first group of later ranges.
+    """
+    ends = local.groupBy("_range").agg(
+        F.struct(F.min("_group").alias("_group"), F.lit(None).alias("_total")).alias("opening"),
+        F.max(F.struct("_group", "_total")).alias("closing"),
+    )
+    by_range = Window.partitionBy("_group").orderBy("_range")
+    earlier = by_range.rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        ends.select("_range", F.inline(F.array("opening", "closing")))
+        .withColumn("_carried", F.sum("_total").over(earlier))
+        .where(F.isnull("_total"))
+        .drop("_total")
+    )

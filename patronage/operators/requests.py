@@ -50,11 +50,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .select(*messages.columns, F.inline(F.array(fields)))
         .withColumn("well_formed", _complete())
     )
-    return typed.withColumns({name: F.when(F.col("well_formed"), F.col(name)) for name in REQUEST_FIELDS})
+    well_formed = F.col("well_formed")
+    return typed.withColumns({name: F.when(well_formed, F.col(name)) for name in REQUEST_FIELDS})
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Add ``error``, the first rule broken, and where there is none the history that models take."""
+    """Add the first rule broken as ``error``, or else the history that the models take."""
     first, last, today = F.col("_first"), F.col("_last"), utc_date("received_at")
     error = (
         F.when(~_complete() | ~is_finite(F.col("total_spent")), INVALID_REQUEST)
@@ -80,9 +81,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 
 def with_stated_history(totals: DataFrame) -> DataFrame:
-    """A caller states only totals: every order counts as a purchase, and all of them in the mean."""
-    orders = F.col("frequency")
-    return totals.withColumns({"repeat_count": orders - 1, "mean_value": F.col("monetary") / orders})
+    """A caller states only totals, so every order counts as a purchase and enters the mean."""
+    orders, spend = F.col("frequency"), F.col("monetary")
+    return totals.withColumns({"repeat_count": orders - 1, "mean_value": spend / orders})
 
 
 def _complete() -> Column:

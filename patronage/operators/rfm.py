@@ -23,7 +23,7 @@ SCORE_COLUMNS = ("r_score", "f_score", "m_score", "rfm_score")
 
 
 class Cuts(NamedTuple):
-    """Where each of the four lower bins ends; for frequency, as order count and customer id."""
+    """Where each bin but the last ends; for frequency, as order count and customer id."""
 
     recency: list[float]
     frequency: list[tuple[float, int]]
@@ -41,9 +41,10 @@ class Cuts(NamedTuple):
 
 
 def with_scores(customers: DataFrame, cuts: Cuts) -> DataFrame:
-    """Add the three scores, where 5 is best, and the code that they spell."""
+    """Add the three scores, where the highest is best, and the code that they spell."""
     recency, frequency, monetary = cuts.bins().values()
-    scores = {"r_score": STEPS + 1 - recency, "f_score": frequency, "m_score": monetary}
+    steps = len(cuts.recency) + 1
+    scores = {"r_score": steps + 1 - recency, "f_score": frequency, "m_score": monetary}
     return customers.withColumns(scores).withColumn("rfm_score", F.concat_ws("", *scores))
 
 
@@ -53,41 +54,24 @@ def with_frequency_rank(customers: DataFrame) -> DataFrame:
     return in_order.withColumnRenamed("rank", "frequency_rank")
 
 
-def exact_cuts(customers: DataFrame, allow_repeated_edges: bool = False) -> Cuts:
-    """Cuts at the exact quintiles. Equal edges leave a score unused, so they are refused."""
-    quintiles = _quintiles(customers)
-    repeated = [
-        measure
-        for measure, edges in quintiles.items()
-        if any(lower.value == upper.value for lower, upper in itertools.pairwise(edges))
-    ]
-    if repeated and not allow_repeated_edges:
-        raise RepeatedEdgeError(f"two quintile edges are equal for {', '.join(repeated)}")
-    return _cuts_at(quintiles)
+def exact_cuts(customers: DataFrame, steps: int = STEPS, allow_repeats: bool = False) -> Cuts:
+    """Cuts at the exact quantiles. Equal edges leave a score unused, so they are refused."""
+    edges = _edges(customers, steps)
+    repeated = [name for name in edges if len({e.value for e in edges[name]}) < len(edges[name])]
+    if repeated and not allow_repeats:
+        raise RepeatedEdgeError(f"two score edges are equal for {', '.join(repeated)}")
+    return _cuts_at(edges)
 
 
-def approximate_cuts(customers: DataFrame) -> Cuts:
+def approximate_cuts(customers: DataFrame, steps: int = STEPS) -> Cuts:
     """Cuts from quantile sketches: two scans and no sort. Equal edges are allowed."""
-    # n orders make fewer than sqrt(2n) + 1 different order counts.
-    middle_id = F.approx_percentile("customer_id", 0.5, 100).alias("middle_id")
-    ties = sorted(customers.groupBy("frequency").agg(F.count("*").alias("size"), middle_id).collect())
-    if not ties:
+    frequency_cuts = _frequency_sketches(customers, steps)
+    if not frequency_cuts:
         return Cuts([], [], [])
-    ends = list(itertools.accumulate(tie.size for tie in ties))
-    shares = [step / STEPS for step in range(1, STEPS)]
-
-    def frequency_cut(step: int) -> Column:
-        position = step * (ends[-1] - 1) // STEPS
-        index = bisect.bisect_right(ends, position)
-        frequency, size, origin = ties[index]
-        # A sketch holds doubles, which tell large ids apart only as distances from one of them.
-        offset = F.when(F.col("frequency") == frequency, F.try_subtract("customer_id", F.lit(origin)))
-        share = 1 - (ends[index] - position - 0.5) / size
-        return F.struct(F.lit(frequency), origin + F.approx_percentile(offset, share, SKETCH_ACCURACY))
-
+    shares = [step / steps for step in range(1, steps)]
     sketched = customers.agg(
         F.approx_percentile("recency", shares, SKETCH_ACCURACY),
-        F.array(*map(frequency_cut, range(1, STEPS))),
+        F.array(*frequency_cuts),
         F.approx_percentile("monetary", shares, SKETCH_ACCURACY),
     )
     return Cuts(*sketched.first())
@@ -95,29 +79,31 @@ def approximate_cuts(customers: DataFrame) -> Cuts:
 
 def quintile_edges(customers: DataFrame) -> DataFrame:
     """Each bin's two edges, its number of customers, and whether the edges are equal."""
-    quintiles = _quintiles(customers)
+    edges = _edges(customers, STEPS)
     rows = [
         (measure, number, float(lower.value), float(upper.value), lower.value == upper.value)
-        for measure, edges in quintiles.items()
-        for number, (lower, upper) in enumerate(itertools.pairwise(edges), start=1)
+        for measure in edges
+        for number, (lower, upper) in enumerate(itertools.pairwise(edges[measure]), start=1)
     ]
     schema = "measure string, bin int, lower_edge double, upper_edge double, repeated_edge boolean"
-    edges = small_table(customers.sparkSession, rows, schema)
-    bins = _cuts_at(quintiles).bins()
+    listed = small_table(customers.sparkSession, rows, schema)
+
+    bins = _cuts_at(edges).bins()
     binned = customers.withColumns(bins).unpivot([], list(bins), "measure", "bin")
-    counted = edges.join(binned.groupBy("measure", "bin").count(), ["measure", "bin"], "left")
-    return counted.select(*edges.columns[:-1], F.zeroifnull("count").alias("customers"), "repeated_edge")
+    counted = listed.join(binned.groupBy("measure", "bin").count(), ["measure", "bin"], "left")
+    members = F.zeroifnull("count").alias("customers")
+    return counted.select("measure", "bin", "lower_edge", "upper_edge", members, "repeated_edge")
 
 
-def _quintiles(customers: DataFrame) -> dict[str, list[Quantile]]:
-    recency, frequency, monetary = exact_quantiles(customers, MEASURES, STEPS).values()
+def _edges(customers: DataFrame, steps: int) -> dict[str, list[Quantile]]:
+    recency, frequency, monetary = exact_quantiles(customers, MEASURES, steps).values()
     ranks = [edge._replace(value=edge.position + 1) for edge in frequency]
     return {"recency": recency, "frequency_rank": ranks, "monetary": monetary}
 
 
-def _cuts_at(quintiles: dict[str, list[Quantile]]) -> Cuts:
+def _cuts_at(edges: dict[str, list[Quantile]]) -> Cuts:
     """No value lies between an edge and the last row before it, so that row can stand for it."""
-    recency, frequency, monetary = (edges[1:-1] for edges in quintiles.values())
+    recency, frequency, monetary = (of_measure[1:-1] for of_measure in edges.values())
     return Cuts(
         [edge.last_value for edge in recency],
         [(edge.last_value, edge.last_key) for edge in frequency],
@@ -125,5 +111,27 @@ def _cuts_at(quintiles: dict[str, list[Quantile]]) -> Cuts:
     )
 
 
+def _frequency_sketches(customers: DataFrame, steps: int) -> list[Column]:
+    """For each cut, an aggregate of its order count and its id among the customers with that count.
+
+    The counts are tallied exactly: n orders make at most sqrt(2n) + 1 different ones. A sketch
+    holds doubles, which tell large ids apart only as distances from an id in their midst.
+    """
+    tallies = F.count("*").alias("size"), F.approx_percentile("customer_id", 0.5, 100)
+    ties = sorted(customers.groupBy("frequency").agg(*tallies).collect())
+    ends = list(itertools.accumulate(tie.size for tie in ties))
+
+    def sketch(position: int) -> Column:
+        index = bisect.bisect_right(ends, position)
+        orders, size, middle_id = ties[index]
+        offset = F.try_subtract("customer_id", F.lit(middle_id))
+        tied = F.when(F.col("frequency") == orders, offset)
+        share = 1 - (ends[index] - position - 0.5) / size
+        cut_id = middle_id + F.approx_percentile(tied, share, SKETCH_ACCURACY)
+        return F.struct(F.lit(orders), cut_id)
+
+    return [sketch(step * (ends[-1] - 1) // steps) for step in range(1, steps)] if ties else []
+
+
 def _bin(beyond_cuts: Iterable[Column]) -> Column:
     return sum((beyond.cast("int") for beyond in beyond_cuts), F.lit(1))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.actions import action_code
-from patronage.functions.forecasts import fallback_value
+from patronage.functions.forecasts import fallback_value, in_cents
 from patronage.models.churn import FEATURES, TreeEnsemble
 from patronage.models.lifetime import LifetimeModels
 from patronage.operators.decisions import with_action, with_churn_score
@@ -31,7 +31,7 @@ class Scorer:
 
 def answer_requests(requests: DataFrame, scorer: Scorer) -> DataFrame:
     """Add ``error`` or else an answer. It depends on the request alone, so nothing is shuffled."""
-    advised = _advise_stated(check_requests(requests), scorer, F.round(fallback_value(), 2))
+    advised = _advise_stated(check_requests(requests), scorer, in_cents(fallback_value()))
     answers = _unless_error([*ANSWER_COLUMNS, "ltv_median"])
     return advised.select(*requests.columns, "error", *answers)
 
@@ -44,7 +44,8 @@ def answer_lookups(lookups: DataFrame, matrix: DataFrame, trees: TreeEnsemble) -
     answers = with_churn_score(found, trees).withColumns(
         {"error": F.when(F.isnull("known"), NOT_FOUND), "action_code": action_code("action")}
     )
-    return answers.select(*asked.columns, "error", *_unless_error(matrix.drop("customer_id").columns))
+    details = _unless_error(matrix.drop("customer_id").columns)
+    return answers.select(*asked.columns, "error", *details)
 
 
 def compare_live_with_matrix(valued: DataFrame, scorer: Scorer) -> DataFrame:

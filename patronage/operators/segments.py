@@ -60,10 +60,8 @@ def with_nearest_center(customers: DataFrame, centers: Sequence[Center]) -> Data
 def cluster_summary(assigned: DataFrame, *more: Column) -> DataFrame:
     """Each cluster's size and mean measures, and any ``more`` aggregates."""
     # Exact sums, so that clusters with equal means tie whatever the order of the rows.
-    means = (
-        (F.sum(F.col(name).cast("decimal(38,5)")).cast("double") / F.count("*")).alias(f"mean_{name}")
-        for name in MEASURES
-    )
+    sums = {name: F.sum(F.col(name).cast("decimal(38,5)")).cast("double") for name in MEASURES}
+    means = ((total / F.count("*")).alias(f"mean_{name}") for name, total in sums.items())
     return assigned.groupBy("cluster_id").agg(F.count("*").alias("customers"), *means, *more)
 
 
@@ -76,7 +74,11 @@ def describe_clusters(customers: DataFrame, centers: Sequence[Center]) -> DataFr
 
 
 def label_clusters(assigned: DataFrame) -> DataFrame:
-    """The cluster summary with names. The more, dearer and later its orders, the better a cluster."""
+    """The cluster summary with a name for each cluster.
+
+    A cluster ranks the higher, the more often, the more and the more recently its members bought.
+    The windows here hold one row per cluster.
+    """
 
     def mean_rank(measure: str) -> Column:
         rising = Window.orderBy(f"mean_{measure}")

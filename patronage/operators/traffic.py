@@ -35,7 +35,9 @@ def exceeded_minutes(requests: DataFrame, limit: int = REQUESTS_PER_MINUTE) -> D
     return counts.withColumn("refused", F.col("requests") - limit).where(F.col("refused") > 0)
 
 
-def daily_outcomes(requests: DataFrame, scorer: Scorer, limit: int = REQUESTS_PER_MINUTE) -> DataFrame:
+def daily_outcomes(
+    requests: DataFrame, scorer: Scorer, limit: int = REQUESTS_PER_MINUTE
+) -> DataFrame:
     """Requests and callers per day that were refused, failed a rule, or were given an action.
 
     Only a minute's first requests are needed one by one, and each task drops the rest before the
@@ -43,12 +45,15 @@ def daily_outcomes(requests: DataFrame, scorer: Scorer, limit: int = REQUESTS_PE
     """
     place = F.row_number().over(Window.partitionBy(*CALLER_MINUTE).orderBy(*_ARRIVAL))
     allowed = _with_minute(requests).withColumn("place", place).where(F.col("place") <= limit)
+    outcome = F.coalesce("error", "action_code").alias("outcome")
     answered = answer_requests(allowed, scorer).select(
-        *CALLER_MINUTE, F.coalesce("error", "action_code").alias("outcome"), F.lit(1).alias("requests")
+        *CALLER_MINUTE, outcome, F.lit(1).alias("requests")
     )
-    refused = exceeded_minutes(requests, limit).select(*CALLER_MINUTE, F.lit(RATE_LIMITED), "refused")
-    days = answered.union(refused).groupBy(utc_date("minute_start").alias("request_day"), "outcome")
-    return days.agg(
+    refused = exceeded_minutes(requests, limit).select(
+        *CALLER_MINUTE, F.lit(RATE_LIMITED).alias("outcome"), F.col("refused").alias("requests")
+    )
+    fates = answered.unionByName(refused)
+    return fates.groupBy(utc_date("minute_start").alias("request_day"), "outcome").agg(
         F.sum("requests").alias("requests"),
         F.count_distinct(F.struct("client_address")).alias("callers"),
     )

@@ -34,7 +34,8 @@ def score_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's churn risk in percent, and whether that is low, medium or high."""
-    return with_risk_tier(_scored(spark, data_dir)).select("customer_id", "risk_percent", "risk_tier")
+    tiered = with_risk_tier(_scored(spark, data_dir))
+    return tiered.select("customer_id", "risk_percent", "risk_tier")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""What the retention team sees. A single figure derives only the part of the matrix that it needs."""
+"""What the retention team sees. A single figure derives only the matrix columns that it needs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import dashboard, segments
 from patronage.plans import inputs
 from patronage.plans.decisions import rescore_decision_matrix
-from patronage.sources.model_store import stored_centers
+from patronage.sources.model_store import load_matrix, stored_centers
 from patronage.sources.outputs import OutputFolder
 
 
@@ -33,11 +33,16 @@ def value_by_segment_and_action(spark: SparkSession, data_dir: str) -> DataFrame
 def dashboard_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the matrix, then write the key figures, both charts and the retain list from it."""
     folder = OutputFolder(spark, output_dir)
-    return publish_dashboard(rescore_decision_matrix(spark, data_dir, folder.root), folder)
+    return _publish(rescore_decision_matrix(spark, data_dir, folder.root), folder)
 
 
-def publish_dashboard(matrix: DataFrame, folder: OutputFolder) -> DataFrame:
-    """Write the dashboard's four tables from one stored matrix, and give the key figures."""
+def publish_dashboard(spark: SparkSession, build_dir: str) -> DataFrame:
+    """Write the key figures, both charts and the retain list of a saved build beside its matrix."""
+    build = OutputFolder(spark, build_dir)
+    return _publish(load_matrix(build), build)
+
+
+def _publish(matrix: DataFrame, folder: OutputFolder) -> DataFrame:
     return folder.report(
         key_figures=dashboard.key_figures(matrix),
         segment_counts=dashboard.segment_counts(matrix),

@@ -2,27 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.functions.literals import small_table
 from patronage.models.churn import ChurnModels
-from patronage.models.lifetime import LifetimeModels
 from patronage.operators import decisions, segments
 from patronage.operators.boosting import DEFAULT_BOOSTING, Boosting
 from patronage.operators.cleaning import order_totals
 from patronage.operators.customers import churn_rate, customer_profiles
-from patronage.operators.lifetime import with_lifetime_value
+from patronage.operators.lifetime import fit_models, with_lifetime_value
 from patronage.operators.logistic import cross_validate
 from patronage.operators.quantiles import approximate_median
 from patronage.operators.sampling import deal
 from patronage.operators.training import train_models
 from patronage.plans import ingest, inputs
-from patronage.plans.lifetime import fit_both_models
 from patronage.plans.training import report_held_out
 from patronage.runtime import concurrently, materialize
 from patronage.sources import model_store
 from patronage.sources.outputs import OutputFolder
-from patronage.sources.tables import INVOICE_LINES, MATRIX_SCHEMA
-
-DECISION_MATRIX = "decision_matrix"
+from patronage.sources.tables import INVOICE_LINES
 
 
 def build_decision_matrix(
@@ -32,20 +27,20 @@ def build_decision_matrix(
     from_csv: bool = False,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
-    """The main job: clean the history, fit every model afresh, and save models, reports and matrix.
+    """The main job: clean the history, fit every model afresh, save models, reports and matrix.
 
-    It reads ``invoice_lines``, or with ``from_csv`` the exports in ``data_dir``. An earlier build in
-    ``output_dir`` stays fit to serve until training is done. Its matrix is then emptied first and the
-    new one written last, so a scorer never pairs one build's models with another's customers.
+    It reads ``invoice_lines``, or with ``from_csv`` the exports in ``data_dir``. An earlier build
+    in ``output_dir`` stays fit to serve until training is done. Its matrix is then emptied first
+    and the new one written last, so a stop never leaves new models beside old customers.
     """
     folder = OutputFolder(spark, output_dir)
     if from_csv:
-        raw = ingest.export_lines(data_dir, folder, from_csv)
+        raw = ingest.read_transactions(spark, data_dir, folder.root, from_csv)
     else:
         raw = INVOICE_LINES.read(spark, data_dir)
-    profiles = customer_profiles(order_totals(ingest.store_clean_lines(raw, folder)))
-    fits = fit_both_models(profiles)
-    dealt = deal(with_lifetime_value(profiles, LifetimeModels(*(fit.model for fit in fits))))
+    profiles = customer_profiles(order_totals(ingest.store_lines(raw, folder)))
+    fits = fit_models(profiles)
+    dealt = deal(with_lifetime_value(profiles, fits.models))
 
     def train_and_judge() -> ChurnModels:
         trained = train_models(dealt, boosting)
@@ -60,7 +55,7 @@ def build_decision_matrix(
     )
     matrix = decisions.decision_matrix(dealt, centers, models.trees)
 
-    folder.replace(DECISION_MATRIX, small_table(spark, [], MATRIX_SCHEMA))
+    model_store.withdraw_matrix(folder)
     concurrently(
         spark,
         lambda: model_store.save_fits(folder, fits),
@@ -68,21 +63,18 @@ def build_decision_matrix(
         lambda: model_store.save_centers(folder, centers),
         lambda: folder.report(segments=segments.label_clusters(matrix)),
     )
-    return folder.replace(DECISION_MATRIX, matrix)
+    return model_store.save_matrix(folder, matrix)
 
 
 def rescore_decision_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh the matrix from today's history with the stored models, without any training."""
-    trees, centers = concurrently(
-        spark,
-        lambda: model_store.stored_trees(spark, data_dir),
-        lambda: model_store.stored_centers(spark, data_dir),
-    )
+    trees = model_store.stored_trees(spark, data_dir)
+    centers = model_store.stored_centers(spark, data_dir)
     valued = materialize(inputs.valued_customers(spark, data_dir))
     matrix = decisions.decision_matrix(valued, centers, trees)
-    return OutputFolder(spark, output_dir).replace(DECISION_MATRIX, matrix)
+    return model_store.save_matrix(OutputFolder(spark, output_dir), matrix)
 
 
 def action_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +93,8 @@ def action_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_matrix_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's action against an estimated median value, which spares sorting them."""
-    trees, valued = model_store.stored_trees(spark, data_dir), inputs.valued_customers(spark, data_dir)
+    trees = model_store.stored_trees(spark, data_dir)
+    valued = inputs.valued_customers(spark, data_dir)
     scored = decisions.with_churn_score(valued, trees)
     return decisions.with_action(scored, approximate_median(valued, "predicted_ltv")).selectExpr(
         "customer_id", "predicted_ltv", "churn_probability", "ltv_median AS ltv_cut", "action_code"

@@ -10,29 +10,29 @@ from patronage.sources.tables import INVOICE_LINES
 
 
 def basic_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's time range, its numbers of customers, products and countries, and its revenue."""
-    return exploration.basic_facts(_clean_lines(spark, data_dir))
+    """The time range, the numbers of customers, products and countries, and the revenue."""
+    return exploration.basic_facts(inputs.clean_lines(spark, data_dir))
 
 
 def basic_facts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time range and estimated counts from a single scan, for a quick look at a huge history."""
+    """The time range and estimated counts from one scan, for a quick look at a huge history."""
     sales = cleaning.product_sales(INVOICE_LINES.read(spark, data_dir))
     return exploration.approximate_facts(cleaning.dated(sales))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per calendar month; a month without sales shows as 0."""
-    return exploration.monthly_revenue(_clean_lines(spark, data_dir))
+    return exploration.monthly_revenue(inputs.clean_lines(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product descriptions that earned the most."""
-    return exploration.revenue_leaders(_clean_lines(spark, data_dir), "description")
+    return exploration.revenue_leaders(inputs.clean_lines(spark, data_dir), "description")
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten delivery countries that earned the most."""
-    return exploration.revenue_leaders(_clean_lines(spark, data_dir), "country")
+    return exploration.revenue_leaders(inputs.clean_lines(spark, data_dir), "country")
 
 
 def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,4 @@ def order_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts, months, leading products and countries, and order counts as one long table."""
-    return exploration.exploration_report(_clean_lines(spark, data_dir))
-
-
-def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_lines(INVOICE_LINES.read(spark, data_dir))
+    return exploration.exploration_report(inputs.clean_lines(spark, data_dir))

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import cleaning
-from patronage.runtime import concurrently
 from patronage.sources import exports
 from patronage.sources.outputs import OutputFolder
-from patronage.sources.tables import EXPORT_FILES, INVOICE_LINES
+from patronage.sources.tables import INVOICE_LINES
 
-CLEAN_LINES = "clean_lines"
+LINES = "lines"
 CLEAN_LINES_CSV = "clean_lines_csv"
-UNDATED_LINES = "quarantine/undated_lines"
 REJECTED_LINES = "quarantine/rejected_lines"
 OVERLONG_RECORDS = "quarantine/overlong_records"
 
@@ -23,26 +21,25 @@ def read_transactions(
 
     The exports are the rows of ``export_files``, or with ``from_csv`` the files in ``data_dir``.
     """
-    return export_lines(data_dir, OutputFolder(spark, output_dir), from_csv)
+    records = exports.split_records(exports.read_exports(spark, data_dir, from_csv))
+    OutputFolder(spark, output_dir).replace(OVERLONG_RECORDS, exports.overlong_records(records))
+    return exports.export_lines(records)
 
 
-def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the clean lines of the history, quarantine the undated ones and report the count."""
-    return store_clean_lines(INVOICE_LINES.read(spark, data_dir), OutputFolder(spark, output_dir))
+    return store_lines(INVOICE_LINES.read(spark, data_dir), OutputFolder(spark, output_dir))
 
 
 def load_and_clean_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, from_csv: bool = False
 ) -> DataFrame:
-    """Clean the CSV exports and save the result as CSV, for tools that read nothing else."""
+    """Clean and store the CSV exports, with a CSV copy for tools that read nothing else."""
     folder = OutputFolder(spark, output_dir)
-    raw = export_lines(data_dir, folder, from_csv)
-    saved, _ = concurrently(
-        spark,
-        lambda: exports.replace_csv(cleaning.clean_lines(raw), folder.path(CLEAN_LINES_CSV)),
-        lambda: folder.replace(UNDATED_LINES, cleaning.undated_lines(raw)),
-    )
-    return saved
+    lines = store_lines(read_transactions(spark, data_dir, folder.root, from_csv), folder)
+    return exports.replace_csv(lines, folder.path(CLEAN_LINES_CSV))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +58,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.repeated_lines(INVOICE_LINES.read(spark, data_dir))
 
 
-def export_lines(data_dir: str, folder: OutputFolder, from_csv: bool) -> DataFrame:
-    """Quarantine the broken records of the exports, and give the others as raw lines."""
-    read = exports.read_export_folder if from_csv else EXPORT_FILES.read
-    records = exports.split_records(read(folder.spark, data_dir))
-    folder.replace(OVERLONG_RECORDS, exports.overlong_records(records))
-    return exports.export_lines(records)
-
-
-def store_clean_lines(raw: DataFrame, folder: OutputFolder) -> DataFrame:
-    """Write the clean lines, their count and the quarantine, and give the lines as stored."""
-    tables = {CLEAN_LINES: cleaning.clean_lines(raw), UNDATED_LINES: cleaning.undated_lines(raw)}
-    lines, _ = folder.replace_all(tables)
-    folder.report(cleaning=lines.agg(F.count("*").alias("clean_lines")))
-    return lines
+def store_lines(raw: DataFrame, folder: OutputFolder) -> DataFrame:
+    """Write and count the clean and the quarantined lines, and give the clean ones as stored."""
+    sales = cleaning.with_status(cleaning.distinct_sales(raw))
+    stored = folder.replace(LINES, sales, partition_by=["status"])
+    clean = F.col("status") == "clean"
+    counts = F.count_if(clean).alias("clean_lines"), F.count_if(~clean).alias("quarantined_lines")
+    folder.report(cleaning=stored.agg(*counts))
+    return cleaning.without_quarantined(stored)

@@ -1,4 +1,4 @@
-"""The customer tables that many jobs start from, derived from a data folder."""
+"""The tables that many jobs start from, derived from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,16 @@ from patronage.sources.model_store import stored_lifetime_models, stored_trees
 from patronage.sources.tables import INVOICE_LINES
 
 
+def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid, distinct, priced product sales."""
+    return cleaning.clean_lines(INVOICE_LINES.read(spark, data_dir))
+
+
+def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines summed per order."""
+    return cleaning.clean_orders(INVOICE_LINES.read(spark, data_dir))
+
+
 def order_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who ordered when; enough, and cheapest, for every question that involves no money."""
     return cleaning.order_times(INVOICE_LINES.read(spark, data_dir))
@@ -15,7 +25,7 @@ def order_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer with everything that the invoice lines say."""
-    return customers.customer_profiles(cleaning.clean_orders(INVOICE_LINES.read(spark, data_dir)))
+    return customers.customer_profiles(orders(spark, data_dir))
 
 
 def valued_customers(spark: SparkSession, data_dir: str) -> DataFrame:

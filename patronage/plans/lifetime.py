@@ -3,22 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.forecasts import expected_spend
-from patronage.models.lifetime import Fit, LifetimeModels
-from patronage.operators import cleaning, lifetime
+from patronage.functions.forecasts import TIMING_COLUMNS, expected_spend
+from patronage.operators import lifetime
 from patronage.operators.customers import SUMMARY_COLUMNS, daily_purchases
 from patronage.operators.exploration import LEADERS
 from patronage.operators.ranks import top
 from patronage.plans import inputs
-from patronage.runtime import concurrently
 from patronage.sources import model_store
 from patronage.sources.outputs import OutputFolder
-from patronage.sources.tables import INVOICE_LINES
+
+
+def build_lifetime_value(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and save both models, and forecast every customer's purchases and value with them."""
+    summary = repeat_summary(spark, data_dir)
+    fits = lifetime.fit_models(summary)
+    model_store.save_fits(OutputFolder(spark, output_dir), fits)
+    forecast = lifetime.with_expected_purchases(summary, fits.purchase.model)
+    return lifetime.with_lifetime_value(forecast, fits.models)
 
 
 def period_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One purchase per customer and day, with its value."""
-    return daily_purchases(cleaning.clean_lines(INVOICE_LINES.read(spark, data_dir)))
+    return daily_purchases(inputs.orders(spark, data_dir))
 
 
 def repeat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +38,7 @@ def bgnbd_loglik(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored purchase model explains when customers bought."""
     releases = model_store.stored_releases(spark, data_dir)
     models = {model_id: release.purchase for model_id, release in releases.items()}
-    evidence = lifetime.purchase_evidence(inputs.profiles(spark, data_dir))
+    evidence = lifetime.purchase_evidence(repeat_summary(spark, data_dir))
     return lifetime.judge_models(evidence, models, lifetime.PURCHASE_PENALTY)
 
 
@@ -38,22 +46,22 @@ def gamma_gamma_loglik(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored spend model explains what returning customers spent."""
     releases = model_store.stored_releases(spark, data_dir)
     models = {model_id: release.spend for model_id, release in releases.items()}
-    evidence = lifetime.spend_evidence(inputs.profiles(spark, data_dir))
+    evidence = lifetime.spend_evidence(repeat_summary(spark, data_dir))
     return lifetime.judge_models(evidence, models, lifetime.SPEND_PENALTY)
 
 
 def fit_bgnbd(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the purchase model to all customers and save it."""
-    fit = lifetime.fit_purchase_model(inputs.profiles(spark, data_dir))
+    fit = lifetime.fit_purchase_model(repeat_summary(spark, data_dir))
     saved = model_store.save_fit(OutputFolder(spark, output_dir), fit)
-    return saved.select("customers", "time_scale", *fit.model._fields, "objective")
+    return saved.select("customers", "time_scale", "r", "alpha", "a", "b", "objective")
 
 
 def fit_gamma_gamma(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the spend model to the returning customers and save it."""
-    fit = lifetime.fit_spend_model(inputs.profiles(spark, data_dir))
+    fit = lifetime.fit_spend_model(repeat_summary(spark, data_dir))
     saved = model_store.save_fit(OutputFolder(spark, output_dir), fit)
-    return saved.select("customers", *fit.model._fields, "objective")
+    return saved.select("customers", "p", "q", "v", "objective")
 
 
 def expected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +72,15 @@ def expected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_expected_purchasers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers of whom the most purchases are expected."""
     leaders = top(_forecast(spark, data_dir), LEADERS, F.desc("predicted_purchases"), "customer_id")
-    return leaders.select(
-        "customer_id", "position", "repeat_count", "repeat_recency", "age_days", "predicted_purchases"
-    )
+    return leaders.select("customer_id", "position", *TIMING_COLUMNS, "predicted_purchases")
 
 
 def expected_average_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored model expects each returning customer to spend on a future purchase."""
-    spend = expected_spend(model_store.stored_lifetime_models(spark, data_dir).spend)
-    returning = lifetime.returning(inputs.profiles(spark, data_dir))
-    return returning.select("customer_id", "repeat_count", "mean_value", spend.alias("expected_value"))
+    model = model_store.stored_lifetime_models(spark, data_dir).spend
+    returning = lifetime.returning(repeat_summary(spark, data_dir))
+    expected = expected_spend(model).alias("expected_value")
+    return returning.select("customer_id", "repeat_count", "mean_value", expected)
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,22 +95,6 @@ def top_ltv_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.select("customer_id", "position", "predicted_ltv")
 
 
-def build_lifetime_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save both models, and forecast every customer's purchases and value with them."""
-    profiles = inputs.profiles(spark, data_dir)
-    fits = fit_both_models(profiles)
-    model_store.save_fits(OutputFolder(spark, output_dir), fits)
-    models = LifetimeModels(*(fit.model for fit in fits))
-    summary = profiles.select("customer_id", *SUMMARY_COLUMNS)
-    return lifetime.with_lifetime_value(lifetime.with_expected_purchases(summary, models.purchase), models)
-
-
-def fit_both_models(profiles: DataFrame) -> list[Fit]:
-    """The fits of the purchase model and of the spend model, run side by side."""
-    fits = (lambda: lifetime.fit_purchase_model(profiles), lambda: lifetime.fit_spend_model(profiles))
-    return concurrently(profiles.sparkSession, *fits)
-
-
 def _forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     model = model_store.stored_lifetime_models(spark, data_dir).purchase
-    return lifetime.with_expected_purchases(inputs.profiles(spark, data_dir), model)
+    return lifetime.with_expected_purchases(repeat_summary(spark, data_dir), model)

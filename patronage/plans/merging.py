@@ -8,16 +8,16 @@ from patronage.functions.times import month_end
 from patronage.operators import cleaning
 from patronage.operators.customers import with_recency
 from patronage.operators.joins import narrowed, unseen
-from patronage.plans.ingest import OVERLONG_RECORDS, UNDATED_LINES
-from patronage.runtime import concurrently, materialize
+from patronage.plans.ingest import OVERLONG_RECORDS
+from patronage.runtime import materialize
 from patronage.sources import exports
 from patronage.sources.outputs import BatchedTable, OutputFolder
-from patronage.sources.tables import CLEAN_LINE_SCHEMA, EXPORT_FILES, INVOICE_LINES, LINE_FIELDS
+from patronage.sources.tables import INVOICE_LINES, LINE_FIELDS, STORED_LINE_SCHEMA
 
-# Lines are equal only if their dates were written alike, so the stored ones keep that text.
 LINES = BatchedTable(
-    "lines", f"{CLEAN_LINE_SCHEMA}, date_text string, month_end date", partition_by=("month_end",)
+    "lines", f"{STORED_LINE_SCHEMA}, month_end date", partition_by=("status", "month_end")
 )
+ORDERS = BatchedTable("orders", "customer_id bigint, invoice string")
 CUSTOMERS = BatchedTable(
     "customers",
     "customer_id bigint, last_purchase_date timestamp, frequency bigint, spend decimal(38,5),"
@@ -26,46 +26,65 @@ CUSTOMERS = BatchedTable(
 )
 LOADS = BatchedTable("loads", "new_lines bigint")
 
+# Lines are equal only if their dates were also written alike.
 _LINE_KEY = (*LINE_FIELDS, "date_text")
 _ORDER_KEY = ("customer_id", "invoice")
 
 
+def merge_new_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_csv: bool = False
+) -> DataFrame:
+    """Merge new exports into the stored lines and customers, and say how each customer changed.
+
+    An empty store is first filled from ``invoice_lines``. With ``from_csv``, ``data_dir`` is a
+    folder of exports, which are merged into whatever the store holds.
+    """
+    store = SalesStore(OutputFolder(spark, output_dir).subfolder("sales_store"))
+    if store.next_load == 0 and not from_csv:
+        store.load(INVOICE_LINES.read(spark, data_dir))
+    store.load_exports(exports.read_exports(spark, data_dir, from_csv))
+    return store.customers()
+
+
 class SalesStore:
-    """Clean lines by month, and each customer's totals, grown by numbered loads.
+    """Lines by month, the orders that they make up, and each customer's totals.
 
-    A load writes only its own partition of each table, and reads only earlier loads. It counts once
-    it is entered in ``LOADS``; until then the next run takes its number and replaces what it wrote.
+    The tables grow by numbered loads. A load writes only its own partition of each, and reads only
+    earlier loads. It counts once it is entered in ``LOADS``; until then, the next run takes its
+    number and replaces whatever it wrote. One writer may run at a time.
     """
 
     def __init__(self, folder: OutputFolder):
         self.folder = folder
-        self.finished = LOADS.read(folder).count()
+        self.next_load = LOADS.read(folder).count()
 
     def read(self, table: BatchedTable) -> DataFrame:
-        """``LINES`` or ``CUSTOMERS`` as the finished loads left them."""
-        return table.read(self.folder, before=self.finished)
+        """One of the tables as the finished loads left it."""
+        return table.read(self.folder, before=self.next_load)
 
     def load_exports(self, files: DataFrame) -> None:
-        """Add the lines of CSV exports."""
+        """Add the lines of CSV exports, and quarantine their records with too many fields."""
         records = exports.split_records(files)
-        self._quarantine(OVERLONG_RECORDS, exports.overlong_records(records))
+        overlong = exports.overlong_records(records)
+        self.folder.replace_batch(OVERLONG_RECORDS, overlong, self.next_load)
         self.load(exports.export_lines(records))
 
     def load(self, raw: DataFrame) -> None:
-        """Add the clean lines that are not yet held, and upsert the customers that they belong to."""
-        added, _ = concurrently(
-            self.folder.spark,
-            lambda: LINES.write(self.folder, self._new_lines(raw), self.finished),
-            lambda: self._quarantine(UNDATED_LINES, cleaning.undated_lines(raw)),
-        )
-        count = added.count()
-        CUSTOMERS.write(self.folder, self._new_totals(added, count), self.finished)
-        LOADS.write(self.folder, small_table(raw.sparkSession, [(count,)], LOADS.schema), self.finished)
-        self.finished += 1
+        """Add the lines that are not yet held, and upsert the customers whom they belong to."""
+        lines = cleaning.without_quarantined(self._write(LINES, self._unseen_lines(raw)))
+        count = lines.count()
+        held_orders = narrowed(self.read(ORDERS), lines, _ORDER_KEY, count)
+        orders = lines.select(*_ORDER_KEY).dropna().distinct()
+        orders = self._write(ORDERS, orders.join(held_orders, list(_ORDER_KEY), "left_anti"))
+        self._write(CUSTOMERS, self._updated_totals(lines, orders))
+        self._write(LOADS, small_table(raw.sparkSession, [(count,)], LOADS.schema))
+        self.next_load += 1
 
     def customers(self) -> DataFrame:
         """Every customer's measures, and what the latest load changed about them."""
-        touched, inserted = (F.col(name) == self.finished - 1 for name in ("last_load", "first_load"))
+        inserted = F.col("first_load") == self.next_load - 1
+        touched = F.col("last_load") == self.next_load - 1
+        change = F.when(inserted, "inserted").when(touched, "updated").otherwise("unchanged")
         return with_recency(materialize(self.read(CUSTOMERS))).select(
             "customer_id",
             "last_purchase_date",
@@ -73,59 +92,40 @@ class SalesStore:
             "frequency",
             F.col("spend").cast("double").alias("monetary"),
             F.when(touched, F.col("new_lines")).otherwise(0).alias("new_lines"),
-            F.when(inserted, "inserted").when(touched, "updated").otherwise("unchanged").alias("change"),
+            change.alias("change"),
         )
 
-    def _quarantine(self, name: str, rows: DataFrame) -> None:
-        self.folder.replace_batch(name, rows, self.finished)
+    def _write(self, table: BatchedTable, rows: DataFrame) -> DataFrame:
+        return table.write(self.folder, rows, self.next_load)
 
-    def _new_lines(self, raw: DataFrame) -> DataFrame:
+    def _unseen_lines(self, raw: DataFrame) -> DataFrame:
         """A copy has the date of its original, so only the months of the new lines are searched."""
-        sales = cleaning.distinct_sales(raw).withColumn("date_text", F.col("invoice_date"))
-        lines = cleaning.dated(sales).withColumn("month_end", month_end("invoice_date"))
-        if not self.finished:
+        sales = cleaning.with_status(cleaning.distinct_sales(raw))
+        lines = sales.withColumn("month_end", month_end("invoice_date"))
+        if self.next_load == 0:
             return lines
         lines = materialize(lines)
         months = dict(lines.groupBy("month_end").count().collect())
-        held = self.read(LINES).where(F.col("month_end").isin(list(months)))
-        return unseen(lines, narrowed(held, lines, _LINE_KEY, sum(months.values())), _LINE_KEY)
-
-    def _new_totals(self, added: DataFrame, count: int) -> DataFrame:
-        """An invoice that has earlier lines adds its spend, but no order."""
-        load = F.lit(self.finished).cast("bigint")
-        orders = added.groupBy(*_ORDER_KEY).agg(
-            F.max("invoice_date").alias("last_purchase_date"),
-            F.isnotnull("invoice").cast("bigint").alias("frequency"),
-            F.sum("total_price").alias("spend"),
+        same_month = F.col("month_end").isin(list(months)) | F.isnull("month_end")
+        held = narrowed(self.read(LINES).where(same_month), lines, _LINE_KEY, sum(months.values()))
+        return unseen(lines, held, _LINE_KEY)
+
+    def _updated_totals(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+        this_load = F.lit(self.next_load).cast("bigint")
+        sold = lines.groupBy("customer_id").agg(
+            F.max("invoice_date").alias("latest"),
+            F.sum("total_price").alias("new_spend"),
             F.count("*").alias("new_lines"),
-            load.alias("first_load"),
         )
-        if self.finished:
-            held = narrowed(self.read(LINES), added, _ORDER_KEY, count)
-            continued = held.select(*_ORDER_KEY).distinct().join(orders, list(_ORDER_KEY), "left_semi")
-            buyers = added.select("customer_id").distinct()
-            earlier = self.read(CUSTOMERS).join(buyers, "customer_id", "left_semi")
-            for part in (continued.withColumn("frequency", F.lit(-1)), earlier.drop("new_lines")):
-                orders = orders.unionByName(part, allowMissingColumns=True)
-        return orders.groupBy("customer_id").agg(
-            F.max("last_purchase_date").alias("last_purchase_date"),
-            *(F.sum(name).alias(name) for name in ("frequency", "spend", "new_lines")),
-            F.min("first_load").alias("first_load"),
-            load.alias("last_load"),
+        ordered = orders.groupBy("customer_id").agg(F.count("*").alias("new_orders"))
+        earlier = self.read(CUSTOMERS).drop("new_lines")
+        joined = sold.join(ordered, "customer_id", "left").join(earlier, "customer_id", "left")
+        return joined.withColumns(
+            {
+                "last_purchase_date": F.greatest("last_purchase_date", "latest"),
+                "frequency": F.zeroifnull("frequency") + F.zeroifnull("new_orders"),
+                "spend": F.zeroifnull("spend") + F.col("new_spend"),
+                "first_load": F.coalesce("first_load", this_load),
+                "last_load": this_load,
+            }
         )
-
-
-def merge_new_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_csv: bool = False
-) -> DataFrame:
-    """Merge new exports into the stored lines and customers, and say how each customer changed.
-
-    An empty store is first filled from ``invoice_lines``. With ``from_csv``, ``data_dir`` is a folder
-    of exports, which are merged into whatever the store holds.
-    """
-    store = SalesStore(OutputFolder(spark, output_dir).subfolder("sales_store"))
-    if not (store.finished or from_csv):
-        store.load(INVOICE_LINES.read(spark, data_dir))
-    read = exports.read_export_folder if from_csv else EXPORT_FILES.read
-    store.load_exports(read(spark, data_dir))
-    return store.customers()

@@ -18,7 +18,7 @@ _SCORED = ("customer_id", *MEASURES, *rfm.SCORE_COLUMNS)
 
 
 def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's days since the last purchase, orders and spend, as of a day after the history."""
+    """Each customer's recency, orders and spend, as of one day after the latest sale."""
     profiles = inputs.profiles(spark, data_dir)
     return profiles.select("customer_id", "snapshot_date", "last_purchase_date", *MEASURES)
 
@@ -75,8 +75,10 @@ def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.label_clusters(_in_stored_clusters(spark, data_dir))
 
 
-def build_rfm_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score and cluster the customers afresh; save the segments, their centres and their summary."""
+def build_rfm_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score and cluster the customers afresh; save the segments, their centres and a summary."""
     folder, profiles = OutputFolder(spark, output_dir), inputs.profiles(spark, data_dir)
     cuts, centers = concurrently(
         spark, lambda: rfm.exact_cuts(profiles), lambda: segments.fit_centers(profiles)

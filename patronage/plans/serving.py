@@ -1,86 +1,45 @@
-"""The scoring service's work as batch jobs. A message that was delivered again is handled once."""
+"""The scoring service's work as batch jobs. A message that was delivered again is handled once.
+
+Jobs that take a ``build_dir`` then serve from that build alone, and do not read the sales history.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.forecasts import fallback_value
+from patronage.functions.forecasts import fallback_value, in_cents
 from patronage.operators import scoring, traffic
 from patronage.operators.customers import SUMMARY_COLUMNS
 from patronage.operators.lifetime import with_lifetime_value
 from patronage.operators.quantiles import exact_median
 from patronage.operators.requests import REQUEST_FIELDS, check_requests, parse_messages
-from patronage.operators.scoring import ANSWER_COLUMNS, Scorer
 from patronage.plans import inputs
-from patronage.plans.decisions import DECISION_MATRIX, build_decision_matrix, rescore_decision_matrix
-from patronage.plans.startup import load_build, saved_scorer, stored_scorer
+from patronage.plans.decisions import build_decision_matrix
+from patronage.plans.startup import load_build, start_lookups, start_scorer, stored_scorer
 from patronage.runtime import materialize
-from patronage.sources.model_store import save_trees, stored_lifetime_models, stored_trees
+from patronage.sources import model_store
 from patronage.sources.outputs import OutputFolder
 from patronage.sources.tables import LOOKUP_REQUESTS, REQUEST_MESSAGES, SCORE_REQUESTS
 
 ANSWERS = "answers"
+LOOKUP_ANSWERS = "lookup_answers"
 MALFORMED_MESSAGES = "quarantine/malformed_messages"
 REJECTED_REQUESTS = "quarantine/rejected_requests"
 FAILED_LOOKUPS = "quarantine/failed_lookups"
 
-_REJECTION_COLUMNS = ("request_id", "received_at", "client_address", *REQUEST_FIELDS, "error")
-
 
-def parse_request_messages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def predict_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, build_dir: str | None = None
 ) -> DataFrame:
-    """The four typed fields of each JSON body. Bodies that do not fit are flagged and recorded."""
-    parsed = parse_messages(REQUEST_MESSAGES.read_once(spark, data_dir))
-    malformed = ~F.col("well_formed")
-    kept = materialize(parsed.withColumn("payload", F.when(malformed, F.col("payload"))))
-    record = kept.where(malformed).drop("well_formed", *REQUEST_FIELDS)
-    OutputFolder(spark, output_dir).replace(MALFORMED_MESSAGES, record)
-    return kept.select("message_id", "well_formed", *REQUEST_FIELDS)
-
-
-def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The first rule that each request breaks, if any. Rejected requests are recorded."""
-    checked = check_requests(SCORE_REQUESTS.read_once(spark, data_dir))
-    OutputFolder(spark, output_dir).replace(REJECTED_REQUESTS, _rejections(checked))
-    return checked.select("request_id", "error")
-
-
-def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid request as the numbers that the value and churn models take."""
-    valid = _valid_requests(spark, data_dir)
-    return valid.select("request_id", "frequency", "monetary", *SUMMARY_COLUMNS)
-
-
-def fallback_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid request's lifetime value by the rule of thumb that needs no model."""
-    estimate = F.round(fallback_value(), 2).alias("fallback_ltv")
-    return _valid_requests(spark, data_dir).select("request_id", estimate)
-
-
-def predict_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Value, churn risk and action for each request under the stored models, or else its error."""
-    answers = _answer(data_dir, stored_scorer(spark, data_dir), OutputFolder(spark, output_dir))
-    return answers.drop("ltv_median")
-
-
-def serve_requests(
-    spark: SparkSession, data_dir: str, build_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Answer the requests from the saved files of an earlier build alone."""
-    folder = OutputFolder(spark, output_dir)
-    return _answer(data_dir, saved_scorer(OutputFolder(spark, build_dir), folder), folder)
-
-
-def check_health(spark: SparkSession, build_dir: str) -> DataFrame:
-    """Whether a saved build can answer requests, whether it would fall back, and what is missing."""
-    return load_build(OutputFolder(spark, build_dir)).health(spark)
+    """Value, churn risk and action for each request, or else its error."""
+    answered = _answer_and_record(OutputFolder(spark, output_dir), data_dir, build_dir)
+    return answered.select("request_id", "error", *scoring.ANSWER_COLUMNS)
 
 
 def build_and_serve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and save fresh models and a matrix, then answer the requests from what was saved."""
-    root = OutputFolder(spark, output_dir).root
-    build_decision_matrix(spark, data_dir, root)
-    return serve_requests(spark, data_dir, root, root).select(
+    folder = OutputFolder(spark, output_dir)
+    build_decision_matrix(spark, data_dir, folder.root)
+    return _answer_and_record(folder, data_dir, build_dir=folder.root).select(
         "request_id",
         "error",
         "frequency",
@@ -96,25 +55,65 @@ def build_and_serve(spark: SparkSession, data_dir: str, output_dir: str | None =
 def predict_without_ltv_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer the requests from a build that has trees and customer values but no lifetime models."""
+    """Answer the requests from a build with trees and customer values, but no lifetime models."""
     folder = OutputFolder(spark, output_dir)
     build = folder.subfolder("build_without_ltv_models")
-    save_trees(build, stored_trees(spark, data_dir))
+    model_store.save_trees(build, model_store.stored_trees(spark, data_dir))
     values = inputs.valued_customers(spark, data_dir).select("customer_id", "predicted_ltv")
-    build.replace(DECISION_MATRIX, values)
-    return serve_requests(spark, data_dir, build.root, folder.root).drop("ltv_median")
+    model_store.save_matrix(build, values)
+    return predict_batch(spark, data_dir, folder.root, build.root)
 
 
-def customer_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each lookup's row of the refreshed matrix. Lookups of unknown customers are recorded."""
-    folder, trees = OutputFolder(spark, output_dir), stored_trees(spark, data_dir)
-    matrix = rescore_decision_matrix(spark, data_dir, folder.root)
-    lookups = LOOKUP_REQUESTS.read_once(spark, data_dir)
-    answers = folder.replace("lookup_answers", scoring.answer_lookups(lookups, matrix, trees))
-    folder.replace(FAILED_LOOKUPS, answers.select("lookup_id", "customer_id", "error").dropna(subset="error"))
+def check_health(spark: SparkSession, build_dir: str) -> DataFrame:
+    """Whether a saved build can answer requests, whether it would fall back, and what it lacks."""
+    return load_build(OutputFolder(spark, build_dir)).health(spark)
+
+
+def customer_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, build_dir: str | None = None
+) -> DataFrame:
+    """Each lookup's row of the decision matrix. Lookups of unknown customers are recorded."""
+    folder, lookups = OutputFolder(spark, output_dir), LOOKUP_REQUESTS.read_once(spark, data_dir)
+    matrix, trees = start_lookups(folder, data_dir, build_dir)
+    answers = folder.replace(LOOKUP_ANSWERS, scoring.answer_lookups(lookups, matrix, trees))
+    failed = answers.where(F.isnotnull("error")).select("lookup_id", "customer_id", "error")
+    folder.replace(FAILED_LOOKUPS, failed)
     return answers
 
 
+def parse_request_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The four typed fields of each JSON body. Bodies that do not fit are flagged and recorded."""
+    parsed = parse_messages(REQUEST_MESSAGES.read_once(spark, data_dir))
+    malformed = ~F.col("well_formed")
+    kept = materialize(parsed.withColumn("payload", F.when(malformed, F.col("payload"))))
+    record = kept.where(malformed).drop("well_formed", *REQUEST_FIELDS)
+    OutputFolder(spark, output_dir).replace(MALFORMED_MESSAGES, record)
+    return kept.select("message_id", "well_formed", *REQUEST_FIELDS)
+
+
+def validate_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The first rule that each request breaks, if any. Rejected requests are recorded."""
+    checked = check_requests(SCORE_REQUESTS.read(spark, data_dir))
+    OutputFolder(spark, output_dir).replace(REJECTED_REQUESTS, _rejections(checked).distinct())
+    return checked.select("request_id", "error").distinct()
+
+
+def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request as the numbers that the value and churn models take."""
+    valid = check_requests(SCORE_REQUESTS.read(spark, data_dir)).where(F.isnull("error"))
+    return valid.select("request_id", "frequency", "monetary", *SUMMARY_COLUMNS).distinct()
+
+
+def fallback_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's lifetime value by the rule of thumb that needs no model."""
+    estimate = in_cents(fallback_value()).alias("fallback_ltv")
+    return request_features(spark, data_dir).select("request_id", estimate)
+
+
 def rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request is among the ten that its caller may send in a clock minute."""
     return traffic.rate_limit(SCORE_REQUESTS.read_once(spark, data_dir))
@@ -127,26 +126,25 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_versus_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a request with a customer's own history would get the action that the matrix holds."""
-    trees, models = stored_trees(spark, data_dir), stored_lifetime_models(spark, data_dir)
+    """Whether a request with a customer's own history gets the action that the matrix holds."""
+    trees = model_store.stored_trees(spark, data_dir)
+    models = model_store.stored_lifetime_models(spark, data_dir)
     valued = materialize(with_lifetime_value(inputs.profiles(spark, data_dir), models))
-    scorer = Scorer(trees, exact_median(valued, "predicted_ltv"), models)
+    scorer = scoring.Scorer(trees, exact_median(valued, "predicted_ltv"), models)
     return scoring.compare_live_with_matrix(valued, scorer)
 
 
-def _answer(data_dir: str, scorer: Scorer, folder: OutputFolder) -> DataFrame:
+def _answer_and_record(folder: OutputFolder, data_dir: str, build_dir: str | None) -> DataFrame:
     """Write the answers with values in cents and the rejections; give all of them unrounded."""
+    scorer = start_scorer(folder, data_dir, build_dir)
     requests = SCORE_REQUESTS.read_once(folder.spark, data_dir)
     answered = materialize(scoring.answer_requests(requests, scorer))
-    answers = answered.select("request_id", "error", *ANSWER_COLUMNS, "ltv_median")
-    in_cents = answers.withColumn("predicted_ltv", F.round("predicted_ltv", 2))
-    folder.replace_all({ANSWERS: in_cents, REJECTED_REQUESTS: _rejections(answered)})
-    return answers
-
-
-def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_requests(SCORE_REQUESTS.read_once(spark, data_dir)).where(F.isnull("error"))
+    answers = answered.select("request_id", "error", *scoring.ANSWER_COLUMNS)
+    rounded = answers.withColumn("predicted_ltv", in_cents(F.col("predicted_ltv")))
+    folder.replace_all({ANSWERS: rounded, REJECTED_REQUESTS: _rejections(answered)})
+    return answered
 
 
 def _rejections(checked: DataFrame) -> DataFrame:
-    return checked.where(F.isnotnull("error")).select(*_REJECTION_COLUMNS)
+    rejected = checked.where(F.isnotnull("error"))
+    return rejected.select("request_id", "received_at", "client_address", *REQUEST_FIELDS, "error")

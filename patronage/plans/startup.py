@@ -1,26 +1,28 @@
-"""Getting a scorer ready, from a data folder's stored models or from the folder of a build."""
+"""Getting ready to serve, from the folder of a build or from a data folder's stored models."""
 
 import logging
 from collections.abc import Callable
 from functools import partial
 from typing import Any, NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import ArtifactError
 from patronage.functions.literals import small_table
+from patronage.models.churn import TreeEnsemble
 from patronage.models.lifetime import LifetimeModels
 from patronage.operators.lifetime import with_lifetime_value
 from patronage.operators.quantiles import exact_median
 from patronage.operators.scoring import Scorer
 from patronage.plans import inputs
-from patronage.plans.decisions import DECISION_MATRIX
+from patronage.plans.decisions import rescore_decision_matrix
 from patronage.runtime import concurrently
 from patronage.sources import model_store
 from patronage.sources.outputs import OutputFolder
-from patronage.sources.tables import MATRIX_SCHEMA
+
+_HEALTH_SCHEMA = (
+    "status string, ready boolean, using_ltv_fallback boolean, load_errors array<string>"
+)
 
 logger = logging.getLogger(__name__)
 
@@ -36,8 +38,7 @@ class Startup(NamedTuple):
         """One row that tells an operator whether requests can be answered, and how."""
         ready = self.scorer is not None
         row = ("ok" if ready else "degraded", ready, self.using_ltv_fallback, self.load_errors)
-        schema = "status string, ready boolean, using_ltv_fallback boolean, load_errors array<string>"
-        return small_table(spark, [row], schema)
+        return small_table(spark, [row], _HEALTH_SCHEMA)
 
 
 def load_build(build: OutputFolder) -> Startup:
@@ -52,22 +53,26 @@ def load_build(build: OutputFolder) -> Startup:
             errors.append(str(error))
             return None
 
-    loads = (
-        model_store.load_trees,
-        _saved_median,
-        model_store.load_purchase_model,
-        model_store.load_spend_model,
+    trees, matrix, purchase, spend = concurrently(
+        build.spark,
+        partial(attempt, model_store.load_trees),
+        partial(attempt, model_store.load_matrix),
+        partial(attempt, model_store.load_purchase_model),
+        partial(attempt, model_store.load_spend_model),
     )
-    trees, median, purchase, spend = concurrently(build.spark, *(partial(attempt, load) for load in loads))
     lifetime = LifetimeModels(purchase, spend) if purchase and spend else None
-    scorer = None if trees is None or median is None else Scorer(trees, median, lifetime)
+    scorer = None
+    if trees is not None and matrix is not None:
+        scorer = Scorer(trees, exact_median(matrix, "predicted_ltv"), lifetime)
     return Startup(scorer, lifetime is None, sorted(errors))
 
 
-def saved_scorer(build: OutputFolder, folder: OutputFolder) -> Scorer:
-    """The scorer of a saved build. Its health is reported to ``folder`` even if it cannot start."""
-    startup = load_build(build)
-    folder.report(health=startup.health(build.spark))
+def start_scorer(folder: OutputFolder, data_dir: str, build_dir: str | None) -> Scorer:
+    """The scorer of a build, whose health is reported to ``folder``, or else of the data folder."""
+    if build_dir is None:
+        return stored_scorer(folder.spark, data_dir)
+    startup = load_build(OutputFolder(folder.spark, build_dir))
+    folder.report(health=startup.health(folder.spark))
     if startup.scorer is None:
         raise ArtifactError(f"cannot score: {'; '.join(startup.load_errors)}")
     return startup.scorer
@@ -75,11 +80,8 @@ def saved_scorer(build: OutputFolder, folder: OutputFolder) -> Scorer:
 
 def stored_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     """The scorer made of a data folder's models and the median value of its customers."""
-    trees, lifetime = concurrently(
-        spark,
-        lambda: model_store.stored_trees(spark, data_dir),
-        lambda: model_store.stored_lifetime_models(spark, data_dir),
-    )
+    trees = model_store.stored_trees(spark, data_dir)
+    lifetime = model_store.stored_lifetime_models(spark, data_dir)
     valued = with_lifetime_value(inputs.profiles(spark, data_dir), lifetime)
     median = exact_median(valued, "predicted_ltv")
     if median is None:
@@ -87,12 +89,12 @@ def stored_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return Scorer(trees, median, lifetime)
 
 
-def _saved_median(build: OutputFolder) -> float:
-    problem = f"the decision matrix at {build.path(DECISION_MATRIX)} is"
-    try:
-        median = exact_median(build.read(DECISION_MATRIX, MATRIX_SCHEMA), "predicted_ltv")
-    except (PySparkException, Py4JJavaError) as error:
-        raise ArtifactError(f"{problem} unreadable") from error
-    if median is None:
-        raise ArtifactError(f"{problem} missing or empty")
-    return median
+def start_lookups(
+    folder: OutputFolder, data_dir: str, build_dir: str | None
+) -> tuple[DataFrame, TreeEnsemble]:
+    """The matrix and the trees of a build, or else a matrix refreshed with the stored trees."""
+    if build_dir is None:
+        matrix = rescore_decision_matrix(folder.spark, data_dir, folder.root)
+        return matrix, model_store.stored_trees(folder.spark, data_dir)
+    build = OutputFolder(folder.spark, build_dir)
+    return model_store.load_matrix(build), model_store.load_trees(build)

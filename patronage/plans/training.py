@@ -39,7 +39,7 @@ def smote_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours in the smaller churn class, most of them the nearest, in fewer shuffles."""
+    """Five near neighbours in the smaller churn class, mostly the nearest, for half the work."""
     return neighbor_pairs(nearest_neighbors(_minority(spark, data_dir), exact=False))
 
 
@@ -107,7 +107,7 @@ def compare_churn_models(
 
 
 def report_held_out(folder: OutputFolder, dealt: DataFrame, models: ChurnModels) -> None:
-    """Report both models' class metrics and ROC area, and what the trees go by, on the test rows."""
+    """Report both models' class metrics and ROC area on the test rows, and what the trees go by."""
     scores = training.held_out_scores(dealt, models)
     folder.report(
         held_out_classes=evaluation.classification_report(scores, "probability", by=["model"]),
@@ -123,12 +123,14 @@ def _minority(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_settings(run_folder: OutputFolder, boosting: Boosting) -> DataFrame:
     shared = {"test_share": float(TEST_SHARE), "smote_neighbors": NEIGHBORS}
     linear = {"max_iterations": logistic.MAX_ITERATIONS, "l2_penalty": logistic.L2_PENALTY}
+
+    def row(model: str, settings: dict, saved_as: str) -> tuple:
+        as_text = {key: str(value) for key, value in (settings | shared).items()}
+        return model, as_text, FEATURES, run_folder.path(saved_as)
+
     rows = [
-        (model, {key: str(value) for key, value in (own | shared).items()}, FEATURES, run_folder.path(name))
-        for model, own, name in (
-            ("logistic", linear, model_store.LOGISTIC_MODEL),
-            ("boosted_trees", asdict(boosting), model_store.TREE_MODEL),
-        )
+        row("logistic", linear, model_store.LOGISTIC_MODEL),
+        row("boosted_trees", asdict(boosting), model_store.TREE_MODEL),
     ]
     schema = "model string, settings map<string,string>, features array<string>, model_path string"
     return small_table(run_folder.spark, rows, schema)

@@ -33,11 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and (current is None or urlparse(configured).path not in current):
             context.setCheckpointDir(configured)
         elif current is None:
-            context.setCheckpointDir(_temporary_folder(context.master))
+            context.setCheckpointDir(temporary_folder(context.master))
         return context.getCheckpointDir()
 
 
-def _temporary_folder(master: str) -> str:
+def temporary_folder(master: str) -> str:
+    """A folder on this machine that lasts as long as the process; refused on a cluster."""
     if not master.startswith("local"):
         raise ConfigurationError(
             f"set {CHECKPOINT_SETTING} to a folder that all executors of {master} share"
@@ -68,6 +69,11 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session wants behind a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at once, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

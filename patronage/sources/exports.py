@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.parsing import parse_customer_id, parse_decimal
-from patronage.sources.tables import LINE_FIELDS
+from patronage.sources.tables import EXPORT_FILES, LINE_FIELDS
 
 EXPORT_ENCODING = "ISO-8859-1"
 
@@ -24,10 +24,12 @@ _DIALECT = {
 }
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files below a folder, shaped like the ``export_files`` table."""
+def read_exports(spark: SparkSession, data_dir: str, from_csv: bool = False) -> DataFrame:
+    """One row per export: the ``export_files`` table, or the ``*.csv`` files below the folder."""
+    if not from_csv:
+        return EXPORT_FILES.read(spark, data_dir)
     files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True
+        data_dir, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True
     )
     return files.select(
         F.xxhash64("path").alias("file_id"),

@@ -1,7 +1,8 @@
-"""Models as small tables: the releases in a data folder, and what a build saves for serving."""
+"""What serving loads: the stored models of a data folder, and a build's models and matrix."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from patronage.errors import ArtifactError
 from patronage.functions.literals import small_table
-from patronage.models.churn import FEATURES, LEAF, ChurnModels, LogisticModel, TreeEnsemble, TreeNode
-from patronage.models.lifetime import Fit, LifetimeModels, PurchaseModel, SpendModel
+from patronage.functions.vectorized import double_fields
+from patronage.models.churn import ChurnModels, LogisticModel, TreeEnsemble, TreeNode
+from patronage.models.lifetime import Fit, LifetimeFits, LifetimeModels, PurchaseModel, SpendModel
 from patronage.models.scaling import Scaling
 from patronage.models.segments import Center
 from patronage.runtime import concurrently
 from patronage.sources.outputs import OutputFolder
-from patronage.sources.tables import CHURN_TREES, LTV_MODELS, SEGMENT_CENTERS
+from patronage.sources.tables import CHURN_TREES, LTV_MODELS, MATRIX_SCHEMA, SEGMENT_CENTERS
 
 # Every task that scores holds the whole model, so a larger table is refused as a mistake.
 MAX_MODEL_ROWS = 100_000
@@ -26,6 +28,7 @@ SPEND_MODEL = "models/spend"
 LOGISTIC_MODEL = "models/churn_logistic"
 TREE_MODEL = "models/churn_trees"
 CENTERS = "models/segment_centers"
+DECISION_MATRIX = "decision_matrix"
 
 _FIT_SCHEMA = (
     "customers bigint, penalty double, objective double, passes int, converged boolean,"
@@ -67,11 +70,11 @@ def save_fit(folder: OutputFolder, fit: Fit) -> DataFrame:
     """Save a lifetime value model together with its penalty and the outcome of its fit."""
     name = PURCHASE_MODEL if isinstance(fit.model, PurchaseModel) else SPEND_MODEL
     outcome = (fit.customers, fit.penalty, fit.objective, fit.passes, fit.converged, fit.time_scale)
-    schema = f"{_parameter_schema(type(fit.model))}, {_FIT_SCHEMA}"
+    schema = f"{double_fields(fit.model._fields)}, {_FIT_SCHEMA}"
     return _save(folder, name, [(*fit.model, *outcome)], schema)
 
 
-def save_fits(folder: OutputFolder, fits: Sequence[Fit]) -> None:
+def save_fits(folder: OutputFolder, fits: LifetimeFits) -> None:
     """Save the purchase model and the spend model."""
     concurrently(folder.spark, *(partial(save_fit, folder, fit) for fit in fits))
 
@@ -112,8 +115,8 @@ def load_logistic(folder: OutputFolder) -> LogisticModel:
 
 def save_churn_models(folder: OutputFolder, models: ChurnModels) -> None:
     """Save the logistic baseline and the boosted trees."""
-    saves = (partial(save_logistic, folder, models.logistic), partial(save_trees, folder, models.trees))
-    concurrently(folder.spark, *saves)
+    save_logistic(folder, models.logistic)
+    save_trees(folder, models.trees)
 
 
 def load_churn_models(folder: OutputFolder) -> ChurnModels:
@@ -127,16 +130,42 @@ def save_centers(folder: OutputFolder, centers: Sequence[Center]) -> DataFrame:
     return _save(folder, CENTERS, rows, SEGMENT_CENTERS.schema)
 
 
+def save_matrix(folder: OutputFolder, matrix: DataFrame) -> DataFrame:
+    """Save the decision matrix in place of an earlier one, and return it as stored."""
+    return folder.replace(DECISION_MATRIX, matrix)
+
+
+def withdraw_matrix(folder: OutputFolder) -> None:
+    """Empty the matrix, which makes the folder unfit to serve from until a new one is saved."""
+    _save(folder, DECISION_MATRIX, [], MATRIX_SCHEMA)
+
+
+def load_matrix(folder: OutputFolder) -> DataFrame:
+    """The decision matrix that a build saved."""
+    described = f"the decision matrix at {folder.path(DECISION_MATRIX)}"
+    with _reading(described):
+        matrix = folder.read(DECISION_MATRIX, MATRIX_SCHEMA)
+        customers = matrix.count()
+    if customers == 0:
+        raise ArtifactError(f"{described} is missing or empty")
+    return matrix
+
+
+@contextmanager
+def _reading(described: str) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise ArtifactError(f"{described} is missing or unreadable") from error
+
+
 def _save(folder: OutputFolder, name: str, rows: Sequence[Sequence], schema: str) -> DataFrame:
     return folder.replace_small(name, small_table(folder.spark, rows, schema))
 
 
 def _model_rows(spark: SparkSession, path: str, schema: str) -> list[Row]:
-    try:
-        table = spark.read.schema(schema).parquet(path)
-        rows = table.limit(MAX_MODEL_ROWS + 1).collect()
-    except (PySparkException, Py4JJavaError) as error:
-        raise ArtifactError(f"the model at {path} is missing or unreadable") from error
+    with _reading(f"the model at {path}"):
+        rows = spark.read.schema(schema).parquet(path).limit(MAX_MODEL_ROWS + 1).collect()
     if not rows:
         raise ArtifactError(f"the model at {path} is empty")
     if len(rows) > MAX_MODEL_ROWS:
@@ -146,10 +175,6 @@ def _model_rows(spark: SparkSession, path: str, schema: str) -> list[Row]:
     return rows
 
 
-def _parameter_schema(kind: type) -> str:
-    return ", ".join(f"{name} double" for name in kind._fields)
-
-
 def _parameters(kind: type, row: Row) -> PurchaseModel | SpendModel:
     model = kind(*(row[name] for name in kind._fields))
     if not all(0 < value < math.inf for value in model):
@@ -158,16 +183,12 @@ def _parameters(kind: type, row: Row) -> PurchaseModel | SpendModel:
 
 
 def _load_parameters(folder: OutputFolder, name: str, kind: type) -> PurchaseModel | SpendModel:
-    rows = _model_rows(folder.spark, folder.path(name), _parameter_schema(kind))
+    rows = _model_rows(folder.spark, folder.path(name), double_fields(kind._fields))
     return _parameters(kind, rows[0])
 
 
 def _read_trees(spark: SparkSession, path: str) -> TreeEnsemble:
     trees = TreeEnsemble(TreeNode(*row) for row in _model_rows(spark, path, CHURN_TREES.schema))
-    whole = all(
-        node.feature in (*FEATURES, LEAF) and {node.yes_id, node.no_id} <= trees.nodes.keys()
-        for node in trees.nodes.values()
-    )
-    if not (whole and trees.roots):
+    if not trees.is_whole():
         raise ArtifactError(f"the trees at {path} lack nodes or split on an unknown feature")
     return trees

@@ -1,6 +1,7 @@
 """The folder in which a job keeps its tables."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -61,7 +62,8 @@ class OutputFolder:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Write several tables side by side."""
-        return concurrently(self.spark, *(partial(self.replace, *entry) for entry in tables.items()))
+        writes = (partial(self.replace, name, table) for name, table in tables.items())
+        return concurrently(self.spark, *writes)
 
     def append(self, name: str, table: DataFrame) -> None:
         """Add rows to a table."""
@@ -69,7 +71,8 @@ class OutputFolder:
 
     def report(self, **summaries: DataFrame) -> list[DataFrame]:
         """Write summaries of a few rows each below ``reports``, and log them."""
-        return concurrently(self.spark, *(partial(self._report, *entry) for entry in summaries.items()))
+        writes = (partial(self._report, name, summary) for name, summary in summaries.items())
+        return concurrently(self.spark, *writes)
 
     def _report(self, name: str, summary: DataFrame) -> DataFrame:
         stored = self.replace_small(f"reports/{name}", summary)
@@ -79,33 +82,55 @@ class OutputFolder:
 
 
 class BatchedTable(NamedTuple):
-    """A table that grows by numbered batches, each in its own ``batch_id=<n>`` partition.
+    """A table that grows by batches numbered from 0, each in its own ``batch_id=<n>`` partition.
 
     Writing a batch again replaces it, so a job that stopped midway can simply repeat the batch.
     With ``keys``, a batch is an upsert: its rows supersede earlier rows with the same keys when
-    the table is read. A batch therefore costs what it changes, however large the table is.
+    the table is read. A batch therefore costs only what it changes. Every ``snapshot_every``
+    batches the whole table is written instead, so that readers need not go further back.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-
-    def columns(self) -> list[str]:
-        """The names in the schema."""
-        return StructType.fromDDL(self.schema).names
+    snapshot_every: int = 50
 
     def write(self, folder: OutputFolder, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch, and return it as stored."""
-        return folder.replace_batch(self.name, rows.select(self.columns()), batch_id, self.partition_by)
+        rows = rows.select(self._columns())
+        if self.keys and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            newest = rows.withColumn("batch_id", F.lit(batch_id))
+            rows = self._current(self._versions(folder, batch_id).unionByName(newest))
+        return folder.replace_batch(self.name, rows, batch_id, self.partition_by)
 
     def read(self, folder: OutputFolder, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the batch with that number."""
-        rows, columns = folder.read(self.name, f"{self.schema}, batch_id bigint"), self.columns()
+        return self._current(self._versions(folder, before))
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _versions(self, folder: OutputFolder, before: int | None) -> DataFrame:
+        rows = folder.read(self.name, f"{self.schema}, batch_id bigint")
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
+        if not self.keys:
+            return rows
+        # The last batch may be half written, so a snapshot counts only if a batch follows it.
+        last = _last_batch(rows) if before is None else before
+        snapshot = (last - 1) // self.snapshot_every * self.snapshot_every
+        return rows.where(F.col("batch_id") >= snapshot)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        columns = self._columns()
         if self.keys:
-            values = [name for name in columns if name not in self.keys]
+            values = (name for name in columns if name not in self.keys)
             latest = (F.max_by(name, "batch_id").alias(name) for name in values)
-            rows = rows.groupBy(*self.keys).agg(*latest)
-        return rows.select(*columns)
+            versions = versions.groupBy(*self.keys).agg(*latest)
+        return versions.select(columns)
+
+
+def _last_batch(stored: DataFrame) -> int:
+    numbers = (re.findall(r"/batch_id=(\d+)/", path)[-1] for path in stored.inputFiles())
+    return max(map(int, numbers), default=0)

@@ -78,10 +78,10 @@ SEGMENT_CENTERS = Table(
 )
 
 # The two tables that jobs write for other jobs.
-CLEAN_LINE_SCHEMA = (
+STORED_LINE_SCHEMA = (
     "invoice string, stock_code string, description string, quantity decimal(12,3),"
     " invoice_date timestamp, price decimal(18,2), customer_id bigint, country string,"
-    " total_price decimal(31,5)"
+    " total_price decimal(31,5), date_text string, status string"
 )
 MATRIX_SCHEMA = (
     "customer_id bigint, recency int, frequency bigint, monetary double, r_score int, f_score int,"

@@ -1,6 +1,7 @@
 """Opening a table as a stream, dropping what was seen before, and running a stream to its end."""
 
 import math
+import posixpath
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -17,6 +18,8 @@ from patronage.sources.tables import Table
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+# By default Spark would pass over a file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,20 +32,17 @@ _STATE_SETTINGS = {
 def open_feed(table: Table, data_dir: str, folder: OutputFolder) -> DataFrame:
     """A table as a stream of its files, in which files that are added later appear as well.
 
-    A folder of files is read where it lies. Spark cannot stream a single file, so that is first cut
-    into pieces below ``folder``.
+    A folder of files is read where it lies. Spark cannot stream a single file, so that is delivered
+    in pieces to a folder below ``folder``, anew on every run.
     """
     spark, path = folder.spark, table.path(data_dir)
     stored = table.read(spark, data_dir)
-    files = stored.inputFiles()
-    pieces = len(files)
-    if pieces == 1 and files[0].endswith(table.path("")):
-        path, pieces = folder.path("deliveries"), MIN_BATCHES * spark.sparkContext.defaultParallelism
-        rows_per_piece = math.ceil(stored.count() / pieces)
-        stored.write.option("maxRecordsPerFile", rows_per_piece).parquet(path, mode="append")
-        pieces = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    per_batch = min(max(pieces // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    if [posixpath.basename(file) for file in stored.inputFiles()] == [posixpath.basename(path)]:
+        path = folder.path("deliveries")
+        stored = _deliver_in_pieces(stored, path)
+    per_batch = min(max(len(stored.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
+    return reader.option("maxFileAge", _ANY_AGE).parquet(path)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -61,7 +61,7 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 def upserting(aggregate: DataFrame, table: BatchedTable, folder: OutputFolder) -> DataStreamWriter:
-    """The job that writes to ``table`` the rows of a streaming aggregate that each batch changes."""
+    """The job that writes to ``table`` those rows of an aggregate that each batch changes."""
     return aggregate.writeStream.outputMode("update").foreachBatch(partial(table.write, folder))
 
 
@@ -78,6 +78,14 @@ def catch_up(job: DataStreamWriter, folder: OutputFolder) -> None:
     start(job.trigger(availableNow=True), folder).awaitTermination()
 
 
+def _deliver_in_pieces(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    pieces = MIN_BATCHES * spark.sparkContext.defaultParallelism
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+    writer.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only that long."""

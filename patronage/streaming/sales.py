@@ -1,6 +1,7 @@
 """Keeping clean lines, customer measures and monthly revenue current as invoice lines arrive."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,11 @@ from patronage.models.segments import MEASURES
 from patronage.operators import cleaning
 from patronage.operators.customers import with_recency
 from patronage.operators.exploration import month_totals, with_empty_months
-from patronage.plans.ingest import CLEAN_LINES, UNDATED_LINES
-from patronage.runtime import cached
 from patronage.sources.outputs import BatchedTable, OutputFolder
-from patronage.sources.tables import CLEAN_LINE_SCHEMA, INVOICE_LINES, LINE_FIELDS
+from patronage.sources.tables import INVOICE_LINES, LINE_FIELDS, STORED_LINE_SCHEMA
 from patronage.streaming.feeds import catch_up, first_arrivals, open_feed, upserting
 
-LINES = BatchedTable(CLEAN_LINES, CLEAN_LINE_SCHEMA)
+LINES = BatchedTable("lines", STORED_LINE_SCHEMA, partition_by=("status",))
 CUSTOMERS = BatchedTable(
     "customers",
     "customer_id bigint, last_purchase_date timestamp, frequency bigint, monetary double",
@@ -25,36 +24,60 @@ CUSTOMERS = BatchedTable(
 )
 MONTHS = BatchedTable("months", "month_end date, revenue decimal(38,5)", keys=("month_end",))
 
+_DIGEST_BYTES = 16
+_LEAD_BYTES = 16
 
-def append_clean_lines(raw: DataFrame, folder: OutputFolder) -> DataStreamWriter:
-    """The job that appends each new clean line to ``LINES`` and quarantines the undated ones."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            undated = F.isnull("invoice_time")
-            lines = batch.where(~undated).withColumn("invoice_date", F.col("invoice_time"))
-            LINES.write(folder, cleaning.priced(lines.select(*LINE_FIELDS)), batch_id)
-            folder.replace_batch(UNDATED_LINES, batch.where(undated).select(*raw.columns), batch_id)
+def clean_lines_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean the invoice lines that have arrived since the last run, and give all clean lines."""
+    folder = OutputFolder(spark, output_dir).subfolder("clean_lines_stream")
+    catch_up(append_lines(open_feed(INVOICE_LINES, data_dir, folder), folder), folder)
+    return cleaning.without_quarantined(LINES.read(folder))
+
+
+def rfm_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the customers' measures and churn labels up to date with the lines that have arrived.
+
+    Recency and churn change for everyone as time moves on, so they are derived on reading.
+    """
+    folder = OutputFolder(spark, output_dir).subfolder("rfm_stream")
+    catch_up(upsert_customers(open_feed(INVOICE_LINES, data_dir, folder), folder), folder)
+    customers = with_recency(CUSTOMERS.read(folder))
+    return customers.select("customer_id", "last_purchase_date", *MEASURES, LABEL)
+
+
+def monthly_revenue_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring monthly revenue up to date; a late line corrects the month that it is dated in."""
+    folder = OutputFolder(spark, output_dir).subfolder("monthly_revenue_stream")
+    catch_up(upsert_months(open_feed(INVOICE_LINES, data_dir, folder), folder), folder)
+    return with_empty_months(MONTHS.read(folder))
 
-    new = first_arrivals(_identified_sales(raw), "line").drop("line")
-    timed = new.withColumn("invoice_time", cleaning.DEFAULT_RULES.invoice_time())
-    return timed.writeStream.foreachBatch(write)
+
+def append_lines(raw: DataFrame, folder: OutputFolder) -> DataStreamWriter:
+    """The job that appends each new sale to ``LINES``, in quarantine if its date is unreadable."""
+    new = first_arrivals(_keyed_sales(raw), "key")
+    lines = cleaning.with_status(cleaning.priced(new))
+    return lines.writeStream.foreachBatch(partial(LINES.write, folder))
 
 
 def upsert_customers(raw: DataFrame, folder: OutputFolder) -> DataStreamWriter:
     """The job that upserts the customers of each batch's new lines into ``CUSTOMERS``.
 
-    A line is two pieces of news, a sale and an order, and each counts only the first time.
+    A line states two facts, a sale and an order, and each counts only the first time that it comes.
     """
-    sale = F.struct(F.col("line").alias("news"), F.col("total_price").alias("spend"), F.lit(0).alias("orders"))
+    sale = F.struct("key", F.col("total_price").alias("spend"), F.lit(0).alias("orders"))
     order = F.struct(
-        _digest(["customer_id", "invoice"]).alias("news"),
+        _state_key("invoice", ["customer_id", "invoice"]).alias("key"),
         F.lit(None).alias("spend"),
         F.isnotnull("invoice").cast("int").alias("orders"),
     )
-    lines = cleaning.dated(cleaning.priced(_identified_sales(raw)))
-    news = lines.select("customer_id", "invoice_date", F.inline(F.array(sale, order)))
-    customers = first_arrivals(news, "news").groupBy("customer_id")
+    lines = cleaning.dated(cleaning.priced(_keyed_sales(raw)))
+    facts = lines.select("customer_id", "invoice_date", F.inline(F.array(sale, order)))
+    customers = first_arrivals(facts, "key").groupBy("customer_id")
     totals = customers.agg(
         F.max("invoice_date").alias("last_purchase_date"),
         F.sum("orders").alias("frequency"),
@@ -65,42 +88,21 @@ def upsert_customers(raw: DataFrame, folder: OutputFolder) -> DataStreamWriter:
 
 def upsert_months(raw: DataFrame, folder: OutputFolder) -> DataStreamWriter:
     """The job that upserts into ``MONTHS`` each month that a batch's new lines are dated in."""
-    lines = cleaning.dated(cleaning.priced(_identified_sales(raw)))
-    new = first_arrivals(lines.select("line", "invoice_date", "total_price"), "line")
-    return upserting(month_totals(new), MONTHS, folder)
+    sales = cleaning.priced(_keyed_sales(raw)).select("key", "invoice_date", "total_price")
+    return upserting(month_totals(cleaning.dated(first_arrivals(sales, "key"))), MONTHS, folder)
 
 
-def clean_lines_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the invoice lines that have arrived since the last run, and give all clean lines."""
-    folder = OutputFolder(spark, output_dir).subfolder("clean_lines_stream")
-    catch_up(append_clean_lines(open_feed(INVOICE_LINES, data_dir, folder), folder), folder)
-    return LINES.read(folder)
+def _keyed_sales(raw: DataFrame) -> DataFrame:
+    key = _state_key("invoice_date", LINE_FIELDS).alias("key")
+    return cleaning.product_sales(raw).select(*LINE_FIELDS, key)
 
 
-def rfm_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the customers' measures and churn labels up to date with the lines that have arrived.
+def _state_key(lead: str, fields: Sequence[str]) -> Column:
+    """A few bytes that stand for the fields, however long their texts are.
 
-    Recency and churn change for everyone as time moves on, so they are derived on reading.
+    They begin with a value that moves on with time. The keys of one batch then lie close together
+    in the state store, which leaves its older files at rest.
     """
-    folder = OutputFolder(spark, output_dir).subfolder("rfm_stream")
-    catch_up(upsert_customers(open_feed(INVOICE_LINES, data_dir, folder), folder), folder)
-    customers = with_recency(CUSTOMERS.read(folder))
-    return customers.select("customer_id", "last_purchase_date", *MEASURES, LABEL)
-
-
-def monthly_revenue_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Bring monthly revenue up to date; a late line corrects the month that it is dated in."""
-    folder = OutputFolder(spark, output_dir).subfolder("monthly_revenue_stream")
-    catch_up(upsert_months(open_feed(INVOICE_LINES, data_dir, folder), folder), folder)
-    return with_empty_months(MONTHS.read(folder))
-
-
-def _identified_sales(raw: DataFrame) -> DataFrame:
-    return cleaning.product_sales(raw).withColumn("line", _digest(LINE_FIELDS))
-
-
-def _digest(names: Sequence[str]) -> Column:
-    """32 bytes that stand for the values, however long their texts are."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*names)), 256))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+    beginning = F.coalesce(lead, F.lit("")).cast("binary")
+    return F.concat(F.substring(beginning, 1, _LEAD_BYTES), F.substring(digest, 1, _DIGEST_BYTES))

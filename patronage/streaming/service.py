@@ -1,4 +1,7 @@
-"""Answering scoring messages and lookups, and watching the rate limit, as the traffic arrives."""
+"""Answering scoring messages and lookups, and watching the rate limit, as the traffic arrives.
+
+Jobs that take a ``build_dir`` then serve from that build alone, and do not read the sales history.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +12,8 @@ from patronage.operators.joins import narrowed
 from patronage.operators.requests import parse_messages
 from patronage.operators.scoring import Scorer, answer_lookups, answer_requests
 from patronage.operators.traffic import CALLER_MINUTE, exceeded_minutes
-from patronage.plans.decisions import rescore_decision_matrix
-from patronage.plans.startup import stored_scorer
+from patronage.plans.startup import start_lookups, start_scorer
 from patronage.runtime import cached
-from patronage.sources.model_store import stored_trees
 from patronage.sources.outputs import BatchedTable, OutputFolder
 from patronage.sources.tables import LOOKUP_REQUESTS, REQUEST_MESSAGES, SCORE_REQUESTS
 from patronage.streaming.feeds import catch_up, first_arrivals, open_feed, upserting
@@ -26,7 +27,7 @@ REJECTED_MESSAGES = BatchedTable(
     "quarantine/rejected_messages", f"{REQUEST_MESSAGES.schema}, error string"
 )
 LOOKUP_ANSWERS = BatchedTable(
-    "answers",
+    "lookup_answers",
     "lookup_id bigint, customer_id bigint, error string, segment string, predicted_ltv double,"
     " churn_probability double, action string, action_code string",
 )
@@ -37,7 +38,40 @@ EXCEEDED_MINUTES = BatchedTable(
 )
 
 
-def answer_messages(messages: DataFrame, scorer: Scorer, folder: OutputFolder) -> DataStreamWriter:
+def predict_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, build_dir: str | None = None
+) -> DataFrame:
+    """Answer the JSON messages that have arrived since the last run, and give all answers."""
+    folder = OutputFolder(spark, output_dir).subfolder("predict_stream")
+    scorer = start_scorer(folder, data_dir, build_dir)
+    messages = open_feed(REQUEST_MESSAGES, data_dir, folder)
+    catch_up(answer_new_messages(messages, scorer, folder), folder)
+    return ANSWERS.read(folder)
+
+
+def lookup_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, build_dir: str | None = None
+) -> DataFrame:
+    """Answer the lookups that have arrived since the last run, and give all answers."""
+    folder = OutputFolder(spark, output_dir).subfolder("lookup_stream")
+    matrix, trees = start_lookups(folder, data_dir, build_dir)
+    lookups = open_feed(LOOKUP_REQUESTS, data_dir, folder)
+    catch_up(answer_new_lookups(lookups, matrix, trees, folder), folder)
+    return LOOKUP_ANSWERS.read(folder)
+
+
+def rate_limit_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the requests that have arrived since the last run; give all minutes over the limit."""
+    folder = OutputFolder(spark, output_dir).subfolder("rate_limit_stream")
+    catch_up(watch_rate_limit(open_feed(SCORE_REQUESTS, data_dir, folder), folder), folder)
+    return EXCEEDED_MINUTES.read(folder)
+
+
+def answer_new_messages(
+    messages: DataFrame, scorer: Scorer, folder: OutputFolder
+) -> DataStreamWriter:
     """The job that appends each new message's answer to ``ANSWERS``, and records the rejected."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -63,30 +97,7 @@ def answer_new_lookups(
 
 
 def watch_rate_limit(requests: DataFrame, folder: OutputFolder) -> DataStreamWriter:
-    """The job that upserts into ``EXCEEDED_MINUTES`` each minute in which a caller sent too much."""
+    """The job that upserts into ``EXCEEDED_MINUTES`` each caller's minutes over the limit."""
     arrivals = requests.select("request_id", "received_at", "client_address")
-    return upserting(exceeded_minutes(first_arrivals(arrivals, "request_id")), EXCEEDED_MINUTES, folder)
-
-
-def predict_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer the JSON scoring messages that have arrived since the last run, and give all answers."""
-    folder = OutputFolder(spark, output_dir).subfolder("predict_stream")
-    scorer = stored_scorer(spark, data_dir)
-    catch_up(answer_messages(open_feed(REQUEST_MESSAGES, data_dir, folder), scorer, folder), folder)
-    return ANSWERS.read(folder)
-
-
-def lookup_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer the lookups that have arrived since the last run from a refreshed matrix."""
-    folder = OutputFolder(spark, output_dir).subfolder("lookup_stream")
-    trees, matrix = stored_trees(spark, data_dir), rescore_decision_matrix(spark, data_dir, folder.root)
-    lookups = open_feed(LOOKUP_REQUESTS, data_dir, folder)
-    catch_up(answer_new_lookups(lookups, matrix, trees, folder), folder)
-    return LOOKUP_ANSWERS.read(folder)
-
-
-def rate_limit_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the requests that have arrived since the last run, and give all minutes over the limit."""
-    folder = OutputFolder(spark, output_dir).subfolder("rate_limit_stream")
-    catch_up(watch_rate_limit(open_feed(SCORE_REQUESTS, data_dir, folder), folder), folder)
-    return EXCEEDED_MINUTES.read(folder)
+    exceeded = exceeded_minutes(first_arrivals(arrivals, "request_id"))
+    return upserting(exceeded, EXCEEDED_MINUTES, folder)

@@ -15,10 +15,31 @@ from patronage.plans import inputs
 from patronage.runtime import materialize
 from patronage.session import build_session
 from patronage.sources import tables
-from tests.support import Record, line, read_table, request, write_table
+from tests.samples import line, request
+from tests.support import Record, read_table, write_table
 
 MODEL_TABLES = (tables.LTV_MODELS, tables.CHURN_TREES, tables.SEGMENT_CENTERS)
 
+ODD_LINES = [
+    line(),
+    line(quantity="2.0"),
+    line(invoice_date="03/07/24 09:05"),
+    line(invoice_date="3/8/24 0:00"),
+    line(description="", country="", stock_code=""),
+    line(customer_id=-2, invoice=None),
+    line(customer_id=2**62 + 1, quantity="0.0005", price=Decimal("0.01")),
+    line(customer_id=3, quantity="0.0004"),
+    line(customer_id=3, invoice_date="2/30/24 9:05"),
+    line(customer_id=3, invoice_date="2/30/24 9:05"),
+    *(line(customer_id=twin) for twin in range(10, 20)),
+]
+MIDNIGHT = datetime(2025, 3, 9, tzinfo=UTC)
+ODD_REQUESTS = [
+    *(request(-number, client_address=None, received_at=MIDNIGHT) for number in range(1, 150)),
+    request(-200, first_purchase_date="2025-1-1", last_purchase_date="2025-01-01", total_spent=0.0),
+    request(-201, total_orders=400),
+]
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -28,6 +49,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -37,10 +59,28 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
-    """Keep small shuffles spread over all their partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Treat small tables like large ones: broadcast none, and merge no shuffle partitions."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def output_dir(tmp_path: Path) -> str:
+    """A fresh folder for what a job writes."""
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def written(spark: SparkSession, output_dir: str) -> Callable[[str], DataFrame]:
+    """Reads a table below ``output_dir``."""
+    return lambda name: spark.read.parquet(f"{output_dir}/{name}")
 
 
 @pytest.fixture(scope="session")
@@ -72,7 +112,7 @@ def make_data_dir(
         for table in MODEL_TABLES:
             shutil.copyfile(table.path(tiny_dir), table.path(str(folder)))
         for table, records in contents.items():
-            write_table(Path(folder), table, records)
+            write_table(folder, table, records)
         return str(folder)
 
     return make
@@ -80,43 +120,23 @@ def make_data_dir(
 
 @pytest.fixture(scope="session")
 def odd_dir(make_data_dir: Callable, tiny_dir: str) -> str:
-    """The tiny tables, deliberately spoilt with made-up nulls, edge cases, a flood and many copies."""
+    """The tiny tables, spoilt on purpose with made-up edge cases, nulls and many copies."""
     chance = random.Random(7)
 
-    def spoilt(table: tables.Table, filled: tuple[str, ...], extra: list[Record]) -> list[Record]:
-        records = extra + [
-            {name: value if name in filled or chance.random() > 0.02 else None for name, value in row.items()}
-            for row in read_table(tiny_dir, table)
-        ]
+    def spoilt(table: tables.Table, extra: list[Record]) -> list[Record]:
+        records = read_table(tiny_dir, table)
+        for record in records:
+            for name in sorted(record.keys() - {"export_day", "received_at", table.delivery_id}):
+                record[name] = None if chance.random() < 0.02 else record[name]
+        records = extra + records
         if table.delivery_id:
             records = list({record[table.delivery_id]: record for record in records}.values())
         records += chance.sample(records, len(records) // 10) + records[:1] * (len(records) // 2)
-        chance.shuffle(records)
-        return records
-
-    odd_lines = [
-        line(),
-        line(quantity="2.0"),
-        line(invoice_date="03/07/24 09:05"),
-        line(invoice_date="3/8/24 0:00"),
-        line(description="", country="", stock_code=""),
-        line(customer_id=-2, invoice=None),
-        line(customer_id=2**62 + 1, quantity="0.0005", price=Decimal("0.01")),
-        line(customer_id=3, quantity="0.0004"),
-        line(customer_id=3, invoice_date="2/30/24 9:05"),
-        line(customer_id=3, invoice_date="2/30/24 9:05"),
-        *(line(customer_id=twin) for twin in range(10, 20)),
-    ]
-    midnight = datetime(2025, 3, 9, tzinfo=UTC)
-    odd_requests = [
-        *(request(-number, client_address=None, received_at=midnight) for number in range(1, 150)),
-        request(-200, first_purchase_date="2025-1-1", last_purchase_date="2025-01-01", total_spent=0.0),
-        request(-201, total_orders=400),
-    ]
-    return make_data_dir(
-        {
-            tables.INVOICE_LINES: spoilt(tables.INVOICE_LINES, ("export_day",), odd_lines),
-            tables.SCORE_REQUESTS: spoilt(tables.SCORE_REQUESTS, ("request_id", "received_at"), odd_requests),
-            tables.LOOKUP_REQUESTS: spoilt(tables.LOOKUP_REQUESTS, ("lookup_id", "received_at"), []),
-        }
-    )
+        return chance.sample(records, len(records))
+
+    extras = {
+        tables.INVOICE_LINES: ODD_LINES,
+        tables.SCORE_REQUESTS: ODD_REQUESTS,
+        tables.LOOKUP_REQUESTS: [],
+    }
+    return make_data_dir({table: spoilt(table, extra) for table, extra in extras.items()})

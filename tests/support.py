@@ -1,9 +1,8 @@
 """Building small tables, and comparing results row by row."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, date, datetime
-from decimal import Decimal
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
 
@@ -22,45 +21,17 @@ Record = dict[str, Any]
 STATEMENTS = duckdb_statements()
 
 
-def line(**changes: Any) -> Record:
-    """A valid raw invoice line."""
-    return {
-        "invoice": "1001",
-        "stock_code": "00417",
-        "description": "CORK TRIVET",
-        "quantity": "2",
-        "invoice_date": "3/7/24 9:05",
-        "price": Decimal("1.50"),
-        "customer_id": 1,
-        "country": "Aldmark",
-        "export_day": date(2024, 3, 8),
-    } | changes
-
-
-def request(request_id: int, **changes: Any) -> Record:
-    """A valid scoring request from a made-up caller."""
-    return {
-        "request_id": request_id,
-        "received_at": datetime(2025, 1, 1, 12, tzinfo=UTC),
-        "client_address": "192.0.2.1",
-        "first_purchase_date": "2020-01-01",
-        "last_purchase_date": "2024-01-01",
-        "total_orders": 5,
-        "total_spent": 250.0,
-    } | changes
-
-
-def arrow_table(schema: str, records: Iterable[Mapping[str, Any]]) -> pa.Table:
+def arrow_table(schema: str, records: Iterable[Record]) -> pa.Table:
     """Records with the types of a Spark schema."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema)))
 
 
-def frame(spark: SparkSession, table: Table, records: Iterable[Mapping[str, Any]]) -> DataFrame:
+def frame(spark: SparkSession, table: Table, records: Iterable[Record]) -> DataFrame:
     """Records as rows of an input table."""
     return spark.createDataFrame(arrow_table(table.schema, records))
 
 
-def write_table(data_dir: Path, table: Table, records: Iterable[Mapping[str, Any]]) -> str:
+def write_table(data_dir: Path, table: Table, records: Iterable[Record]) -> str:
     """Store records as an input table, and give the data folder."""
     data_dir.mkdir(exist_ok=True)
     pq.write_table(arrow_table(table.schema, records), table.path(str(data_dir)))
@@ -78,19 +49,30 @@ def records_of(result: DataFrame) -> list[Record]:
     def plain(value: Any) -> Any:
         return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    return [{name: plain(value) for name, value in row.items()} for row in result.toArrow().to_pylist()]
+    rows = result.toArrow().to_pylist()
+    return [{name: plain(value) for name, value in row.items()} for row in rows]
 
 
-def column(result: DataFrame, name: str, by: str) -> list[Any]:
+def column(result: DataFrame, name: str, by: str = "customer_id") -> list[Any]:
     """One column's values in the order of another."""
     return [row[name] for row in sorted(records_of(result), key=lambda row: row[by])]
 
 
+def lookup(result: DataFrame, key: str, value: str) -> dict[Any, Any]:
+    """One column's values by those of another."""
+    return dict(result.select(key, value).collect())
+
+
+def only(records: Iterable[Record], *names: str) -> list[Record]:
+    """The records with just these columns."""
+    return [{name: record[name] for name in names} for record in records]
+
+
 def stated(name: str, data_dir: str) -> list[Record]:
     """The rows that a job's SQL statement gives over a data folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(STATEMENTS[name])
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
@@ -104,14 +86,6 @@ def assert_same_rows(result: DataFrame | Sequence[Record], expected: Sequence[Re
         assert all(map(_same_value, got.values(), wanted.values())), f"{got} != {wanted}"
 
 
-def pair_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
-    """The ROC area by looking at every pair of a positive and a negative."""
-    positives = [score for label, score in zip(labels, scores) if label]
-    negatives = [score for label, score in zip(labels, scores) if not label]
-    wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
-    return wins / (len(positives) * len(negatives))
-
-
 def _sort_key(record: Record) -> tuple:
     exact = [str(value) for value in record.values() if not isinstance(value, float)]
     return exact, [round(value, 6) for value in record.values() if isinstance(value, float)]

@@ -10,115 +10,134 @@ from patronage.errors import ArtifactError
 from patronage.functions.actions import ACTION_LABELS
 from patronage.operators.boosting import Boosting
 from patronage.operators.segments import SEGMENT_NAMES
-from patronage.plans import decisions, ingest, serving
+from patronage.plans import dashboard, serving
+from patronage.plans.decisions import build_decision_matrix, rescore_decision_matrix
 from patronage.sources import model_store, tables
 from patronage.sources.outputs import OutputFolder
-from tests.support import assert_same_rows, pair_auc, read_table, records_of, stated
-from tests.test_exports import HEADER
+from tests import by_hand
+from tests.samples import HEADER
+from tests.support import assert_same_rows, only, read_table, records_of, stated, write_table
 
+INPUTS = (tables.INVOICE_LINES, tables.SCORE_REQUESTS, tables.LOOKUP_REQUESTS)
 ONE_TREE = Boosting(trees=1)
 
 
 @pytest.fixture(scope="module")
 def build_dir(tmp_path_factory):
-    return tmp_path_factory.mktemp("build")
+    return str(tmp_path_factory.mktemp("build"))
 
 
 @pytest.fixture(scope="module", autouse=True)
 def answers(spark, data_dir, build_dir):
-    return records_of(serving.build_and_serve(spark, data_dir, str(build_dir)))
+    return records_of(serving.build_and_serve(spark, data_dir, build_dir))
 
 
 @pytest.fixture(scope="module")
-def matrix(spark, build_dir):
-    return spark.read.parquet(str(build_dir / decisions.DECISION_MATRIX))
+def built(spark, build_dir):
+    return lambda name: spark.read.parquet(f"{build_dir}/{name}")
 
 
 @pytest.fixture(scope="module")
-def fitted_dir(spark, data_dir, build_dir, make_data_dir):
+def fitted_dir(data_dir, built, make_data_dir):
     """The input tables, with the build's models in place of the stored ones."""
-
-    def saved(name):
-        return records_of(spark.read.parquet(str(build_dir / name)))
-
-    (purchase,), (spend,) = saved(model_store.PURCHASE_MODEL), saved(model_store.SPEND_MODEL)
+    (purchase,) = records_of(built(model_store.PURCHASE_MODEL))
+    (spend,) = records_of(built(model_store.SPEND_MODEL))
     return make_data_dir(
         {
-            **{table: read_table(data_dir, table) for table in (tables.INVOICE_LINES, tables.SCORE_REQUESTS)},
+            **{table: read_table(data_dir, table) for table in INPUTS},
             tables.LTV_MODELS: [{"model_id": 1, **purchase, **spend}],
-            tables.CHURN_TREES: saved(model_store.TREE_MODEL),
-            tables.SEGMENT_CENTERS: saved(model_store.CENTERS),
+            tables.CHURN_TREES: records_of(built(model_store.TREE_MODEL)),
+            tables.SEGMENT_CENTERS: records_of(built(model_store.CENTERS)),
         }
     )
 
 
-def copy_without(build_dir, target, name):
-    return str(shutil.copytree(build_dir, target / "build", ignore=shutil.ignore_patterns(name)))
+def copy_of(build_dir, tmp_path, without=""):
+    return shutil.copytree(build_dir, f"{tmp_path}/build", ignore=shutil.ignore_patterns(without))
+
+
+def test_the_matrix_is_what_the_saved_models_give(built, fitted_dir):
+    assert_same_rows(built("decision_matrix"), stated("rescore_decision_matrix", fitted_dir))
 
 
-def test_the_matrix_is_what_the_saved_models_give(matrix, fitted_dir):
-    assert_same_rows(matrix, stated("rescore_decision_matrix", fitted_dir))
+def test_the_fitted_models_find_all_segments_and_beat_ranking_by_orders(built):
+    matrix = built("decision_matrix").toPandas()
+    assert set(matrix.segment) == set(SEGMENT_NAMES)
+    assert set(matrix.action) == set(ACTION_LABELS.values())
+    by_orders = by_hand.roc_auc(matrix.churned, -matrix.frequency)
+    assert by_hand.roc_auc(matrix.churned, matrix.churn_probability) > by_orders
 
 
-def test_the_fitted_models_find_all_segments_and_beat_ranking_by_orders(matrix):
-    rows = matrix.toPandas()
-    assert set(rows.segment) == set(SEGMENT_NAMES)
-    assert set(rows.action) == set(ACTION_LABELS.values())
-    assert pair_auc(rows.churned, rows.churn_probability) > pair_auc(rows.churned, -rows.frequency)
+def test_requests_are_answered_as_the_saved_models_demand(answers, built, fitted_dir):
+    median = statistics.median(built("decision_matrix").toPandas().predicted_ltv)
+    expected = stated("predict_batch", fitted_dir)
+    for row in expected:
+        row["ltv_median"] = None if row["error"] else median
+    assert_same_rows(answers, only(expected, *answers[0]))
 
 
-def test_requests_are_answered_as_the_saved_models_demand(answers, matrix, fitted_dir):
-    median = statistics.median(matrix.toPandas().predicted_ltv)
-    expected = [row | {"ltv_median": None if row["error"] else median} for row in stated("predict_batch", fitted_dir)]
-    assert_same_rows(answers, [{name: row[name] for name in answers[0]} for row in expected])
+def test_lookups_and_the_dashboard_need_only_the_build(spark, build_dir, fitted_dir, tmp_path):
+    asked = read_table(fitted_dir, tables.LOOKUP_REQUESTS)
+    lookups_dir = write_table(tmp_path, tables.LOOKUP_REQUESTS, asked)
+    answers = serving.customer_lookup(spark, lookups_dir, build_dir=build_dir)
+    figures = dashboard.publish_dashboard(spark, build_dir)
 
+    assert_same_rows(answers, stated("customer_lookup", fitted_dir))
+    assert_same_rows(figures, stated("dashboard_kpis", fitted_dir))
 
-def test_a_build_holds_its_lines_reports_and_a_hundred_trees(spark, data_dir, build_dir):
-    sizes = {path.name: spark.read.parquet(str(path)).count() for path in (build_dir / "reports").iterdir()}
-    assert sizes.items() >= {"held_out_classes": 10, "held_out_roc_auc": 2, "cross_validation": 5}.items()
-    assert spark.read.parquet(str(build_dir / ingest.CLEAN_LINES)).count() == len(stated("clean_transactions", data_dir))
-    assert spark.read.parquet(str(build_dir / ingest.UNDATED_LINES)).count()
-    assert len(model_store.load_churn_models(OutputFolder(spark, str(build_dir))).trees.roots) == 100
-    assert serving.check_health(spark, str(build_dir)).first() == ("ok", True, False, [])
+
+def test_a_build_holds_its_lines_reports_and_a_hundred_trees(spark, data_dir, build_dir, built):
+    assert built("lines/status=clean").count() == len(stated("clean_transactions", data_dir))
+    assert built("lines/status=quarantined").count() > 0
+    assert built("reports/held_out_classes").count() == 10
+    assert built("reports/held_out_roc_auc").count() == 2
+    assert built("reports/cross_validation").count() == 5
+    assert len(model_store.load_churn_models(OutputFolder(spark, build_dir)).trees.roots) == 100
+    assert serving.check_health(spark, build_dir).first() == ("ok", True, False, [])
 
 
 @pytest.mark.parametrize("missing", ["churn_trees", "decision_matrix"])
-def test_nothing_is_scored_without_the_trees_or_the_matrix(spark, data_dir, build_dir, tmp_path, missing):
+def test_nothing_is_scored_without_the_trees_or_the_matrix(
+    spark, data_dir, build_dir, tmp_path, output_dir, written, missing
+):
     with pytest.raises(ArtifactError, match=missing):
-        serving.serve_requests(spark, data_dir, copy_without(build_dir, tmp_path, missing), str(tmp_path))
-    assert spark.read.parquet(str(tmp_path / "reports/health")).first()[:2] == ("degraded", False)
+        serving.predict_batch(spark, data_dir, output_dir, copy_of(build_dir, tmp_path, missing))
+    assert written("reports/health").select("status", "ready").first() == ("degraded", False)
 
 
-def test_an_unreadable_lifetime_model_is_reported_and_replaced_by_the_estimate(spark, data_dir, build_dir, tmp_path):
-    build = copy_without(build_dir, tmp_path, "spend")
-    (tmp_path / "build" / model_store.SPEND_MODEL).write_text("made up for the test, and no Parquet")
+def test_an_unreadable_lifetime_model_is_reported_and_replaced_by_the_estimate(
+    spark, data_dir, build_dir, tmp_path, output_dir, written
+):
+    build = copy_of(build_dir, tmp_path, without="spend")
+    (tmp_path / "build" / model_store.SPEND_MODEL).write_text("made up for the test; no Parquet")
 
-    answers = serving.serve_requests(spark, data_dir, build, str(tmp_path))
+    answers = serving.predict_batch(spark, data_dir, output_dir, build)
 
     assert {row["ltv_source"] for row in records_of(answers)} == {"fallback", None}
-    health = spark.read.parquet(str(tmp_path / "reports/health")).first()
-    assert health[:3] == ("ok", True, True)
+    health = written("reports/health").first()
+    assert (health.status, health.ready, health.using_ltv_fallback) == ("ok", True, True)
     assert [model_store.SPEND_MODEL in error for error in health.load_errors] == [True]
 
 
 def test_a_stopped_build_is_not_served_and_a_rerun_from_csv_replaces_it(
     spark, tiny_dir, build_dir, tmp_path, monkeypatch
 ):
-    build = str(shutil.copytree(build_dir, tmp_path / "build"))
+    build = copy_of(build_dir, tmp_path)
 
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(model_store, "save_centers", stop)
-        decisions.build_decision_matrix(spark, tiny_dir, build, boosting=ONE_TREE)
+        build_decision_matrix(spark, tiny_dir, build, boosting=ONE_TREE)
     assert not serving.check_health(spark, build).first().ready
 
-    (tmp_path / "exports").mkdir()
-    with open(tmp_path / "exports/history.csv", "w", encoding="latin-1", newline="") as export:
-        lines = ([line[name] for name in tables.LINE_FIELDS] for line in read_table(tiny_dir, tables.INVOICE_LINES))
-        csv.writer(export).writerows([HEADER.split(","), *lines])
-    rebuilt = decisions.build_decision_matrix(spark, str(tmp_path / "exports"), build, True, ONE_TREE)
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    lines = only(read_table(tiny_dir, tables.INVOICE_LINES), *tables.LINE_FIELDS)
+    with open(exports / "history.csv", "w", encoding="latin-1", newline="") as export:
+        csv.writer(export).writerows([HEADER.split(","), *map(dict.values, lines)])
+    rebuilt = build_decision_matrix(spark, str(exports), build, from_csv=True, boosting=ONE_TREE)
 
     expected = stated("rfm_scores", tiny_dir)
     assert_same_rows(rebuilt.select(*expected[0]), expected)
@@ -129,4 +148,4 @@ def test_a_stopped_build_is_not_served_and_a_rerun_from_csv_replaces_it(
 @pytest.mark.parametrize("table", [tables.LTV_MODELS, tables.CHURN_TREES, tables.SEGMENT_CENTERS])
 def test_rescoring_names_the_stored_model_that_it_lacks(spark, make_data_dir, table):
     with pytest.raises(ArtifactError, match=table.name):
-        decisions.rescore_decision_matrix(spark, make_data_dir({table: []}))
+        rescore_decision_matrix(spark, make_data_dir({table: []}))

@@ -6,64 +6,69 @@ from decimal import Decimal
 from patronage.operators import cleaning
 from patronage.plans import ingest
 from patronage.sources.tables import INVOICE_LINES
-from tests.support import column, frame, line, records_of, write_table
-
-REASONS = [
+from tests.samples import line
+from tests.support import column, frame, lookup, records_of
+
+# A field, values for it, and the reason for which a line with such a value is rejected.
+VALUES = [
+    ("quantity", [None, "", "0", "-3", "NaN", "Infinity", "1,200", "6 pcs", "1d"], "quantity"),
+    ("quantity", ["0.0004", "1e9", "1e-999999999", "1e999999999"], "quantity"),
+    ("quantity", [" 6", "12 ", "+4", "1e1", ".5", "0.0005", "999999999.999"], None),
+    ("price", [None, Decimal(0), Decimal(-1)], "price"),
+    ("stock_code", ["post", "Bank Charges", "m", "C2"], "junk_code"),
+    ("stock_code", [None, "GIFT_0001", " gift_1", "gifts", "POST ", "POSTER"], None),
+    ("invoice_date", [None, "", "2/29/23 9:05", "3/7/24 24:00", "3/7/24 9:60"], "date"),
+    ("invoice_date", ["3/7/24", "3/7/2024 9:05", "13/1/24 9:05", "3/7/24 9:05:00"], "date"),
+    ("invoice_date", ["2024-03-07 09:05", "3/7/24 9:05 PM"], "date"),
+    ("invoice_date", ["2/29/24 0:00", "03/07/24 09:05", "12/31/99 23:59"], None),
+]
+CASES = [
+    *(({field: value}, reason) for field, values, reason in VALUES for value in values),
     ({"customer_id": None, "quantity": "abc"}, "customer"),
-    *(({"quantity": text}, "quantity") for text in (None, "", "0", "-3", "NaN", "Infinity", "1,200", "6 pcs")),
-    *(({"quantity": text}, "quantity") for text in ("0.0004", "1e9", "1e-999999999", "1e999999999", "1d")),
-    *(({"quantity": text}, None) for text in (" 6", "12 ", "+4", "1e1", ".5", "0.0005", "999999999.999")),
-    *(({"price": price, "stock_code": "M"}, "price") for price in (None, Decimal(0), Decimal(-1))),
-    *(({"stock_code": code}, "junk_code") for code in ("post", "Bank Charges", "m", "C2")),
+    ({"price": None, "stock_code": "M"}, "price"),
     ({"stock_code": "gift_0001", "invoice_date": None}, "gift_prefix"),
-    *(({"stock_code": code}, None) for code in (None, "GIFT_0001", " gift_1", "gifts", "POST ", "POSTER")),
-    *(({"invoice_date": text}, "date") for text in (None, "", "2/29/23 9:05", "3/7/24", "3/7/2024 9:05")),
-    *(({"invoice_date": text}, "date") for text in ("3/7/24 24:00", "13/1/24 9:05", "3/7/24 9:05:00")),
-    *(({"invoice_date": text}, "date") for text in ("2024-03-07 09:05", "3/7/24 9:60", "3/7/24 9:05 PM")),
-    *(({"invoice_date": text}, None) for text in ("2/29/24 0:00", "03/07/24 09:05", "12/31/99 23:59")),
     ({"invoice": None, "description": None}, None),
 ]
 
 
 def test_a_line_is_rejected_for_the_first_rule_that_it_breaks(spark):
-    lines = [line(country=str(changes), **changes) for changes, _ in REASONS]
-    raw = frame(spark, INVOICE_LINES, lines)
+    raw = frame(spark, INVOICE_LINES, [line(country=str(case), **case) for case, _ in CASES])
 
-    rejected = {row["country"]: row["reason"] for row in records_of(cleaning.rejected_lines(raw))}
+    rejected = lookup(cleaning.rejected_lines(raw), "country", "reason")
     kept = {row["country"]: None for row in records_of(cleaning.clean_lines(raw))}
 
     assert not rejected.keys() & kept.keys()
-    assert rejected | kept == {str(changes): reason for changes, reason in REASONS}
+    assert rejected | kept == {str(case): reason for case, reason in CASES}
 
 
 def test_copies_are_judged_by_quantity_as_a_number_and_all_text_as_written(spark):
-    copies = [line(), line(quantity="2.0"), line(quantity=" +2"), line(country=None), line(country=None)]
+    copies = [line(), line(quantity="2.0"), line(quantity=" +2")] + [line(country=None)] * 2
     others = [line(description="cork trivet"), line(invoice_date="03/07/24 09:05")]
     assert cleaning.clean_lines(frame(spark, INVOICE_LINES, copies + others)).count() == 4
 
 
 def test_times_are_utc_in_this_century_even_in_a_daylight_saving_gap(spark):
-    raw = frame(spark, INVOICE_LINES, [line(invoice_date=text) for text in ("3/10/24 2:30", "1/2/99 3:04")])
-    times = column(cleaning.clean_lines(raw), "invoice_date", by="invoice_date")
+    lines = [line(invoice_date="3/10/24 2:30"), line(invoice_date="1/2/99 3:04")]
+    clean = cleaning.clean_lines(frame(spark, INVOICE_LINES, lines))
+    times = column(clean, "invoice_date", by="invoice_date")
     assert times == [datetime(2024, 3, 10, 2, 30), datetime(2099, 1, 2, 3, 4)]
 
 
 def test_another_shop_can_bring_its_own_rules(spark):
     rules = cleaning.CleaningRules(("fee",), "V-", "yyyy-MM-dd HH:mm:ss")
-    lines = [line(stock_code=code, invoice_date="2024-03-07 09:05:00") for code in ("FEE", "V-1", "POST")]
-    clean = cleaning.clean_lines(frame(spark, INVOICE_LINES, [*lines, line()]), rules)
-    assert column(clean, "stock_code", by="stock_code") == ["POST"]
-
-
-def test_the_cleaning_job_replaces_its_lines_quarantine_and_count(spark, tiny_dir, tmp_path):
-    output = tmp_path / "out"
-    ingest.clean_transactions(spark, tiny_dir, str(output))
-    data_dir = write_table(tmp_path / "in", INVOICE_LINES, [line(), line(invoice_date="########")])
-    ingest.clean_transactions(spark, data_dir, str(output))
-
-    def stored(name):
-        return records_of(spark.read.parquet(str(output / name)))
-
-    assert [row["total_price"] for row in stored(ingest.CLEAN_LINES)] == [3]
-    assert [row["invoice_date"] for row in stored(ingest.UNDATED_LINES)] == ["########"]
-    assert stored("reports/cleaning") == [{"clean_lines": 1}]
+    theirs = line(invoice_date="2024-03-07 09:05:00")
+    lines = [line(), *(theirs | {"stock_code": code} for code in ("FEE", "V-1", "POST"))]
+    clean = cleaning.clean_lines(frame(spark, INVOICE_LINES, lines), rules)
+    assert column(clean, "stock_code") == ["POST"]
+
+
+def test_the_cleaning_job_replaces_its_lines_quarantine_and_counts(
+    spark, tiny_dir, make_data_dir, output_dir, written
+):
+    ingest.clean_transactions(spark, tiny_dir, output_dir)
+    data_dir = make_data_dir({INVOICE_LINES: [line(), line(invoice_date="########")]})
+    ingest.clean_transactions(spark, data_dir, output_dir)
+
+    assert column(written("lines/status=clean"), "total_price") == [3]
+    assert column(written("lines/status=quarantined"), "date_text") == ["########"]
+    assert records_of(written("reports/cleaning")) == [{"clean_lines": 1, "quarantined_lines": 1}]

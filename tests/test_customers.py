@@ -12,9 +12,8 @@ from patronage.operators import cleaning, exploration, rfm
 from patronage.operators.customers import SUMMARY_COLUMNS, customer_profiles
 from patronage.plans.exploration import basic_facts_approx
 from patronage.sources.tables import INVOICE_LINES
-from tests.support import column, frame, line, records_of, stated
-
-MEASURES_SCHEMA = "customer_id bigint, recency int, frequency bigint, monetary double"
+from tests.samples import MEASURES_SCHEMA, line
+from tests.support import column, frame, records_of, stated
 
 
 def clean(spark, *lines):
@@ -43,14 +42,16 @@ def test_purchases_are_days_but_orders_are_invoices(spark):
 
 def test_recency_and_churn_count_whole_days_not_dates(spark):
     times = ["4/1/24 12:00", "3/31/24 23:00", "1/1/24 13:00", "1/1/24 12:00"]
-    profiles = customer_profiles(clean(spark, *(line(customer_id=n, invoice_date=t) for n, t in enumerate(times))))
-    assert column(profiles, "recency", by="customer_id") == [1, 1, 91, 92]
-    assert column(profiles, "churned", by="customer_id") == [0, 0, 0, 1]
+    lines = (line(customer_id=number, invoice_date=time) for number, time in enumerate(times))
+    profiles = customer_profiles(clean(spark, *lines))
+    assert column(profiles, "recency") == [1, 1, 91, 92]
+    assert column(profiles, "churned") == [0, 0, 0, 1]
 
 
 def test_a_month_without_sales_shows_as_zero(spark):
-    months = exploration.monthly_revenue(clean(spark, sale("A", "1/31/20 23:59", 1), sale("B", "3/1/20 0:00", 2)))
-    assert dict(months.collect()) == {date(2020, 1, 31): 1.0, date(2020, 2, 29): 0.0, date(2020, 3, 31): 2.0}
+    lines = clean(spark, sale("A", "1/31/20 23:59", 1), sale("B", "3/1/20 0:00", 2))
+    months = dict(exploration.monthly_revenue(lines).collect())
+    assert months == {date(2020, 1, 31): 1.0, date(2020, 2, 29): 0.0, date(2020, 3, 31): 2.0}
 
 
 def test_equal_order_counts_fall_in_the_middle_bin(spark):
@@ -62,15 +63,18 @@ def test_equal_order_counts_fall_in_the_middle_bin(spark):
 
 def test_estimated_facts_are_near_the_exact_ones(spark, data_dir, odd_dir, make_data_dir):
     for folder in (data_dir, odd_dir, make_data_dir({INVOICE_LINES: []})):
-        (estimated,), (exact,) = records_of(basic_facts_approx(spark, folder)), stated("basic_facts", folder)
-        for name, value in estimated.items():
-            assert value == (exact[name] if name.endswith("time") else pytest.approx(exact[name], rel=0.03))
+        (estimated,) = records_of(basic_facts_approx(spark, folder))
+        (exact,) = stated("basic_facts", folder)
+        for name in ("first_time", "last_time"):
+            assert estimated[name] == exact[name]
+        for name in ("customers", "products", "countries"):
+            assert estimated[name] == pytest.approx(exact[name], rel=0.03)
 
 
 def test_frequency_is_cut_by_rank_at_interpolated_edges(spark):
     customers = spark.createDataFrame([(n, n, 1, float(n)) for n in range(7)], MEASURES_SCHEMA)
     scored = rfm.with_scores(customers, rfm.exact_cuts(customers))
-    assert column(scored, "rfm_score", by="customer_id") == ["511", "511", "422", "333", "244", "155", "155"]
+    assert column(scored, "rfm_score") == ["511", "511", "422", "333", "244", "155", "155"]
 
 
 def test_equal_edges_stop_scoring_unless_allowed(spark):
@@ -78,8 +82,8 @@ def test_equal_edges_stop_scoring_unless_allowed(spark):
     with pytest.raises(RepeatedEdgeError, match="for monetary$"):
         rfm.exact_cuts(customers)
 
-    scored = rfm.with_scores(customers, rfm.exact_cuts(customers, allow_repeated_edges=True))
-    assert column(scored, "m_score", by="customer_id") == [1, 1, 1, 1, 5]
+    scored = rfm.with_scores(customers, rfm.exact_cuts(customers, allow_repeats=True))
+    assert column(scored, "m_score") == [1, 1, 1, 1, 5]
     edges = rfm.quintile_edges(customers).where("measure = 'monetary'")
     assert column(edges, "repeated_edge", by="bin") == [True, True, True, False, False]
     assert column(edges, "customers", by="bin") == [4, 0, 0, 0, 1]
@@ -88,15 +92,16 @@ def test_equal_edges_stop_scoring_unless_allowed(spark):
 @pytest.mark.parametrize("size", [1, 7, 30_000])
 def test_approximate_cuts_lie_within_a_hundredth_of_the_exact_ones(spark, size):
     chance = random.Random(size)
-    rows = [
-        (2**62 + n, chance.randrange(400), chance.choice([1, 1, chance.randrange(9)]), chance.expovariate(1))
-        for n in range(size)
-    ]
-    cuts = rfm.approximate_cuts(spark.createDataFrame(rows, MEASURES_SCHEMA))
-
-    ids, recency, frequency, monetary = zip(*rows)
-    for found, values in zip(cuts, map(sorted, (recency, zip(frequency, ids), monetary)), strict=True):
+    ids = range(2**62, 2**62 + size)
+    recency = [chance.randrange(400) for _ in ids]
+    frequency = [chance.choice([1, 1, chance.randrange(9)]) for _ in ids]
+    monetary = [chance.expovariate(1) for _ in ids]
+    customers = spark.createDataFrame(zip(ids, recency, frequency, monetary), MEASURES_SCHEMA)
+
+    in_order = map(sorted, (recency, zip(frequency, ids), monetary))
+    for found, values in zip(rfm.approximate_cuts(customers), in_order, strict=True):
         assert len(found) == 4
         for step, cut in enumerate(found, start=1):
-            low, high = math.floor((step / 5 - 0.01) * (size - 1)), math.ceil((step / 5 + 0.01) * (size - 1))
+            low = math.floor((step / 5 - 0.01) * (size - 1))
+            high = math.ceil((step / 5 + 0.01) * (size - 1))
             assert values[low] <= cut <= values[high]

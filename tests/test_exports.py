@@ -3,66 +3,41 @@
 import csv
 import io
 import random
-import re
-from datetime import UTC, date, datetime
-from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from patronage.plans import ingest
 from patronage.sources.tables import EXPORT_FILES, INVOICE_LINES, LINE_FIELDS
-from tests.support import Record, assert_same_rows, read_table, records_of, stated
+from tests import by_hand
+from tests.samples import HEADER, export_file
+from tests.support import assert_same_rows, only, read_table, records_of, stated
 
-HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+OTHER_HEADER = HEADER.replace("Customer ID", "CustomerID")
+TIME = "3/1/25 8:49"
 
 # Made-up exports, broken on purpose.
 ODD_EXPORTS = [
     "",
     HEADER,
-    HEADER.replace("Customer ID", "CustomerID") + "\r\n1,007,CRÈME,2,3/1/25 8:49,2.555,12.0,Aldmark\r\n\r\n",
-    HEADER + '\n\n2,A,"two\r\nlines, and ""quotes""",1,3/1/25 8:49,1,13, Aldmark \n3,B\n,,,,,,,\n',
-    HEADER + '\n4,C,back\\,1,3/1/25 8:49,NaN,-4,X\n5,C,"end\\",1,3/1/25 8:49,1e1,14.5,""',
-    HEADER + "\n6,C,LAMP, BOXED,1,3/1/25 8:49,1,15,X\n7,C,LAMP,1,3/1/25 8:49,1,15,X,\n#8,C,,1,soon,1,15,X\n",
-    HEADER + "\n9,C,null,1,3/1/25 8:49,free,99999999999999999999,\\N\n9,C,\x85,1,3/1/25 8:49,.5,016,NA\n",
+    f"{OTHER_HEADER}\r\n1,007,CRÈME,2,{TIME},2.555,12.0,Aldmark\r\n\r\n",
+    f'{HEADER}\n\n2,A,"two\r\nlines, and ""quotes""",1,{TIME},1,13, Aldmark \n3,B\n,,,,,,,\n',
+    f'{HEADER}\n4,C,back\\,1,{TIME},NaN,-4,X\n5,C,"end\\",1,{TIME},1e1,14.5,""',
+    f"{HEADER}\n6,C,LAMP, BOXED,1,{TIME},1,15,X\n7,C,LAMP,1,{TIME},1,15,X,\n#8,C,,1,soon,1,15,X\n",
+    f"{HEADER}\n9,C,null,1,{TIME},free,99999999999999999999,\\N\n9,C,\x85,1,{TIME},.5,016,NA\n",
 ]
+CSV_SYNTAX = [",", '"', "\n", "\r\n", "\r", "\\", " ", "\t", "é", "a"]
 
 
-def export_file(file_id: int, text: str) -> Record:
-    """A row of ``export_files``."""
-    received_at, content = datetime(2025, 3, 1, tzinfo=UTC), text.encode("latin-1")
-    return {"file_id": file_id, "file_name": f"{file_id}.csv", "received_at": received_at, "csv_bytes": content}
+def scrambled_export(chance):
+    """Valid sales whose made-up texts consist of the characters that CSV gives a meaning to."""
 
-
-def parse_by_hand(files: list[Record]) -> list[Record]:
-    """The raw lines of exports."""
-    lines = []
-    for file in files:
-        _, *records = list(csv.reader(io.StringIO(file["csv_bytes"].decode("latin-1"), newline=""))) or [[]]
-        for fields in (fields for fields in records if 0 < len(fields) <= len(LINE_FIELDS)):
-            line = {name: value or None for name, value in zip(LINE_FIELDS, fields + [""] * 8)}
-            price = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e\d)?", (line["price"] or "").strip())
-            customer = re.fullmatch(r"(\d{1,18})(\.0)?", line["customer_id"] or "")
-            line["price"] = price and Decimal(price[0]).quantize(Decimal("0.01"), ROUND_HALF_UP)
-            line["customer_id"] = customer and int(customer[1])
-            lines.append({"file_id": file["file_id"], **line})
-    return lines
-
-
-def as_history(lines: list[Record]) -> list[Record]:
-    """Exported lines as rows of ``invoice_lines``."""
-    return [line | {"export_day": date(2025, 3, 1)} for line in lines]
-
-
-def scrambled_export(chance: random.Random) -> str:
-    """Valid sales whose texts are made up of the characters that CSV gives a meaning to."""
-
-    def text() -> str:
-        return "".join(chance.choices([",", '"', "\n", "\r\n", "\r", "\\", " ", "\t", "é", "a"], k=chance.randrange(6)))
+    def text():
+        return "".join(chance.choices(CSV_SYNTAX, k=chance.randrange(6)))
 
     content = io.StringIO(newline="")
     writer = csv.writer(content, lineterminator=chance.choice(["\n", "\r\n"]))
     writer.writerow(HEADER.split(","))
-    writer.writerows([text(), text(), text(), "1", "3/1/25 8:49", "2.50", "7", text()] for _ in range(100))
+    writer.writerows([text(), text(), text(), "1", TIME, "2.50", "7", text()] for _ in range(100))
     return content.getvalue()
 
 
@@ -70,7 +45,8 @@ def scrambled_export(chance: random.Random) -> str:
 def files(tiny_dir):
     chance = random.Random(3)
     texts = ODD_EXPORTS * 2 + [scrambled_export(chance) for _ in range(20)]
-    return read_table(tiny_dir, EXPORT_FILES) + [export_file(-n, text) for n, text in enumerate(texts)]
+    made_up = [export_file(-number, text) for number, text in enumerate(texts)]
+    return read_table(tiny_dir, EXPORT_FILES) + made_up
 
 
 @pytest.fixture(scope="module")
@@ -79,33 +55,28 @@ def exports_dir(make_data_dir, files):
 
 
 def test_exports_are_read_like_the_csv_module_reads_them(spark, files, exports_dir):
-    assert_same_rows(ingest.read_transactions(spark, exports_dir), parse_by_hand(files))
+    assert_same_rows(ingest.read_transactions(spark, exports_dir), by_hand.export_lines(files))
 
 
-def test_a_folder_of_files_is_read_and_its_overlong_records_quarantined(spark, tmp_path):
-    (tmp_path / "in").mkdir()
+def test_a_folder_is_read_and_overlong_records_quarantined(spark, tmp_path, output_dir, written):
     files = [export_file(number, text) for number, text in enumerate(ODD_EXPORTS)]
     for file in files:
-        (tmp_path / "in" / file["file_name"]).write_bytes(file["csv_bytes"])
+        (tmp_path / file["file_name"]).write_bytes(file["csv_bytes"])
 
-    lines = ingest.read_transactions(spark, str(tmp_path / "in"), str(tmp_path / "out"), from_csv=True)
+    lines = ingest.read_transactions(spark, str(tmp_path), output_dir, from_csv=True)
 
-    expected = [{name: line[name] for name in LINE_FIELDS} for line in parse_by_hand(files)]
-    assert_same_rows(lines.drop("file_id"), expected)
-    quarantined = records_of(spark.read.parquet(str(tmp_path / "out" / ingest.OVERLONG_RECORDS)))
-    assert sorted((row["file_name"][-5:], row["record"][0]) for row in quarantined) == [
-        ("5.csv", "6"),
-        ("5.csv", "7"),
-    ]
+    assert_same_rows(lines.drop("file_id"), only(by_hand.export_lines(files), *LINE_FIELDS))
+    overlong = records_of(written(ingest.OVERLONG_RECORDS))
+    found = sorted((row["file_name"][-5:], row["record"][0]) for row in overlong)
+    assert found == [("5.csv", "6"), ("5.csv", "7")]
 
 
 def test_clean_exports_survive_the_csv_and_replace_earlier_ones(
-    spark, files, exports_dir, tiny_dir, make_data_dir, tmp_path
+    spark, files, exports_dir, tiny_dir, make_data_dir, output_dir, written
 ):
-    ingest.load_and_clean_exports(spark, tiny_dir, str(tmp_path))
-    saved = ingest.load_and_clean_exports(spark, exports_dir, str(tmp_path))
+    ingest.load_and_clean_exports(spark, tiny_dir, output_dir)
+    saved = ingest.load_and_clean_exports(spark, exports_dir, output_dir)
 
-    history = make_data_dir({INVOICE_LINES: as_history(parse_by_hand(files))})
+    history = make_data_dir({INVOICE_LINES: by_hand.export_lines(files)})
     assert_same_rows(saved, stated("clean_transactions", history))
-    undated = records_of(spark.read.parquet(str(tmp_path / ingest.UNDATED_LINES)))
-    assert "soon" in {row["invoice_date"] for row in undated}
+    assert written("lines/status=quarantined").where("date_text = 'soon'").count() == 1

@@ -61,11 +61,12 @@ def assert_no_lower_point(objective, parameters, value):
     assert objective(parameters) == pytest.approx(value, abs=1e-10)
     chance = np.random.default_rng(0)
     for spread in np.repeat([0.001, 0.01, 0.1, 1, 3], 60):
-        assert objective(parameters * np.exp(chance.normal(0, spread, len(parameters)))) > value - 1e-8
+        assert objective(parameters * chance.lognormal(0, spread, len(parameters))) > value - 1e-8
 
 
 def histories(data_dir):
-    return np.array([[row[name] for name in SUMMARY_COLUMNS] for row in stated("repeat_summary", data_dir)]).T
+    rows = stated("repeat_summary", data_dir)
+    return np.array([[row[name] for row in rows] for name in SUMMARY_COLUMNS])
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
@@ -81,50 +82,55 @@ def histories(data_dir):
     active=st.integers(0, 400),
     idle=st.integers(0, 50),
 )
-def test_the_forecast_equals_the_textbook_formula_also_where_that_is_singular(model, x, active, idle):
+def test_the_forecast_is_the_textbook_formula_or_its_limit(model, x, active, idle):
     (forecast,) = forecast_purchases(model, 90, *np.array([[x], [active], [active + idle]], float))
-    assert forecast == pytest.approx(textbook_forecast(model, 90, x, active, active + idle), rel=1e-8)
+    expected = textbook_forecast(model, 90, x, active, active + idle)
+    assert forecast == pytest.approx(expected, rel=1e-8)
 
 
-def test_the_purchase_fit_reaches_the_optimum_and_is_saved(spark, odd_dir, tmp_path):
-    fit = fit_bgnbd(spark, odd_dir, str(tmp_path)).first()
+def test_the_purchase_fit_reaches_the_optimum_and_is_saved(spark, odd_dir, output_dir):
+    fit = fit_bgnbd(spark, odd_dir, output_dir).first()
     x, tx, age, _ = histories(odd_dir)
 
     assert (fit.customers, fit.time_scale) == (len(x), 10 / age.max())
     scaled = np.array([fit.r, fit.alpha * fit.time_scale, fit.a, fit.b])
     times = tx * fit.time_scale, age * fit.time_scale
     assert_no_lower_point(lambda point: purchase_objective(point, x, *times), scaled, fit.objective)
-    assert model_store.load_purchase_model(OutputFolder(spark, str(tmp_path))) == fit[2:6]
+    assert model_store.load_purchase_model(OutputFolder(spark, output_dir)) == fit[2:6]
 
 
-def test_the_spend_fit_reaches_the_optimum_and_is_saved(spark, odd_dir, tmp_path):
-    fit = fit_gamma_gamma(spark, odd_dir, str(tmp_path)).first()
+def test_the_spend_fit_reaches_the_optimum_and_is_saved(spark, odd_dir, output_dir):
+    fit = fit_gamma_gamma(spark, odd_dir, output_dir).first()
     x, _, _, m = histories(odd_dir)
+    x, m = x[x > 0], m[x > 0]
 
-    assert fit.customers == (x > 0).sum()
-    assert_no_lower_point(lambda point: spend_objective(point, x[x > 0], m[x > 0]), np.array(fit[1:4]), fit.objective)
-    assert model_store.load_spend_model(OutputFolder(spark, str(tmp_path))) == fit[1:4]
+    assert fit.customers == len(x)
+    found = np.array([fit.p, fit.q, fit.v])
+    assert_no_lower_point(lambda point: spend_objective(point, x, m), found, fit.objective)
+    assert model_store.load_spend_model(OutputFolder(spark, output_dir)) == fit[1:4]
 
 
 def test_unpenalised_fits_recover_the_parameters_of_simulated_customers(spark):
     purchase, spend = PurchaseModel(0.6, 20.0, 0.8, 2.4), SpendModel(3.0, 4.0, 90.0)
     chance, rows = np.random.default_rng(5), []
     for _ in range(30_000):
-        rate, leaving = chance.gamma(purchase.r, 1 / purchase.alpha), chance.beta(purchase.a, purchase.b)
-        age = chance.uniform(100, 400)
-        times = np.sort(chance.uniform(0, age, chance.poisson(rate * age)))[: chance.geometric(leaving)]
+        rate = chance.gamma(purchase.r, 1 / purchase.alpha)
+        leaving, age = chance.beta(purchase.a, purchase.b), chance.uniform(100, 400)
+        if_staying = np.sort(chance.uniform(0, age, chance.poisson(rate * age)))
+        times = if_staying[: chance.geometric(leaving)]
         values = chance.gamma(spend.p, spend.v / chance.gamma(spend.q), max(len(times), 1))
         rows.append((len(times), float(times.max(initial=0)), age, float(values.mean())))
     customers = spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
-    assert lifetime.fit_purchase_model(customers, penalty=0).model == pytest.approx(purchase, rel=0.08)
-    assert lifetime.fit_spend_model(customers, penalty=0).model == pytest.approx(spend, rel=0.08)
+    for fit, truth in ((lifetime.fit_purchase_model, purchase), (lifetime.fit_spend_model, spend)):
+        assert fit(customers, penalty=0).model == pytest.approx(truth, rel=0.08)
 
 
-def test_the_lifetime_job_forecasts_with_the_models_that_it_saves(spark, odd_dir, tmp_path):
-    rows = records_of(build_lifetime_value(spark, odd_dir, str(tmp_path)))
-    folder = OutputFolder(spark, str(tmp_path))
-    purchase, (p, q, v) = model_store.load_purchase_model(folder), model_store.load_spend_model(folder)
+def test_the_lifetime_job_forecasts_with_the_models_that_it_saves(spark, odd_dir, output_dir):
+    rows = records_of(build_lifetime_value(spark, odd_dir, output_dir))
+    folder = OutputFolder(spark, output_dir)
+    purchase = model_store.load_purchase_model(folder)
+    p, q, v = model_store.load_spend_model(folder)
 
     assert len(rows) == histories(odd_dir).shape[1]
     for row in rows:
@@ -154,6 +160,10 @@ def test_a_fit_that_is_cut_short_says_so(customers, caplog):
 
 
 def test_the_search_follows_a_curved_valley():
-    best = minimize(lambda at: (1 - at[:, 0]) ** 2 + 10 * (at[:, 1] - at[:, 0] ** 2) ** 2, np.array([-2.0, 3.0]))
+    def valley(points):
+        x, y = points.T
+        return (1 - x) ** 2 + 10 * (y - x**2) ** 2
+
+    best = minimize(valley, np.array([-2.0, 3.0]))
     assert best.converged
     assert best.point == pytest.approx([1, 1], abs=1e-3)

@@ -1,12 +1,15 @@
 """Merging exports gives what cleaning everything at once would, however often it is tried."""
 
+from collections import Counter
+
 import pytest
 
 from patronage.plans import merging
 from patronage.sources.outputs import BatchedTable, OutputFolder
 from patronage.sources.tables import EXPORT_FILES, INVOICE_LINES
-from tests.support import assert_same_rows, frame, line, read_table, records_of, stated
-from tests.test_exports import HEADER, as_history, export_file, parse_by_hand
+from tests import by_hand
+from tests.samples import HEADER, export_file, line
+from tests.support import assert_same_rows, frame, read_table, records_of, stated
 
 HISTORY = [line(), line(customer_id=2, country=None), line(customer_id=3, invoice=None)]
 NEW_RECORDS = [
@@ -24,12 +27,13 @@ NEW_FILE = export_file(-1, "\n".join([HEADER, *NEW_RECORDS]))
 
 def merged_by_hand(make_data_dir, history, files):
     before = make_data_dir({INVOICE_LINES: history})
-    after = make_data_dir({INVOICE_LINES: history + as_history(parse_by_hand(files))})
-    held, now = ([row["customer_id"] for row in stated("clean_transactions", one)] for one in (before, after))
+    after = make_data_dir({INVOICE_LINES: history + by_hand.export_lines(files)})
+    held = Counter(row["customer_id"] for row in stated("clean_transactions", before))
+    now = Counter(row["customer_id"] for row in stated("clean_transactions", after))
     customers = stated("rfm_base", after)
     for row in customers:
         del row["snapshot_date"]
-        row["new_lines"] = now.count(row["customer_id"]) - held.count(row["customer_id"])
+        row["new_lines"] = now[row["customer_id"]] - held[row["customer_id"]]
         known = "updated" if row["new_lines"] else "unchanged"
         row["change"] = known if row["customer_id"] in held else "inserted"
     return customers
@@ -73,5 +77,5 @@ def test_a_load_that_stopped_midway_does_not_count_and_can_be_repeated(
     assert store.read(merging.LINES).count() == len(HISTORY)
     store.load_exports(files)
     assert_same_rows(store.customers(), merged_by_hand(make_data_dir, HISTORY, [NEW_FILE]))
-    for quarantine in (merging.OVERLONG_RECORDS, merging.UNDATED_LINES):
-        assert spark.read.parquet(folder.path(quarantine)).count() == 1
+    assert spark.read.parquet(folder.path(merging.OVERLONG_RECORDS)).count() == 1
+    assert store.read(merging.LINES).where("status = 'quarantined'").count() == 1

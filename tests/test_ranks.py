@@ -27,14 +27,15 @@ def test_ranks_run_through_all_tasks_even_if_most_rows_tie(spark):
 
     assert size == len(rows)
     assert column(table, "rank", by="rank") == list(range(1, size + 1))
-    assert column(table, "id", by="rank") == [key for key, _ in sorted(rows, key=lambda row: row[::-1])]
+    assert column(table, "id", by="rank") == sorted(dict(rows), key=dict(rows).get)
     assert largest_share(table) < 0.25
 
 
 @pytest.mark.parametrize("crowd", ["m", None])
 def test_running_totals_carry_a_crowded_group_across_tasks(spark, crowd):
     chance = random.Random(2)
-    rows = [(chance.choice([crowd, chance.choice("abcxyz")]), n, chance.randrange(3)) for n in range(2000)]
+    names = [*"abcxyz", *[crowd] * 6]
+    rows = [(chance.choice(names), number, chance.randrange(3)) for number in range(2000)]
     totals, expected = Counter(), []
     for name, _, amount in rows:
         totals[name] += amount
@@ -66,15 +67,14 @@ def test_medians(spark):
 
 
 def test_a_salted_lookup_spreads_the_key_that_most_rows_ask_for(spark):
-    rows = spark.range(4000).selectExpr("id", "CASE WHEN id > 1000 THEN 5 WHEN id > 0 THEN id END AS key")
+    key = F.expr("CASE WHEN id > 1000 THEN 5 WHEN id > 0 THEN id END")
+    rows = spark.range(4000).withColumn("key", key)
     table = spark.range(500).selectExpr("id AS key", "-id AS answer")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = joins.salted_lookup(rows, table, ["key"], "id")
-        assert largest_share(joined) < 0.4
-        answers = column(joined, "answer", by="id")
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    joined = joins.salted_lookup(rows, table, ["key"], "id")
+
+    assert largest_share(joined) < 0.25
+    answers = column(joined, "answer", by="id")
     assert answers == [None, *range(-1, -500, -1), *[None] * 501, *[-5] * 2999]
 
 

@@ -1,8 +1,6 @@
 """Parsing, checking and answering requests."""
 
-import json
 import math
-from decimal import Decimal, InvalidOperation
 
 import pytest
 
@@ -13,77 +11,46 @@ from patronage.plans import serving
 from patronage.plans.decisions import action_matrix_approx
 from patronage.sources.model_store import stored_trees
 from patronage.sources.tables import REQUEST_MESSAGES, SCORE_REQUESTS
-from tests.support import Record, assert_same_rows, column, frame, read_table, records_of, request, stated
-
-BODY = '{"first_purchase_date":"2020-01-01","last_purchase_date":"2024-01-01","total_orders":5,"total_spent":250}'
-
-# Made-up bodies, most of them broken on purpose.
-ODD_BODIES = [
-    *(None, "", " ", "null", "5", "{}", BODY[:-1], f"[{BODY}]", json.dumps(BODY), BODY.replace('"', "'")),
-    *(f" \n{BODY}\t", BODY + "x", BODY + "]", BODY + "}", BODY + BODY, f"{BODY},{BODY}", BODY[:-1] + ",}"),
-    *(f"{BODY},{BODY}]", f'{BODY},{{"_seal":""}}]', BODY.replace("total_orders", "TOTAL_ORDERS")),
-    *(BODY[:-1] + extra for extra in (',"a":1,"a":{"b":1,"b":2}}', ',"a":NaN}', ',"a":"\n"}', ',"_seal":[1]}')),
-    BODY.replace("total_spent", "total_\\u0073pent"),
-    *(BODY.replace('"2020-01-01"', date) for date in ("20200101", "null", "true", '["x"]', '""', '"7"', '"é\\n"')),
-    *(BODY.replace(":5,", f":{orders},") for orders in ("5.0", '"5"', '"5.0"', "5e0", "-0", "5.5", '"many"', "05")),
-    *(BODY.replace(":5,", f":{orders},") for orders in (2**63 - 1, 2**63, -(2**63), "true", "[5]", '""', "1e-30")),
-    *(BODY.replace("250", spent) for spent in ('"2.5e2"', "-1", "NaN", '"NaN"', '"Infinity"', "1e999", '"1d"', "{}")),
-]
-
-
-def parse_by_hand(payload: str | None) -> Record | None:
-    """The request fields of a body, if it is well formed."""
-
-    def number(value):
-        if not isinstance(value, Decimal | str) or not math.isfinite(Decimal(value)):
-            raise ValueError(value)
-        return Decimal(value)
-
-    try:
-        body = json.loads(payload, parse_int=Decimal, parse_float=Decimal, parse_constant=number)
-        first, last, orders, spent = (body[name] for name in requests.REQUEST_FIELDS)
-        orders, spent = number(orders), number(spent)
-    except (TypeError, KeyError, ValueError, InvalidOperation):
-        return None
-    if isinstance(first, str) and isinstance(last, str) and orders == int(orders) in range(-(2**63), 2**63):
-        return dict(zip(requests.REQUEST_FIELDS, (first, last, int(orders), float(spent))))
-    return None
-
-
-def odd_messages(data_dir: str) -> list[Record]:
-    """A data folder's messages, and each of the odd bodies twice."""
-    messages = read_table(data_dir, REQUEST_MESSAGES)
-    odd = [messages[0] | {"message_id": -number, "payload": body} for number, body in enumerate(ODD_BODIES)]
-    return odd + messages + odd
-
-
-def test_bodies_are_parsed_as_strictly_as_by_the_json_module(spark, data_dir, make_data_dir, tmp_path):
-    messages = odd_messages(data_dir)
-    fields = {message["message_id"]: parse_by_hand(message["payload"]) for message in messages}
+from tests import by_hand
+from tests.samples import odd_messages, request
+from tests.support import assert_same_rows, column, frame, lookup, stated
+
+FIRST, LAST, ORDERS, SPENT = requests.REQUEST_FIELDS
+BAD_DATES = ["bad", "2023-02-29", "0000-01-01", " 2020-1-1", "2020-1-1\n", "2020-01", "20-01-01"]
 
-    parsed = serving.parse_request_messages(spark, make_data_dir({REQUEST_MESSAGES: messages}), str(tmp_path))
 
+def test_bodies_are_parsed_as_strictly_as_by_the_json_module(
+    spark, data_dir, make_data_dir, output_dir, written
+):
+    messages = odd_messages(data_dir)
+    payloads = {message["message_id"]: message["payload"] for message in messages}
+    fields = {key: by_hand.request_fields(payload) for key, payload in payloads.items()}
     nothing = dict.fromkeys(requests.REQUEST_FIELDS)
-    expected = [{"message_id": key, "well_formed": bool(found), **(found or nothing)} for key, found in fields.items()]
-    assert_same_rows(parsed, expected)
-    recorded = spark.read.parquet(str(tmp_path / serving.MALFORMED_MESSAGES)).select("message_id", "payload")
-    assert dict(recorded.collect()) == {m["message_id"]: m["payload"] for m in messages if not fields[m["message_id"]]}
+    expected = [
+        {"message_id": key, "well_formed": found is not None, **(found or nothing)}
+        for key, found in fields.items()
+    ]
+
+    messages_dir = make_data_dir({REQUEST_MESSAGES: messages})
+    assert_same_rows(serving.parse_request_messages(spark, messages_dir, output_dir), expected)
+    recorded = lookup(written(serving.MALFORMED_MESSAGES), "message_id", "payload")
+    assert recorded == {key: payloads[key] for key in payloads if fields[key] is None}
 
 
 def test_a_request_is_told_the_first_rule_that_it_breaks(spark):
-    bad_dates = ("bad-date", "2023-02-29", "0000-01-01", " 2020-01-01", "2020-01-01\n", "2020-01", "20-01-01")
     cases = [
-        ({"total_orders": None, "first_purchase_date": "soon"}, requests.INVALID_REQUEST),
-        *(({"total_spent": spent}, requests.INVALID_REQUEST) for spent in (None, math.nan, -math.inf)),
-        *(({"first_purchase_date": text, "total_orders": 0}, requests.BAD_DATE_FORMAT) for text in bad_dates),
-        ({"first_purchase_date": "2030-01-02", "last_purchase_date": "2030-01-01"}, requests.DATES_OUT_OF_ORDER),
-        ({"last_purchase_date": "2025-01-02", "total_orders": 0}, requests.FUTURE_PURCHASE),
-        *(({"total_orders": orders, "total_spent": -1.0}, requests.NO_ORDERS) for orders in (0, -(2**63))),
-        ({"total_spent": -0.01}, requests.NEGATIVE_SPEND),
-        ({"first_purchase_date": "2025-1-1", "last_purchase_date": "2025-01-01", "total_spent": 0.0}, None),
+        ({ORDERS: None, FIRST: "soon"}, requests.INVALID_REQUEST),
+        *(({SPENT: spent}, requests.INVALID_REQUEST) for spent in (None, math.nan, -math.inf)),
+        *(({FIRST: text, ORDERS: 0}, requests.BAD_DATE_FORMAT) for text in BAD_DATES),
+        ({FIRST: "2030-01-02", LAST: "2030-01-01"}, requests.DATES_OUT_OF_ORDER),
+        ({LAST: "2025-01-02", ORDERS: 0}, requests.FUTURE_PURCHASE),
+        *(({ORDERS: orders, SPENT: -1.0}, requests.NO_ORDERS) for orders in (0, -(2**63))),
+        ({SPENT: -0.01}, requests.NEGATIVE_SPEND),
+        ({FIRST: "2025-1-1", LAST: "2025-01-01", SPENT: 0.0}, None),
     ]
-    sent = frame(spark, SCORE_REQUESTS, [request(number, **case) for number, (case, _) in enumerate(cases)])
-    assert column(requests.check_requests(sent), "error", by="request_id") == [error for _, error in cases]
+    sent = [request(number, **changes) for number, (changes, _) in enumerate(cases)]
+    checked = requests.check_requests(frame(spark, SCORE_REQUESTS, sent))
+    assert column(checked, "error", by="request_id") == [error for _, error in cases]
 
 
 def test_without_lifetime_models_a_request_gets_the_estimate(spark, tiny_dir):
@@ -96,38 +63,40 @@ def test_without_lifetime_models_a_request_gets_the_estimate(spark, tiny_dir):
 def test_a_customer_on_a_dividing_line_counts_as_low(spark):
     rows = [(0, 0.5, 10.0), (1, 0.51, 10.0), (2, 0.5, 10.1), (3, 0.51, 10.1)]
     scored = spark.createDataFrame(rows, "id int, churn_probability double, predicted_ltv double")
-    assert column(with_action(scored, 10.0), "action_code", by="id") == ["monitor", "let_go", "nurture", "retain"]
+    actions = column(with_action(scored, ltv_median=10.0), "action_code", by="id")
+    assert actions == ["monitor", "let_go", "nurture", "retain"]
 
 
 def test_an_estimated_median_changes_hardly_any_action(spark, data_dir):
     exact = {row["customer_id"]: row["action_code"] for row in stated("action_matrix", data_dir)}
-    rows = records_of(action_matrix_approx(spark, data_dir))
-    assert len(rows) == len(exact)
-    assert sum(row["action_code"] != exact[row["customer_id"]] for row in rows) <= len(rows) / 200
+    estimated = lookup(action_matrix_approx(spark, data_dir), "customer_id", "action_code")
+    assert estimated.keys() == exact.keys()
+    assert len(estimated.items() - exact.items()) <= len(exact) / 200
 
 
 def test_a_lookup_scores_churn_anew_but_keeps_the_stored_action(spark, tiny_dir):
+    stale = (9, 900.0, 500.0, -1.0, "stale")
     matrix = spark.createDataFrame(
-        [(1, 9, 900.0, 500.0, -1.0, "stale", "⚪ Let Go"), (2, 9, 900.0, 500.0, -1.0, "stale", "Call them")],
+        [(1, *stale, "⚪ Let Go"), (2, *stale, "Call them")],
         "customer_id bigint, frequency bigint, monetary double, predicted_ltv double,"
         " churn_probability double, action_code string, action string",
     )
-    lookups = spark.createDataFrame([(0, 1), (1, 2), (2, 3), (3, None)], "lookup_id bigint, customer_id bigint")
+    asked = spark.createDataFrame(enumerate([1, 2, 3, None]), "lookup_id int, customer_id bigint")
 
-    known, unnamed, *unknown = sorted(answer_lookups(lookups, matrix, stored_trees(spark, tiny_dir)).collect())
+    answers = answer_lookups(asked, matrix, stored_trees(spark, tiny_dir))
 
+    known, unnamed, *unknown = sorted(answers.collect())
     assert 0 < known.churn_probability == unnamed.churn_probability < 1
     assert (known.action_code, unnamed.action_code, unnamed.action) == ("let_go", None, "Call them")
     assert [row[2:] for row in unknown] == [("Customer not found", *[None] * 6)] * 2
 
 
-def test_batch_scoring_writes_answers_in_cents_and_the_rejected_requests(spark, odd_dir, tmp_path):
-    answers = {row["request_id"]: row for row in records_of(serving.predict_batch(spark, odd_dir, str(tmp_path)))}
+def test_answers_are_written_in_cents_and_rejections_recorded(spark, odd_dir, output_dir, written):
+    answers = serving.predict_batch(spark, odd_dir, output_dir)
 
-    written = dict(spark.read.parquet(str(tmp_path / serving.ANSWERS)).select("request_id", "predicted_ltv").collect())
-    assert written == pytest.approx({key: row["predicted_ltv"] for key, row in answers.items()}, abs=0.005)
-    assert all(value == round(value, 2) for value in written.values() if value)
-    rejected = spark.read.parquet(str(tmp_path / serving.REJECTED_REQUESTS))
+    values = lookup(written(serving.ANSWERS), "request_id", "predicted_ltv")
+    assert values == pytest.approx(lookup(answers, "request_id", "predicted_ltv"), abs=0.005)
+    assert all(value == round(value, 2) for value in values.values() if value)
+    rejected, failed = written(serving.REJECTED_REQUESTS), answers.where("error IS NOT NULL")
     assert set(requests.REQUEST_FIELDS) < set(rejected.columns)
-    errors = dict(rejected.select("request_id", "error").collect())
-    assert errors == {key: row["error"] for key, row in answers.items() if row["error"]}
+    assert lookup(rejected, "request_id", "error") == lookup(failed, "request_id", "error")

@@ -5,21 +5,22 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from patronage.errors import InsufficientDataError
+from patronage.functions.boxes import nearest
 from patronage.models.churn import FEATURES
 from patronage.operators import oversampling
 from patronage.operators.neighbors import nearest_neighbors, neighbor_pairs
 from patronage.operators.sampling import deal
 from patronage.plans import training
-from tests.support import assert_same_rows, records_of, stated
+from tests import by_hand
+from tests.samples import FEATURES_SCHEMA, labelled
+from tests.support import assert_same_rows, only, records_of, stated
 
-FEATURES_SCHEMA = "customer_id bigint, frequency double, monetary double, predicted_ltv double"
-
-
-def labelled(spark, active, churned):
-    return spark.range(active + churned).selectExpr("id AS customer_id", f"int(id >= {active}) AS churned")
+POINTS = st.lists(st.tuples(*[st.sampled_from([0, 1e-7, 0.5, 1, 2, 1e9])] * 3), max_size=200)
 
 
 def awkward_points(size):
@@ -36,32 +37,22 @@ def awkward_points(size):
     return chance.permutation(np.vstack(parts))
 
 
-def neighbors_by_hand(ids, points):
-    pairs = []
-    for own, point in zip(ids, points):
-        distances = np.sqrt(((points - point) ** 2).sum(axis=1))
-        others = [n for n in np.lexsort((ids, distances.round(6)))[:6] if ids[n] != own][:5]
-        pairs += [
-            {"customer_id": own, "position": position, "neighbor_id": ids[n], "distance": distances[n]}
-            for position, n in enumerate(others, start=1)
-        ]
-    return pairs
-
-
-def as_customers(spark, points):
-    return spark.createDataFrame([(n, *point) for n, point in enumerate(points.tolist())], FEATURES_SCHEMA)
+def search(spark, points, **options):
+    rows = [(number, *point) for number, point in enumerate(points.tolist())]
+    customers = spark.createDataFrame(rows, FEATURES_SCHEMA)
+    return neighbor_pairs(nearest_neighbors(customers, **options))
 
 
 @pytest.mark.parametrize("sizes", [(0, 1), (3, 3), (6, 13), (1204, 777)])
 def test_split_and_folds_keep_each_class_share(spark, many_tasks, sizes):
-    rows, total = records_of(deal(labelled(spark, *sizes))), sum(sizes)
+    rows, fifth = records_of(deal(labelled(spark, *sizes))), math.ceil(sum(sizes) / 5)
 
     held_out = Counter(row["churned"] for row in rows if row["split"] == "test")
-    assert held_out.total() == math.ceil(total / 5)
-    assert all(abs(held_out[label] - held_out.total() * sizes[label] / total) < 1 for label in (0, 1))
+    assert held_out.total() == fifth
+    assert all(abs(held_out[label] - fifth * sizes[label] / sum(sizes)) < 1 for label in (0, 1))
     for labels in ({0}, {1}, {0, 1}):
-        folds = [sum(row["fold"] == fold and row["churned"] in labels for row in rows) for fold in range(5)]
-        assert max(folds) - min(folds) <= 1
+        folds = np.bincount([row["fold"] for row in rows if row["churned"] in labels], minlength=5)
+        assert folds.max() - folds.min() <= 1
 
 
 def test_dealing_follows_neither_the_ids_nor_the_order_of_the_rows(spark):
@@ -75,57 +66,80 @@ def test_dealing_follows_neither_the_ids_nor_the_order_of_the_rows(spark):
 
 
 def test_the_split_and_fold_jobs_label_every_customer(spark, odd_dir):
-    labels = [{name: row[name] for name in ("customer_id", "churned")} for row in stated("churn_label", odd_dir)]
+    labels = only(stated("churn_label", odd_dir), "customer_id", "churned")
     assert_same_rows(training.stratified_split(spark, odd_dir).drop("split"), labels)
     assert_same_rows(training.stratified_folds(spark, odd_dir).drop("fold"), labels)
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(queries=POINTS, points=POINTS)
+def test_the_search_in_a_box_finds_the_first_by_distance_and_id(queries, points):
+    queries, points = (np.array(rows, float).reshape(-1, 3) for rows in (queries, points))
+    ids = -np.arange(len(points))
+
+    found, distances = nearest(queries, np.full(len(queries), np.inf), points, ids, 3)
+
+    for query, indexes, filled in zip(queries, found, np.isfinite(distances)):
+        apart = np.linalg.norm(points - query, axis=1).round(6)
+        assert indexes[filled].tolist() == np.lexsort((ids, apart))[:3].tolist()
+
+
 @pytest.mark.parametrize(("rows", "box_places"), [(1, None), (4, None), (3000, None), (3000, 40)])
-def test_exact_neighbours_equal_brute_force_however_space_is_cut(spark, many_tasks, rows, box_places):
+def test_exact_neighbours_do_not_depend_on_the_boxes(spark, many_tasks, rows, box_places):
     points = awkward_points(500)[:rows]
-    found = neighbor_pairs(nearest_neighbors(as_customers(spark, points), box_places=box_places))
-    assert_same_rows(found, neighbors_by_hand(range(rows), points))
+    expected = by_hand.neighbor_pairs(range(rows), points)
+    assert_same_rows(search(spark, points, box_places=box_places), expected)
 
 
 def test_approximate_neighbours_are_mostly_the_nearest(spark):
     points = np.random.default_rng(0).random((9000, 3))
-    found = records_of(neighbor_pairs(nearest_neighbors(as_customers(spark, points), exact=False)))
-    own, other, distance = (np.array([row[name] for row in found]) for name in ("customer_id", "neighbor_id", "distance"))
-    fifth = np.array([np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points])
+    fifth = np.array([np.partition(np.linalg.norm(points - one, axis=1), 5)[5] for one in points])
+
+    own, _, other, distance = search(spark, points, exact=False).toPandas().to_dict("list").values()
 
-    assert len(set(zip(own, other))) == 5 * len(points) == len(found)
-    assert (own != other).all()
+    assert len(set(zip(own, other))) == len(own) == 5 * len(points)
+    assert np.not_equal(own, other).all()
     assert np.allclose(distance, np.linalg.norm(points[own] - points[other], axis=1))
     assert 0.92 < np.mean(distance <= fifth[own] + 1e-6) < 1
 
 
-def test_one_class_alone_has_no_minority(spark):
+def test_a_small_class_gets_its_exact_neighbours_from_the_approximate_job(spark, odd_dir):
+    expected = stated("smote_neighbors", odd_dir)
+    assert_same_rows(training.smote_neighbors_approx(spark, odd_dir), expected)
+
+
+def test_one_class_alone_has_no_minority_and_churn_wins_a_tie(spark):
     assert oversampling.minority_class(labelled(spark, 9, 0)).isEmpty()
     assert oversampling.minority_class(labelled(spark, 4, 4)).first().churned == 1
 
 
 def test_synthetic_rows_balance_the_classes_between_near_training_customers(spark, data_dir):
     rows = records_of(training.smote_oversample(spark, data_dir))
+    real = [row for row in rows if row["kind"] in ("train", "test")]
     train = {row["customer_id"]: row for row in rows if row["kind"] == "train"}
     synthetic = [row for row in rows if row["kind"] == "synthetic"]
 
-    real = [{name: row[name] for name in ("customer_id", *FEATURES, "churned")} for row in rows if row["gap"] is None]
-    assert_same_rows(real, [row | {"frequency": float(row["frequency"])} for row in stated("churn_features", data_dir)])
+    features = stated("churn_features", data_dir)
+    as_floats = [row | {"frequency": float(row["frequency"])} for row in features]
+    assert_same_rows(only(real, *features[0]), as_floats)
     sizes = Counter(row["churned"] for row in [*train.values(), *synthetic])
     assert sizes[0] == sizes[1]
 
     ids = [key for key, row in train.items() if row["churned"] == synthetic[0]["churned"]]
-    pairs = neighbors_by_hand(ids, np.array([[train[key][name] for name in FEATURES] for key in ids]))
+    points = np.array([[train[key][name] for name in FEATURES] for key in ids])
+    pairs = by_hand.neighbor_pairs(ids, points)
     positions = {(pair["customer_id"], pair["neighbor_id"]): pair["position"] for pair in pairs}
-    assert {positions[row["customer_id"], row["neighbor_id"]] for row in synthetic} == {1, 2, 3, 4, 5}
-    assert np.quantile([row["gap"] for row in synthetic], [0, 0.5, 1]) == pytest.approx([0, 0.5, 1], abs=0.1)
+    drawn = {positions[row["customer_id"], row["neighbor_id"]] for row in synthetic}
+    assert drawn == {1, 2, 3, 4, 5}
+    gaps = [row["gap"] for row in synthetic]
+    assert np.quantile(gaps, [0, 0.5, 1]) == pytest.approx([0, 0.5, 1], abs=0.1)
     for row in synthetic:
         own, other = train[row["customer_id"]], train[row["neighbor_id"]]
         for name in FEATURES:
             assert row[name] == pytest.approx(own[name] + row["gap"] * (other[name] - own[name]))
 
 
-def test_oversampling_is_the_same_without_a_broadcast(customers, monkeypatch):
+def test_oversampling_is_the_same_without_a_broadcast(customers, many_tasks, monkeypatch):
     expected = records_of(oversampling.synthetic_rows(customers))
     monkeypatch.setattr(oversampling, "MAX_BROADCAST_CUSTOMERS", 0)
     assert_same_rows(oversampling.synthetic_rows(customers.repartition(3)), expected)

@@ -6,8 +6,8 @@ import pytest
 from patronage.models.segments import MEASURES, Center
 from patronage.operators import segments
 from patronage.plans import segmentation
+from tests.samples import MEASURES_SCHEMA
 from tests.support import assert_same_rows, column, records_of, stated
-from tests.test_customers import MEASURES_SCHEMA
 
 
 def squared_distances(points, centers):
@@ -23,7 +23,7 @@ def least_inertia(points, count):
             centers = np.vstack([centers, chance.choice(points, p=far / far.sum())])
         for _ in range(40):
             nearest = squared_distances(points, centers).argmin(axis=1)
-            centers = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+            centers = np.array([points[nearest == n].mean(axis=0) for n in np.unique(nearest)])
         costs.append(squared_distances(points, centers).min(axis=1).sum())
     return min(costs)
 
@@ -60,19 +60,22 @@ def test_there_are_never_more_clusters_than_different_customers(spark, different
     customers = spark.createDataFrame(rows, MEASURES_SCHEMA).coalesce(1)
 
     assert column(segments.elbow_curve(customers), "k", by="k") == list(range(2, different + 1))
-    assert segments.describe_clusters(customers, segments.fit_centers(customers)).count() == min(different, 4)
+    clusters = segments.describe_clusters(customers, segments.fit_centers(customers))
+    assert clusters.count() == min(different, 4)
 
 
 def test_of_two_equally_near_centres_the_lower_id_wins(spark):
-    centers = [Center(9, (0.0, 1.0, 5.0), (1.0, 1.0, 1.0)), Center(4, (6.0, 1.0, 5.0), (2.0, 1.0, 1.0))]
-    assigned = segments.with_nearest_center(spark.createDataFrame([(1, 2, 1, 5.0)], MEASURES_SCHEMA), centers)
+    centers = [Center(9, (0, 1, 5), (1, 1, 1)), Center(4, (6, 1, 5), (2, 1, 1))]
+    customer = spark.createDataFrame([(1, 2, 1, 5.0)], MEASURES_SCHEMA)
+    assigned = segments.with_nearest_center(customer, centers)
     assert assigned.select("cluster_id", "squared_distance").first() == (4, 4.0)
 
 
 def test_tied_clusters_are_named_by_id_and_a_fifth_is_unclassified(spark):
     rows = [(0, 9, 1, 1.0), (1, 5, 2, 2.0), (2, 5, 2, 2.0), (3, 1, 7, 9.0), (4, 9, 1, 0.5)]
-    assigned = spark.createDataFrame(rows, MEASURES_SCHEMA).withColumnRenamed("customer_id", "cluster_id")
-    assert segments.label_clusters(assigned).orderBy("cluster_id").select("rank_score", "segment").collect() == [
+    assigned = spark.createDataFrame(rows, ["cluster_id", *MEASURES])
+    named = segments.label_clusters(assigned).orderBy("cluster_id")
+    assert named.select("rank_score", "segment").collect() == [
         (-1.0, "Hibernating"),
         (4.5, "Loyal Customers"),
         (4.5, "At Risk"),
@@ -81,13 +84,14 @@ def test_tied_clusters_are_named_by_id_and_a_fifth_is_unclassified(spark):
     ]
 
 
-def test_the_segment_job_is_repeatable_and_saves_what_it_returns(spark, odd_dir, tmp_path):
-    first = records_of(segmentation.build_rfm_segments(spark, odd_dir, str(tmp_path)))
-    second = segmentation.build_rfm_segments(spark, odd_dir, str(tmp_path))
+def test_the_segment_job_is_repeatable_and_saves_its_result(spark, odd_dir, output_dir, written):
+    first = records_of(segmentation.build_rfm_segments(spark, odd_dir, output_dir))
+    second = segmentation.build_rfm_segments(spark, odd_dir, output_dir)
 
-    assert_same_rows(spark.read.parquet(str(tmp_path / segmentation.RFM_SEGMENTS)), first)
+    assert_same_rows(written(segmentation.RFM_SEGMENTS), first)
     assert_same_rows(second.drop("cluster_id", "segment"), stated("rfm_scores", odd_dir))
-    reported = spark.read.parquet(str(tmp_path / "reports/segments"))
+    reported = written("reports/segments")
     assert_same_rows(reported, records_of(segments.label_clusters(second)))
-    assert {(row["cluster_id"], row["segment"]) for row in first} == segments.segment_names(reported).items()
+    names = {(row["cluster_id"], row["segment"]) for row in first}
+    assert names == segments.segment_names(reported).items()
     assert {row["segment"] for row in first} == set(segments.SEGMENT_NAMES)

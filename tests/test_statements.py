@@ -5,7 +5,8 @@ import pytest
 from patronage.cli import JOBS
 from patronage.errors import ArtifactError
 from patronage.sources import tables
-from tests.support import STATEMENTS, assert_same_rows, line, stated
+from tests.samples import line
+from tests.support import STATEMENTS, assert_same_rows, stated
 
 STATED_JOBS = [name for name in JOBS if name in STATEMENTS]
 NEED_CUSTOMERS = ["predict_batch", "predict_without_ltv_models", "request_outcomes"]
@@ -14,9 +15,8 @@ NEED_CUSTOMERS = ["predict_batch", "predict_without_ltv_models", "request_outcom
 @pytest.fixture(scope="module")
 def barren_dir(make_data_dir):
     """Neither a clean line nor a request."""
-    return make_data_dir(
-        {tables.INVOICE_LINES: [line(quantity="-1")], tables.SCORE_REQUESTS: [], tables.LOOKUP_REQUESTS: []}
-    )
+    no_traffic = {tables.SCORE_REQUESTS: [], tables.LOOKUP_REQUESTS: []}
+    return make_data_dir({tables.INVOICE_LINES: [line(quantity="-1")], **no_traffic})
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)

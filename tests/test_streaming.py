@@ -1,6 +1,7 @@
 """Streams give their batch results, whatever comes late, comes again, or fails in between."""
 
 import random
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,34 +9,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronage.cli import JOBS
-from patronage.operators.requests import REQUEST_FIELDS
-from patronage.plans.ingest import UNDATED_LINES
-from patronage.sources.outputs import BatchedTable, OutputFolder
-from patronage.sources.tables import INVOICE_LINES, LOOKUP_REQUESTS, REQUEST_MESSAGES, SCORE_REQUESTS
+from patronage.sources import tables
+from patronage.sources.outputs import BatchedTable
 from patronage.streaming import sales, service
-from tests.support import arrow_table, assert_same_rows, line, read_table, stated
-from tests.test_requests import odd_messages, parse_by_hand
+from tests import by_hand
+from tests.samples import line, odd_messages
+from tests.support import arrow_table, assert_same_rows, column, read_table, stated
 
 FEEDS = {
-    "clean_lines_stream": INVOICE_LINES,
-    "rfm_stream": INVOICE_LINES,
-    "monthly_revenue_stream": INVOICE_LINES,
-    "rate_limit_stream": SCORE_REQUESTS,
-    "lookup_stream": LOOKUP_REQUESTS,
+    "clean_lines_stream": tables.INVOICE_LINES,
+    "rfm_stream": tables.INVOICE_LINES,
+    "monthly_revenue_stream": tables.INVOICE_LINES,
+    "rate_limit_stream": tables.SCORE_REQUESTS,
+    "lookup_stream": tables.LOOKUP_REQUESTS,
 }
 
 
 def deliver(data_dir, table, records):
     folder = Path(table.path(data_dir))
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table.schema, records), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table.schema, records), folder / f"{uuid.uuid4()}.parquet")
 
 
-def run_with_a_stop(spark, monkeypatch, job, table, records, data_dir, output_dir):
-    """Two deliveries, a failure just after the second is written, a third delivery and a restart."""
-    records = random.Random(0).sample(records, len(records))
-    deliver(data_dir, table, records[0::3])
-    deliver(data_dir, table, records[1::3] + records[0::6])
+@pytest.fixture
+def run_with_a_stop(spark, monkeypatch, output_dir):
+    """Two deliveries, a failure just after the second is written, a third, and a restart."""
     write = BatchedTable.write
 
     def write_then_fail(target, folder, rows, batch_id):
@@ -43,62 +41,71 @@ def run_with_a_stop(spark, monkeypatch, job, table, records, data_dir, output_di
         if batch_id == 1:
             raise InterruptedError("stopped by the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(BatchedTable, "write", write_then_fail)
-        job(spark, data_dir, output_dir)
-    deliver(data_dir, table, records[2::3] + records[0::5])
-    return job(spark, data_dir, output_dir)
+    def run(job, data_dir, table, records):
+        records = random.Random(0).sample(records, len(records))
+        deliver(data_dir, table, records[0::3])
+        deliver(data_dir, table, records[1::3] + records[0::6])
+        with monkeypatch.context() as patch:
+            patch.setattr(BatchedTable, "write", write_then_fail)
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                job(spark, data_dir, output_dir)
+        deliver(data_dir, table, records[2::3] + records[0::5])
+        return job(spark, data_dir, output_dir)
+
+    return run
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_a_stream_resumes_without_losing_or_repeating(spark, odd_dir, make_data_dir, tmp_path, monkeypatch, name):
+def test_a_stream_resumes_without_loss_or_repeats(odd_dir, make_data_dir, run_with_a_stop, name):
     contents = {table: read_table(odd_dir, table) for table in set(FEEDS.values())}
     records = contents.pop(FEEDS[name])
-    result = run_with_a_stop(spark, monkeypatch, JOBS[name], FEEDS[name], records, make_data_dir(contents), str(tmp_path))
+    result = run_with_a_stop(JOBS[name], make_data_dir(contents), FEEDS[name], records)
     assert_same_rows(result, stated(name, odd_dir))
 
 
-def test_every_message_is_answered_once_as_its_request_would_be(spark, tiny_dir, make_data_dir, tmp_path, monkeypatch):
-    history = {INVOICE_LINES: read_table(tiny_dir, INVOICE_LINES)}
-    bodies = ((message, parse_by_hand(message["payload"])) for message in odd_messages(tiny_dir))
-    sent = [
-        {**message, "request_id": message["message_id"], **(body or dict.fromkeys(REQUEST_FIELDS))}
-        for message, body in bodies
-        if not body or body["total_orders"] < 1000
-    ]
-    batch = stated("predict_batch", make_data_dir(history | {SCORE_REQUESTS: sent}))
+def test_every_message_is_answered_once_as_its_request_would_be(
+    tiny_dir, make_data_dir, run_with_a_stop, written
+):
+    history = {tables.INVOICE_LINES: read_table(tiny_dir, tables.INVOICE_LINES)}
+    messages = odd_messages(tiny_dir)
+    for message in messages:
+        fields = by_hand.request_fields(message["payload"]) or {}
+        message.update(fields, request_id=message["message_id"])
+    # The statement sums a term or more per order, so it cannot follow absurd order counts.
+    sent = [message for message in messages if message.get("total_orders", 0) < 1000]
+    batch = stated("predict_batch", make_data_dir(history | {tables.SCORE_REQUESTS: sent}))
     expected = [{"message_id": row.pop("request_id"), **row} for row in batch]
 
-    answers = run_with_a_stop(
-        spark, monkeypatch, service.predict_stream, REQUEST_MESSAGES, sent, make_data_dir(history), str(tmp_path)
-    )
+    data_dir = make_data_dir(history)
+    answers = run_with_a_stop(service.predict_stream, data_dir, tables.REQUEST_MESSAGES, sent)
 
     assert_same_rows(answers, expected)
     payloads = {message["message_id"]: message["payload"] for message in sent}
-    rejected = service.REJECTED_MESSAGES.read(OutputFolder(spark, str(tmp_path / "predict_stream")))
-    assert sorted(rejected.select("message_id", "payload", "error").collect()) == sorted(
-        (row["message_id"], payloads[row["message_id"]], row["error"]) for row in expected if row["error"]
-    )
+    errors = {row["message_id"]: row["error"] for row in expected if row["error"]}
+    rejected = written(f"predict_stream/{service.REJECTED_MESSAGES.name}")
+    recorded = sorted(rejected.select("message_id", "payload", "error").collect())
+    assert recorded == [(key, payloads[key], errors[key]) for key in sorted(errors)]
 
 
-def test_a_batch_writes_only_the_months_that_it_changes(spark, tmp_path):
+def test_a_batch_writes_only_the_months_that_it_changes(spark, tmp_path, output_dir, written):
     january, march = line(invoice_date="1/5/24 9:00"), line(invoice_date="3/5/24 9:00")
     for delivery in ([january, march], [march, january | {"invoice": "late"}]):
-        deliver(str(tmp_path), INVOICE_LINES, delivery)
-        months = sales.monthly_revenue_stream(spark, str(tmp_path), str(tmp_path))
+        deliver(str(tmp_path), tables.INVOICE_LINES, delivery)
+        months = sales.monthly_revenue_stream(spark, str(tmp_path), output_dir)
 
-    assert [revenue for _, revenue in sorted(months.collect())] == [6.0, 0.0, 3.0]
-    assert spark.read.parquet(str(tmp_path / "monthly_revenue_stream/months/batch_id=1")).count() == 1
+    assert column(months, "revenue", by="month_end") == [6.0, 0.0, 3.0]
+    assert written("monthly_revenue_stream/months/batch_id=1").count() == 1
 
 
-def test_a_single_file_is_streamed_in_several_batches_and_undated_lines_are_quarantined(
-    spark, make_data_dir, tmp_path
+def test_a_single_file_is_streamed_in_batches_and_undated_lines_are_quarantined(
+    spark, make_data_dir, output_dir, written
 ):
-    lines = [line(invoice=str(number)) for number in range(100)] + [line(invoice_date="########")] * 50
-    settings = spark.conf.getAll
+    lines = [line(invoice=str(number)) for number in range(100)] + [line(invoice_date="?")] * 50
+    data_dir, settings = make_data_dir({tables.INVOICE_LINES: lines}), spark.conf.getAll
 
-    assert sales.clean_lines_stream(spark, make_data_dir({INVOICE_LINES: lines}), str(tmp_path)).count() == 100
+    assert sales.clean_lines_stream(spark, data_dir, output_dir).count() == 100
 
-    assert len(list((tmp_path / "clean_lines_stream" / sales.LINES.name).glob("batch_id=*"))) >= 3
-    assert spark.read.parquet(str(tmp_path / "clean_lines_stream" / UNDATED_LINES)).count() == 1
+    stored = written("clean_lines_stream/lines")
+    assert stored.select("batch_id").distinct().count() >= 3
+    assert column(stored.where("status = 'quarantined'"), "date_text") == ["?"]
     assert spark.conf.getAll == settings

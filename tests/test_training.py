@@ -1,25 +1,23 @@
-"""Fitting and judging churn models."""
+"""Fitting churn models."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from patronage.errors import InsufficientDataError
-from patronage.models.churn import FEATURES, LEAF, TreeEnsemble, TreeNode
-from patronage.operators import evaluation, logistic
+from patronage.functions.churn_scores import logistic_margin
+from patronage.models.churn import FEATURES
+from patronage.operators import logistic
 from patronage.operators.boosting import Boosting, fit_boosted_trees
 from patronage.operators.decisions import with_churn_score
-from patronage.operators.explanation import with_effects
 from patronage.operators.sampling import deal
 from patronage.operators.training import held_out_rows, train_models, with_probabilities
 from patronage.plans import training
 from patronage.sources import model_store
 from patronage.sources.outputs import OutputFolder
-from tests.support import assert_same_rows, column, pair_auc, records_of
-from tests.test_sampling import FEATURES_SCHEMA, labelled
-
-FEW_TREES = Boosting(trees=8)
-SCORES_SCHEMA = "churned int, score double"
+from tests import by_hand
+from tests.samples import labelled
+from tests.support import assert_same_rows, lookup, records_of
 
 
 def log_loss(weights, design, labels):
@@ -38,22 +36,23 @@ def least_log_loss(design, labels):
 
 def test_both_logistic_variants_reach_the_least_penalised_loss(spark, data_dir, customers):
     values = np.array(customers.select(*FEATURES, "churned").collect())
-    features, labels = values[:, :3], values[:, 3]
-    variants = {"unscaled": features, "scaled": (features - features.mean(axis=0)) / features.std(axis=0)}
+    plain, labels = values[:, :3], values[:, 3]
+    variants = {"unscaled": plain, "scaled": (plain - plain.mean(axis=0)) / plain.std(axis=0)}
 
-    for fit in training.fit_logistic(spark, data_dir).collect():
-        design = np.column_stack([np.ones(len(labels)), variants.pop(fit.variant)])
-        assert fit.objective == pytest.approx(log_loss(np.array(fit[2:6]), design, labels), rel=1e-9)
-        assert fit.objective == pytest.approx(least_log_loss(design, labels), rel=1e-5)
+    for variant, _, *weights, objective in training.fit_logistic(spark, data_dir).collect():
+        design = np.column_stack([np.ones(len(labels)), variants.pop(variant)])
+        assert objective == pytest.approx(log_loss(np.array(weights), design, labels), rel=1e-9)
+        assert objective == pytest.approx(least_log_loss(design, labels), rel=1e-5)
     assert not variants
 
 
-def test_cross_validation_judges_each_fold_by_a_model_that_has_not_seen_it(spark, data_dir, customers):
+def test_each_fold_is_judged_by_a_model_that_has_not_seen_it(spark, data_dir, customers):
     folds, dealt = sorted(training.cv_roc_auc(spark, data_dir).collect()), deal(customers)
-    model = logistic.fit_logistic(dealt.where("fold != 3"))
-    labels, margins = zip(*dealt.where("fold = 3").select("churned", logistic.logistic_margin(model)).collect())
+    margin = logistic_margin(logistic.fit_logistic(dealt.where("fold != 3")))
+    labels, margins = zip(*dealt.where("fold = 3").select("churned", margin).collect())
 
-    assert folds[3][:4] == (3, len(labels), sum(labels), pytest.approx(pair_auc(labels, margins)))
+    assert folds[3][:3] == (3, len(labels), sum(labels))
+    assert folds[3].roc_auc == pytest.approx(by_hand.roc_auc(labels, margins))
     assert sum(fold.customers for fold in folds) == customers.count()
     assert folds[0].mean_roc_auc == pytest.approx(np.mean([fold.roc_auc for fold in folds]))
 
@@ -66,86 +65,59 @@ def test_too_few_customers_of_a_class_stop_training(spark):
 
 
 def test_stored_trees_reproduce_a_rule_and_their_covers_add_up(spark):
-    rows = spark.range(3000).selectExpr("id % 7 AS frequency", "id % 11 / 2 AS monetary", "0D AS predicted_ltv")
-    rows = rows.withColumn("churned", F.expr("int(frequency < 3 AND monetary >= 2)"))
+    rows = spark.range(3000).selectExpr(
+        "id % 7 AS frequency",
+        "id % 11 / 2 AS monetary",
+        "0D AS predicted_ltv",
+        "int(frequency < 3 AND monetary >= 2) AS churned",
+    )
     trees = fit_boosted_trees(rows, Boosting(trees=1))
 
-    assert set(with_churn_score(rows, trees).select("churned", "margin").collect()) == {(0, -2.0), (1, 2.0)}
+    margins = with_churn_score(rows, trees).select("churned", "margin")
+    assert set(margins.collect()) == {(0, -2.0), (1, 2.0)}
     (root,) = trees.roots
     assert root.cover == 3000
-    assert all(split.cover == sum(child.cover for child in trees.children(split)) for split in trees.splits(root))
+    for split in trees.splits(root):
+        assert split.cover == sum(child.cover for child in trees.children(split))
 
 
 def test_held_out_customers_influence_neither_model(customers):
     dealt, settings = deal(customers), Boosting(trees=2)
-    held_out = F.col("split") == "test"
-    spoilt = dealt.withColumns({name: F.when(held_out, 1).otherwise(F.col(name)) for name in (*FEATURES, "churned")})
+    ones = F.when(F.col("split") == "test", 1)
+    changes = {name: ones.otherwise(F.col(name)) for name in (*FEATURES, "churned")}
 
-    first, second = train_models(dealt, settings), train_models(spoilt, settings)
+    first = train_models(dealt, settings)
+    second = train_models(dealt.withColumns(changes), settings)
 
     assert first.trees.nodes == second.trees.nodes
     assert first.logistic.weights == pytest.approx(second.logistic.weights, rel=1e-4)
 
 
-def test_trained_models_beat_ranking_by_orders_and_reload_unchanged(spark, data_dir, customers, tmp_path):
-    scored = training.train_churn_models(spark, data_dir, str(tmp_path), FEW_TREES)
-    test = held_out_rows(scored).join(customers.select("customer_id", "frequency"), "customer_id").toPandas()
-    reported = dict(spark.read.parquet(str(tmp_path / "reports/held_out_roc_auc")).select("model", "roc_auc").collect())
+def test_trained_models_beat_ranking_by_orders_and_reload_unchanged(
+    spark, data_dir, customers, output_dir, written
+):
+    scored = training.train_churn_models(spark, data_dir, output_dir, Boosting(trees=8))
+    test = held_out_rows(scored).join(customers.drop("churned"), "customer_id").toPandas()
+    reported = lookup(written("reports/held_out_roc_auc"), "model", "roc_auc")
 
-    for model, score in (("logistic", "logistic_probability"), ("boosted_trees", "tree_probability")):
-        assert reported[model] == pytest.approx(pair_auc(test.churned, test[score]))
-        assert reported[model] > pair_auc(test.churned, -test.frequency)
-    reloaded = model_store.load_churn_models(OutputFolder(spark, str(tmp_path)))
-    assert_same_rows(with_probabilities(deal(customers), reloaded).select(scored.columns), records_of(scored))
+    assert reported == {
+        "logistic": pytest.approx(by_hand.roc_auc(test.churned, test.logistic_probability)),
+        "boosted_trees": pytest.approx(by_hand.roc_auc(test.churned, test.tree_probability)),
+    }
+    assert min(reported.values()) > by_hand.roc_auc(test.churned, -test.frequency)
+    reloaded = model_store.load_churn_models(OutputFolder(spark, output_dir))
+    rescored = with_probabilities(deal(customers), reloaded).select(scored.columns)
+    assert_same_rows(rescored, records_of(scored))
 
 
-def test_every_comparison_is_added_to_the_runs_with_its_models(spark, odd_dir, tmp_path):
-    training.compare_churn_models(spark, odd_dir, str(tmp_path), Boosting(trees=1))
-    metrics = training.compare_churn_models(spark, odd_dir, str(tmp_path), Boosting(trees=2)).collect()
+def test_every_comparison_is_added_to_the_runs_with_its_models(spark, odd_dir, output_dir, written):
+    training.compare_churn_models(spark, odd_dir, output_dir, Boosting(trees=1))
+    metrics = training.compare_churn_models(spark, odd_dir, output_dir, Boosting(trees=2)).collect()
 
     assert len({row.true_positives + row.false_negatives for row in metrics}) == 1
     for row in metrics:
         assert sum(row[2:6]) == row.test_customers
         assert row.accuracy == (row.true_positives + row.true_negatives) / row.test_customers
-    runs = spark.read.parquet(str(tmp_path / training.RUNS)).collect()
-    assert sorted(run.settings.get("trees", run.model) for run in runs) == ["1", "2", "logistic", "logistic"]
+    runs = written(training.RUNS).collect()
+    assert sorted(run.settings.get("trees", "none") for run in runs) == ["1", "2", "none", "none"]
     assert all(spark.read.parquet(run.model_path).count() for run in runs)
-
-
-@pytest.mark.parametrize(("spread", "decimals"), [(0.2, 1), (0.2, 9), (1e-7, 12), (0, 1)])
-def test_roc_areas_agree_with_counting_pairs_even_for_crowded_scores(spark, many_tasks, spread, decimals):
-    chance = np.random.default_rng(1)
-    labels = chance.integers(0, 2, 900)
-    scores = (0.30005 + spread * (labels * 0.3 + chance.random(900))).round(decimals)
-    scored = spark.createDataFrame(zip(labels.tolist(), scores.tolist()), SCORES_SCHEMA)
-    area = pair_auc(labels.tolist(), scores.tolist())
-
-    assert evaluation.roc_auc(scored, "score").first() == (labels.sum(), 900 - labels.sum(), pytest.approx(area))
-    assert evaluation.approximate_roc_auc(scored, "score").first().roc_auc == pytest.approx(area, abs=0.005)
-
-
-@pytest.mark.parametrize("area", [evaluation.roc_auc, evaluation.approximate_roc_auc])
-def test_one_class_alone_has_no_roc_area(spark, area):
-    assert area(spark.createDataFrame([(1, 0.2), (1, 0.9)], SCORES_SCHEMA), "score").first() == (2, 0, None)
-
-
-def test_an_even_chance_predicts_no_churn_and_empty_shares_are_zero(spark):
-    report = evaluation.classification_report(spark.createDataFrame([(1, 0.5)], SCORES_SCHEMA), "score")
-    assert {row[1:4] for row in report.collect()} == {(0.0, 0.0, 0.0)}
-    assert column(report, "support", by="entry") == [0, 1, 1, 1, 1]
-
-
-def test_a_value_on_a_threshold_goes_right_and_unused_features_have_no_effect(spark):
-    stump = TreeEnsemble(
-        [
-            TreeNode(0, 0, 0, "monetary", 5.0, 1, 2, 0.0, 4.0),
-            TreeNode(1, 0, 1, LEAF, 0.0, 1, 1, 2.0, 1.0),
-            TreeNode(2, 0, 1, LEAF, 0.0, 2, 2, -2.0, 3.0),
-            TreeNode(3, 1, 0, LEAF, 0.0, 3, 3, 0.5, 4.0),
-        ]
-    )
-    rows = spark.createDataFrame([(1, 1.0, 4.99, 0.0), (2, 1.0, 5.0, 0.0)], FEATURES_SCHEMA)
-
-    assert column(with_churn_score(rows, stump), "margin", by="customer_id") == [2.5, -1.5]
-    effects = sorted(with_effects(rows, stump).drop(*FEATURES).collect())
-    assert effects == [(1, -0.5, 0.0, 3.0, 0.0), (2, -0.5, 0.0, -1.0, 0.0)]
