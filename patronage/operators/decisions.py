@@ -1,6 +1,7 @@
 """From value and risk to an action, and the decision matrix that holds it for every customer."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ MATRIX_COLUMNS = (
 )
 
 
+class Yardsticks(NamedTuple):
+    """All that a customer's row of the matrix needs to know about the other customers."""
+
+    cuts: rfm.Cuts
+    centers: Sequence[Center]
+    segment_names: dict[int, str]
+    ltv_median: float | None
+
+
 def with_churn_score(rows: DataFrame, trees: TreeEnsemble) -> DataFrame:
     """Add the log-odds of churn as ``margin``, and ``churn_probability``."""
     scored = rows.withColumn("margin", tree_margin(trees))
@@ -57,17 +67,21 @@ def advise(valued: DataFrame, trees: TreeEnsemble) -> DataFrame:
     return with_action(with_churn_score(valued, trees), exact_median(valued, "predicted_ltv"))
 
 
-def decision_matrix(valued: DataFrame, centers: Sequence[Center], trees: TreeEnsemble) -> DataFrame:
-    """Scores, segment, value, risk and action of every customer.
-
-    All that one customer's row needs from the others is a few cuts, names and a median. They are
-    found side by side, and the matrix is then a single pass without a join.
-    """
+def find_yardsticks(valued: DataFrame, centers: Sequence[Center]) -> Yardsticks:
+    """Measure the customers as a whole; the three measurements run side by side."""
     assigned = segments.with_nearest_center(valued, centers)
-    cuts, names, advised = concurrently(
+    cuts, names, ltv_median = concurrently(
         valued.sparkSession,
         lambda: rfm.exact_cuts(valued),
         lambda: segments.segment_names(segments.label_clusters(assigned)),
-        lambda: advise(assigned, trees),
+        lambda: exact_median(valued, "predicted_ltv"),
     )
-    return segments.with_segment(rfm.with_scores(advised, cuts), names).select(*MATRIX_COLUMNS)
+    return Yardsticks(cuts, centers, names, ltv_median)
+
+
+def decision_matrix(valued: DataFrame, yardsticks: Yardsticks, trees: TreeEnsemble) -> DataFrame:
+    """Scores, segment, value, risk and action of every customer, in one pass without a join."""
+    scored = rfm.with_scores(with_churn_score(valued, trees), yardsticks.cuts)
+    assigned = segments.with_nearest_center(scored, yardsticks.centers)
+    named = segments.with_segment(assigned, yardsticks.segment_names)
+    return with_action(named, yardsticks.ltv_median).select(*MATRIX_COLUMNS)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.models.churn import ChurnModels
 from patronage.operators import decisions, segments
 from patronage.operators.boosting import DEFAULT_BOOSTING, Boosting
 from patronage.operators.cleaning import order_totals
@@ -41,27 +40,26 @@ def build_decision_matrix(
     profiles = customer_profiles(order_totals(ingest.store_lines(raw, folder)))
     fits = fit_models(profiles)
     dealt = deal(with_lifetime_value(profiles, fits.models))
-
-    def train_and_judge() -> ChurnModels:
-        trained = train_models(dealt, boosting)
-        report_held_out(folder, dealt, trained)
-        return trained
-
-    models, centers, _ = concurrently(
+    models, yardsticks, folds = concurrently(
         spark,
-        train_and_judge,
-        lambda: segments.fit_centers(profiles),
-        lambda: folder.report(cross_validation=cross_validate(dealt), churn_rate=churn_rate(dealt)),
+        lambda: train_models(dealt, boosting),
+        lambda: decisions.find_yardsticks(dealt, segments.fit_centers(profiles)),
+        lambda: cross_validate(dealt),
     )
-    matrix = decisions.decision_matrix(dealt, centers, models.trees)
+    matrix = decisions.decision_matrix(dealt, yardsticks, models.trees)
 
     model_store.withdraw_matrix(folder)
     concurrently(
         spark,
         lambda: model_store.save_fits(folder, fits),
         lambda: model_store.save_churn_models(folder, models),
-        lambda: model_store.save_centers(folder, centers),
-        lambda: folder.report(segments=segments.label_clusters(matrix)),
+        lambda: model_store.save_centers(folder, yardsticks.centers),
+        lambda: report_held_out(folder, dealt, models),
+        lambda: folder.report(
+            cross_validation=folds,
+            churn_rate=churn_rate(dealt),
+            segments=segments.label_clusters(matrix),
+        ),
     )
     return model_store.save_matrix(folder, matrix)
 
@@ -73,7 +71,7 @@ def rescore_decision_matrix(
     trees = model_store.stored_trees(spark, data_dir)
     centers = model_store.stored_centers(spark, data_dir)
     valued = materialize(inputs.valued_customers(spark, data_dir))
-    matrix = decisions.decision_matrix(valued, centers, trees)
+    matrix = decisions.decision_matrix(valued, decisions.find_yardsticks(valued, centers), trees)
     return model_store.save_matrix(OutputFolder(spark, output_dir), matrix)
 
 
