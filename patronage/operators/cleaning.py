@@ -5,6 +5,7 @@ Of equal lines one is kept, and its date must be readable.
 """
 
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -73,8 +74,8 @@ def product_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 
 
 def distinct_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Each product sale once, priced. Every task drops its own copies before the shuffle."""
-    return priced(product_sales(raw, rules).select(*LINE_FIELDS).distinct())
+    """Each product sale once, priced."""
+    return priced(_count_copies(product_sales(raw, rules), LINE_FIELDS).drop("copies"))
 
 
 def priced(sales: DataFrame) -> DataFrame:
@@ -118,9 +119,9 @@ def rejected_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
 
 def repeated_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The sales that were exported more than once, and the revenue that their copies would add."""
-    groups = product_sales(raw, rules).groupBy(*LINE_FIELDS)
-    counted = groups.agg(
-        F.count("*").alias("copies"),
+    counted = _count_copies(
+        product_sales(raw, rules),
+        LINE_FIELDS,
         F.min("export_day").alias("first_export_day"),
         F.max("export_day").alias("last_export_day"),
     )
@@ -132,7 +133,7 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     """How many lines each step of cleaning leaves and drops, from one scan."""
     checks = rules.checks()
     judged = _units_as_quantity(_with_units(raw).withColumn("failed", _first_failed(checks)))
-    groups = judged.groupBy("failed", *LINE_FIELDS).agg(F.count("*").alias("copies"))
+    groups = _count_copies(judged, ["failed", *LINE_FIELDS])
 
     failed, copies = F.col("failed"), F.col("copies")
     losses = {
@@ -152,6 +153,17 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     return totals.select(steps.alias("step", "step_name", "rows_left", "rows_dropped"))
 
 
+def _count_copies(lines: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Every task merges its own copies before the shuffle, so a line may come any number of times.
+
+    Nearly every line is a group of its own. With a binary column among the keys, Spark skips the
+    small hash map that it otherwise tries first, which here would only cost time.
+    """
+    as_bytes = lines.withColumn("description", F.col("description").cast("binary"))
+    counted = as_bytes.groupBy(*keys).agg(F.count("*").alias("copies"), *more)
+    return counted.withColumn("description", F.col("description").cast("string"))
+
+
 def _with_units(raw: DataFrame) -> DataFrame:
     return raw.withColumn("units", once(parse_decimal(F.col("quantity"), _QUANTITY_TYPE)))
 

@@ -3,9 +3,11 @@ SELECT DISTINCT
     request_id, client_address, total_orders, total_spent,
     make_timestamp(epoch_us(received_at)) AS received,
     CASE WHEN regexp_full_match(first_purchase_date, '\d{4}-\d\d?-\d\d?')
-        AND first_purchase_date >= '0001' THEN try_cast(first_purchase_date AS DATE) END AS first_day,
+        AND first_purchase_date >= '0001'
+        THEN try_cast(first_purchase_date AS DATE) END AS first_day,
     CASE WHEN regexp_full_match(last_purchase_date, '\d{4}-\d\d?-\d\d?')
-        AND last_purchase_date >= '0001' THEN try_cast(last_purchase_date AS DATE) END AS last_day,
+        AND last_purchase_date >= '0001'
+        THEN try_cast(last_purchase_date AS DATE) END AS last_day,
     CASE
         WHEN first_purchase_date IS NULL OR last_purchase_date IS NULL OR total_orders IS NULL
             OR total_spent IS NULL OR NOT isfinite(total_spent) THEN 'invalid request'

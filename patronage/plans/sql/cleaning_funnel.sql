@@ -16,6 +16,7 @@ WITH steps AS (
 SELECT
     step,
     step_name,
-    ((SELECT count(*) FROM judged_lines) - sum(rows_dropped) OVER (ORDER BY step))::BIGINT AS rows_left,
+    ((SELECT count(*) FROM judged_lines) - sum(rows_dropped) OVER (ORDER BY step))::BIGINT
+        AS rows_left,
     rows_dropped
 FROM steps

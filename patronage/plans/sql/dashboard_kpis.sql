@@ -6,7 +6,9 @@ SELECT
     coalesce(sum(predicted_ltv), 0) AS revenue_at_risk,
     coalesce(100 * avg(churn_probability), 0) AS mean_risk_percent,
     CASE
-        WHEN mean_risk_percent >= 66 THEN 'high' WHEN mean_risk_percent >= 33 THEN 'medium' ELSE 'low'
+        WHEN mean_risk_percent >= 66 THEN 'high'
+        WHEN mean_risk_percent >= 33 THEN 'medium'
+        ELSE 'low'
     END AS risk_tier
 FROM (VALUES ('top20'), ('all')) AS scopes (scope)
 LEFT JOIN (

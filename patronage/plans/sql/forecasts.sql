@@ -1,5 +1,5 @@
 -- uses: purchase_histories
--- The textbook series, term by term. It holds for a current model with a + b > 1 and a other than 1.
+-- The textbook series, term by term. It needs a current model with a + b > 1 and a <> 1.
 WITH expected AS (
     SELECT
         *,

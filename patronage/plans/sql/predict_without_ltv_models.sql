@@ -15,13 +15,12 @@ WITH scored AS (
 ), placed AS (
     SELECT
         *,
-        1 + (churn_probability > 0.5)::INTEGER
-            + 2 * (predicted_ltv > (SELECT median(predicted_ltv) FROM customer_lifetime_value))::INTEGER
-            AS quadrant
+        (SELECT median(predicted_ltv) FROM customer_lifetime_value) AS middle,
+        1 + (churn_probability > 0.5)::INTEGER + 2 * (predicted_ltv > middle)::INTEGER AS quadrant
     FROM scored
 )
 SELECT
-    * EXCLUDE (quadrant),
+    * EXCLUDE (middle, quadrant),
     ['monitor', 'let_go', 'nurture', 'retain'][quadrant] AS action_code,
     ['🔵 Monitor', '⚪ Let Go', '🟢 Nurture', '🔴 Retain Immediately'][quadrant] AS action_label
 FROM validate_requests LEFT JOIN placed USING (request_id)

@@ -13,6 +13,7 @@ SELECT
     count(DISTINCT purchase_day) - 1 AS repeat_count,
     (max(purchase_day) - first_day)::INTEGER AS repeat_recency,
     (today - first_day)::INTEGER AS age_days,
-    coalesce(sum(total_price) FILTER (purchase_day > first_day)::DOUBLE / repeat_count, 0) AS mean_value
+    coalesce(sum(total_price) FILTER (purchase_day > first_day)::DOUBLE / repeat_count, 0)
+        AS mean_value
 FROM days
 GROUP BY customer_id, first_day, today

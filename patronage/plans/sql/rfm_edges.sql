@@ -10,5 +10,6 @@ SELECT
     measure,
     number,
     amounts[fifths // 5 + 1]
-        + (amounts[(fifths + 4) // 5 + 1] - amounts[fifths // 5 + 1]) * (fifths % 5)::TINYINT * 0.2 AS edge
+        + (amounts[(fifths + 4) // 5 + 1] - amounts[fifths // 5 + 1]) * (fifths % 5)::TINYINT * 0.2
+        AS edge
 FROM placed

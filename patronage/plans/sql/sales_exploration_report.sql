@@ -2,8 +2,10 @@
 SELECT * FROM (
     SELECT
         'facts' AS section,
-        unnest(['first_time', 'last_time', 'customers', 'products', 'countries', 'revenue']) AS item,
-        unnest([epoch(first_time), epoch(last_time), customers, products, countries, revenue]) AS value
+        unnest(['first_time', 'last_time', 'customers', 'products', 'countries', 'revenue'])
+            AS item,
+        unnest([epoch(first_time), epoch(last_time), customers, products, countries, revenue])
+            AS value
     FROM basic_facts
     UNION ALL SELECT 'month', month_end::VARCHAR, revenue FROM monthly_revenue
     UNION ALL SELECT 'product', description, revenue FROM top_products

@@ -2,7 +2,8 @@
 WITH valued AS (
     SELECT
         kind, id, frequency, monetary,
-        coalesce(model_value, rounded.fallback_ltv, if(kind = 'live', estimate, 0)) AS predicted_ltv,
+        coalesce(model_value, rounded.fallback_ltv, if(kind = 'live', estimate, 0))
+            AS predicted_ltv,
         if(model_value IS NULL, 'fallback', 'model') AS ltv_source
     FROM forecasts LEFT JOIN fallback_ltv AS rounded ON request_id = if(kind = 'request', id, NULL)
 )

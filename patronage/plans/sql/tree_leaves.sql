@@ -11,9 +11,9 @@ WITH RECURSIVE paths AS (
     UNION ALL
     SELECT
         child_id,
-        list_transform(low, lambda old, i: if(i = axis AND NOT below, greatest(old, threshold), old)),
-        list_transform(high, lambda old, i: if(i = axis AND below, least(old, threshold), old)),
-        list_transform(shares, lambda old, i: if(i = axis, old * weight, old))
+        list_transform(low, lambda x, i: if(i = axis AND NOT below, greatest(x, threshold), x)),
+        list_transform(high, lambda x, i: if(i = axis AND below, least(x, threshold), x)),
+        list_transform(shares, lambda x, i: if(i = axis, x * weight, x))
     FROM paths
     JOIN (
         SELECT

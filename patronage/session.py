@@ -11,8 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Nearly every invoice line is its own group, so a small first hash map only costs lookups.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Clean and quarantined lines are written side by side without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
     # The main job has more stages than the default cache keeps compiled.

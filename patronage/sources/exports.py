@@ -1,6 +1,6 @@
 """CSV in and out: the Latin-1 sales exports, and clean lines for tools that read no Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.parsing import parse_customer_id, parse_decimal
@@ -11,9 +11,14 @@ EXPORT_ENCODING = "ISO-8859-1"
 # Fields are taken by position, so the header may say "Customer ID" or "CustomerID".
 EXPORT_SCHEMA = ", ".join(f"{name} string" for name in LINE_FIELDS)
 
+# The records of a larger file are dealt out to all tasks before they are parsed.
+LARGE_FILE_BYTES = 512 * 1024
+
 # A field is quoted if it starts with a quote; only then may it hold commas and line breaks.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# Most records have no quote at all, which is much quicker to see.
+_PLAIN_RECORD = r'[^"\r\n]*+'
+_RECORD = rf"({_PLAIN_RECORD}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _TOO_MANY_FIELDS = rf"\A(?:{_FIELD},){{{len(LINE_FIELDS)}}}"
 
 _DIALECT = {
@@ -40,34 +45,34 @@ def read_exports(spark: SparkSession, data_dir: str, from_csv: bool = False) ->
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per data record: its file, its text and whether it has too many fields."""
+    """One row per data record, with its text and its file."""
     text = F.decode("csv_bytes", EXPORT_ENCODING)
     records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 1))
-    return (
-        files.select("file_id", "file_name", records.alias("record_number", "record"))
-        .where("record_number > 0 AND record != ''")
-        .withColumn("too_many_fields", F.col("record").rlike(_TOO_MANY_FIELDS))
-    )
+    return files.select(
+        "file_id",
+        "file_name",
+        F.octet_length("csv_bytes").alias("file_bytes"),
+        records.alias("record_number", "record"),
+    ).where("record_number > 0 AND record != ''")
 
 
 def export_lines(records: DataFrame) -> DataFrame:
     """The records that fit the schema, as raw invoice lines with their ``file_id``."""
+    large = F.col("file_bytes") > LARGE_FILE_BYTES
+    dealt = records.where(large).repartition("file_id", "record_number")
+    fitting = records.where(~large).union(dealt).where(~_too_many_fields())
     fields = F.from_csv("record", F.lit(EXPORT_SCHEMA), _DIALECT)
-    return (
-        records.where(~F.col("too_many_fields"))
-        .select("file_id", F.inline(F.array(fields)))
-        .withColumns(
-            {
-                "price": parse_decimal(F.col("price"), "decimal(18,2)"),
-                "customer_id": parse_customer_id(F.col("customer_id")),
-            }
-        )
+    return fitting.select("file_id", F.inline(F.array(fields))).withColumns(
+        {
+            "price": parse_decimal(F.col("price"), "decimal(18,2)"),
+            "customer_id": parse_customer_id(F.col("customer_id")),
+        }
     )
 
 
 def overlong_records(records: DataFrame) -> DataFrame:
     """The records that an unquoted comma has broken, with the file that they came in."""
-    return records.where("too_many_fields").drop("too_many_fields")
+    return records.where(_too_many_fields()).drop("file_bytes")
 
 
 def replace_csv(table: DataFrame, path: str) -> DataFrame:
@@ -75,3 +80,8 @@ def replace_csv(table: DataFrame, path: str) -> DataFrame:
     table.write.options(**_DIALECT).csv(path, mode="overwrite", header=True)
     reader = table.sparkSession.read.schema(table.schema).options(**_DIALECT)
     return reader.csv(path, header=True, multiLine=True)
+
+
+def _too_many_fields() -> Column:
+    commas = F.octet_length("record") - F.octet_length(F.replace("record", F.lit(",")))
+    return (commas >= len(LINE_FIELDS)) & F.col("record").rlike(_TOO_MANY_FIELDS)

@@ -5,12 +5,14 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.plans import ingest
+from patronage.sources import exports
 from patronage.sources.tables import EXPORT_FILES, INVOICE_LINES, LINE_FIELDS
 from tests import by_hand
 from tests.samples import HEADER, export_file
-from tests.support import assert_same_rows, only, read_table, records_of, stated
+from tests.support import assert_same_rows, frame, only, read_table, records_of, stated
 
 OTHER_HEADER = HEADER.replace("Customer ID", "CustomerID")
 TIME = "3/1/25 8:49"
@@ -58,6 +60,17 @@ def test_exports_are_read_like_the_csv_module_reads_them(spark, files, exports_d
     assert_same_rows(ingest.read_transactions(spark, exports_dir), by_hand.export_lines(files))
 
 
+def test_a_large_export_is_parsed_by_all_tasks(spark, many_tasks):
+    note = '"' + 'made-up note, ""long""\n' * 5000 + '"'
+    records = [f"{number},A,LAMP,1,{TIME},1.50,7,Aldmark" for number in range(15_000)]
+    files = [export_file(1, "\n".join([HEADER, *records, f"0,A,{note},1,{TIME},1.50,7,Aldmark"]))]
+
+    lines = exports.export_lines(exports.split_records(frame(spark, EXPORT_FILES, files)))
+
+    assert_same_rows(lines, by_hand.export_lines(files))
+    assert lines.select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_a_folder_is_read_and_overlong_records_quarantined(spark, tmp_path, output_dir, written):
     files = [export_file(number, text) for number, text in enumerate(ODD_EXPORTS)]
     for file in files:
