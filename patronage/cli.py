@@ -22,6 +22,7 @@ from patronage.plans import (
     training,
 )
 from patronage.session import build_session
+from patronage.sources.exports import CSV_DIALECT
 from patronage.streaming import sales, service
 
 _MODULES = (
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and show or save its result."""
     options = vars(_parser().parse_args(arguments))
     job = JOBS[options.pop("job")]
-    master, result_path = options.pop("master"), options.pop("result")
+    master, result_path, result_format = map(options.pop, ("master", "result", "format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger = logging.getLogger("patronage")
     logger.setLevel(logging.INFO)
@@ -71,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         logger.error("%s", error)
         return 1
     if result_path:
-        result.write.parquet(result_path)
+        result.write.options(header=True, **CSV_DIALECT).save(result_path, result_format)
     else:
         result.show(truncate=40)
     return 0
@@ -88,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
                 required = parameter.default is parameter.empty
                 flag = key if required else f"--{key.replace('_', '-')}"
                 command.add_argument(flag, **_ARGUMENTS[key])
-        command.add_argument("--result", help="save the result to this new Parquet path")
+        command.add_argument("--result", help="save the result to this new path")
+        command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         command.add_argument("--master", help="Spark master, unless spark-submit has set one")
     return parser

@@ -49,8 +49,8 @@ def with_nearest_center(customers: DataFrame, centers: Sequence[Center]) -> Data
 
     def offer(center: Center) -> Column:
         axes = zip(MEASURES, center.location, center.scales)
-        gaps = [(F.col(name) - middle) / scale for name, middle, scale in axes]
-        return F.struct(sum(gap * gap for gap in gaps), F.lit(center.cluster_id).cast("bigint"))
+        squares = (f"pow(({name} - {middle}D) / {scale}D, 2)" for name, middle, scale in axes)
+        return F.expr(f"struct({' + '.join(squares)}, {center.cluster_id}L)")
 
     offers = F.array(*map(offer, centers))
     best = F.array_min(offers.cast("array<struct<squared_distance double, cluster_id bigint>>"))

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import cleaning, exploration
+from patronage.operators import exploration
 from patronage.operators.customers import order_counts
 from patronage.plans import inputs
 from patronage.runtime import materialize
-from patronage.sources.tables import INVOICE_LINES
 
 
 def basic_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +15,7 @@ def basic_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basic_facts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time range and estimated counts from one scan, for a quick look at a huge history."""
-    sales = cleaning.product_sales(INVOICE_LINES.read(spark, data_dir))
-    return exploration.approximate_facts(cleaning.dated(sales))
+    return exploration.approximate_facts(inputs.valid_lines(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from patronage.operators import cleaning
 from patronage.sources import exports
-from patronage.sources.outputs import OutputFolder
+from patronage.sources.outputs import LINES, OutputFolder
 from patronage.sources.tables import INVOICE_LINES
 
-LINES = "lines"
 CLEAN_LINES_CSV = "clean_lines_csv"
 REJECTED_LINES = "quarantine/rejected_lines"
 OVERLONG_RECORDS = "quarantine/overlong_records"

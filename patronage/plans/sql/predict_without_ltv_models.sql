@@ -15,9 +15,8 @@ WITH scored AS (
 ), placed AS (
     SELECT
         *,
-        (SELECT median(predicted_ltv) FROM customer_lifetime_value) AS middle,
         1 + (churn_probability > 0.5)::INTEGER + 2 * (predicted_ltv > middle)::INTEGER AS quadrant
-    FROM scored
+    FROM scored, (SELECT median(predicted_ltv) AS middle FROM customer_lifetime_value)
 )
 SELECT
     * EXCLUDE (middle, quadrant),

@@ -1,6 +1,7 @@
 """Keeping intermediate results, and running independent Spark jobs side by side."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _checkpoint_lock:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         current = context.getCheckpointDir()
-        if configured and (current is None or urlparse(configured).path not in current):
+        if configured and not (current and _lies_in(current, configured)):
             context.setCheckpointDir(configured)
         elif current is None:
             context.setCheckpointDir(temporary_folder(context.master))
@@ -61,7 +62,7 @@ def materialize(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``table`` on the executors for the passes of an iterative fit, then release it."""
+    """Hold ``table`` on the executors while it is read several times, then release it."""
     table.persist()
     try:
         yield table
@@ -79,3 +80,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def _lies_in(checkpoint_dir: str, folder: str) -> bool:
+    parent = posixpath.dirname(urlparse(checkpoint_dir).path)
+    return parent.endswith(posixpath.normpath(urlparse(folder).path))

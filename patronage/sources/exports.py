@@ -21,7 +21,8 @@ _PLAIN_RECORD = r'[^"\r\n]*+'
 _RECORD = rf"({_PLAIN_RECORD}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _TOO_MANY_FIELDS = rf"\A(?:{_FIELD},){{{len(LINE_FIELDS)}}}"
 
-_DIALECT = {
+# Quotes are doubled, backslashes are plain text, and white space is kept.
+CSV_DIALECT = {
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -61,7 +62,7 @@ def export_lines(records: DataFrame) -> DataFrame:
     large = F.col("file_bytes") > LARGE_FILE_BYTES
     dealt = records.where(large).repartition("file_id", "record_number")
     fitting = records.where(~large).union(dealt).where(~_too_many_fields())
-    fields = F.from_csv("record", F.lit(EXPORT_SCHEMA), _DIALECT)
+    fields = F.from_csv("record", F.lit(EXPORT_SCHEMA), CSV_DIALECT)
     return fitting.select("file_id", F.inline(F.array(fields))).withColumns(
         {
             "price": parse_decimal(F.col("price"), "decimal(18,2)"),
@@ -77,8 +78,8 @@ def overlong_records(records: DataFrame) -> DataFrame:
 
 def replace_csv(table: DataFrame, path: str) -> DataFrame:
     """Write a table as UTF-8 CSV with a header in place of an earlier one, and read it back."""
-    table.write.options(**_DIALECT).csv(path, mode="overwrite", header=True)
-    reader = table.sparkSession.read.schema(table.schema).options(**_DIALECT)
+    table.write.options(**CSV_DIALECT).csv(path, mode="overwrite", header=True)
+    reader = table.sparkSession.read.schema(table.schema).options(**CSV_DIALECT)
     return reader.csv(path, header=True, multiLine=True)
 
 

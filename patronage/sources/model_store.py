@@ -15,9 +15,10 @@ from patronage.functions.vectorized import double_fields
 from patronage.models.churn import ChurnModels, LogisticModel, TreeEnsemble, TreeNode
 from patronage.models.lifetime import Fit, LifetimeFits, LifetimeModels, PurchaseModel, SpendModel
 from patronage.models.scaling import Scaling
-from patronage.models.segments import Center
+from patronage.models.segments import MEASURES, Center
 from patronage.runtime import concurrently
-from patronage.sources.outputs import OutputFolder
+from patronage.sources import files
+from patronage.sources.outputs import OutputFolder, as_build
 from patronage.sources.tables import CHURN_TREES, LTV_MODELS, MATRIX_SCHEMA, SEGMENT_CENTERS
 
 # Every task that scores holds the whole model, so a larger table is refused as a mistake.
@@ -41,7 +42,9 @@ _LOGISTIC_SCHEMA = (
 
 
 def stored_releases(spark: SparkSession, data_dir: str) -> dict[int, LifetimeModels]:
-    """Every stored release of the lifetime value models, by its id."""
+    """Every stored release of the lifetime value models, by its id. A build has one."""
+    if build := as_build(spark, data_dir):
+        return {1: LifetimeModels(load_purchase_model(build), load_spend_model(build))}
     rows = _model_rows(spark, LTV_MODELS.path(data_dir), LTV_MODELS.schema)
     return {
         row.model_id: LifetimeModels(_parameters(PurchaseModel, row), _parameters(SpendModel, row))
@@ -57,13 +60,20 @@ def stored_lifetime_models(spark: SparkSession, data_dir: str) -> LifetimeModels
 
 def stored_trees(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     """The churn model of a data folder."""
-    return _read_trees(spark, CHURN_TREES.path(data_dir))
+    build = as_build(spark, data_dir)
+    return _read_trees(spark, build.path(TREE_MODEL) if build else CHURN_TREES.path(data_dir))
 
 
 def stored_centers(spark: SparkSession, data_dir: str) -> list[Center]:
     """The cluster centres of a data folder."""
-    rows = _model_rows(spark, SEGMENT_CENTERS.path(data_dir), SEGMENT_CENTERS.schema)
-    return sorted(Center(row.cluster_id, row[1:4], row[4:7]) for row in rows)
+    build = as_build(spark, data_dir)
+    path = build.path(CENTERS) if build else SEGMENT_CENTERS.path(data_dir)
+
+    def center(row: Row) -> Center:
+        location = tuple(row[f"{name}_center"] for name in MEASURES)
+        return Center(row.cluster_id, location, tuple(row[f"{name}_scale"] for name in MEASURES))
+
+    return sorted(map(center, _model_rows(spark, path, SEGMENT_CENTERS.schema)))
 
 
 def save_fit(folder: OutputFolder, fit: Fit) -> DataFrame:
@@ -156,7 +166,7 @@ def _reading(described: str) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        raise ArtifactError(f"{described} is missing or unreadable") from error
+        raise ArtifactError(f"{described} is unreadable") from error
 
 
 def _save(folder: OutputFolder, name: str, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -164,6 +174,8 @@ def _save(folder: OutputFolder, name: str, rows: Sequence[Sequence], schema: str
 
 
 def _model_rows(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    if not files.exists(spark, path):
+        raise ArtifactError(f"the model at {path} is missing")
     with _reading(f"the model at {path}"):
         rows = spark.read.schema(schema).parquet(path).limit(MAX_MODEL_ROWS + 1).collect()
     if not rows:

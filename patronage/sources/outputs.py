@@ -1,18 +1,20 @@
 """The folder in which a job keeps its tables."""
 
 import logging
-import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.functions.literals import small_table
 from patronage.runtime import concurrently, scratch_folder
+from patronage.sources import files
+from patronage.sources.tables import INVOICE_LINES
+
+LINES = "lines"
 
 logger = logging.getLogger(__name__)
 
@@ -35,14 +37,15 @@ class OutputFolder:
         """A folder of its own below this one."""
         return OutputFolder(self.spark, self.path(name))
 
+    def holds(self, name: str) -> bool:
+        """Whether there is a table of this name."""
+        return files.exists(self.spark, self.path(name))
+
     def read(self, name: str, schema: str) -> DataFrame:
         """A table that was written earlier; empty if it was not."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not self.holds(name):
             return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def replace(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table in place of an earlier one, and return it as stored."""
@@ -81,6 +84,12 @@ class OutputFolder:
         return stored
 
 
+def as_build(spark: SparkSession, data_dir: str) -> OutputFolder | None:
+    """The data folder as an earlier job's output, if it has stored lines in place of raw ones."""
+    folder = OutputFolder(spark, data_dir)
+    return folder if folder.holds(LINES) and not folder.holds(INVOICE_LINES.file_name) else None
+
+
 class BatchedTable(NamedTuple):
     """A table that grows by batches numbered from 0, each in its own ``batch_id=<n>`` partition.
 
@@ -118,7 +127,7 @@ class BatchedTable(NamedTuple):
         if not self.keys:
             return rows
         # The last batch may be half written, so a snapshot counts only if a batch follows it.
-        last = _last_batch(rows) if before is None else before
+        last = self._last_batch(folder) if before is None else before
         snapshot = (last - 1) // self.snapshot_every * self.snapshot_every
         return rows.where(F.col("batch_id") >= snapshot)
 
@@ -130,7 +139,7 @@ class BatchedTable(NamedTuple):
             versions = versions.groupBy(*self.keys).agg(*latest)
         return versions.select(columns)
 
-
-def _last_batch(stored: DataFrame) -> int:
-    numbers = (re.findall(r"/batch_id=(\d+)/", path)[-1] for path in stored.inputFiles())
-    return max(map(int, numbers), default=0)
+    def _last_batch(self, folder: OutputFolder) -> int:
+        names = files.names_in(folder.spark, folder.path(self.name))
+        numbers = (name.removeprefix("batch_id=") for name in names)
+        return max((int(number) for number in numbers if number.isdigit()), default=0)

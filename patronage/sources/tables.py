@@ -27,9 +27,14 @@ class Table(NamedTuple):
     schema: str
     delivery_id: str | None = None
 
+    @property
+    def file_name(self) -> str:
+        """What the table's file or folder is called."""
+        return f"{self.name}.parquet"
+
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
-        return f"{data_dir}/{self.name}.parquet"
+        return f"{data_dir}/{self.file_name}"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows, typed as declared."""

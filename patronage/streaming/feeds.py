@@ -1,7 +1,7 @@
 """Opening a table as a stream, dropping what was seen before, and running a stream to its end."""
 
 import math
-import posixpath
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from patronage.sources import files
 from patronage.sources.outputs import BatchedTable, OutputFolder
 from patronage.sources.tables import Table
 
-# A backlog is worked off in at least this many batches, none of more than this many files.
-MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, none of more than this many files.
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 # By default Spark would pass over a file that is dated a week before the newest one.
@@ -28,6 +29,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def open_feed(table: Table, data_dir: str, folder: OutputFolder) -> DataFrame:
     """A table as a stream of its files, in which files that are added later appear as well.
@@ -36,11 +39,11 @@ def open_feed(table: Table, data_dir: str, folder: OutputFolder) -> DataFrame:
     in pieces to a folder below ``folder``, anew on every run.
     """
     spark, path = folder.spark, table.path(data_dir)
-    stored = table.read(spark, data_dir)
-    if [posixpath.basename(file) for file in stored.inputFiles()] == [posixpath.basename(path)]:
+    if files.is_file(spark, path):
         path = folder.path("deliveries")
-        stored = _deliver_in_pieces(stored, path)
-    per_batch = min(max(len(stored.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+        _deliver_in_pieces(table.read(spark, data_dir), path)
+    share = math.ceil(files.count_files(spark, path) / BACKLOG_BATCHES)
+    per_batch = min(share, MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return reader.option("maxFileAge", _ANY_AGE).parquet(path)
 
@@ -69,7 +72,7 @@ def start(job: DataStreamWriter, folder: OutputFolder) -> StreamingQuery:
     """Start a job, or resume it from its progress in ``folder``."""
     spark = folder.spark
     tasks = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _unless_set(spark, _STATE_SETTINGS | tasks):
+    with _starting, _unless_set(spark, _STATE_SETTINGS | tasks):
         return job.option("checkpointLocation", folder.path("progress")).start()
 
 
@@ -78,12 +81,10 @@ def catch_up(job: DataStreamWriter, folder: OutputFolder) -> None:
     start(job.trigger(availableNow=True), folder).awaitTermination()
 
 
-def _deliver_in_pieces(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    pieces = MIN_BATCHES * spark.sparkContext.defaultParallelism
+def _deliver_in_pieces(rows: DataFrame, path: str) -> None:
+    pieces = BACKLOG_BATCHES * rows.sparkSession.sparkContext.defaultParallelism
     writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
     writer.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

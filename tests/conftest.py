@@ -48,6 +48,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -90,9 +91,15 @@ def tiny_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    """About 1,500 customers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def odd_dir(make_data_dir: Callable, tiny_dir: str) -> str:
+    """About 150 customers, among odd rows."""
+    return make_data_dir(spoilt_tables(tiny_dir))
+
+
+@pytest.fixture(scope="session")
+def data_dir(make_data_dir: Callable) -> str:
+    """About 1,500 customers, among odd rows; enough to judge a trained model."""
+    return make_data_dir(spoilt_tables(f"{os.environ['TEST_DATA_DIR']}/sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -118,13 +125,15 @@ def make_data_dir(
     return make
 
 
-@pytest.fixture(scope="session")
-def odd_dir(make_data_dir: Callable, tiny_dir: str) -> str:
-    """The tiny tables, spoilt on purpose with made-up edge cases, nulls and many copies."""
+def spoilt_tables(source_dir: str) -> dict[tables.Table, list[Record]]:
+    """A folder's tables, spoilt on purpose with made-up edge cases, nulls and copies.
+
+    A third of each table is copies of a single row.
+    """
     chance = random.Random(7)
 
     def spoilt(table: tables.Table, extra: list[Record]) -> list[Record]:
-        records = read_table(tiny_dir, table)
+        records = read_table(source_dir, table)
         for record in records:
             for name in sorted(record.keys() - {"export_day", "received_at", table.delivery_id}):
                 record[name] = None if chance.random() < 0.02 else record[name]
@@ -138,5 +147,6 @@ def odd_dir(make_data_dir: Callable, tiny_dir: str) -> str:
         tables.INVOICE_LINES: ODD_LINES,
         tables.SCORE_REQUESTS: ODD_REQUESTS,
         tables.LOOKUP_REQUESTS: [],
+        tables.REQUEST_MESSAGES: [],
     }
-    return make_data_dir({table: spoilt(table, extra) for table, extra in extras.items()})
+    return {table: spoilt(table, extra) for table, extra in extras.items()}

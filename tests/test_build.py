@@ -6,6 +6,7 @@ import statistics
 
 import pytest
 
+from patronage.cli import JOBS
 from patronage.errors import ArtifactError
 from patronage.functions.actions import ACTION_LABELS
 from patronage.operators.boosting import Boosting
@@ -86,6 +87,11 @@ def test_lookups_and_the_dashboard_need_only_the_build(spark, build_dir, fitted_
     assert_same_rows(figures, stated("dashboard_kpis", fitted_dir))
 
 
+@pytest.mark.parametrize("name", ["top_products", "churn_rate", "retain_list"])
+def test_a_build_serves_as_a_data_folder(spark, build_dir, fitted_dir, name):
+    assert_same_rows(JOBS[name](spark, build_dir), stated(name, fitted_dir))
+
+
 def test_a_build_holds_its_lines_reports_and_a_hundred_trees(spark, data_dir, build_dir, built):
     assert built("lines/status=clean").count() == len(stated("clean_transactions", data_dir))
     assert built("lines/status=quarantined").count() > 0

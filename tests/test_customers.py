@@ -11,9 +11,10 @@ from patronage.errors import RepeatedEdgeError
 from patronage.operators import cleaning, exploration, rfm
 from patronage.operators.customers import SUMMARY_COLUMNS, customer_profiles
 from patronage.plans.exploration import basic_facts_approx
+from patronage.plans.segmentation import rfm_scores_approx
 from patronage.sources.tables import INVOICE_LINES
 from tests.samples import MEASURES_SCHEMA, line
-from tests.support import column, frame, records_of, stated
+from tests.support import assert_same_rows, column, frame, only, records_of, stated
 
 
 def clean(spark, *lines):
@@ -105,3 +106,12 @@ def test_approximate_cuts_lie_within_a_hundredth_of_the_exact_ones(spark, size):
             low = math.floor((step / 5 - 0.01) * (size - 1))
             high = math.ceil((step / 5 + 0.01) * (size - 1))
             assert values[low] <= cut <= values[high]
+
+
+def test_approximate_scores_differ_for_at_most_one_customer_per_cut(spark, odd_dir):
+    exact, estimated = stated("rfm_scores", odd_dir), rfm_scores_approx(spark, odd_dir)
+
+    measures = ("customer_id", "recency", "frequency", "monetary")
+    assert_same_rows(estimated.select(*measures), only(exact, *measures))
+    codes = {(row["customer_id"], row["rfm_score"]) for row in exact}
+    assert len(codes - set(estimated.select("customer_id", "rfm_score").collect())) <= 12

@@ -7,9 +7,10 @@ from patronage.models.churn import FEATURES, LEAF, TreeEnsemble, TreeNode
 from patronage.operators.decisions import with_churn_score
 from patronage.operators.evaluation import approximate_roc_auc, classification_report, roc_auc
 from patronage.operators.explanation import with_effects
+from patronage.plans.churn import roc_auc_approx
 from tests import by_hand
 from tests.samples import FEATURES_SCHEMA
-from tests.support import column
+from tests.support import column, records_of, stated
 
 SCORES_SCHEMA = "churned int, score double"
 
@@ -26,6 +27,11 @@ def test_roc_areas_count_the_pairs_even_for_crowded_scores(spark, many_tasks, sp
     assert approximate_roc_auc(scored, "score").first().roc_auc == pytest.approx(area, abs=0.005)
 
 
+def test_the_estimated_area_of_the_stored_trees_is_near_the_exact_one(spark, odd_dir):
+    (exact,) = stated("roc_auc", odd_dir)
+    assert records_of(roc_auc_approx(spark, odd_dir)) == [pytest.approx(exact, abs=0.005)]
+
+
 @pytest.mark.parametrize("area", [roc_auc, approximate_roc_auc])
 def test_one_class_alone_has_no_roc_area(spark, area):
     scored = spark.createDataFrame([(1, 0.2), (1, 0.9)], SCORES_SCHEMA)

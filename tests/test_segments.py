@@ -33,9 +33,9 @@ def standardised(values, like=None):
     return (values - like.mean(axis=0)) / like.std(axis=0)
 
 
-def test_the_elbow_curve_is_near_the_least_cost_for_every_count(spark, customers, many_tasks):
+def test_the_elbow_curve_is_near_the_least_costs(spark, data_dir, customers, many_tasks):
     points = standardised(np.array(customers.select(*MEASURES).collect()))
-    curve = sorted(segments.elbow_curve(customers.repartition(3, "customer_id")).collect())
+    curve = sorted(segmentation.elbow_curve(spark, data_dir).collect())
 
     assert [(row.k, row.customers) for row in curve] == [(k, len(points)) for k in range(2, 11)]
     for row in curve:

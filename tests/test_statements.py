@@ -1,12 +1,14 @@
 """Every job that has a SQL statement gives that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from patronage.cli import JOBS
 from patronage.errors import ArtifactError
 from patronage.sources import tables
 from tests.samples import line
-from tests.support import STATEMENTS, assert_same_rows, stated
+from tests.support import STATEMENTS, assert_same_rows, records_of, stated
 
 STATED_JOBS = [name for name in JOBS if name in STATEMENTS]
 NEED_CUSTOMERS = ["predict_batch", "predict_without_ltv_models", "request_outcomes"]
@@ -19,19 +21,34 @@ def barren_dir(make_data_dir):
     return make_data_dir({tables.INVOICE_LINES: [line(quantity="-1")], **no_traffic})
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_dir, barren_dir):
+    """The selected jobs' rows by name and folder. Such small jobs are run side by side."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name, data_dir):
+        return records_of(JOBS[name](spark, data_dir))
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    cases = [(name, data_dir) for data_dir in (odd_dir, barren_dir) for name in names]
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_its_statement(spark, odd_dir, name):
+def test_job_agrees_with_its_statement(runs, odd_dir, name):
     expected = stated(name, odd_dir)
     assert expected
-    assert_same_rows(JOBS[name](spark, odd_dir), expected)
+    assert_same_rows(runs[name, odd_dir].result(), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in STATED_JOBS if name not in NEED_CUSTOMERS])
-def test_job_agrees_with_its_statement_without_customers(spark, barren_dir, name):
-    assert_same_rows(JOBS[name](spark, barren_dir), stated(name, barren_dir))
+def test_job_agrees_with_its_statement_without_customers(runs, barren_dir, name):
+    assert_same_rows(runs[name, barren_dir].result(), stated(name, barren_dir))
 
 
 @pytest.mark.parametrize("name", NEED_CUSTOMERS)
-def test_scoring_stops_without_customers(spark, barren_dir, name):
+def test_scoring_stops_without_customers(runs, barren_dir, name):
     with pytest.raises(ArtifactError, match="cannot score"):
-        JOBS[name](spark, barren_dir)
+        runs[name, barren_dir].result()

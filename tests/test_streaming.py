@@ -105,7 +105,7 @@ def test_a_single_file_is_streamed_in_batches_and_undated_lines_are_quarantined(
 
     assert sales.clean_lines_stream(spark, data_dir, output_dir).count() == 100
 
+    assert len(list(Path(output_dir).glob("clean_lines_stream/lines/batch_id=*"))) >= 3
     stored = written("clean_lines_stream/lines")
-    assert stored.select("batch_id").distinct().count() >= 3
     assert column(stored.where("status = 'quarantined'"), "date_text") == ["?"]
     assert spark.conf.getAll == settings
