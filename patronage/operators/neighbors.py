@@ -1,12 +1,12 @@
 """Each customer's nearest other customers, without comparing all pairs.
 
 Customers with equal features are one *place*, which is searched for once. Space is cut into boxes
-of equally many places, and each box is searched by its own task. The exact search first finds how
-far each place must look within its own box, and then sends it to every box within that reach.
+of equally many places, and each box is searched by itself. The exact search first finds how far
+each place must look within its own box, and then sends it to every box within that reach.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -42,24 +42,15 @@ def nearest_neighbors(
     """Add ``neighbors``: an array of ``neighbor_id``, ``distance`` and features, nearest first.
 
     Distance is Euclidean, and ties go to the smaller id. Unless ``exact``, a place is searched in
-    its own box only, which halves the work and misses a few neighbours near the walls.
+    its own box only, which saves three shuffles and misses a few neighbours near the walls.
     """
     located = customers.withColumns({name: F.col(name).cast("double") for name in features})
-    # One more than is wanted, since a customer is among the nearest to their own place.
+    # One more than is asked for, since a customer is among the nearest to their own place.
     wanted = count + 1
     points = materialize(_first_of_each_place(located, features, wanted))
     search = _BoxSearch(_cut_space(points, features, box_places), features, wanted)
-    found = search.everywhere(points) if exact and search.boxes.levels else search.at_home(points)
-
-    offer = F.struct(
-        F.round("distance", DISTANCE_DECIMALS).alias("rounded"),
-        "neighbor_id",
-        "distance",
-        *(F.col(f"neighbor_{name}").alias(name) for name in features),
-    )
-    # A place has at most ``wanted`` offers from each box that it visited.
-    best = F.slice(F.sort_array(F.collect_list(offer)), 1, wanted)
-    places = found.groupBy(*features).agg(best.alias("neighbors"))
+    places = search.everywhere(points) if exact and search.boxes.levels else search.at_home(points)
+
     matched = salted_lookup(located, places, features, "customer_id")
     others = F.filter("neighbors", lambda neighbor: neighbor.neighbor_id != F.col("customer_id"))
     return matched.select(*customers.columns, F.slice(others, 1, count).alias("neighbors"))
@@ -67,7 +58,7 @@ def nearest_neighbors(
 
 def neighbor_pairs(customers: DataFrame) -> DataFrame:
     """One row per customer and neighbour, with the neighbour's ``position`` from 1."""
-    pairs = customers.select("customer_id", F.posexplode("neighbors"))
+    pairs = customers.select("customer_id", F.posexplode_outer("neighbors")).dropna()
     return pairs.selectExpr("customer_id", "pos + 1 AS position", "col.neighbor_id", "col.distance")
 
 
@@ -94,8 +85,12 @@ def _cut_space(points: DataFrame, features: Sequence[str], box_places: int | Non
     return cut_into_boxes(in_order, _SAMPLE_PER_BOX)[0]
 
 
-class _BoxSearch(NamedTuple):
-    """Finds, for each place, up to ``count`` points in each box that is searched for it."""
+@dataclass(frozen=True)
+class _BoxSearch:
+    """Gives each place its ``count`` nearest points as ``neighbors``.
+
+    The points of a box are its *residents*, and the places that are searched for in it *visitors*.
+    """
 
     boxes: Boxes
     features: Sequence[str]
@@ -103,21 +98,25 @@ class _BoxSearch(NamedTuple):
 
     def at_home(self, points: DataFrame) -> DataFrame:
         def search(residents: pa.Table) -> pa.Table:
-            return self._offers(self._places(residents), residents)
+            return self._neighbors(self._own_places(residents), residents)
 
-        return self._housed(points).applyInArrow(search, self._offer_schema())
+        return self._housed(points).applyInArrow(search, self._neighbors_schema())
 
     def everywhere(self, points: DataFrame) -> DataFrame:
         def plan(residents: pa.Table) -> pa.Table:
-            return self._visits(self._places(residents), residents)
+            return self._visits(self._own_places(residents), residents)
 
         def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            return self._offers(visitors, residents)
+            return self._neighbors(visitors, residents)
 
         visit_schema = f"box bigint, {double_fields(['limit', *self.features])}"
         visits = self._housed(points).applyInArrow(plan, visit_schema)
         meetings = _by_box(visits).cogroup(self._housed(points))
-        return meetings.applyInArrow(search, self._offer_schema())
+        per_box = meetings.applyInArrow(search, self._neighbors_schema())
+        # A place has one short list for each box that it visited, and most visit only their own.
+        merged = F.sort_array(F.flatten(F.collect_list("neighbors")))
+        places = per_box.groupBy(*self.features)
+        return places.agg(F.slice(merged, 1, self.count).alias("neighbors"))
 
     def _housed(self, points: DataFrame) -> GroupedData:
         def home(*columns: np.ndarray) -> np.ndarray:
@@ -125,11 +124,7 @@ class _BoxSearch(NamedTuple):
 
         return _by_box(points.withColumn("box", apply_kernel(home, self.features).cast("bigint")))
 
-    def _offer_schema(self) -> str:
-        theirs = (f"neighbor_{name}" for name in self.features)
-        return f"neighbor_id bigint, {double_fields(['distance', *self.features, *theirs])}"
-
-    def _places(self, residents: pa.Table) -> pa.Table:
+    def _own_places(self, residents: pa.Table) -> pa.Table:
         places = residents.filter(np.asarray(residents["copy"]) == 1)
         return places.append_column("limit", pa.array(np.full(len(places), np.inf)))
 
@@ -144,18 +139,24 @@ class _BoxSearch(NamedTuple):
         locations = {name: places[name].take(place) for name in self.features}
         return pa.table({"box": box, "limit": limits[place], **locations})
 
-    def _offers(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    def _neighbors_schema(self) -> str:
+        location = double_fields(self.features)
+        neighbor = f"struct<rounded double, neighbor_id bigint, distance double, {location}>"
+        return f"{location}, neighbors array<{neighbor}>"
+
+    def _neighbors(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
         found, distances = self._nearest(visitors, residents)
         filled = np.isfinite(distances)
-        places, neighbors = visitors.take(filled.nonzero()[0]), residents.take(found[filled])
-        return pa.table(
-            {
-                "neighbor_id": neighbors["customer_id"],
-                "distance": distances[filled],
-                **{name: places[name] for name in self.features},
-                **{f"neighbor_{name}": neighbors[name] for name in self.features},
-            }
-        )
+        met = residents.take(found[filled])
+        fields = {
+            "rounded": distances[filled].round(DISTANCE_DECIMALS),
+            "neighbor_id": np.asarray(met["customer_id"]),
+            "distance": distances[filled],
+            **{name: np.asarray(met[name]) for name in self.features},
+        }
+        neighbors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        lists = pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()), neighbors)
+        return visitors.select(self.features).append_column("neighbors", lists)
 
 
 def _by_box(rows: DataFrame) -> GroupedData:

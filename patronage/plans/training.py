@@ -39,7 +39,7 @@ def smote_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours in the smaller churn class, mostly the nearest, for half the work."""
+    """Five near neighbours in the smaller churn class, mostly the nearest, in fewer shuffles."""
     return neighbor_pairs(nearest_neighbors(_minority(spark, data_dir), exact=False))
 
 

@@ -12,7 +12,7 @@ from patronage.plans import exploration, inputs
 from patronage.sources import model_store
 from patronage.sources.outputs import BatchedTable, OutputFolder
 from patronage.sources.tables import SCORE_REQUESTS
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, records_of, stated
 
 
 @pytest.fixture
@@ -42,6 +42,19 @@ def test_a_cluster_gets_no_temporary_folder():
         runtime.temporary_folder("yarn")
 
 
+@pytest.mark.parametrize("name", ["rate_limit", "smote_oversample"])
+def test_a_result_outlives_everything_that_the_executors_held(spark, odd_dir, many_tasks, name):
+    result = cli.JOBS[name](spark, odd_dir)
+    expected = records_of(result)
+
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for held in list(spark._jsc.getPersistentRDDs()):
+        executor.blockManager().master().removeRdd(held, True)
+
+    assert_same_rows(result, expected)
+
+
 def test_upserts_supersede_earlier_rows_and_are_read_from_the_last_snapshot(spark, tmp_path):
     table = BatchedTable("totals", "name string, total int", keys=("name",), snapshot_every=2)
     folder = OutputFolder(spark, str(tmp_path))
