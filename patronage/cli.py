@@ -15,6 +15,7 @@ from patronage.plans import (
     decisions,
     exploration,
     ingest,
+    inquiries,
     lifetime,
     merging,
     segmentation,
@@ -37,6 +38,7 @@ _MODULES = (
     backtests,
     dashboard,
     serving,
+    inquiries,
     sales,
     service,
 )
@@ -55,6 +57,11 @@ _ARGUMENTS = {
     "build_dir": {"help": "output folder of build_decision_matrix"},
     "output_dir": {"help": "folder for the tables that the job writes"},
     "from_csv": {"action": "store_true", "help": "data_dir holds CSV exports"},
+    "customer_id": {"type": int},
+    "first_purchase_date": {"help": "YYYY-MM-DD"},
+    "last_purchase_date": {"help": "YYYY-MM-DD"},
+    "total_orders": {"type": int},
+    "total_spent": {"type": float},
 }
 
 

@@ -43,24 +43,33 @@ def tree_effects(trees: TreeEnsemble) -> Column:
 
 
 def _sum_over_trees(trees: TreeEnsemble, walk: _TreeWalk, *columns: np.ndarray) -> np.ndarray:
-    """Rows between the same thresholds of a tree fare alike in it, so only one of them walks it."""
-    features, rows = np.stack(columns), np.arange(len(columns[0]))
-    total = 0.0
+    features, total = np.stack(columns), 0.0
     for root in trees.roots:
-        cell, cells = np.zeros(len(rows), np.int32), 1
-        for name, values in zip(FEATURES, features):
-            thresholds = {split.threshold for split in trees.splits(root) if split.feature == name}
-            cell, cells = cell * (len(thresholds) + 1), cells * (len(thresholds) + 1)
-            for threshold in thresholds:
-                cell += values < threshold
-        if cells > len(rows):
-            cell, cells = rows, len(rows)
-        walkers = np.zeros(cells, int)
-        walkers[cell] = rows
-        total += walk(trees, root, features[:, walkers]).take(cell, axis=-1)
+        walkers, walker_of_row = _share_walks(list(trees.splits(root)), features)
+        total += walk(trees, root, features[:, walkers]).take(walker_of_row, axis=-1)
     return total
 
 
+def _share_walks(splits: list[TreeNode], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that walk a tree, and for every row which of them stands in for it.
+
+    A tree's thresholds form a grid. The rows in one of its cells fare alike, so one is enough.
+    """
+    rows = np.arange(features.shape[1])
+    grid = [{split.threshold for split in splits if split.feature == name} for name in FEATURES]
+    cells = math.prod(len(thresholds) + 1 for thresholds in grid)
+    if cells > len(rows):
+        return rows, rows
+    cell = np.zeros(len(rows), np.min_scalar_type(cells))
+    for values, thresholds in zip(features, grid):
+        cell *= len(thresholds) + 1
+        for threshold in thresholds:
+            cell += values < threshold
+    walkers, cell = np.zeros(cells, int), cell.astype(int)
+    walkers[cell] = rows
+    return walkers, cell
+
+
 def _leaf_reached(trees: TreeEnsemble, node: TreeNode, features: np.ndarray) -> np.ndarray:
     if node.feature == LEAF:
         return np.full(features.shape[1], node.leaf_value)

@@ -13,23 +13,21 @@ from patronage.runtime import materialize
 MAX_AUC_ERROR = 0.005
 
 _SCORE_BINS = 10_000
+_OUTCOMES = ("true_positives", "false_positives", "false_negatives", "true_negatives")
 
 
 def confusion(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The four counts of right and wrong predictions, with churn as the positive class."""
     predicted, churned = F.col(score) > RISK_THRESHOLD, F.col(LABEL) == 1
-    return scored.groupBy(*by).agg(
-        F.count_if(predicted & churned).alias("true_positives"),
-        F.count_if(predicted & ~churned).alias("false_positives"),
-        F.count_if(~predicted & churned).alias("false_negatives"),
-        F.count_if(~predicted & ~churned).alias("true_negatives"),
-    )
+    cases = (predicted & churned, predicted & ~churned, ~predicted & churned, ~predicted & ~churned)
+    counts = (F.count_if(case).alias(name) for name, case in zip(_OUTCOMES, cases))
+    return scored.groupBy(*by).agg(*counts)
 
 
 def classification_report(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F1 of each class, their two means, and accuracy. 0/0 counts as 0."""
     counts = confusion(scored, score, by)
-    hit, false_alarm, miss, cleared = map(F.col, counts.columns[len(by) :])
+    hit, false_alarm, miss, cleared = map(F.col, _OUTCOMES)
     active, churned = cleared + false_alarm, hit + miss
     everyone = active + churned
 
@@ -54,12 +52,12 @@ def classification_report(scored: DataFrame, score: str, by: Sequence[str] = ())
 def headline_metrics(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     """The confusion counts, accuracy, recall of churn and ROC area side by side."""
     counts = confusion(scored, score, by)
-    hit, false_alarm, miss, cleared = cells = list(map(F.col, counts.columns[len(by) :]))
+    hit, false_alarm, miss, cleared = map(F.col, _OUTCOMES)
     everyone = hit + false_alarm + miss + cleared
     return counts.join(roc_auc(scored, score, by), list(by)).select(
         *by,
         everyone.alias("test_customers"),
-        *cells,
+        *_OUTCOMES,
         _share(hit + cleared, everyone).alias("accuracy"),
         _share(hit, hit + miss).alias("churn_recall"),
         "roc_auc",
@@ -86,6 +84,7 @@ def approximate_roc_auc(
     """
     bins = scored.groupBy(F.floor(F.col(score) * _SCORE_BINS).alias("bin"))
     levels = bins.agg(*_class_counts(), (F.min(score) < F.max(score)).alias("mixed"))
+    # This window holds one row per bin.
     climbing = levels.withColumn("negatives_so_far", F.sum("negatives").over(Window.orderBy("bin")))
     doubt = _share_of_pairs(F.when(F.col("mixed"), F.col("negatives") / 2)).alias("doubt")
     estimate = materialize(climbing.agg(*_area(), doubt))

@@ -76,8 +76,8 @@ def describe_clusters(customers: DataFrame, centers: Sequence[Center]) -> DataFr
 def label_clusters(assigned: DataFrame) -> DataFrame:
     """The cluster summary with a name for each cluster.
 
-    A cluster ranks the higher, the more often, the more and the more recently its members bought.
-    The windows here hold one row per cluster.
+    Clusters are ranked by each of their three means, and named in the order of the ranks' sum, in
+    which a long recency counts against them. The windows here hold one row per cluster.
     """
 
     def mean_rank(measure: str) -> Column:

@@ -61,7 +61,7 @@ def build_decision_matrix(
             segments=segments.label_clusters(matrix),
         ),
     )
-    return model_store.save_matrix(folder, matrix)
+    return model_store.save_matrix(folder, matrix, yardsticks.ltv_median)
 
 
 def rescore_decision_matrix(
@@ -71,8 +71,9 @@ def rescore_decision_matrix(
     trees = model_store.stored_trees(spark, data_dir)
     centers = model_store.stored_centers(spark, data_dir)
     valued = materialize(inputs.valued_customers(spark, data_dir))
-    matrix = decisions.decision_matrix(valued, decisions.find_yardsticks(valued, centers), trees)
-    return model_store.save_matrix(OutputFolder(spark, output_dir), matrix)
+    yardsticks = decisions.find_yardsticks(valued, centers)
+    matrix = decisions.decision_matrix(valued, yardsticks, trees)
+    return model_store.save_matrix(OutputFolder(spark, output_dir), matrix, yardsticks.ltv_median)
 
 
 def action_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from patronage.operators.quantiles import exact_median
 from patronage.operators.requests import REQUEST_FIELDS, check_requests, parse_messages
 from patronage.plans import inputs
 from patronage.plans.decisions import build_decision_matrix
-from patronage.plans.startup import load_build, start_lookups, start_scorer, stored_scorer
+from patronage.plans.startup import start_lookups, start_scorer, stored_scorer
 from patronage.runtime import materialize
 from patronage.sources import model_store
 from patronage.sources.outputs import OutputFolder
@@ -60,15 +60,10 @@ def predict_without_ltv_models(
     build = folder.subfolder("build_without_ltv_models")
     model_store.save_trees(build, model_store.stored_trees(spark, data_dir))
     values = inputs.valued_customers(spark, data_dir).select("customer_id", "predicted_ltv")
-    model_store.save_matrix(build, values)
+    model_store.save_matrix(build, values, exact_median(values, "predicted_ltv"))
     return predict_batch(spark, data_dir, folder.root, build.root)
 
 
-def check_health(spark: SparkSession, build_dir: str) -> DataFrame:
-    """Whether a saved build can answer requests, whether it would fall back, and what it lacks."""
-    return load_build(OutputFolder(spark, build_dir)).health(spark)
-
-
 def customer_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, build_dir: str | None = None
 ) -> DataFrame:

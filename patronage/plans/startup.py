@@ -40,6 +40,12 @@ class Startup(NamedTuple):
         row = ("ok" if ready else "degraded", ready, self.using_ltv_fallback, self.load_errors)
         return small_table(spark, [row], _HEALTH_SCHEMA)
 
+    def require_scorer(self) -> Scorer:
+        """The scorer, or else an error that says what could not be loaded."""
+        if self.scorer is None:
+            raise ArtifactError(f"cannot score: {'; '.join(self.load_errors)}")
+        return self.scorer
+
 
 def load_build(build: OutputFolder) -> Startup:
     """Load whatever can be loaded of a saved build, and note each part that cannot."""
@@ -53,17 +59,15 @@ def load_build(build: OutputFolder) -> Startup:
             errors.append(str(error))
             return None
 
-    trees, matrix, purchase, spend = concurrently(
+    trees, median, purchase, spend = concurrently(
         build.spark,
         partial(attempt, model_store.load_trees),
-        partial(attempt, model_store.load_matrix),
+        partial(attempt, model_store.load_ltv_median),
         partial(attempt, model_store.load_purchase_model),
         partial(attempt, model_store.load_spend_model),
     )
     lifetime = LifetimeModels(purchase, spend) if purchase and spend else None
-    scorer = None
-    if trees is not None and matrix is not None:
-        scorer = Scorer(trees, exact_median(matrix, "predicted_ltv"), lifetime)
+    scorer = None if trees is None or median is None else Scorer(trees, median, lifetime)
     return Startup(scorer, lifetime is None, sorted(errors))
 
 
@@ -73,9 +77,7 @@ def start_scorer(folder: OutputFolder, data_dir: str, build_dir: str | None) ->
         return stored_scorer(folder.spark, data_dir)
     startup = load_build(OutputFolder(folder.spark, build_dir))
     folder.report(health=startup.health(folder.spark))
-    if startup.scorer is None:
-        raise ArtifactError(f"cannot score: {'; '.join(startup.load_errors)}")
-    return startup.scorer
+    return startup.require_scorer()
 
 
 def stored_scorer(spark: SparkSession, data_dir: str) -> Scorer:

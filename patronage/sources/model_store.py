@@ -140,9 +140,14 @@ def save_centers(folder: OutputFolder, centers: Sequence[Center]) -> DataFrame:
     return _save(folder, CENTERS, rows, SEGMENT_CENTERS.schema)
 
 
-def save_matrix(folder: OutputFolder, matrix: DataFrame) -> DataFrame:
-    """Save the decision matrix in place of an earlier one, and return it as stored."""
-    return folder.replace(DECISION_MATRIX, matrix)
+def save_matrix(folder: OutputFolder, matrix: DataFrame, ltv_median: float | None) -> DataFrame:
+    """Save the decision matrix in place of an earlier one, and return it as stored.
+
+    The median value is kept in the files' schema. It thus changes together with the matrix, and a
+    scorer starts without sorting the customers again.
+    """
+    folder.replace(DECISION_MATRIX, matrix.withMetadata("predicted_ltv", {"median": ltv_median}))
+    return folder.read(DECISION_MATRIX, MATRIX_SCHEMA)
 
 
 def withdraw_matrix(folder: OutputFolder) -> None:
@@ -161,6 +166,17 @@ def load_matrix(folder: OutputFolder) -> DataFrame:
     return matrix
 
 
+def load_ltv_median(folder: OutputFolder) -> float:
+    """The median lifetime value of the customers in a build's matrix."""
+    load_matrix(folder)
+    path = folder.path(DECISION_MATRIX)
+    notes = {field.name: field.metadata for field in folder.spark.read.parquet(path).schema}
+    median = notes.get("predicted_ltv", {}).get("median")
+    if median is None:
+        raise ArtifactError(f"the decision matrix at {path} was saved without its median value")
+    return median
+
+
 @contextmanager
 def _reading(described: str) -> Iterator[None]:
     try:

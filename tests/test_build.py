@@ -3,6 +3,7 @@
 import csv
 import shutil
 import statistics
+from datetime import date
 
 import pytest
 
@@ -11,7 +12,7 @@ from patronage.errors import ArtifactError
 from patronage.functions.actions import ACTION_LABELS
 from patronage.operators.boosting import Boosting
 from patronage.operators.segments import SEGMENT_NAMES
-from patronage.plans import dashboard, serving
+from patronage.plans import dashboard, inquiries, serving
 from patronage.plans.decisions import build_decision_matrix, rescore_decision_matrix
 from patronage.sources import model_store, tables
 from patronage.sources.outputs import OutputFolder
@@ -87,6 +88,23 @@ def test_lookups_and_the_dashboard_need_only_the_build(spark, build_dir, fitted_
     assert_same_rows(figures, stated("dashboard_kpis", fitted_dir))
 
 
+def test_a_single_inquiry_gets_the_answer_of_the_batch(spark, data_dir, build_dir, built, answers):
+    answer = next(row for row in answers if row["ltv_source"] == "model")
+    sent = {row["request_id"]: row for row in read_table(data_dir, tables.SCORE_REQUESTS)}
+    _, received_at, _, *fields = sent[answer["request_id"]].values()
+    scored = inquiries.score_customer(spark, build_dir, *fields, today=received_at.date())
+    shared = ("predicted_ltv", "churn_probability", "action_code")
+    assert scored.select(*shared).first() == pytest.approx(
+        (round(answer["predicted_ltv"], 2), answer["churn_probability"], answer["action_code"])
+    )
+    too_early = inquiries.score_customer(spark, build_dir, *fields, today=date(2000, 1, 1))
+    assert "future" in too_early.first().error
+
+    row = built("decision_matrix").first()
+    assert inquiries.show_customer(spark, build_dir, row.customer_id).drop("error").first() == row
+    assert inquiries.show_customer(spark, build_dir, -99).first().error == "Customer not found"
+
+
 @pytest.mark.parametrize("name", ["top_products", "churn_rate", "retain_list"])
 def test_a_build_serves_as_a_data_folder(spark, build_dir, fitted_dir, name):
     assert_same_rows(JOBS[name](spark, build_dir), stated(name, fitted_dir))
@@ -99,7 +117,7 @@ def test_a_build_holds_its_lines_reports_and_a_hundred_trees(spark, data_dir, bu
     assert built("reports/held_out_roc_auc").count() == 2
     assert built("reports/cross_validation").count() == 5
     assert len(model_store.load_churn_models(OutputFolder(spark, build_dir)).trees.roots) == 100
-    assert serving.check_health(spark, build_dir).first() == ("ok", True, False, [])
+    assert inquiries.check_health(spark, build_dir).first() == ("ok", True, False, [])
 
 
 @pytest.mark.parametrize("missing", ["churn_trees", "decision_matrix"])
@@ -136,7 +154,7 @@ def test_a_stopped_build_is_not_served_and_a_rerun_from_csv_replaces_it(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(model_store, "save_centers", stop)
         build_decision_matrix(spark, tiny_dir, build, boosting=ONE_TREE)
-    assert not serving.check_health(spark, build).first().ready
+    assert not inquiries.check_health(spark, build).first().ready
 
     exports = tmp_path / "exports"
     exports.mkdir()
@@ -148,7 +166,7 @@ def test_a_stopped_build_is_not_served_and_a_rerun_from_csv_replaces_it(
     expected = stated("rfm_scores", tiny_dir)
     assert_same_rows(rebuilt.select(*expected[0]), expected)
     assert len(model_store.load_trees(OutputFolder(spark, build)).roots) == 1
-    assert serving.check_health(spark, build).first().ready
+    assert inquiries.check_health(spark, build).first().ready
 
 
 @pytest.mark.parametrize("table", [tables.LTV_MODELS, tables.CHURN_TREES, tables.SEGMENT_CENTERS])
