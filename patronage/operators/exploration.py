@@ -16,8 +16,10 @@ LEADERS = 10
 HISTOGRAM_BINS = 50
 
 _COUNTED = {"customers": "customer_id", "products": "stock_code", "countries": "country"}
-# 2^14 registers give the distinct-count sketches a standard error of 0.8%.
+# A distinct-count sketch keeps the 2^14 smallest hashes. Its standard error is 0.8%, and its
+# estimate does not depend on the order of the rows.
 _SKETCH_BITS = 14
+_SKETCH_GROUPS = 1000
 
 
 def basic_facts(lines: DataFrame) -> DataFrame:
@@ -28,14 +30,24 @@ def basic_facts(lines: DataFrame) -> DataFrame:
 
 
 def approximate_facts(lines: DataFrame) -> DataFrame:
-    """The time range and estimated counts. No line is shuffled, and repeated lines do no harm."""
-    # The sketch ignores empty text, so every value gets a prefix.
-    sketches = {
-        name: F.hll_sketch_agg(F.concat(F.lit("="), F.col(column).cast("string")), _SKETCH_BITS)
-        for name, column in _COUNTED.items()
-    }
-    counts = (F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items())
-    return lines.agg(*_time_range(), *counts)
+    """The time range and estimated counts. No line is shuffled, and repeated lines do no harm.
+
+    Every task makes its own sketches. They are merged in groups first, since those of a million
+    tasks would be too much for one.
+    """
+
+    def sketch(column: str) -> Column:
+        # A sketch ignores empty text, so every value gets a prefix.
+        return F.theta_sketch_agg(F.concat(F.lit("="), F.col(column).cast("string")), _SKETCH_BITS)
+
+    groups = lines.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("group")
+    sketches = (sketch(column).alias(name) for name, column in _COUNTED.items())
+    unions = {name: F.theta_union_agg(name, _SKETCH_BITS) for name in _COUNTED}
+    return groups.agg(*_time_range(), *sketches).agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        *(F.theta_sketch_estimate(union).alias(name) for name, union in unions.items()),
+    )
 
 
 def month_totals(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patronage.operators.ranks import ranked
 
 # The approximate quantiles miss their rank by at most one part in this many.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 1000
 
 
 class Quantile(NamedTuple):

@@ -72,6 +72,16 @@ def test_estimated_facts_are_near_the_exact_ones(spark, data_dir, odd_dir, make_
             assert estimated[name] == pytest.approx(exact[name], rel=0.03)
 
 
+def test_estimated_counts_depend_neither_on_repeats_nor_on_order(spark):
+    lines = spark.range(100_000, numPartitions=1).selectExpr(
+        "id AS customer_id", "'' AS stock_code", "NULL AS country", "NULL AS invoice_date"
+    )
+    facts = exploration.approximate_facts(lines).first()
+
+    assert facts[2:] == (pytest.approx(100_000, rel=0.03), 1, 0)
+    assert exploration.approximate_facts(lines.union(lines).repartition(7)).first() == facts
+
+
 def test_frequency_is_cut_by_rank_at_interpolated_edges(spark):
     customers = spark.createDataFrame([(n, n, 1, float(n)) for n in range(7)], MEASURES_SCHEMA)
     scored = rfm.with_scores(customers, rfm.exact_cuts(customers))
