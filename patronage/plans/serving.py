@@ -55,7 +55,10 @@ def build_and_serve(spark: SparkSession, data_dir: str, output_dir: str | None =
 def predict_without_ltv_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer the requests from a build with trees and customer values, but no lifetime models."""
+    """Rehearse the loss of the lifetime value models, and show what callers would be told.
+
+    The requests are answered from a build that has only the trees and the customers' values.
+    """
     folder = OutputFolder(spark, output_dir)
     build = folder.subfolder("build_without_ltv_models")
     model_store.save_trees(build, model_store.stored_trees(spark, data_dir))

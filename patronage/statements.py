@@ -17,6 +17,7 @@ def duckdb_statements() -> dict[str, str]:
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in _PACKAGES
         for file in (files(package) / "sql").iterdir()
+        if file.name.endswith(".sql")
     }
     return {name: _standalone(name, selects) for name in sorted(selects)}
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from patronage.operators import joins
 from patronage.plans import merging
 from patronage.sources.outputs import BatchedTable, OutputFolder
 from patronage.sources.tables import EXPORT_FILES, INVOICE_LINES
@@ -57,6 +58,19 @@ def test_merging_equals_cleaning_everything_and_a_second_merge_adds_nothing(
         assert_same_rows(table.read(folder), rows)
 
 
+def test_folders_of_exports_are_merged_alike_when_too_large_to_broadcast(
+    spark, make_data_dir, tmp_path, output_dir, many_tasks, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    first = export_file(-2, "\n".join([HEADER, *NEW_RECORDS[::2]]))
+    for file in (first, NEW_FILE):
+        (tmp_path / file["file_name"]).write_bytes(file["csv_bytes"])
+        merged = merging.merge_new_exports(spark, str(tmp_path), output_dir, from_csv=True)
+
+    expected = merged_by_hand(make_data_dir, by_hand.export_lines([first]), [NEW_FILE])
+    assert_same_rows(merged, expected)
+
+
 def test_a_load_that_stopped_midway_does_not_count_and_can_be_repeated(
     spark, make_data_dir, tmp_path, monkeypatch
 ):

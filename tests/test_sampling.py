@@ -145,6 +145,14 @@ def test_oversampling_is_the_same_without_a_broadcast(customers, many_tasks, mon
     assert_same_rows(oversampling.synthetic_rows(customers.repartition(3)), expected)
 
 
+def test_equal_classes_get_no_synthetic_rows_and_equal_customers_their_copies(spark):
+    features = dict.fromkeys(FEATURES, F.lit(2.0))
+    assert oversampling.synthetic_rows(labelled(spark, 6, 6).withColumns(features)).isEmpty()
+
+    synthetic = oversampling.synthetic_rows(labelled(spark, 6, 106).withColumns(features))
+    assert synthetic.select(*FEATURES, "churned").collect() == [(2.0, 2.0, 2.0, 0)] * 100
+
+
 def test_oversampling_needs_six_customers_in_each_class(spark):
     with pytest.raises(InsufficientDataError, match="5 churned"):
         oversampling.synthetic_rows(labelled(spark, 50, 5))

@@ -97,13 +97,25 @@ def test_a_batch_writes_only_the_months_that_it_changes(spark, tmp_path, output_
     assert written("monthly_revenue_stream/months/batch_id=1").count() == 1
 
 
+def test_a_stream_writes_a_snapshot_now_and_then(spark, tmp_path, output_dir, written, monkeypatch):
+    monkeypatch.setattr(sales, "MONTHS", sales.MONTHS._replace(snapshot_every=2))
+    for number, month in enumerate([1, 2, 1, 3]):
+        sale = line(invoice=str(number), invoice_date=f"{month}/5/24 9:00")
+        deliver(str(tmp_path), tables.INVOICE_LINES, [sale])
+        months = sales.monthly_revenue_stream(spark, str(tmp_path), output_dir)
+
+    assert column(months, "revenue", by="month_end") == [6.0, 3.0, 3.0]
+    assert written("monthly_revenue_stream/months/batch_id=2").count() == 2
+
+
 def test_a_single_file_is_streamed_in_batches_and_undated_lines_are_quarantined(
     spark, make_data_dir, output_dir, written
 ):
     lines = [line(invoice=str(number)) for number in range(100)] + [line(invoice_date="?")] * 50
     data_dir, settings = make_data_dir({tables.INVOICE_LINES: lines}), spark.conf.getAll
 
-    assert sales.clean_lines_stream(spark, data_dir, output_dir).count() == 100
+    for _ in range(2):
+        assert sales.clean_lines_stream(spark, data_dir, output_dir).count() == 100
 
     assert len(list(Path(output_dir).glob("clean_lines_stream/lines/batch_id=*"))) >= 3
     stored = written("clean_lines_stream/lines")
