@@ -1,13 +1,27 @@
 """Readers for values that arrive as text. Each gives null for text that it cannot read."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month/day/two-digit-year hour:minute, as in "3/7/24 9:05".
-INVOICE_TIME_FORMAT = "M/d/yy H:m"
 
-_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,4})?\s*\z"
-_SHORT_NUMBER_BYTES = 7
+class TimeForm(NamedTuple):
+    """A way to write times. Spark's ``pattern`` alone would take fields of any width."""
+
+    pattern: str
+    shape: str
+
+
+# As in "3/7/24 9:05" and "2024-03-07 09:05:00". A minute of one digit may have lost its other.
+TIME_FORMS = {
+    "mdy": TimeForm("M/d/yy H:mm", r"^\d\d?/\d\d?/\d\d \d\d?:\d\d\z"),
+    "iso": TimeForm("yyyy-MM-dd HH:mm:ss", r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"),
+}
+DEFAULT_DATE_FORMAT = "mdy"
+
+# The exponent is limited because Spark's cast stalls or fails on one like that of 1e-999999999.
+_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *+\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 _CUSTOMER_ID = r"^\d+(\.0)?\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,13 +33,8 @@ def once(value: Column) -> Column:
 
 
 def parse_decimal(text: Column, decimal_type: str) -> Column:
-    """A number with optional padding, sign and exponent, rounded half up to ``decimal_type``.
-
-    Spark's cast stalls or fails on an exponent like that of ``1e-999999999``, so text that is long
-    enough to hold one is checked first.
-    """
-    harmless = (F.octet_length(text) <= _SHORT_NUMBER_BYTES) | text.rlike(_NUMBER)
-    return F.when(harmless, text.try_cast(decimal_type))
+    """ASCII digits with optional outer spaces, sign and exponent, rounded half up to the type."""
+    return F.when(text.rlike(_NUMBER), text.try_cast(decimal_type))
 
 
 def is_finite(number: Column) -> Column:
@@ -51,9 +60,11 @@ def parse_customer_id(text: Column) -> Column:
     return F.when(text.rlike(_CUSTOMER_ID), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
-def parse_invoice_time(text: Column, time_format: str = INVOICE_TIME_FORMAT) -> Column:
-    """A real time written in ``time_format``, taken as UTC."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(time_format + "X"))
+def parse_invoice_time(text: Column, date_format: str = DEFAULT_DATE_FORMAT) -> Column:
+    """A real time written in one of the ``TIME_FORMS``, taken as UTC."""
+    form = TIME_FORMS[date_format]
+    time = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(form.pattern + "X"))
+    return F.when(text.rlike(form.shape), time)
 
 
 def parse_request_date(text: Column) -> Column:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.parsing import INVOICE_TIME_FORMAT, once, parse_decimal, parse_invoice_time
+from patronage.functions.parsing import DEFAULT_DATE_FORMAT, once, parse_decimal, parse_invoice_time
 from patronage.sources.tables import LINE_FIELDS
 
 # Stock codes of postage, fees, discounts, samples and manual entries.
@@ -31,7 +31,7 @@ class CleaningRules:
 
     junk_codes: tuple[str, ...] = JUNK_CODES
     gift_prefix: str = GIFT_PREFIX
-    time_format: str = INVOICE_TIME_FORMAT
+    date_format: str = DEFAULT_DATE_FORMAT
 
     def checks(self) -> dict[str, Column]:
         """What a product sale must meet, in order, given its quantity as the number ``units``."""
@@ -46,7 +46,7 @@ class CleaningRules:
 
     def invoice_time(self) -> Column:
         """The time that ``invoice_date`` spells, or null."""
-        return parse_invoice_time(F.col("invoice_date"), self.time_format)
+        return parse_invoice_time(F.col("invoice_date"), self.date_format)
 
 
 DEFAULT_RULES = CleaningRules()
@@ -105,9 +105,14 @@ def with_status(sales: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return timed.withColumn("status", status)
 
 
-def without_quarantined(stored: DataFrame) -> DataFrame:
-    """The clean lines among stored sales."""
-    return stored.where(F.col("status") == "clean").select(*LINE_FIELDS, "total_price")
+def stored_form(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Each product sale once, with its status."""
+    return with_status(distinct_sales(raw, rules), rules)
+
+
+def without_quarantined(stored: DataFrame, *more: str) -> DataFrame:
+    """The clean lines among stored sales, with any ``more`` columns."""
+    return stored.where(F.col("status") == "clean").select(*LINE_FIELDS, "total_price", *more)
 
 
 def rejected_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -3,7 +3,7 @@ SELECT
     *,
     CASE WHEN regexp_full_match(trim(quantity), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
         THEN try_cast(trim(quantity) AS DECIMAL(12, 3)) END AS units,
-    CASE WHEN regexp_full_match(invoice_date, '\d\d?/\d\d?/\d\d \d\d?:\d\d?')
+    CASE WHEN regexp_full_match(invoice_date, '\d\d?/\d\d?/\d\d \d\d?:\d\d')
         THEN try_strptime(regexp_replace(invoice_date, '/(\d\d) ', '/20\1 '), '%m/%d/%Y %H:%M')
     END AS invoice_time,
     CASE

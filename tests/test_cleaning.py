@@ -13,6 +13,7 @@ from tests.support import column, frame, lookup, records_of
 VALUES = [
     ("quantity", [None, "", "0", "-3", "NaN", "Infinity", "1,200", "6 pcs", "1d"], "quantity"),
     ("quantity", ["0.0004", "1e9", "1e-999999999", "1e999999999"], "quantity"),
+    ("quantity", ["１２", "１２３", "٣", "\x016", "6\x00", "6.00000\x00", "\t6", "6\n"], "quantity"),
     ("quantity", [" 6", "12 ", "+4", "1e1", ".5", "0.0005", "999999999.999"], None),
     ("price", [None, Decimal(0), Decimal(-1)], "price"),
     ("stock_code", ["post", "Bank Charges", "m", "C2"], "junk_code"),
@@ -20,6 +21,7 @@ VALUES = [
     ("invoice_date", [None, "", "2/29/23 9:05", "3/7/24 24:00", "3/7/24 9:60"], "date"),
     ("invoice_date", ["3/7/24", "3/7/2024 9:05", "13/1/24 9:05", "3/7/24 9:05:00"], "date"),
     ("invoice_date", ["2024-03-07 09:05", "3/7/24 9:05 PM"], "date"),
+    ("invoice_date", ["003/0007/24 009:005", "3/7/24 9:5", "3/7/24 9:05\n", "٣/7/24 9:05"], "date"),
     ("invoice_date", ["2/29/24 0:00", "03/07/24 09:05", "12/31/99 23:59"], None),
 ]
 CASES = [
@@ -55,7 +57,7 @@ def test_times_are_utc_in_this_century_even_in_a_daylight_saving_gap(spark):
 
 
 def test_another_shop_can_bring_its_own_rules(spark):
-    rules = cleaning.CleaningRules(("fee",), "V-", "yyyy-MM-dd HH:mm:ss")
+    rules = cleaning.CleaningRules(("fee",), "V-", "iso")
     theirs = line(invoice_date="2024-03-07 09:05:00")
     lines = [line(), *(theirs | {"stock_code": code} for code in ("FEE", "V-1", "POST"))]
     clean = cleaning.clean_lines(frame(spark, INVOICE_LINES, lines), rules)
