@@ -1,6 +1,7 @@
 """Keeping intermediate results, and running independent Spark jobs side by side."""
 
 import atexit
+import pickle
 import posixpath
 import shutil
 import tempfile
@@ -12,7 +13,7 @@ from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import ConfigurationError
@@ -70,6 +71,11 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def share(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast a model of bounded size with its code. A Python worker unpacks it once."""
+    return spark.sparkContext.broadcast(_Parcel(cloudpickle.dumps(model)))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session wants behind a large shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -82,6 +88,16 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+class _Parcel:
+    """Unpickles to the object that it was packed from."""
+
+    def __init__(self, packed: bytes):
+        self._packed = packed
+
+    def __reduce__(self) -> tuple[Callable[[bytes], Any], tuple[bytes]]:
+        return pickle.loads, (self._packed,)
+
+
 def _lies_in(checkpoint_dir: str, folder: str) -> bool:
     parent = posixpath.dirname(urlparse(checkpoint_dir).path)
     return parent.endswith(posixpath.normpath(urlparse(folder).path))

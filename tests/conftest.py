@@ -87,7 +87,13 @@ def written(spark: SparkSession, output_dir: str) -> Callable[[str], DataFrame]:
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """About 150 customers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return given_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    """About 1,500 customers."""
+    return given_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -97,9 +103,9 @@ def odd_dir(make_data_dir: Callable, tiny_dir: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dir(make_data_dir: Callable) -> str:
+def data_dir(make_data_dir: Callable, small_dir: str) -> str:
     """About 1,500 customers, among odd rows; enough to judge a trained model."""
-    return make_data_dir(spoilt_tables(f"{os.environ['TEST_DATA_DIR']}/sf0.01"))
+    return make_data_dir(spoilt_tables(small_dir))
 
 
 @pytest.fixture(scope="session")
@@ -125,6 +131,13 @@ def make_data_dir(
     return make
 
 
+def given_dir(name: str) -> str:
+    """One of the data folders that the tests are given."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 def spoilt_tables(source_dir: str) -> dict[tables.Table, list[Record]]:
     """A folder's tables, spoilt on purpose with made-up edge cases, nulls and copies.
 
