@@ -1,10 +1,12 @@
 """k-means for many starts and cluster counts in the same few passes.
 
 MLlib fits one start at a time, so ten starts for nine cluster counts would scan the customers
-thousands of times. Here all starts share one k-means|| seeding (Bahmani et al., 2012), and every
-later pass over the rows measures and moves the centres of all of them at once.
+thousands of times. Here all starts draw their first centres from one set of k-means|| candidates
+(Bahmani et al., 2012). Every later pass over all rows takes one of Lloyd's steps for each start
+that has not come to rest, and the best start is chosen when all have.
 """
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -15,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.randomness import uniform
-from patronage.functions.vectorized import apply_kernel, as_matrix, double_fields
+from patronage.functions.vectorized import apply_kernel, as_matrix
 from patronage.models import DEFAULT_SEED
+from patronage.operators.sums import sum_over_tasks
 
 STARTS = 10
 
@@ -28,6 +31,8 @@ _MAX_PASSES = 300
 _TOLERANCE = 1e-4
 _ROWS_AT_ONCE = 1024
 
+logger = logging.getLogger(__name__)
+
 
 class Clustering(NamedTuple):
     """Centres and, for the rows nearest to each, their number and mean; and the total cost."""
@@ -49,9 +54,9 @@ class Clustering(NamedTuple):
         gain = self.sizes @ ((self.means - self.centers) ** 2).sum(axis=1)
         return gain <= _TOLERANCE * self.inertia
 
-    def beats(self, other: "Clustering") -> bool:
-        """Having no empty cluster counts first, then the lower cost."""
-        return (self.sizes.all(), -self.inertia) > (other.sizes.all(), -other.inertia)
+    def merit(self) -> tuple[bool, float]:
+        """Having no empty cluster counts first, then the lower cost, apart from rounding errors."""
+        return bool(self.sizes.all()), -float(np.float32(self.inertia))
 
 
 def fit_kmeans(
@@ -73,16 +78,32 @@ def fit_kmeans(
     places, weights = cells.means[cells.sizes > 0], cells.sizes[cells.sizes > 0]
 
     possible = {count: min(count, len(places)) for count in counts}
-    seeded = (
+    seeded = [
         _seed_centers(places, weights, count, np.random.default_rng([seed, count, start]))
         for count in sorted(set(possible.values()))
         for start in range(starts)
-    )
-    different = {centers.tobytes(): centers for centers in seeded}
-    best = _refine(rows, list(different.values()))
+    ]
+    worst_first = sorted(run_to_rest(rows, seeded), key=Clustering.merit)
+    best = {len(outcome.centers): outcome for outcome in worst_first}
     return {count: best[possible[count]] for count in counts}
 
 
+def run_to_rest(
+    rows: DataFrame, starts: Sequence[np.ndarray], max_passes: int = _MAX_PASSES
+) -> list[Clustering]:
+    """Where Lloyd's steps on all rows lead from each set of centres."""
+    outcomes: dict[int, Clustering] = {}
+    moving = dict(enumerate(starts))
+    for _ in range(max_passes):
+        outcomes |= zip(moving, _measure(rows, list(moving.values())))
+        moving = {start: outcomes[start].means for start in moving if not outcomes[start].is_settled()}
+        if not moving:
+            break
+    else:
+        logger.warning("%d k-means starts still moved after %d passes", len(moving), max_passes)
+    return list(outcomes.values())
+
+
 def _draw_candidates(points: DataFrame, key: str, least: int, seed: int) -> np.ndarray:
     """Rows drawn with chances by their squared distance from those that were drawn before.
 
@@ -105,7 +126,7 @@ def _draw_candidates(points: DataFrame, key: str, least: int, seed: int) -> np.n
 def _seed_centers(
     places: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
 ) -> np.ndarray:
-    """One start: k-means++ and Lloyd's steps on the few hundred weighted candidates."""
+    """The first centres of one start, chosen from the weighted candidates by k-means++."""
     chosen, chances, squares = [], weights, np.inf
     for _ in range(count):
         tries = random.choice(places, _TRIES_PER_CENTER, p=chances / chances.sum())
@@ -113,55 +134,30 @@ def _seed_centers(
         best = np.argmin(outcomes @ weights)
         chosen.append(tries[best])
         squares, chances = outcomes[best], outcomes[best] * weights
-
-    centers = np.array(chosen)
-    for _ in range(_MAX_PASSES):
-        step = Clustering.from_tally(centers, _tally(places, weights, centers))
-        centers = step.means
-        if step.is_settled():
-            break
-    return np.array(sorted(centers.tolist()))
-
-
-def _refine(rows: DataFrame, trials: Sequence[np.ndarray]) -> dict[int, Clustering]:
-    """Judge every start on all rows, then run Lloyd's steps on the best of each cluster count."""
-    best: dict[int, Clustering] = {}
-    for _ in range(_MAX_PASSES):
-        improved = {}
-        for outcome in _measure(rows, trials):
-            count = len(outcome.centers)
-            if count not in best or outcome.beats(best[count]):
-                best[count] = improved[count] = outcome
-        trials = [outcome.means for outcome in improved.values() if not outcome.is_settled()]
-        if not trials:
-            break
-    return best
+    return np.unique(chosen, axis=0)
 
 
 def _measure(rows: DataFrame, trials: Sequence[np.ndarray]) -> list[Clustering]:
     """One pass that assigns every row under each set of centres. Tasks send only their tallies."""
     columns = rows.columns
-    totals = ["size", "inertia", *columns]
     ends = np.cumsum([len(centers) for centers in trials])
 
-    def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros((ends[-1], len(totals)))
+    def tally_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        tally = np.zeros((ends[-1], 2 + len(columns)))
         for batch in batches:
-            points, weights = as_matrix(batch, columns), np.ones(len(batch))
-            tally += np.vstack([_tally(points, weights, centers) for centers in trials])
-        yield pa.record_batch([np.arange(len(tally)), *tally.T], names=["center", *totals])
+            points = as_matrix(batch, columns)
+            tally += np.vstack([_tally(points, centers) for centers in trials])
+        return tally
 
-    schema = f"center bigint, {double_fields(totals)}"
-    summed = rows.mapInArrow(tally_task, schema).groupBy("center").sum(*totals)
-    tallies = np.array(sorted(summed.collect()))[:, 1:]
+    tallies = sum_over_tasks(rows, tally_task).reshape(ends[-1], -1)
     return list(map(Clustering.from_tally, trials, np.split(tallies, ends[:-1])))
 
 
-def _tally(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """For each centre, the sums of its points' weights, squared distances and coordinates."""
+def _tally(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For each centre, its points' number and the sums of their squared distances and places."""
     center, squares = _nearest(points, centers)
-    amounts = (1.0, squares, *points.T)
-    return np.column_stack([np.bincount(center, weights * part, len(centers)) for part in amounts])
+    amounts = (None, squares, *points.T)
+    return np.column_stack([np.bincount(center, part, len(centers)) for part in amounts])
 
 
 def _squared_distances(centers: np.ndarray, *columns: np.ndarray) -> np.ndarray:

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from patronage.functions.literals import small_table
 from patronage.models.segments import MEASURES, Center
-from patronage.operators import segments
+from patronage.operators import kmeans, segments
 from patronage.plans import segmentation
 from tests.samples import MEASURES_SCHEMA
 from tests.support import assert_same_rows, column, records_of, stated
@@ -95,3 +96,17 @@ def test_the_segment_job_is_repeatable_and_saves_its_result(spark, odd_dir, outp
     names = {(row["cluster_id"], row["segment"]) for row in first}
     assert names == segments.segment_names(reported).items()
     assert {row["segment"] for row in first} == set(segments.SEGMENT_NAMES)
+
+
+def test_a_start_that_trails_after_one_pass_can_still_win(spark, monkeypatch, caplog):
+    places = [0.0, 1.0, 10.0, 11.0, 20.0, 21.0]
+    points = small_table(spark, enumerate(places), "customer_id bigint, x double")
+    stuck, slow = np.array([[0], [1], [15.5]]), np.array([[-8.0], [19], [22]])
+
+    early = kmeans.run_to_rest(points.select("x"), [stuck, slow], max_passes=1)
+    assert early[0].inertia < early[1].inertia
+    assert "1 k-means starts still moved after 1 passes" in caplog.text
+
+    starts = iter([stuck, slow])
+    monkeypatch.setattr(kmeans, "_seed_centers", lambda *_: next(starts))
+    assert kmeans.fit_kmeans(points, [3], starts=2)[3].centers.ravel().tolist() == [0.5, 10.5, 20.5]
