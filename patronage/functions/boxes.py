@@ -1,4 +1,8 @@
-"""Cutting feature space into boxes of equally many points, and searching within one of them."""
+"""Cutting feature space into boxes of equally many points, and finding the boxes worth a visit.
+
+Neighbours are ordered by rounded distance and then by id. Such a pair, a *rank*, is held as one
+complex number, since numpy orders those by their real part and then by their imaginary part.
+"""
 
 from typing import NamedTuple
 
@@ -9,7 +13,6 @@ DISTANCE_DECIMALS = 6
 
 _LEAF_POINTS = 12
 _QUERIES_AT_ONCE = 1024
-_ROUNDING_ERROR = 1e-12
 
 
 class Boxes(NamedTuple):
@@ -28,28 +31,35 @@ class Boxes(NamedTuple):
             box = 2 * box + (turned[np.arange(len(points)), axes[box]] >= cuts[box])
         return box
 
-    def within_reach(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a box that holds it or is no further than its reach."""
-        turned, reach = _turn(points), reach + _ROUNDING_ERROR * np.abs(points).sum(axis=1)
-        point, box = np.arange(len(points)), np.zeros(len(points), int)
-        # For each pair, how far the point lies outside the box along each axis.
-        gaps = np.zeros_like(points)
-        for axes, cuts in self.levels:
-            offset = turned[point, axes[box]] - cuts[box]
-            near_half, far_half = 2 * box + (offset >= 0), 2 * box + (offset < 0)
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(point)), axes[box]] = offset
-            crosses = np.linalg.norm(far_gaps, axis=1) <= reach[point]
-            point, box = np.append(point, point[crosses]), np.append(near_half, far_half[crosses])
-            gaps = np.vstack([gaps, far_gaps[crosses]])
-        return point, box
-
-
-def cut_into_boxes(points: np.ndarray, least: int) -> tuple[Boxes, np.ndarray]:
-    """Boxes of at least ``least`` points, and each box's point indexes, padded with -1."""
+
+class Outline(NamedTuple):
+    """For some boxes, the corners that enclose their points, and their smallest ids in order.
+
+    Ids are given as their places among all ids, and as infinity where a box has no more.
+    """
+
+    lows: np.ndarray
+    highs: np.ndarray
+    ids: np.ndarray
+
+    def with_parents(self) -> list["Outline"]:
+        """The outlines of all levels of a complete tree with these leaves, from the root down."""
+        if len(self.ids) == 1:
+            return [self]
+        count = self.ids.shape[1]
+        parents = Outline(
+            np.minimum(self.lows[::2], self.lows[1::2]),
+            np.maximum(self.highs[::2], self.highs[1::2]),
+            np.sort(self.ids.reshape(-1, 2 * count))[:, :count],
+        )
+        return [*parents.with_parents(), self]
+
+
+def cut_into_boxes(points: np.ndarray, depth: int) -> tuple[Boxes, np.ndarray]:
+    """``2 ** depth`` boxes, at most one per point, and their point indexes, padded with -1."""
     turned, count = _turn(points), len(points)
     levels, order, bounds = [], np.arange(count), np.array([0, count])
-    while count >= least * (halves := 2 ** (len(levels) + 1)):
+    for halves in 2 ** np.arange(1, depth + 1):
         placed, starts = turned[order], bounds[:-1]
         widths = np.maximum.reduceat(placed, starts) - np.minimum.reduceat(placed, starts)
         axes, box = widths.argmax(axis=1), np.repeat(np.arange(len(starts)), np.diff(bounds))
@@ -61,6 +71,31 @@ def cut_into_boxes(points: np.ndarray, least: int) -> tuple[Boxes, np.ndarray]:
     return Boxes(levels), np.where(slots < bounds[1:, None], order.take(slots, mode="clip"), -1)
 
 
+def worth_visiting(
+    levels: list[Outline], queries: np.ndarray, limits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query with the leaves that may hold one of its neighbours, and their least distances.
+
+    No neighbour is further than the query's limit, nor ranks behind the farthest corner and last
+    listed id of any box. So among a crowd of equally near points, only the few boxes with the
+    smallest ids are visited.
+    """
+    worst = _ranks(limits, np.inf)
+    query, box = np.arange(len(queries)), np.zeros(len(queries), int)
+    for depth, (lows, highs, ids) in enumerate(levels):
+        if depth:
+            query, box = np.repeat(query, 2), (2 * box[:, None] + [0, 1]).ravel()
+        below, above = lows[box] - queries[query], queries[query] - highs[box]
+        best = _ranks(_lengths(np.maximum(np.maximum(below, above), 0)), ids[box, 0])
+        farthest = np.where(np.isinf(ids[box, -1]), np.inf, _lengths(np.minimum(below, above)))
+        assured = _ranks(farthest, ids[box, -1])
+        tighter = assured < worst[query]
+        np.minimum.at(worst, query[tighter], assured[tighter])
+        kept = (best <= worst[query]) & np.isfinite(best)
+        query, box, best = query[kept], box[kept], best[kept]
+    return query, box, best.real
+
+
 def nearest(
     queries: np.ndarray, limits: np.ndarray, points: np.ndarray, ids: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -68,23 +103,27 @@ def nearest(
 
     Places that stay unfilled have an infinite distance.
     """
-    leaves, members = cut_into_boxes(points, max(_LEAF_POINTS, count))
-    contents = np.where(members[..., None] >= 0, points[members], np.nan)
     found, distances = np.zeros((len(queries), count), int), np.full((len(queries), count), np.inf)
+    if not len(points):
+        return found, distances
+    leaves, members = cut_into_boxes(points, (len(points) // max(_LEAF_POINTS, count) // 2).bit_length())
+    contents = np.where(members[..., None] >= 0, points[members], np.nan)
+    places = np.where(members >= 0, np.argsort(np.argsort(ids))[members], np.inf)
+    firsts = np.sort(np.pad(places, [(0, 0), (0, count)], constant_values=np.inf))[:, :count]
+    levels = Outline(np.nanmin(contents, axis=1), np.nanmax(contents, axis=1), firsts).with_parents()
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         block = slice(first, first + _QUERIES_AT_ONCE)
         asking, limit = queries[block], limits[block]
         if len(points) >= count:
-            at_home = _distances(asking, contents[leaves.home(asking)])
+            at_home = _lengths(contents[leaves.home(asking)] - asking[:, None])
             limit = np.minimum(limit, np.sort(at_home)[:, count - 1])
 
-        reach = with_ties(limit)
-        query, leaf = leaves.within_reach(asking, reach)
-        apart = _distances(asking[query], contents[leaf])
-        pair, slot = np.nonzero(apart <= reach[query, None])
+        query, leaf, _ = worth_visiting(levels, asking, limit)
+        apart = _lengths(contents[leaf] - asking[query, None])
+        pair, slot = np.nonzero(rounded(apart) <= rounded(limit)[query, None])
         query, point, apart = query[pair], members[leaf[pair], slot], apart[pair, slot]
 
-        order = np.lexsort((ids[point], apart.round(DISTANCE_DECIMALS), query))
+        order = np.lexsort((ids[point], rounded(apart), query))
         place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         kept, place = order[place < count], place[place < count]
         found[block][query[kept], place] = point[kept]
@@ -92,18 +131,28 @@ def nearest(
     return found, distances
 
 
-def with_ties(distance: np.ndarray) -> np.ndarray:
-    """A distance widened to take in every other that rounds to the same value."""
-    return distance * (1 + _ROUNDING_ERROR) + 10.0**-DISTANCE_DECIMALS
+def rounded(distances: np.ndarray) -> np.ndarray:
+    """Distances as they count for the order of neighbours."""
+    return distances.round(DISTANCE_DECIMALS)
 
 
-def _distances(queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    gaps = leaves - queries[:, None]
-    return np.sqrt(np.einsum("qpd,qpd->qp", gaps, gaps))
+def _ranks(distances: np.ndarray, ids: np.ndarray | float) -> np.ndarray:
+    ranks = rounded(distances).astype(complex)
+    ranks.imag = ids
+    return ranks
+
+
+def _lengths(gaps: np.ndarray) -> np.ndarray:
+    """Summed in a fixed order, so that longer gaps never give a shorter length."""
+    return np.sqrt(sum(gaps[..., axis] ** 2 for axis in range(gaps.shape[-1])))
 
 
 def _turn(points: np.ndarray) -> np.ndarray:
-    """A fixed rotation by angles that no data is likely to line up with."""
+    """A fixed rotation by angles that no data is likely to line up with.
+
+    The plain coordinates follow, scaled far down. They are cut only where the points differ so
+    little that the rotation rounds their differences away.
+    """
     size = points.shape[1]
     rotation = np.linalg.qr(np.cos(np.arange(1, size * size + 1) ** 2).reshape(size, size)).Q
-    return np.einsum("pd,de->pe", points, rotation)
+    return np.hstack([np.einsum("pd,de->pe", points.round(9), rotation), points * 2.0**-10])

@@ -1,10 +1,11 @@
 """Each customer's nearest other customers, without comparing all pairs.
 
 Customers with equal features are one *place*, which is searched for once. Space is cut into boxes
-of equally many places, and each box is searched by itself. The exact search first finds how far
-each place must look within its own box, and then sends it to every box within that reach.
+of equally many places, and each place is first searched for in its own box. Only if another box
+could hold a better neighbour is the place sent there as well.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,23 +14,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.boxes import DISTANCE_DECIMALS, Boxes, cut_into_boxes, nearest, with_ties
+from patronage.errors import ConfigurationError
+from patronage.functions.boxes import (
+    Boxes,
+    Outline,
+    cut_into_boxes,
+    nearest,
+    rounded,
+    worth_visiting,
+)
 from patronage.functions.randomness import uniform
 from patronage.functions.vectorized import apply_kernel, as_matrix, double_fields
 from patronage.models import DEFAULT_SEED
 from patronage.models.churn import FEATURES
 from patronage.operators.joins import salted_lookup
-from patronage.runtime import materialize, shuffle_tasks
+from patronage.runtime import materialize, share, shuffle_tasks
 
 NEIGHBORS = 5
 
-# A box holds about an eighth of the places, but stays within these bounds.
-_FEW_BOXES = 8
-_MIN_BOX_PLACES = 1_000
-_MAX_BOX_PLACES = 16_000
-# The cuts come from at least this many sampled places per box, and from at most a million in all.
-_SAMPLE_PER_BOX = 32
-_MAX_SAMPLE = 1_000_000
+# In an approximate search, at most this share of all neighbours is not among the nearest.
+MAX_MISSED_SHARE = 0.08
+
+# Every task holds the cuts and outlines of all boxes, which take 200 bytes for each.
+MAX_BOXES = 1 << 21
+
+# A box holds about a sixth of the places, but stays within these bounds.
+_FEW_BOXES = 6
+_MIN_BOX_PLACES = 2_000
+_MAX_BOX_PLACES = 32_000
+# The cuts come from this many sampled places per box, and one task makes at most so many levels.
+_SAMPLE_PER_BOX = 48
+_LEVELS_PER_TASK = 12
+_MAX_VISITORS = 200_000
 
 
 def nearest_neighbors(
@@ -41,15 +57,16 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Add ``neighbors``: an array of ``neighbor_id``, ``distance`` and features, nearest first.
 
-    Distance is Euclidean, and ties go to the smaller id. Unless ``exact``, a place is searched in
-    its own box only, which saves three shuffles and misses a few neighbours near the walls.
+    Distance is Euclidean, and ties go to the smaller id. Unless ``exact``, places stay in their
+    own box for as long as that can cost no more than ``MAX_MISSED_SHARE`` of the neighbours.
     """
     located = customers.withColumns({name: F.col(name).cast("double") for name in features})
     # One more than is asked for, since a customer is among the nearest to their own place.
     wanted = count + 1
     points = materialize(_first_of_each_place(located, features, wanted))
-    search = _BoxSearch(_cut_space(points, features, box_places), features, wanted)
-    places = search.everywhere(points) if exact and search.boxes.levels else search.at_home(points)
+    boxes = cut_space(points.where(F.col("copy") == 1), features, box_places)
+    search = _BoxSearch(features, wanted, 0 if exact else MAX_MISSED_SHARE)
+    places = _search_boxes(with_box(points, features, boxes), 2 ** len(boxes.levels), search)
 
     matched = salted_lookup(located, places, features, "customer_id")
     others = F.filter("neighbors", lambda neighbor: neighbor.neighbor_id != F.col("customer_id"))
@@ -62,6 +79,35 @@ def neighbor_pairs(customers: DataFrame) -> DataFrame:
     return pairs.selectExpr("customer_id", "pos + 1 AS position", "col.neighbor_id", "col.distance")
 
 
+def cut_space(places: DataFrame, features: Sequence[str], box_places: int | None = None) -> Boxes:
+    """Boxes of up to about ``box_places``. Boxes that are still larger are cut again, each by a task.
+
+    The samples decide only how the work is divided, not what an exact search finds.
+    """
+    total = places.count()
+    size = box_places or min(max(total // _FEW_BOXES, _MIN_BOX_PLACES), _MAX_BOX_PLACES)
+    depth, boxes = (max(total - 1, 0) // size).bit_length(), Boxes([])
+    if 2**depth > MAX_BOXES:
+        raise ConfigurationError(f"{total} places need boxes of more than {size}")
+    while more := min(depth - len(boxes.levels), _LEVELS_PER_TASK):
+        chance = _SAMPLE_PER_BOX * 2 ** (len(boxes.levels) + more) / total
+        sample = places.where(uniform("customer_id", DEFAULT_SEED, "boxes") < chance)
+        boxes = _cut_further(with_box(sample, features, boxes), features, boxes, more)
+    return boxes
+
+
+def with_box(points: DataFrame, features: Sequence[str], boxes: Boxes) -> DataFrame:
+    """Add the ``box`` that holds each row."""
+    if not boxes.levels:
+        return points.withColumn("box", F.lit(0).cast("bigint"))
+    shared = share(points.sparkSession, boxes)
+
+    def home(*columns: np.ndarray) -> np.ndarray:
+        return shared.value.home(np.column_stack(columns)).astype(float)
+
+    return points.withColumn("box", apply_kernel(home, features).cast("bigint"))
+
+
 def _first_of_each_place(located: DataFrame, features: Sequence[str], count: int) -> DataFrame:
     """Only the first customers of a place, by id, can be anyone's neighbours.
 
@@ -72,93 +118,137 @@ def _first_of_each_place(located: DataFrame, features: Sequence[str], count: int
     return numbered.where(F.col("copy") <= count)
 
 
-def _cut_space(points: DataFrame, features: Sequence[str], box_places: int | None) -> Boxes:
-    """The sample decides only how the work is divided, not what an exact search finds."""
-    places = points.where(F.col("copy") == 1)
-    total = places.count()
-    size = box_places or min(max(total // _FEW_BOXES, _MIN_BOX_PLACES), _MAX_BOX_PLACES)
-    if total < 2 * size:
-        return Boxes([])
-    share = min(1.5 * _SAMPLE_PER_BOX / size, _MAX_SAMPLE / total)
-    sample = places.where(uniform("customer_id", DEFAULT_SEED, "boxes") < share).select(*features)
-    in_order = np.unique(as_matrix(sample.toArrow(), features), axis=0)
-    return cut_into_boxes(in_order, _SAMPLE_PER_BOX)[0]
+def _cut_further(sample: DataFrame, features: Sequence[str], boxes: Boxes, depth: int) -> Boxes:
+    def cut(members: pa.Table) -> pa.Table:
+        points = np.unique(as_matrix(members, features), axis=0)
+        enough = np.repeat(points, math.ceil(2**depth / len(points)), axis=0)
+        axes, cuts = map(np.concatenate, zip(*cut_into_boxes(enough, depth)[0].levels))
+        return pa.table({"box": members["box"][:1], "axes": [axes], "cuts": [cuts]})
+
+    schema = "box bigint, axes array<bigint>, cuts array<double>"
+    axes = np.zeros((2 ** len(boxes.levels), 2**depth - 1), int)
+    cuts = np.full(axes.shape, np.inf)
+    for box, its_axes, its_cuts in sample.groupBy("box").applyInArrow(cut, schema).collect():
+        axes[box], cuts[box] = its_axes, its_cuts
+    levels = (slice(2**level - 1, 2 ** (level + 1) - 1) for level in range(depth))
+    return Boxes([*boxes.levels, *((axes[:, one].ravel(), cuts[:, one].ravel()) for one in levels)])
 
 
 @dataclass(frozen=True)
 class _BoxSearch:
-    """Gives each place its ``count`` nearest points as ``neighbors``.
+    """What a task does in one box to give places their ``count`` nearest points as ``neighbors``.
 
     The points of a box are its *residents*, and the places that are searched for in it *visitors*.
     """
 
-    boxes: Boxes
     features: Sequence[str]
     count: int
+    missed_share: float
 
-    def at_home(self, points: DataFrame) -> DataFrame:
-        def search(residents: pa.Table) -> pa.Table:
-            return self._neighbors(self._own_places(residents), residents)
-
-        return self._housed(points).applyInArrow(search, self._neighbors_schema())
-
-    def everywhere(self, points: DataFrame) -> DataFrame:
-        def plan(residents: pa.Table) -> pa.Table:
-            return self._visits(self._own_places(residents), residents)
-
-        def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            return self._neighbors(visitors, residents)
-
-        visit_schema = f"box bigint, {double_fields(['limit', *self.features])}"
-        visits = self._housed(points).applyInArrow(plan, visit_schema)
-        meetings = _by_box(visits).cogroup(self._housed(points))
-        per_box = meetings.applyInArrow(search, self._neighbors_schema())
-        # A place has one short list for each box that it visited, and most visit only their own.
-        merged = F.sort_array(F.flatten(F.collect_list("neighbors")))
-        places = per_box.groupBy(*self.features)
-        return places.agg(F.slice(merged, 1, self.count).alias("neighbors"))
-
-    def _housed(self, points: DataFrame) -> GroupedData:
-        def home(*columns: np.ndarray) -> np.ndarray:
-            return self.boxes.home(np.column_stack(columns)).astype(float)
-
-        return _by_box(points.withColumn("box", apply_kernel(home, self.features).cast("bigint")))
-
-    def _own_places(self, residents: pa.Table) -> pa.Table:
-        places = residents.filter(np.asarray(residents["copy"]) == 1)
-        return places.append_column("limit", pa.array(np.full(len(places), np.inf)))
-
-    def _nearest(self, visitors: pa.Table, residents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        places, limits = as_matrix(visitors, self.features), np.asarray(visitors["limit"])
-        points, ids = as_matrix(residents, self.features), np.asarray(residents["customer_id"])
-        return nearest(places, limits, points, ids, self.count)
-
-    def _visits(self, places: pa.Table, residents: pa.Table) -> pa.Table:
-        limits = self._nearest(places, residents)[1].max(axis=1)
-        place, box = self.boxes.within_reach(as_matrix(places, self.features), with_ties(limits))
-        locations = {name: places[name].take(place) for name in self.features}
-        return pa.table({"box": box, "limit": limits[place], **locations})
-
-    def _neighbors_schema(self) -> str:
+    @property
+    def schema(self) -> str:
         location = double_fields(self.features)
         neighbor = f"struct<rounded double, neighbor_id bigint, distance double, {location}>"
         return f"{location}, neighbors array<{neighbor}>"
 
-    def _neighbors(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        found, distances = self._nearest(visitors, residents)
+    def at_home(self, residents: pa.Table, outlines: list[Outline]) -> pa.Table:
+        places = residents.filter(np.asarray(residents["copy"]) == 1)
+        lists, distances = self._neighbors(places, np.full(len(places), np.inf), residents)
+        place, box = self._visits(places, distances, outlines)
+        visits = pa.ListArray.from_arrays(np.searchsorted(place, range(len(places) + 1)), box)
+        return lists.append_column("limit", [distances.max(axis=1)]).append_column("visits", visits)
+
+    def abroad(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        return self._neighbors(visitors, np.asarray(visitors["limit"]), residents)[0]
+
+    def _visits(
+        self, places: pa.Table, distances: np.ndarray, outlines: list[Outline]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which places of one box go to which other boxes.
+
+        A neighbour is in doubt if another box comes nearer. Places of a single customer stay at
+        home, the least doubtful first, for as long as their doubts fit into the box's allowance.
+        """
+        if not outlines:
+            return np.empty(0, int), np.empty(0, int)
+        points = as_matrix(places, self.features)
+        place, box, gap = worth_visiting(outlines, points, distances.max(axis=1))
+        wanted = box != places["box"][0].as_py()
+        if self.missed_share:
+            nearest_wall = np.full(len(places), np.inf)
+            np.minimum.at(nearest_wall, place[wanted], gap[wanted])
+            doubts = (rounded(distances) > nearest_wall[:, None]).sum(axis=1)
+            may_stay = (rounded(distances[:, 1]) > 0) & np.isfinite(distances[:, -1])
+            costs = np.where(may_stay | (doubts == 0), doubts, np.inf)
+            order = np.lexsort((np.asarray(places["customer_id"]), costs))
+            allowance = self.missed_share * (self.count - 1) * len(places)
+            wanted &= np.isin(place, order[np.cumsum(costs[order]) > allowance])
+        return place[wanted], box[wanted]
+
+    def _neighbors(
+        self, visitors: pa.Table, limits: np.ndarray, residents: pa.Table
+    ) -> tuple[pa.Table, np.ndarray]:
+        places, points = as_matrix(visitors, self.features), as_matrix(residents, self.features)
+        ids = np.asarray(residents["customer_id"])
+        found, distances = nearest(places, limits, points, ids, self.count)
         filled = np.isfinite(distances)
-        met = residents.take(found[filled])
         fields = {
-            "rounded": distances[filled].round(DISTANCE_DECIMALS),
-            "neighbor_id": np.asarray(met["customer_id"]),
+            "rounded": rounded(distances[filled]),
+            "neighbor_id": ids[found[filled]],
             "distance": distances[filled],
-            **{name: np.asarray(met[name]) for name in self.features},
+            **dict(zip(self.features, points[found[filled]].T.copy())),
         }
         neighbors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         lists = pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()), neighbors)
-        return visitors.select(self.features).append_column("neighbors", lists)
-
-
-def _by_box(rows: DataFrame) -> GroupedData:
+        return visitors.select(self.features).append_column("neighbors", lists), distances
+
+
+def _search_boxes(housed: DataFrame, box_count: int, search: _BoxSearch) -> DataFrame:
+    if box_count == 1:
+        return _at_home(housed, [], search).drop("limit", "visits")
+    housed, features = materialize(housed), search.features
+    outlines = _outline(housed, box_count, search).with_parents()
+    at_home = materialize(_at_home(housed, outlines, search))
+    visits = at_home.select(F.explode("visits").alias("box"), "limit", *features)
+    stays = F.size("visits") == 0
+    settled, others = (at_home.where(kind).drop("limit", "visits") for kind in (stays, ~stays))
+    found = others.union(_abroad(visits, housed, search)).groupBy(*features)
+    merged = F.sort_array(F.flatten(F.collect_list("neighbors")))
+    return settled.union(found.agg(F.slice(merged, 1, search.count)))
+
+
+def _outline(housed: DataFrame, box_count: int, search: _BoxSearch) -> Outline:
+    corners = (F.array(*map(extreme, search.features)) for extreme in (F.min, F.max))
+    firsts = F.slice(F.sort_array(F.collect_list("customer_id")), 1, search.count)
+    described = housed.groupBy("box").agg(*corners, firsts).toArrow()
+    box, lows, highs, ids = (column.to_numpy() for column in described.columns)
+    empty = np.full((box_count, len(search.features)), np.inf)
+    outline = Outline(empty, -empty, np.full((box_count, search.count), np.inf))
+    outline.lows[box], outline.highs[box] = np.stack(lows), np.stack(highs)
+    row, slot = np.nonzero(np.arange(search.count) < np.array(list(map(len, ids)))[:, None])
+    outline.ids[box[row], slot] = np.argsort(np.argsort(np.concatenate(ids)))
+    return outline
+
+
+def _at_home(housed: DataFrame, outlines: list[Outline], search: _BoxSearch) -> DataFrame:
+    shared = share(housed.sparkSession, outlines)
+    schema = f"{search.schema}, limit double, visits array<bigint>"
+    boxes = _grouped(housed, "box")
+    return boxes.applyInArrow(lambda residents: search.at_home(residents, shared.value), schema)
+
+
+def _abroad(visits: DataFrame, housed: DataFrame, search: _BoxSearch) -> DataFrame:
+    """A box with very many visitors receives them in several shifts, each a task of its own."""
+    needed = F.ceil(F.count("*") / _MAX_VISITORS).alias("shifts")
+    shifts = F.broadcast(visits.groupBy("box").agg(needed))
+    own_shift = F.pmod(F.xxhash64(*search.features), "shifts")
+    every_shift = F.explode(F.sequence(F.lit(0), F.col("shifts") - 1))
+    visitors = visits.join(shifts, "box").select(*visits.columns, own_shift.alias("shift"))
+    hosts = housed.join(shifts, "box").select(*housed.columns, every_shift.alias("shift"))
+    meetings = _grouped(visitors, "box", "shift").cogroup(_grouped(hosts, "box", "shift"))
+    return meetings.applyInArrow(lambda one, other: search.abroad(one, other), search.schema)
+
+
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
     """A box is few bytes but much work, so Spark is kept from merging the boxes into one task."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession), "box").groupBy("box")
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys).groupBy(*keys)

@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from patronage.errors import InsufficientDataError
+from patronage.functions import boxes
 from patronage.functions.boxes import nearest
+from patronage.functions.literals import small_table
 from patronage.models.churn import FEATURES
-from patronage.operators import oversampling
+from patronage.operators import neighbors, oversampling
 from patronage.operators.neighbors import nearest_neighbors, neighbor_pairs
 from patronage.operators.sampling import deal
 from patronage.plans import training
@@ -37,10 +39,13 @@ def awkward_points(size):
     return chance.permutation(np.vstack(parts))
 
 
-def search(spark, points, **options):
+def located(spark, points):
     rows = [(number, *point) for number, point in enumerate(points.tolist())]
-    customers = spark.createDataFrame(rows, FEATURES_SCHEMA)
-    return neighbor_pairs(nearest_neighbors(customers, **options))
+    return small_table(spark, rows, FEATURES_SCHEMA)
+
+
+def search(spark, points, **options):
+    return neighbor_pairs(nearest_neighbors(located(spark, points), **options))
 
 
 @pytest.mark.parametrize("sizes", [(0, 1), (3, 3), (6, 13), (1204, 777)])
@@ -91,9 +96,40 @@ def test_exact_neighbours_do_not_depend_on_the_boxes(spark, many_tasks, rows, bo
     assert_same_rows(search(spark, points, box_places=box_places), expected)
 
 
-def test_approximate_neighbours_are_mostly_the_nearest(spark):
-    points = np.random.default_rng(0).random((9000, 3))
-    fifth = np.array([np.partition(np.linalg.norm(points - one, axis=1), 5)[5] for one in points])
+@pytest.mark.parametrize("spread", [[0, 0, 1e-30], [0, 0, 3e-6], [2e-6, 2e-6, 2e-6]])
+def test_a_crowd_of_near_equal_places_takes_linear_work(monkeypatch, spread):
+    measured, lengths = [], boxes._lengths
+    monkeypatch.setattr(boxes, "_lengths", lambda gaps: measured.append(gaps.size) or lengths(gaps))
+
+    def work_per_search(size):
+        points = [1, 9.95, 0] + np.random.default_rng(0).random((size, 3)) * spread
+        measured.clear()
+        nearest(points[:300], np.full(300, np.inf), points, np.arange(size), 6)
+        return sum(measured)
+
+    assert work_per_search(128_000) < 2.5 * work_per_search(16_000)
+
+
+def test_a_crowd_that_spans_many_boxes_gets_its_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_MAX_VISITORS", 10_000)
+    points = [1, 9.95, 0] + np.random.default_rng(0).random((50_000, 1)) * [0, 0, 1e-7]
+    found = search(spark, points).where("customer_id > 4").groupBy("position", "neighbor_id")
+    assert sorted(found.count().collect()) == [(n + 1, n, 49_995) for n in range(5)]
+
+
+def test_boxes_are_cut_again_until_none_is_too_large(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_LEVELS_PER_TASK", 3)
+    places = located(spark, np.unique(awkward_points(3000), axis=0))
+    housed = neighbors.with_box(places, FEATURES, neighbors.cut_space(places, FEATURES, 250))
+    assert max(size for _, size in housed.groupBy("box").count().collect()) <= 300
+
+
+@pytest.mark.parametrize("size", [2_001, 5_700, 20_000])
+def test_approximate_neighbours_are_mostly_the_nearest(spark, size):
+    points = np.random.default_rng(0).random((size, 3))
+    norms = (points**2).sum(axis=1)
+    blocks = np.array_split(points, size // 50)
+    fifth = np.sqrt(norms + np.hstack([np.partition(norms - 2 * some @ points.T, 5)[:, 5].copy() for some in blocks]))
 
     own, _, other, distance = search(spark, points, exact=False).toPandas().to_dict("list").values()
 
