@@ -5,6 +5,8 @@ Here the history is cut off 90 days early, so nothing that is predicted was know
 """
 
 from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,40 +15,49 @@ from patronage.functions.forecasts import FORECAST_DAYS
 from patronage.functions.times import utc_date
 from patronage.models.lifetime import LifetimeModels
 from patronage.models.segments import Center
+from patronage.operators import segments
 from patronage.operators.customers import customer_profiles, daily_purchases
 from patronage.operators.lifetime import with_expected_purchases, with_lifetime_value
-from patronage.operators.segments import segmented
 from patronage.runtime import concurrently, materialize
 
-# Customers with this many repeat purchases or more are reported together.
-BUSIEST_GROUP = 7
 # The earlier segment of a customer who had not yet bought.
 NEW_CUSTOMER = "New"
 
 
-def split_history(lines: DataFrame, days: int = FORECAST_DAYS) -> tuple[DataFrame, DataFrame]:
-    """The lines before the last ``days`` calendar days of a stored history, and those in them."""
-    day = utc_date("invoice_date")
-    last_day = lines.select(F.max(day)).first()[0]
-    recent = F.datediff(F.lit(last_day), day) < days
-    return lines.where(~recent), lines.where(recent)
+class SplitHistory(NamedTuple):
+    """The lines up to a cut-off, which is the last instant of a day, and those after it."""
 
+    earlier: DataFrame
+    later: DataFrame
+    cut_off: datetime
 
-def profiles_with_outcomes(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The profiles by the earlier lines, with each customer's purchases and spend in the later."""
-    purchases = daily_purchases(later).groupBy("customer_id")
+    def profiles(self) -> DataFrame:
+        """The customers as they stood at the cut-off, even if nobody bought on that day."""
+        return customer_profiles(self.earlier, as_of=self.cut_off)
+
+
+def split_history(lines: DataFrame, days: int = FORECAST_DAYS) -> SplitHistory:
+    """Cut the last ``days`` calendar days off a stored history."""
+    last_day = lines.select(F.max(utc_date("invoice_date"))).first()[0] or date.today()
+    cut_off = datetime.combine(last_day - timedelta(days), time.max, UTC)
+    recent = F.col("invoice_date") > cut_off
+    return SplitHistory(lines.where(~recent), lines.where(recent), cut_off)
+
+
+def profiles_with_outcomes(history: SplitHistory) -> DataFrame:
+    """The profiles at the cut-off, with each customer's purchases and spend after it."""
+    purchases = daily_purchases(history.later).groupBy("customer_id")
     outcomes = purchases.agg(
         F.count("*").alias("later_purchases"), F.sum("day_value").alias("later_spend")
     )
-    joined = customer_profiles(earlier).join(outcomes, "customer_id", "left")
+    joined = history.profiles().join(outcomes, "customer_id", "left")
     return materialize(joined.fillna(0, ["later_purchases", "later_spend"]))
 
 
 def forecast_accuracy(customers: DataFrame, models: LifetimeModels) -> DataFrame:
     """Predicted beside actual purchases and revenue, by the number of earlier repeat purchases."""
     forecast = with_lifetime_value(with_expected_purchases(customers, models.purchase), models)
-    group = F.least("repeat_count", F.lit(BUSIEST_GROUP)).alias("repeat_group")
-    return forecast.groupBy(group).agg(
+    return forecast.groupBy("repeat_count").agg(
         F.count("*").alias("customers"),
         F.sum("predicted_purchases").alias("predicted_purchases"),
         F.sum("later_purchases").alias("actual_purchases"),
@@ -64,13 +75,20 @@ def action_outcomes(advised: DataFrame) -> DataFrame:
     )
 
 
-def segment_moves(earlier: DataFrame, lines: DataFrame, centers: Sequence[Center]) -> DataFrame:
-    """How many customers were in one segment by the earlier lines, and are in another by all."""
-    then, now = concurrently(
-        lines.sparkSession,
-        lambda: segmented(customer_profiles(earlier), centers),
-        lambda: segmented(customer_profiles(lines), centers),
+def segment_moves(history: SplitHistory, centers: Sequence[Center]) -> DataFrame:
+    """How many customers were in one segment at the cut-off, and are in another now.
+
+    A cluster has the same name on both dates: the one that its present members earn it.
+    """
+    profiles = concurrently(
+        history.earlier.sparkSession,
+        history.profiles,
+        lambda: customer_profiles(history.earlier.union(history.later)),
     )
+    then, now = (segments.with_nearest_center(customers, centers) for customers in profiles)
+    names = dict.fromkeys((center.cluster_id for center in centers), segments.UNCLASSIFIED)
+    names |= segments.segment_names(segments.label_clusters(now))
+    then, now = segments.with_segment(then, names), segments.with_segment(now, names)
     before = then.select("customer_id", F.col("segment").alias("earlier_segment"))
     both = now.join(before, "customer_id", "left").fillna({"earlier_segment": NEW_CUSTOMER})
     return both.groupBy("earlier_segment", "segment").agg(F.count("*").alias("customers"))

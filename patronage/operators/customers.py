@@ -4,6 +4,8 @@ Every figure is built from partial aggregates, so an account that holds much of
 its last task as a handful of rows.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,16 +46,19 @@ def churn_rate(customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_profiles(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+def customer_profiles(
+    lines: DataFrame, churn_days: int = CHURN_DAYS, as_of: datetime | None = None
+) -> DataFrame:
     """All that the models know of a customer, from a single pass over the lines.
 
     That is ``recency``, ``frequency`` and ``monetary``, the churn label, and the repeat-purchase
     summary: the number of purchase days after the first (``repeat_count``), the days from the first
     to the last (``repeat_recency``) and to the end of the history (``age_days``), and the mean
-    spend on those later days (``mean_value``). The result is stored, so it is cheap to read again.
+    spend on those later days (``mean_value``). The history ends at ``as_of``, by default with its
+    latest line. The result is stored, so it is cheap to read again.
     """
     totals = materialize(_totals(lines))
-    latest = _latest_purchase(totals)
+    latest = F.lit(as_of) if as_of else _latest_purchase(totals)
     later_spend = (F.col("spend") - F.col("first_spend")).cast("double")
     summary = {
         "monetary": F.col("spend").cast("double"),

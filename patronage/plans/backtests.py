@@ -25,10 +25,9 @@ def action_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers have moved from each segment to each other in the last 90 days."""
     centers, orders = stored_centers(spark, data_dir), materialize(inputs.orders(spark, data_dir))
-    earlier, _ = backtests.split_history(orders)
-    return backtests.segment_moves(earlier, orders, centers)
+    return backtests.segment_moves(backtests.split_history(orders), centers)
 
 
 def _earlier_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = materialize(inputs.orders(spark, data_dir))
-    return backtests.profiles_with_outcomes(*backtests.split_history(orders))
+    return backtests.profiles_with_outcomes(backtests.split_history(orders))

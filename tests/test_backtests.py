@@ -1,15 +1,18 @@
 """Backtests against the ordinary jobs' statements, run on a history that was cut by hand."""
 
-from collections import Counter
 from datetime import timedelta
 
 import pandas as pd
 import pytest
 
+from patronage.models.segments import Center
+from patronage.operators.backtests import segment_moves, split_history
+from patronage.operators.cleaning import clean_orders
 from patronage.plans import backtests
 from patronage.plans.lifetime import build_lifetime_value
 from patronage.sources.tables import INVOICE_LINES, SCORE_REQUESTS
-from tests.support import assert_same_rows, stated
+from tests.samples import line
+from tests.support import assert_same_rows, frame, stated
 
 
 @pytest.fixture(scope="module")
@@ -21,8 +24,9 @@ def purchases(odd_dir):
 @pytest.fixture(scope="module")
 def earlier_dir(odd_dir, purchases, make_data_dir):
     last_day = purchases[~purchases.later].purchase_day.max()
-    valid = (line for line in stated("judged_lines", odd_dir) if line["reason"] is None)
-    earlier = [line for line in valid if line["invoice_time"].date() <= last_day]
+    valid = (sale for sale in stated("judged_lines", odd_dir) if sale["reason"] is None)
+    earlier = [sale for sale in valid if sale["invoice_time"].date() <= last_day]
+    assert last_day == purchases.purchase_day.max() - timedelta(days=90)
     return make_data_dir({INVOICE_LINES: earlier, SCORE_REQUESTS: []})
 
 
@@ -33,7 +37,7 @@ def with_outcomes(customers, purchases):
 
 def test_forecasts_do_not_know_the_days_that_judge_them(spark, odd_dir, earlier_dir, purchases):
     customers = with_outcomes(build_lifetime_value(spark, earlier_dir).toPandas(), purchases)
-    groups = customers.groupby(customers.repeat_count.clip(upper=7).rename("repeat_group"))
+    groups = customers.groupby("repeat_count")
     expected = groups.agg(
         customers=("customer_id", "size"),
         predicted_purchases=("predicted_purchases", "sum"),
@@ -41,8 +45,9 @@ def test_forecasts_do_not_know_the_days_that_judge_them(spark, odd_dir, earlier_
         predicted_revenue=("predicted_ltv", "sum"),
         actual_revenue=("sum", "sum"),
     )
-    result = backtests.forecast_backtest(spark, odd_dir).toPandas().set_index("repeat_group")
+    result = backtests.forecast_backtest(spark, odd_dir).toPandas().set_index("repeat_count")
     pd.testing.assert_frame_equal(result.sort_index(), expected, check_dtype=False)
+    assert result.index.max() > 7
 
 
 def test_earlier_actions_are_set_beside_what_followed(spark, odd_dir, earlier_dir, purchases):
@@ -57,11 +62,26 @@ def test_earlier_actions_are_set_beside_what_followed(spark, odd_dir, earlier_di
     assert_same_rows(backtests.action_backtest(spark, odd_dir), expected.to_dict("records"))
 
 
-def test_every_customer_moves_from_one_segment_to_one(spark, odd_dir, earlier_dir):
-    then, now = (
-        {row["customer_id"]: row["segment"] for row in stated("rescore_decision_matrix", folder)}
-        for folder in (earlier_dir, odd_dir)
-    )
-    migration = backtests.segment_migration(spark, odd_dir).collect()
-    moves = {(row.earlier_segment, row.segment): row.customers for row in migration}
-    assert moves == Counter((then.get(customer, "New"), now[customer]) for customer in now)
+def history_of(spark, purchases):
+    lines = [
+        line(customer_id=customer, invoice=str(number), invoice_date=f"{day} 9:05")
+        for number, (customer, day) in enumerate(purchases)
+    ]
+    return split_history(clean_orders(frame(spark, INVOICE_LINES, lines)))
+
+
+def test_ages_run_to_the_cut_off_across_a_gap_in_sales(spark):
+    history = history_of(spark, [(1, "1/1/24"), (1, "2/1/24"), (1, "6/30/24")])
+    assert history.profiles().select("age_days", "idle_days", "repeat_count").first() == (91, 60, 1)
+
+
+def test_a_cluster_that_was_empty_does_not_make_others_move(spark):
+    centers = [Center(n, (0.0, orders, 0.0), (1e9, 1.0, 1e9)) for n, orders in enumerate([1, 2, 4])]
+    earlier = [(1, "1/1/24"), (2, "1/2/24"), (2, "1/3/24"), (3, "1/2/24"), (3, "1/3/24")]
+    later = [(3, "6/29/24"), (3, "6/30/24"), (4, "4/2/24")]
+    assert sorted(segment_moves(history_of(spark, earlier + later), centers).collect()) == [
+        ("At Risk", "At Risk", 1),
+        ("Loyal Customers", "Champions", 1),
+        ("Loyal Customers", "Loyal Customers", 1),
+        ("New", "At Risk", 1),
+    ]
