@@ -11,7 +11,7 @@ from patronage.functions.churn_scores import probability, tree_margin
 from patronage.models.churn import LABEL, TreeEnsemble
 from patronage.models.segments import MEASURES, Center
 from patronage.operators import rfm, segments
-from patronage.operators.quantiles import exact_median
+from patronage.operators.quantiles import exact_median, exact_quantiles
 from patronage.runtime import concurrently
 
 MATRIX_COLUMNS = (
@@ -68,15 +68,15 @@ def advise(valued: DataFrame, trees: TreeEnsemble) -> DataFrame:
 
 
 def find_yardsticks(valued: DataFrame, centers: Sequence[Center]) -> Yardsticks:
-    """Measure the customers as a whole; the three measurements run side by side."""
+    """Measure the customers as a whole. Tenths include the fifths and the median in one pass."""
     assigned = segments.with_nearest_center(valued, centers)
-    cuts, names, ltv_median = concurrently(
+    tenths, names = concurrently(
         valued.sparkSession,
-        lambda: rfm.exact_cuts(valued),
+        lambda: exact_quantiles(valued, [*MEASURES, "predicted_ltv"], 2 * rfm.STEPS),
         lambda: segments.segment_names(segments.label_clusters(assigned)),
-        lambda: exact_median(valued, "predicted_ltv"),
     )
-    return Yardsticks(cuts, centers, names, ltv_median)
+    cuts, values = rfm.cuts_from({name: tenths[name][::2] for name in MEASURES}), tenths["predicted_ltv"]
+    return Yardsticks(cuts, centers, names, float(values[rfm.STEPS].value) if values else None)
 
 
 def decision_matrix(valued: DataFrame, yardsticks: Yardsticks, trees: TreeEnsemble) -> DataFrame:
@@ -85,3 +85,17 @@ def decision_matrix(valued: DataFrame, yardsticks: Yardsticks, trees: TreeEnsemb
     assigned = segments.with_nearest_center(scored, yardsticks.centers)
     named = segments.with_segment(assigned, yardsticks.segment_names)
     return with_action(named, yardsticks.ltv_median).select(*MATRIX_COLUMNS)
+
+
+def action_changes(matrix: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each customer's value, risk and action beside those in an ``earlier`` matrix."""
+    now = matrix.select("customer_id", "segment", "predicted_ltv", "churn_probability", "action_code")
+    before = earlier.selectExpr(
+        "customer_id",
+        "predicted_ltv AS previous_ltv",
+        "churn_probability AS previous_probability",
+        "action_code AS previous_action_code",
+    )
+    differs = F.col("action_code") != F.col("previous_action_code")
+    change = F.when(differs.isNull(), "new").when(differs, "changed").otherwise("same")
+    return now.join(before, "customer_id", "left").withColumn("action_change", change)

@@ -1,7 +1,8 @@
 """Exact quantiles of any number of rows.
 
-Spark's own ``percentile`` gathers every distinct value in one task. Here all measures are sorted
-in one distributed pass, and only the rows next to the wanted positions are fetched.
+Spark's own ``percentile`` gathers every distinct value in one task. Here a sketch brackets each
+wanted position. The rows outside the brackets are merely counted, those inside are sorted in one
+distributed pass for all measures, and only the rows next to the positions are fetched.
 """
 
 import math
@@ -9,10 +10,11 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.ranks import ranked
+from patronage.runtime import concurrently
 
 # The approximate quantiles miss their rank by at most one part in this many.
 SKETCH_ACCURACY = 1000
@@ -37,17 +39,32 @@ def exact_quantiles(
 
     The measures must be finite. Their ties are ordered by ``key``, which spreads them over tasks.
     """
-    values = F.posexplode(F.array(*measures).cast("array<double>")).alias("measure", "value")
-    in_order, size = ranked(table.select(values, key), "measure", "value", key)
-    rows = size // len(measures)
+    rows, brackets = _brackets(table, measures, parts)
     if rows == 0:
         return {name: [] for name in measures}
+    placed = (_placed(number, name, brackets[number]) for number, name in enumerate(measures))
+    values = table.select(key, F.inline(F.array(*placed)))
+    (in_order, _), stretches = concurrently(
+        table.sparkSession,
+        lambda: ranked(values.where("inside").select("measure", "value", key), "measure", "value", key),
+        lambda: values.groupBy("measure", "zone", "inside").count().collect(),
+    )
+    stretches.sort(key=lambda stretch: (stretch.measure, stretch.zone, not stretch.inside))
+
+    def rank_inside(measure: int, place: int) -> int:
+        left, rank = measure * rows + place, 1
+        for _, _, inside, size in stretches:
+            rank, left = rank + inside * min(size, left), max(left - size, 0)
+        return rank
 
     positions = [Fraction(part * (rows - 1), parts) for part in range(parts + 1)]
     places = {side(position) for position in positions for side in (math.floor, math.ceil)}
-    placed = in_order.withColumn("place", (F.col("rank") - 1) % rows)
-    wanted = placed.where(F.col("place").isin(places)).collect()
-    found = {(measures[row.measure], row.place): row for row in wanted}
+    ranks = {
+        rank_inside(number, place): (name, place)
+        for number, name in enumerate(measures)
+        for place in places
+    }
+    found = {ranks[row.rank]: row for row in in_order.where(F.col("rank").isin(*ranks)).collect()}
 
     def quantile(name: str, position: Fraction) -> Quantile:
         below, above = found[name, math.floor(position)], found[name, math.ceil(position)]
@@ -66,3 +83,24 @@ def exact_median(table: DataFrame, measure: str, key: str = "customer_id") -> fl
 def approximate_median(table: DataFrame, measure: str) -> float | None:
     """A value near the middle, from one scan and a sketch of bounded size."""
     return table.select(F.approx_percentile(measure, 0.5, SKETCH_ACCURACY)).first()[0]
+
+
+def _brackets(table: DataFrame, measures: Sequence[str], parts: int) -> tuple[int, list[list[float]]]:
+    """The row count and, for each measure, a value safely below and one above each edge in turn."""
+    margin = 3 / SKETCH_ACCURACY
+    edges = (part / parts for part in range(parts + 1))
+    shares = [min(max(edge + side, 0.0), 1.0) for edge in edges for side in (-margin, margin)]
+    wanted = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
+    sketches = (F.approx_percentile(F.col(name).cast("double"), wanted, SKETCH_ACCURACY) for name in measures)
+    rows, *brackets = table.agg(F.count("*"), *sketches).first()
+    # With few rows the margin is less than the gap between two of them.
+    return rows, brackets if rows >= 2 * SKETCH_ACCURACY else [[-math.inf, math.inf]] * len(measures)
+
+
+def _placed(number: int, name: str, ends: Sequence[float]) -> Column:
+    """A value with its ``zone``, the brackets that begin at or below it, and whether one holds it."""
+    value = f"double({name})"
+    lows, highs = ([f"double('{end}')" for end in side] for side in (ends[::2], ends[1::2]))
+    zone = " + ".join(f"int({value} >= {low})" for low in lows)
+    inside = " OR ".join(f"({value} >= {low} AND {value} <= {high})" for low, high in zip(lows, highs))
+    return F.expr(f"struct({number} AS measure, {value} AS value, {zone} AS zone, {inside} AS inside)")

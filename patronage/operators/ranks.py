@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from patronage.functions.literals import array_literal
 from patronage.runtime import materialize
 
+# One task may number a group of up to this many rows.
+MAX_WINDOW_ROWS = 200_000
+
+# Groups are counted by their hash in this many bins, so that the counts have a fixed size.
+_GROUP_BINS = 1 << 14
+
 
 class Ranked(NamedTuple):
     """A table with a ``rank`` column that runs from 1 to ``size``."""
@@ -53,6 +59,28 @@ def with_running_total(
     return joined.select(*table.columns, (F.col("_total") + F.zeroifnull("_carried")).alias(name))
 
 
+def numbered_distinct(
+    table: DataFrame, name: str, groups: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The different rows of the ``groups`` and ``order`` columns, numbered from 1 in each group.
+
+    Ordinary groups take a single shuffle. Those that may be too large for a task go by ranges.
+    """
+    rows = table.select(*groups, *order)
+    its_bin = F.pmod(F.hash(*groups), F.lit(_GROUP_BINS))
+    sizes = rows.groupBy(its_bin.alias("bin")).count().where(F.col("count") > MAX_WINDOW_ROWS)
+    large = dict(sizes.collect())
+    usual = sum(large.values()) / _GROUP_BINS
+    crowded = [number for number, size in large.items() if size > 2 * usual]
+    ordinary = rows.where(~its_bin.isin(crowded)).repartition(*groups).distinct()
+    number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    numbered = ordinary.withColumn(name, number.cast("bigint"))
+    if not crowded:
+        return numbered
+    others = rows.where(its_bin.isin(crowded)).distinct()
+    return numbered.union(with_running_total(others, name, F.lit(1), groups, order))
+
+
 def top(table: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows by ``order``, with their ``position``."""
     return with_position(table.orderBy(*order).limit(count), *order)

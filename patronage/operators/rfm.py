@@ -6,7 +6,7 @@ rank, with ties ordered by customer id. Once the cuts are known, scoring needs n
 
 import bisect
 import itertools
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,12 @@ def with_frequency_rank(customers: DataFrame) -> DataFrame:
 
 def exact_cuts(customers: DataFrame, steps: int = STEPS, allow_repeats: bool = False) -> Cuts:
     """Cuts at the exact quantiles. Equal edges leave a score unused, so they are refused."""
-    edges = _edges(customers, steps)
+    return cuts_from(exact_quantiles(customers, MEASURES, steps), allow_repeats)
+
+
+def cuts_from(quantiles: Mapping[str, list[Quantile]], allow_repeats: bool = False) -> Cuts:
+    """The cuts of ``exact_cuts`` for quantiles that are known already."""
+    edges = _edges(quantiles)
     repeated = [name for name in edges if len({e.value for e in edges[name]}) < len(edges[name])]
     if repeated and not allow_repeats:
         raise RepeatedEdgeError(f"two score edges are equal for {', '.join(repeated)}")
@@ -79,7 +84,7 @@ def approximate_cuts(customers: DataFrame, steps: int = STEPS) -> Cuts:
 
 def quintile_edges(customers: DataFrame) -> DataFrame:
     """Each bin's two edges, its number of customers, and whether the edges are equal."""
-    edges = _edges(customers, STEPS)
+    edges = _edges(exact_quantiles(customers, MEASURES, STEPS))
     rows = [
         (measure, number, float(lower.value), float(upper.value), lower.value == upper.value)
         for measure in edges
@@ -95,8 +100,8 @@ def quintile_edges(customers: DataFrame) -> DataFrame:
     return counted.select("measure", "bin", "lower_edge", "upper_edge", members, "repeated_edge")
 
 
-def _edges(customers: DataFrame, steps: int) -> dict[str, list[Quantile]]:
-    recency, frequency, monetary = exact_quantiles(customers, MEASURES, steps).values()
+def _edges(quantiles: Mapping[str, list[Quantile]]) -> dict[str, list[Quantile]]:
+    recency, frequency, monetary = (quantiles[name] for name in MEASURES)
     ranks = [edge._replace(value=edge.position + 1) for edge in frequency]
     return {"recency": recency, "frequency_rank": ranks, "monetary": monetary}
 

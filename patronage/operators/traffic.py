@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.times import utc_date, window_start
-from patronage.operators.ranks import with_running_total
+from patronage.operators.ranks import numbered_distinct
 from patronage.operators.scoring import Scorer, answer_requests
 
 REQUESTS_PER_MINUTE = 10
@@ -21,10 +21,10 @@ _ARRIVAL = ("received_at", "request_id")
 def rate_limit(requests: DataFrame, limit: int = REQUESTS_PER_MINUTE) -> DataFrame:
     """Each request's ``position`` in its caller's clock minute, and whether it is ``allowed``.
 
-    A flood from one caller is what a rate limit is for, so a minute may span many tasks.
+    A request that was delivered again counts once. A flood from one caller is what a rate limit is
+    for, so a minute may span many tasks.
     """
-    arrivals = _with_minute(requests).select(*CALLER_MINUTE, *_ARRIVAL)
-    queued = with_running_total(arrivals, "position", F.lit(1), CALLER_MINUTE, _ARRIVAL)
+    queued = numbered_distinct(_with_minute(requests), "position", CALLER_MINUTE, _ARRIVAL)
     allowed = (F.col("position") <= limit).alias("allowed")
     return queued.select("request_id", *CALLER_MINUTE, "position", allowed)
 

@@ -62,7 +62,8 @@ def predict_without_ltv_models(
     folder = OutputFolder(spark, output_dir)
     build = folder.subfolder("build_without_ltv_models")
     model_store.save_trees(build, model_store.stored_trees(spark, data_dir))
-    values = inputs.valued_customers(spark, data_dir).select("customer_id", "predicted_ltv")
+    valued = inputs.valued_customers(spark, data_dir)
+    values = materialize(valued.select("customer_id", "predicted_ltv"))
     model_store.save_matrix(build, values, exact_median(values, "predicted_ltv"))
     return predict_batch(spark, data_dir, folder.root, build.root)
 
@@ -114,7 +115,7 @@ def fallback_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request is among the ten that its caller may send in a clock minute."""
-    return traffic.rate_limit(SCORE_REQUESTS.read_once(spark, data_dir))
+    return traffic.rate_limit(SCORE_REQUESTS.read(spark, data_dir))
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.operators import joins
+from patronage.operators import joins, quantiles, sums
 from patronage.operators.quantiles import approximate_median, exact_median, exact_quantiles
 from patronage.operators.ranks import ranked, with_running_total
 from tests.support import column
@@ -20,6 +20,27 @@ def largest_share(table):
     return max(sizes) / sum(sizes)
 
 
+def test_only_the_rows_near_the_edges_are_sorted(spark, monkeypatch):
+    sorted_rows = []
+    monkeypatch.setattr(
+        quantiles, "ranked", lambda *given: sorted_rows.append(given[0].count()) or ranked(*given)
+    )
+    table = spark.range(50_001).selectExpr("id AS customer_id", "-id AS down", "id % 3 AS tied")
+
+    assert exact_median(table, "down") == -25_000
+    assert sorted_rows[0] < 1_000
+    keys = [edge.last_key for edge in exact_quantiles(table, ["down", "tied"], 4)["tied"]]
+    assert keys == sorted(range(50_001), key=lambda key: key % 3)[::12_500]
+
+
+def test_the_vectors_of_many_tasks_are_summed_in_a_tree(spark, monkeypatch):
+    def count_and_total(batches):
+        return sum((np.array([len(batch), batch["id"].sum().as_py()]) for batch in batches), np.zeros(2))
+
+    monkeypatch.setattr(sums, "FAN_IN", 2)
+    assert sums.sum_over_tasks(spark.range(0, 200, 1, 7), count_and_total).tolist() == [200, 19_900]
+
+
 def test_ranks_run_through_all_tasks_even_if_most_rows_tie(spark):
     chance = random.Random(1)
     rows = [(key, chance.choice([0, 0, 0, chance.randrange(50)])) for key in range(2000)]
@@ -47,7 +68,7 @@ def test_running_totals_carry_a_crowded_group_across_tasks(spark, crowd):
     assert column(result, "total", by="id") == expected
 
 
-@pytest.mark.parametrize("size", [1, 2, 7, 1000])
+@pytest.mark.parametrize("size", [1, 2, 7, 1000, 2000, 30_001])
 def test_exact_quantiles_equal_numpy(spark, size):
     values = np.random.default_rng(size).lognormal(size=(size, 2)).round(1) * [1, -1]
     rows = [(key, *pair) for key, pair in enumerate(values.tolist())]

@@ -89,6 +89,10 @@ def test_answering_requests_shuffles_nothing_and_runs_each_model_once(spark, tin
     assert len(re.findall(r"ArrowEvalPython \(", plan)) == 2
 
 
+def test_the_rate_limit_shuffles_ordinary_traffic_once(spark, tiny_dir, plan_of):
+    assert len(re.findall(r"Exchange \(", plan_of(cli.JOBS["rate_limit"](spark, tiny_dir)))) == 1
+
+
 def test_the_command_line_saves_a_result(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     paths = ["--output-dir", str(tmp_path), "--result", str(tmp_path / "result")]
