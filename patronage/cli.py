@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from patronage.errors import PatronageError
+from patronage.functions.parsing import TIME_FORMS
+from patronage.operators.cleaning import DEFAULT_RULES, CleaningRules
 from patronage.plans import (
     backtests,
     churn,
@@ -22,6 +24,7 @@ from patronage.plans import (
     serving,
     training,
 )
+from patronage.runtime import CHECKPOINT_SETTING
 from patronage.session import build_session
 from patronage.sources.exports import CSV_DIALECT
 from patronage.streaming import sales, service
@@ -55,6 +58,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _ARGUMENTS = {
     "data_dir": {"help": "folder of the input tables"},
     "build_dir": {"help": "output folder of build_decision_matrix"},
+    "model_dir": {"help": "folder of the model tables or of a build, if not data_dir"},
+    "state_partitions": {"type": int, "help": "number of state stores, fixed by the first run"},
     "output_dir": {"help": "folder for the tables that the job writes"},
     "from_csv": {"action": "store_true", "help": "data_dir holds CSV exports"},
     "customer_id": {"type": int},
@@ -63,6 +68,15 @@ _ARGUMENTS = {
     "total_orders": {"type": int},
     "total_spent": {"type": float},
 }
+# The options that make up a job's ``rules``.
+_RULES = {
+    "date_format": {"choices": list(TIME_FORMS), "help": "3/7/24 9:05 or 2024-03-07 09:05:00"},
+    "junk_codes": {
+        "type": lambda codes: tuple(codes.split(",")),
+        "help": "stock codes that are no products, joined by commas",
+    },
+    "gift_prefix": {"help": "how the stock codes of vouchers begin"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -73,8 +87,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger = logging.getLogger("patronage")
     logger.setLevel(logging.INFO)
+    if "date_format" in options:
+        options["rules"] = CleaningRules(**{name: options.pop(name) for name in _RULES})
+    spark = build_session(master)
+    if options.get("output_dir", "") is None and not spark.conf.get(CHECKPOINT_SETTING, None):
+        logger.warning("without --output-dir, the job's tables are removed when it ends")
     try:
-        result = job(build_session(master), **options)
+        result = job(spark, **options)
     except PatronageError as error:
         logger.error("%s", error)
         return 1
@@ -94,9 +113,16 @@ def _parser() -> argparse.ArgumentParser:
         for key, parameter in inspect.signature(job).parameters.items():
             if key in _ARGUMENTS:
                 required = parameter.default is parameter.empty
-                flag = key if required else f"--{key.replace('_', '-')}"
-                command.add_argument(flag, **_ARGUMENTS[key])
+                command.add_argument(key if required else _flag(key), **_ARGUMENTS[key])
+            elif key == "rules":
+                for rule, described in _RULES.items():
+                    default = getattr(DEFAULT_RULES, rule)
+                    command.add_argument(_flag(rule), default=default, **described)
         command.add_argument("--result", help="save the result to this new path")
         command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         command.add_argument("--master", help="Spark master, unless spark-submit has set one")
     return parser
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"

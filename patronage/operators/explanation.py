@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.churn_scores import EFFECTS, tree_effects
+from patronage.functions.churn_scores import EFFECTS, tree_effects, tree_margin
 from patronage.models.churn import FEATURES, TreeEnsemble
 from patronage.operators.ranks import with_position
 
@@ -20,3 +20,26 @@ def feature_importance(customers: DataFrame, trees: TreeEnsemble) -> DataFrame:
     means = with_effects(customers, trees).agg(*sizes)
     features = means.unpivot([], list(FEATURES), "feature", "importance").dropna()
     return with_position(features, F.desc("importance"), "feature")
+
+
+def importance_with_balance(customers: DataFrame, trees: TreeEnsemble) -> DataFrame:
+    """``feature_importance`` with the mean signed effects, which lead from base to mean margin."""
+    features = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.avg(F.abs(effect)).alias("importance"),
+            F.avg(effect).alias("mean_effect"),
+        )
+        for name, effect in zip(FEATURES, EFFECTS)
+    )
+    overall = {
+        "test_customers": F.count("*"),
+        "base_value": F.max("base_value"),
+        "mean_margin": F.avg("margin"),
+    }
+    explained = with_effects(customers.withColumn("margin", tree_margin(trees)), trees)
+    means = explained.agg(
+        F.array(*features).alias("features"), *(value.alias(name) for name, value in overall.items())
+    )
+    ranked = with_position(means.select(F.inline("features"), *overall), F.desc("importance"), "feature")
+    return ranked.select("feature", "importance", "mean_effect", "position", *overall)

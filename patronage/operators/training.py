@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.churn_scores import logistic_margin, probability, tree_margin
-from patronage.models.churn import LABEL, ChurnModels
+from patronage.models.churn import LABEL, ChurnModels, TreeEnsemble
 from patronage.operators.boosting import DEFAULT_BOOSTING, Boosting, fit_boosted_trees
 from patronage.operators.logistic import fit_logistic
 from patronage.operators.oversampling import balanced
@@ -18,6 +18,11 @@ def train_models(dealt: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> Chu
     return ChurnModels(*concurrently(dealt.sparkSession, *fits))
 
 
+def train_trees(dealt: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> TreeEnsemble:
+    """The trees of ``train_models`` alone."""
+    return fit_boosted_trees(materialize(balanced(training_rows(dealt), boosting.seed)), boosting)
+
+
 def training_rows(dealt: DataFrame) -> DataFrame:
     """The customers that models may learn from."""
     return dealt.where(F.col("split") == "train")

@@ -33,12 +33,12 @@ def value_by_segment_and_action(spark: SparkSession, data_dir: str) -> DataFrame
 def dashboard_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the matrix, then write the key figures, both charts and the retain list from it."""
     folder = OutputFolder(spark, output_dir)
-    return _publish(rescore_decision_matrix(spark, data_dir, folder.root), folder)
+    return _publish(rescore_decision_matrix(spark, data_dir, folder.root), folder.current())
 
 
 def publish_dashboard(spark: SparkSession, build_dir: str) -> DataFrame:
     """Write the key figures, both charts and the retain list of a saved build beside its matrix."""
-    build = OutputFolder(spark, build_dir)
+    build = OutputFolder(spark, build_dir).current()
     return _publish(load_matrix(build), build)
 
 

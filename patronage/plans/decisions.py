@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import decisions, segments
 from patronage.operators.boosting import DEFAULT_BOOSTING, Boosting
-from patronage.operators.cleaning import order_totals
+from patronage.operators.cleaning import DEFAULT_RULES, CleaningRules, order_totals, stored_form
 from patronage.operators.customers import churn_rate, customer_profiles
 from patronage.operators.lifetime import fit_models, with_lifetime_value
 from patronage.operators.logistic import cross_validate
@@ -15,8 +15,8 @@ from patronage.plans import ingest, inputs
 from patronage.plans.training import report_held_out
 from patronage.runtime import concurrently, materialize
 from patronage.sources import model_store
+from patronage.sources.model_store import ScoringModels
 from patronage.sources.outputs import OutputFolder
-from patronage.sources.tables import INVOICE_LINES
 
 
 def build_decision_matrix(
@@ -25,19 +25,20 @@ def build_decision_matrix(
     output_dir: str | None = None,
     from_csv: bool = False,
     boosting: Boosting = DEFAULT_BOOSTING,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The main job: clean the history, fit every model afresh, save models, reports and matrix.
 
-    It reads ``invoice_lines``, or with ``from_csv`` the exports in ``data_dir``. An earlier build
-    in ``output_dir`` stays fit to serve until training is done. Its matrix is then emptied first
-    and the new one written last, so a stop never leaves new models beside old customers.
+    It reads ``invoice_lines`` or stored lines, or with ``from_csv`` the exports in ``data_dir``.
+    All outputs go into a new version of ``output_dir``, which is published last. Until then, and if
+    the job stops, the earlier build stays in service as a whole.
     """
-    folder = OutputFolder(spark, output_dir)
+    folder = OutputFolder(spark, output_dir).new_version()
     if from_csv:
-        raw = ingest.read_transactions(spark, data_dir, folder.root, from_csv)
+        sales = stored_form(ingest.read_transactions(spark, data_dir, folder.root, from_csv), rules)
     else:
-        raw = INVOICE_LINES.read(spark, data_dir)
-    profiles = customer_profiles(order_totals(ingest.store_lines(raw, folder)))
+        sales = inputs.sales(spark, data_dir, rules)
+    profiles = customer_profiles(order_totals(ingest.store_lines(sales, folder)))
     fits = fit_models(profiles)
     dealt = deal(with_lifetime_value(profiles, fits.models))
     models, yardsticks, folds = concurrently(
@@ -48,9 +49,9 @@ def build_decision_matrix(
     )
     matrix = decisions.decision_matrix(dealt, yardsticks, models.trees)
 
-    model_store.withdraw_matrix(folder)
-    concurrently(
+    saved, *_ = concurrently(
         spark,
+        lambda: model_store.save_matrix(folder, matrix, yardsticks.ltv_median),
         lambda: model_store.save_fits(folder, fits),
         lambda: model_store.save_churn_models(folder, models),
         lambda: model_store.save_centers(folder, yardsticks.centers),
@@ -61,19 +62,39 @@ def build_decision_matrix(
             segments=segments.label_clusters(matrix),
         ),
     )
-    return model_store.save_matrix(folder, matrix, yardsticks.ltv_median)
+    folder.publish()
+    return saved
 
 
 def rescore_decision_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the matrix from today's history with the stored models, without any training."""
-    trees = model_store.stored_trees(spark, data_dir)
-    centers = model_store.stored_centers(spark, data_dir)
-    valued = materialize(inputs.valued_customers(spark, data_dir))
-    yardsticks = decisions.find_yardsticks(valued, centers)
-    matrix = decisions.decision_matrix(valued, yardsticks, trees)
-    return model_store.save_matrix(OutputFolder(spark, output_dir), matrix, yardsticks.ltv_median)
+    """Refresh the matrix from today's history with the stored models, without any training.
+
+    The lines come from ``data_dir``, and the models from ``model_dir`` if they lie elsewhere.
+    """
+    models = model_store.stored_models(spark, model_dir or data_dir)
+    return publish_matrix(inputs.orders(spark, data_dir), models, OutputFolder(spark, output_dir))
+
+
+def publish_matrix(orders: DataFrame, models: ScoringModels, folder: OutputFolder) -> DataFrame:
+    """Put the matrix of a history into service, as a new version of ``folder``."""
+    version = folder.new_version()
+    matrix = write_matrix(orders, models, version)
+    version.publish()
+    return matrix
+
+
+def write_matrix(orders: DataFrame, models: ScoringModels, version: OutputFolder) -> DataFrame:
+    """Save the matrix of a history together with the models that it is made with."""
+
+    def score() -> DataFrame:
+        valued = materialize(with_lifetime_value(customer_profiles(orders), models.lifetime))
+        yardsticks = decisions.find_yardsticks(valued, models.centers)
+        matrix = decisions.decision_matrix(valued, yardsticks, models.trees)
+        return model_store.save_matrix(version, matrix, yardsticks.ltv_median)
+
+    return concurrently(version.spark, score, lambda: model_store.save_models(version, models))[0]
 
 
 def action_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +114,7 @@ def action_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_matrix_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's action against an estimated median value, which spares sorting them."""
     trees = model_store.stored_trees(spark, data_dir)
-    valued = inputs.valued_customers(spark, data_dir)
+    valued = materialize(inputs.valued_customers(spark, data_dir))
     scored = decisions.with_churn_score(valued, trees)
     return decisions.with_action(scored, approximate_median(valued, "predicted_ltv")).selectExpr(
         "customer_id", "predicted_ltv", "churn_probability", "ltv_median AS ltv_cut", "action_code"

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import cleaning
+from patronage.functions.times import month_end
+from patronage.operators import cleaning, export_dates
+from patronage.operators.cleaning import DEFAULT_RULES, CleaningRules
 from patronage.sources import exports
-from patronage.sources.outputs import LINES, OutputFolder
+from patronage.sources.line_store import LINE_PARTITIONS, LINES
+from patronage.sources.outputs import OutputFolder
 from patronage.sources.tables import INVOICE_LINES
 
 CLEAN_LINES_CSV = "clean_lines_csv"
@@ -20,48 +23,89 @@ def read_transactions(
 
     The exports are the rows of ``export_files``, or with ``from_csv`` the files in ``data_dir``.
     """
-    records = exports.split_records(exports.read_exports(spark, data_dir, from_csv))
+    records = exports.read_records(spark, data_dir, from_csv)
     OutputFolder(spark, output_dir).replace(OVERLONG_RECORDS, exports.overlong_records(records))
     return exports.export_lines(records)
 
 
 def clean_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the clean lines of the history, quarantine the undated ones and report the count."""
-    return store_lines(INVOICE_LINES.read(spark, data_dir), OutputFolder(spark, output_dir))
+    sales = cleaning.stored_form(INVOICE_LINES.read(spark, data_dir), rules)
+    return store_lines(sales, OutputFolder(spark, output_dir))
 
 
 def load_and_clean_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_csv: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    from_csv: bool = False,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Clean and store the CSV exports, with a CSV copy for tools that read nothing else."""
     folder = OutputFolder(spark, output_dir)
-    lines = store_lines(read_transactions(spark, data_dir, folder.root, from_csv), folder)
-    return exports.replace_csv(lines, folder.path(CLEAN_LINES_CSV))
+    sales = cleaning.stored_form(read_transactions(spark, data_dir, folder.root, from_csv), rules)
+    return exports.replace_csv(store_lines(sales, folder), folder.path(CLEAN_LINES_CSV))
+
+
+def infer_export_date_formats(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    from_csv: bool = False,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Clean and store exports that each write dates in their own form, and report on every file."""
+    records = exports.read_records(spark, data_dir, from_csv)
+    files = exports.list_exports(spark, data_dir, from_csv)
+    return store_mixed_exports(files, records, OutputFolder(spark, output_dir), rules)
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(
+    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """How many raw lines are left after each rule of cleaning."""
-    return cleaning.cleaning_funnel(INVOICE_LINES.read(spark, data_dir))
+    return cleaning.cleaning_funnel(INVOICE_LINES.read(spark, data_dir), rules)
 
 
-def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
     """Quarantine every line that cleaning rejects, with the reason, for checking at its source."""
-    rejected = cleaning.rejected_lines(INVOICE_LINES.read(spark, data_dir))
+    rejected = cleaning.rejected_lines(INVOICE_LINES.read(spark, data_dir), rules)
     return OutputFolder(spark, output_dir).replace(REJECTED_LINES, rejected)
 
 
-def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_lines(
+    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """The lines that were exported more than once, and by how much they would inflate revenue."""
-    return cleaning.repeated_lines(INVOICE_LINES.read(spark, data_dir))
+    return cleaning.repeated_lines(INVOICE_LINES.read(spark, data_dir), rules)
 
 
-def store_lines(raw: DataFrame, folder: OutputFolder) -> DataFrame:
-    """Write and count the clean and the quarantined lines, and give the clean ones as stored."""
-    sales = cleaning.with_status(cleaning.distinct_sales(raw))
-    stored = folder.replace(LINES, sales, partition_by=["status"])
+def store_mixed_exports(
+    files: DataFrame, records: DataFrame, folder: OutputFolder, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Store the lines of the ``records``, and say what each of their ``files`` has brought."""
+    folder.replace(OVERLONG_RECORDS, exports.overlong_records(records))
+    lines = exports.export_lines(records, "record_number")
+    forms = export_dates.date_forms(lines)
+    clean = store_lines(export_dates.stored_form(lines, forms, rules), folder, "file_id")
+    return export_dates.file_report(files, forms, clean)
+
+
+def store_lines(sales: DataFrame, folder: OutputFolder, *more: str) -> DataFrame:
+    """Write sales by status and month and count them. Give the clean ones, with ``more`` columns."""
+    by_month = sales.withColumn("month_end", month_end("invoice_date"))
+    stored = folder.replace(LINES, by_month, LINE_PARTITIONS)
     clean = F.col("status") == "clean"
     counts = F.count_if(clean).alias("clean_lines"), F.count_if(~clean).alias("quarantined_lines")
     folder.report(cleaning=stored.agg(*counts))
-    return cleaning.without_quarantined(stored)
+    return cleaning.without_quarantined(stored, *more)

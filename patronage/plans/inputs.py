@@ -1,43 +1,50 @@
 """The tables that many jobs start from, derived from a data folder.
 
-The output folder of ``clean_transactions`` or of a build serves as a data folder too. Its lines are
+The output folder of a cleaning job, a merge or a build serves as a data folder too. Its lines are
 clean already, which spares every job the largest shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import cleaning, customers, decisions, lifetime
+from patronage.operators.cleaning import DEFAULT_RULES, CleaningRules
 from patronage.runtime import materialize
+from patronage.sources.line_store import stored_sales
 from patronage.sources.model_store import stored_lifetime_models, stored_trees
-from patronage.sources.outputs import LINES, as_build
-from patronage.sources.tables import INVOICE_LINES, STORED_LINE_SCHEMA
+from patronage.sources.tables import INVOICE_LINES
+
+
+def sales(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The distinct product sales as they are stored, those with unreadable dates included."""
+    stored = stored_sales(spark, data_dir)
+    return stored or cleaning.stored_form(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid, distinct, priced product sales."""
-    if build := as_build(spark, data_dir):
-        return cleaning.without_quarantined(build.read(LINES, STORED_LINE_SCHEMA))
+    if stored := stored_sales(spark, data_dir):
+        return cleaning.without_quarantined(stored)
     return cleaning.clean_lines(INVOICE_LINES.read(spark, data_dir))
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid product sales without any shuffle, and so perhaps with copies."""
-    if as_build(spark, data_dir):
-        return clean_lines(spark, data_dir)
+    if stored := stored_sales(spark, data_dir):
+        return cleaning.without_quarantined(stored)
     return cleaning.dated(cleaning.product_sales(INVOICE_LINES.read(spark, data_dir)))
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines summed per order."""
-    if as_build(spark, data_dir):
-        return cleaning.order_totals(clean_lines(spark, data_dir))
+    if stored := stored_sales(spark, data_dir):
+        return cleaning.order_totals(cleaning.without_quarantined(stored))
     return cleaning.clean_orders(INVOICE_LINES.read(spark, data_dir))
 
 
 def order_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who ordered when; enough, and cheapest, for every question that involves no money."""
-    if as_build(spark, data_dir):
-        return clean_lines(spark, data_dir).select(*cleaning.ORDER_FIELDS)
+    if stored := stored_sales(spark, data_dir):
+        return cleaning.without_quarantined(stored).select(*cleaning.ORDER_FIELDS)
     return cleaning.order_times(INVOICE_LINES.read(spark, data_dir))
 
 

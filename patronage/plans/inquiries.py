@@ -21,7 +21,7 @@ def check_health(spark: SparkSession, build_dir: str) -> DataFrame:
 
 def show_customer(spark: SparkSession, build_dir: str, customer_id: int) -> DataFrame:
     """A known customer's row of the matrix, with churn scored anew."""
-    build = OutputFolder(spark, build_dir)
+    build = OutputFolder(spark, build_dir).current()
     lookup = small_table(spark, [(0, None, customer_id)], LOOKUP_REQUESTS.schema)
     row = load_matrix(build).where(F.col("customer_id") == customer_id)
     return answer_lookups(lookup, row, load_trees(build)).drop("lookup_id")

@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.forecasts import TIMING_COLUMNS, expected_spend
+from patronage.functions.literals import small_table
+from patronage.functions.vectorized import double_fields
+from patronage.models.lifetime import PurchaseModel, SpendModel
 from patronage.operators import lifetime
-from patronage.operators.customers import SUMMARY_COLUMNS, daily_purchases
+from patronage.operators.customers import SUMMARY_COLUMNS, customer_profiles, daily_purchases
 from patronage.operators.exploration import LEADERS
 from patronage.operators.ranks import top
 from patronage.plans import inputs
+from patronage.plans.merging import open_store
+from patronage.runtime import concurrently
 from patronage.sources import model_store
 from patronage.sources.outputs import OutputFolder
+from patronage.sources.runs import Run, read_runs
+
+RUN_NAME = "BG-NBD and Gamma-Gamma LTV models"
 
 
 def build_lifetime_value(
@@ -24,6 +32,23 @@ def build_lifetime_value(
     return lifetime.with_lifetime_value(forecast, fits.models)
 
 
+def record_ltv_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge new exports, fit both models to all lines as a new run, and list all such runs.
+
+    If there is no run yet, the lines that are held before the merge get one first.
+    """
+    folder = OutputFolder(spark, output_dir)
+    store = open_store(folder, data_dir)
+    held = store.order_totals()
+    concurrently(
+        spark,
+        lambda: _record_run(folder, held) if _runs(folder).isEmpty() else None,
+        lambda: store.load_exports(data_dir),
+    )
+    _record_run(folder, store.order_totals())
+    return _runs_with_parameters(folder)
+
+
 def period_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One purchase per customer and day, with its value."""
     return daily_purchases(inputs.orders(spark, data_dir))
@@ -98,3 +123,51 @@ def top_ltv_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     model = model_store.stored_lifetime_models(spark, data_dir).purchase
     return lifetime.with_expected_purchases(repeat_summary(spark, data_dir), model)
+
+
+def _record_run(folder: OutputFolder, orders: DataFrame) -> None:
+    profiles, run = customer_profiles(orders), Run.begin(folder)
+    purchase, spend = fits = lifetime.fit_models(profiles)
+    model_store.save_fits(run.models, fits)
+    settings = {"purchase_penalty": purchase.penalty, "spend_penalty": spend.penalty}
+    facts = {
+        "model": "lifetime_value",
+        "features": list(SUMMARY_COLUMNS),
+        "model_path": run.models.root,
+        "customers": purchase.customers,
+        "returning_customers": spend.customers,
+        "purchase_objective": float(purchase.objective),
+        "spend_objective": float(spend.objective),
+    }
+    row = profiles.agg(
+        F.max("last_purchase_date").alias("observed_until"),
+        F.create_map(*(F.lit(str(part)) for pair in settings.items() for part in pair)).alias("settings"),
+        *(F.lit(value).alias(name) for name, value in facts.items()),
+    )
+    run.record(RUN_NAME, row)
+
+
+def _runs(folder: OutputFolder) -> DataFrame:
+    return read_runs(folder).where(F.col("run_name") == RUN_NAME)
+
+
+def _runs_with_parameters(folder: OutputFolder) -> DataFrame:
+    def load(run_id: str) -> tuple:
+        saved = Run(folder, run_id).models
+        return run_id, *model_store.load_purchase_model(saved), *model_store.load_spend_model(saved)
+
+    runs, names = _runs(folder), (*PurchaseModel._fields, *SpendModel._fields)
+    rows = [load(run.run_id) for run in runs.select("run_id").collect()]
+    parameters = small_table(folder.spark, rows, f"run_id string, {double_fields(names)}")
+    return runs.join(parameters, "run_id").selectExpr(
+        "run_number",
+        "run_name",
+        "double(settings.purchase_penalty) AS purchase_penalty",
+        "double(settings.spend_penalty) AS spend_penalty",
+        "observed_until",
+        "customers",
+        "returning_customers",
+        *names,
+        "purchase_objective",
+        "spend_objective",
+    )

@@ -6,17 +6,23 @@ from pyspark.sql import functions as F
 from patronage.functions.literals import small_table
 from patronage.functions.times import month_end
 from patronage.operators import cleaning
+from patronage.operators.cleaning import DEFAULT_RULES, CleaningRules
 from patronage.operators.customers import with_recency
+from patronage.operators.decisions import action_changes
 from patronage.operators.joins import narrowed, unseen
+from patronage.plans import inputs
+from patronage.plans.decisions import publish_matrix, write_matrix
 from patronage.plans.ingest import OVERLONG_RECORDS
-from patronage.runtime import materialize
-from patronage.sources import exports
+from patronage.runtime import concurrently, materialize
+from patronage.sources import exports, model_store
+from patronage.sources.csv_pieces import FILE_FIELDS, FILE_SCHEMA
+from patronage.sources.line_store import LOADS, MERGED_LINES, SALES_STORE, stored_sales
 from patronage.sources.outputs import BatchedTable, OutputFolder
-from patronage.sources.tables import INVOICE_LINES, LINE_FIELDS, STORED_LINE_SCHEMA
+from patronage.sources.tables import LINE_FIELDS
 
-LINES = BatchedTable(
-    "lines", f"{STORED_LINE_SCHEMA}, month_end date", partition_by=("status", "month_end")
-)
+CHANGED_ACTIONS = "changed_actions"
+
+MERGED_FILES = BatchedTable("files", FILE_SCHEMA)
 ORDERS = BatchedTable("orders", "customer_id bigint, invoice string")
 CUSTOMERS = BatchedTable(
     "customers",
@@ -24,7 +30,6 @@ CUSTOMERS = BatchedTable(
     " new_lines bigint, first_load bigint, last_load bigint",
     keys=("customer_id",),
 )
-LOADS = BatchedTable("loads", "new_lines bigint")
 
 # Lines are equal only if their dates were also written alike.
 _LINE_KEY = (*LINE_FIELDS, "date_text")
@@ -32,22 +37,66 @@ _ORDER_KEY = ("customer_id", "invoice")
 
 
 def merge_new_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_csv: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    from_csv: bool = False,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Merge new exports into the stored lines and customers, and say how each customer changed.
 
-    An empty store is first filled from ``invoice_lines``. With ``from_csv``, ``data_dir`` is a
-    folder of exports, which are merged into whatever the store holds.
+    An empty store starts from the clean lines in ``output_dir``, or else from the history in
+    ``data_dir``. With ``from_csv``, ``data_dir`` is a folder of exports. A file is merged only once.
+    """
+    store = open_store(OutputFolder(spark, output_dir), None if from_csv else data_dir, rules)
+    first_new_load = store.next_load
+    store.load_exports(data_dir, from_csv, rules)
+    return store.customers(first_new_load)
+
+
+def refresh_actions_from_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    from_csv: bool = False,
+    model_dir: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The recurring job: merge new exports, refresh the served matrix, and say whose action changed.
+
+    The exports are merged as by ``merge_new_exports``. The new matrix and the list of changes are
+    published together, so a run that stops leaves the earlier matrix in service.
     """
-    store = SalesStore(OutputFolder(spark, output_dir).subfolder("sales_store"))
-    if store.next_load == 0 and not from_csv:
-        store.load(INVOICE_LINES.read(spark, data_dir))
-    store.load_exports(exports.read_exports(spark, data_dir, from_csv))
-    return store.customers()
+    folder = OutputFolder(spark, output_dir)
+    models = model_store.stored_models(spark, model_dir or data_dir)
+    store = open_store(folder, None if from_csv else data_dir, rules)
+    served, held = next(folder.published(), None), store.order_totals()
+    earlier, _ = concurrently(
+        spark,
+        lambda: model_store.open_matrix(served).rows if served else publish_matrix(held, models, folder),
+        lambda: store.load_exports(data_dir, from_csv, rules),
+    )
+    version = folder.new_version()
+    changes = action_changes(write_matrix(store.order_totals(), models, version), earlier)
+    version.replace(CHANGED_ACTIONS, changes.where(F.col("action_change") != "same"))
+    version.publish()
+    return changes
+
+
+def open_store(
+    folder: OutputFolder, history_dir: str | None, rules: CleaningRules = DEFAULT_RULES
+) -> "SalesStore":
+    """The store in ``folder``; if empty, filled from the lines beside it or from ``history_dir``."""
+    spark, store = folder.spark, SalesStore(folder.subfolder(SALES_STORE))
+    if store.next_load == 0:
+        history = stored_sales(spark, folder.root) or (history_dir and inputs.sales(spark, history_dir, rules))
+        if history:
+            store.load(history)
+    return store
 
 
 class SalesStore:
-    """Lines by month, the orders that they make up, and each customer's totals.
+    """Lines by month, the orders that they make up, each customer's totals, and the merged files.
 
     The tables grow by numbered loads. A load writes only its own partition of each, and reads only
     earlier loads. It counts once it is entered in ``LOADS``; until then, the next run takes its
@@ -62,28 +111,37 @@ class SalesStore:
         """One of the tables as the finished loads left it."""
         return table.read(self.folder, before=self.next_load)
 
-    def load_exports(self, files: DataFrame) -> None:
-        """Add the lines of CSV exports, and quarantine their records with too many fields."""
-        records = exports.split_records(files)
-        overlong = exports.overlong_records(records)
-        self.folder.replace_batch(OVERLONG_RECORDS, overlong, self.next_load)
-        self.load(exports.export_lines(records))
-
-    def load(self, raw: DataFrame) -> None:
-        """Add the lines that are not yet held, and upsert the customers whom they belong to."""
-        lines = cleaning.without_quarantined(self._write(LINES, self._unseen_lines(raw)))
+    def order_totals(self) -> DataFrame:
+        """The clean lines that are held now, summed per order."""
+        return cleaning.order_totals(cleaning.without_quarantined(self.read(MERGED_LINES)))
+
+    def load_exports(
+        self, data_dir: str, from_csv: bool = False, rules: CleaningRules = DEFAULT_RULES
+    ) -> None:
+        """Add the exports that no earlier load took, and quarantine their overlong records."""
+        listed = exports.list_exports(self.folder.spark, data_dir, from_csv)
+        new = materialize(listed.join(self.read(MERGED_FILES), list(FILE_FIELDS), "left_anti"))
+        if new.isEmpty():
+            return
+        records = exports.read_records(self.folder.spark, data_dir, from_csv, only=new)
+        self.folder.replace_batch(OVERLONG_RECORDS, exports.overlong_records(records), self.next_load)
+        self.load(cleaning.stored_form(exports.export_lines(records), rules), new)
+
+    def load(self, sales: DataFrame, files: DataFrame | None = None) -> None:
+        """Add the distinct sales that are not yet held, upsert their customers, note their files."""
+        self._write(MERGED_FILES, files or small_table(self.folder.spark, [], FILE_SCHEMA))
+        lines = cleaning.without_quarantined(self._write(MERGED_LINES, self._unseen_lines(sales)))
         count = lines.count()
         held_orders = narrowed(self.read(ORDERS), lines, _ORDER_KEY, count)
         orders = lines.select(*_ORDER_KEY).dropna().distinct()
         orders = self._write(ORDERS, orders.join(held_orders, list(_ORDER_KEY), "left_anti"))
-        self._write(CUSTOMERS, self._updated_totals(lines, orders))
-        self._write(LOADS, small_table(raw.sparkSession, [(count,)], LOADS.schema))
+        self._write(CUSTOMERS, self._updated_totals(lines, orders, count))
+        self._write(LOADS, small_table(self.folder.spark, [(count,)], LOADS.schema))
         self.next_load += 1
 
-    def customers(self) -> DataFrame:
-        """Every customer's measures, and what the latest load changed about them."""
-        inserted = F.col("first_load") == self.next_load - 1
-        touched = F.col("last_load") == self.next_load - 1
+    def customers(self, load: int) -> DataFrame:
+        """Every customer's measures, and what ``load`` changed: the latest, or one that never came."""
+        inserted, touched = F.col("first_load") == load, F.col("last_load") == load
         change = F.when(inserted, "inserted").when(touched, "updated").otherwise("unchanged")
         return with_recency(materialize(self.read(CUSTOMERS))).select(
             "customer_id",
@@ -98,19 +156,18 @@ class SalesStore:
     def _write(self, table: BatchedTable, rows: DataFrame) -> DataFrame:
         return table.write(self.folder, rows, self.next_load)
 
-    def _unseen_lines(self, raw: DataFrame) -> DataFrame:
+    def _unseen_lines(self, sales: DataFrame) -> DataFrame:
         """A copy has the date of its original, so only the months of the new lines are searched."""
-        sales = cleaning.with_status(cleaning.distinct_sales(raw))
         lines = sales.withColumn("month_end", month_end("invoice_date"))
         if self.next_load == 0:
             return lines
         lines = materialize(lines)
         months = dict(lines.groupBy("month_end").count().collect())
         same_month = F.col("month_end").isin(list(months)) | F.isnull("month_end")
-        held = narrowed(self.read(LINES).where(same_month), lines, _LINE_KEY, sum(months.values()))
-        return unseen(lines, held, _LINE_KEY)
+        held = self.read(MERGED_LINES).where(same_month)
+        return unseen(lines, narrowed(held, lines, _LINE_KEY, sum(months.values())), _LINE_KEY)
 
-    def _updated_totals(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    def _updated_totals(self, lines: DataFrame, orders: DataFrame, count: int) -> DataFrame:
         this_load = F.lit(self.next_load).cast("bigint")
         sold = lines.groupBy("customer_id").agg(
             F.max("invoice_date").alias("latest"),
@@ -118,7 +175,7 @@ class SalesStore:
             F.count("*").alias("new_lines"),
         )
         ordered = orders.groupBy("customer_id").agg(F.count("*").alias("new_orders"))
-        earlier = self.read(CUSTOMERS).drop("new_lines")
+        earlier = narrowed(self.read(CUSTOMERS), lines, ["customer_id"], count).drop("new_lines")
         joined = sold.join(ordered, "customer_id", "left").join(earlier, "customer_id", "left")
         return joined.withColumns(
             {

@@ -1,7 +1,6 @@
 """Getting ready to serve, from the folder of a build or from a data folder's stored models."""
 
 import logging
-from collections.abc import Callable
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -16,59 +15,74 @@ from patronage.operators.quantiles import exact_median
 from patronage.operators.scoring import Scorer
 from patronage.plans import inputs
 from patronage.plans.decisions import rescore_decision_matrix
-from patronage.runtime import concurrently
+from patronage.runtime import concurrently, materialize
 from patronage.sources import model_store
+from patronage.sources.model_store import SavedMatrix
 from patronage.sources.outputs import OutputFolder
 
+KEPT_MEDIAN = "ltv_median"
+
 _HEALTH_SCHEMA = (
-    "status string, ready boolean, using_ltv_fallback boolean, load_errors array<string>"
+    "status string, models_loaded boolean, using_ltv_fallback boolean, failed_parts string,"
+    " load_errors string, customers bigint, ltv_median double"
 )
 
 logger = logging.getLogger(__name__)
 
 
 class Startup(NamedTuple):
-    """The outcome of loading a build. There is no scorer without the trees or the matrix."""
+    """The parts of a build that loaded, and for each of the others the reason why it did not."""
+
+    trees: TreeEnsemble | None
+    matrix: SavedMatrix | None
+    lifetime: LifetimeModels | None
+    errors: dict[str, str]
 
-    scorer: Scorer | None
-    using_ltv_fallback: bool
-    load_errors: list[str]
+    @property
+    def ready(self) -> bool:
+        """Whether requests can be answered, which takes the trees and a matrix with rows."""
+        return self.trees is not None and self.matrix is not None and self.matrix.customers > 0
 
     def health(self, spark: SparkSession) -> DataFrame:
         """One row that tells an operator whether requests can be answered, and how."""
-        ready = self.scorer is not None
-        row = ("ok" if ready else "degraded", ready, self.using_ltv_fallback, self.load_errors)
-        return small_table(spark, [row], _HEALTH_SCHEMA)
+        state = "ok" if self.ready else "degraded", self.ready, self.lifetime is None
+        reasons = "\n".join(f"{part}: {reason}" for part, reason in self.errors.items())
+        figures = (self.matrix.customers, self.matrix.ltv_median or 0.0) if self.matrix else (0, 0.0)
+        return small_table(spark, [(*state, ",".join(self.errors), reasons, *figures)], _HEALTH_SCHEMA)
 
     def require_scorer(self) -> Scorer:
         """The scorer, or else an error that says what could not be loaded."""
-        if self.scorer is None:
-            raise ArtifactError(f"cannot score: {'; '.join(self.load_errors)}")
-        return self.scorer
-
-
-def load_build(build: OutputFolder) -> Startup:
-    """Load whatever can be loaded of a saved build, and note each part that cannot."""
-    errors = []
-
-    def attempt(load: Callable[[OutputFolder], Any]) -> Any:
+        if not self.ready:
+            reasons = "; ".join(self.errors.values()) or "the decision matrix is empty"
+            raise ArtifactError(f"cannot score: {reasons}")
+        return Scorer(self.trees, self.matrix.ltv_median, self.lifetime)
+
+
+def load_build(folder: OutputFolder) -> Startup:
+    """Load whatever can be loaded of a folder's current build, and note each part that cannot.
+
+    The parts are the churn ``model``, the ``decision_matrix``, and the purchase and spend models,
+    which go by the initials of their fitters: ``bgf`` for BG/NBD and ``ggf`` for Gamma-Gamma.
+    """
+    build, errors = folder.current(), {}
+    loads = {
+        "model": model_store.load_trees,
+        "decision_matrix": _matrix_with_median,
+        "bgf": model_store.load_purchase_model,
+        "ggf": model_store.load_spend_model,
+    }
+
+    def attempt(part: str) -> Any:
         try:
-            return load(build)
+            return loads[part](build)
         except ArtifactError as error:
             logger.warning("%s", error)
-            errors.append(str(error))
+            errors[part] = str(error)
             return None
 
-    trees, median, purchase, spend = concurrently(
-        build.spark,
-        partial(attempt, model_store.load_trees),
-        partial(attempt, model_store.load_ltv_median),
-        partial(attempt, model_store.load_purchase_model),
-        partial(attempt, model_store.load_spend_model),
-    )
+    trees, matrix, purchase, spend = concurrently(build.spark, *(partial(attempt, part) for part in loads))
     lifetime = LifetimeModels(purchase, spend) if purchase and spend else None
-    scorer = None if trees is None or median is None else Scorer(trees, median, lifetime)
-    return Startup(scorer, lifetime is None, sorted(errors))
+    return Startup(trees, matrix, lifetime, {part: errors[part] for part in loads if part in errors})
 
 
 def start_scorer(folder: OutputFolder, data_dir: str, build_dir: str | None) -> Scorer:
@@ -85,12 +99,29 @@ def stored_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     trees = model_store.stored_trees(spark, data_dir)
     lifetime = model_store.stored_lifetime_models(spark, data_dir)
     valued = with_lifetime_value(inputs.profiles(spark, data_dir), lifetime)
-    median = exact_median(valued, "predicted_ltv")
+    values = materialize(valued.select("customer_id", "predicted_ltv"))
+    median = exact_median(values, "predicted_ltv")
     if median is None:
         raise ArtifactError(f"cannot score: {data_dir} has no customers to compare a value with")
     return Scorer(trees, median, lifetime)
 
 
+def resume_scorer(folder: OutputFolder, data_dir: str, build_dir: str | None) -> Scorer:
+    """Like ``start_scorer``, but a data folder's median is found once and then kept in ``folder``.
+
+    A restarted stream thus does not read the history again, and draws the same line as before.
+    """
+    if build_dir is not None:
+        return start_scorer(folder, data_dir, build_dir)
+    spark, schema = folder.spark, "ltv_median double"
+    if folder.holds(KEPT_MEDIAN) and (kept := folder.read(KEPT_MEDIAN, schema).first()):
+        lifetime = model_store.stored_lifetime_models(spark, data_dir)
+        return Scorer(model_store.stored_trees(spark, data_dir), kept.ltv_median, lifetime)
+    scorer = stored_scorer(spark, data_dir)
+    folder.replace_small(KEPT_MEDIAN, small_table(spark, [(scorer.ltv_median,)], schema))
+    return scorer
+
+
 def start_lookups(
     folder: OutputFolder, data_dir: str, build_dir: str | None
 ) -> tuple[DataFrame, TreeEnsemble]:
@@ -98,5 +129,21 @@ def start_lookups(
     if build_dir is None:
         matrix = rescore_decision_matrix(folder.spark, data_dir, folder.root)
         return matrix, model_store.stored_trees(folder.spark, data_dir)
-    build = OutputFolder(folder.spark, build_dir)
+    build = OutputFolder(folder.spark, build_dir).current()
     return model_store.load_matrix(build), model_store.load_trees(build)
+
+
+def resume_lookups(
+    folder: OutputFolder, data_dir: str, build_dir: str | None
+) -> tuple[DataFrame, TreeEnsemble]:
+    """Like ``start_lookups``, but a matrix that an earlier run left in ``folder`` stays in use."""
+    if build_dir is None and (build := next(folder.published(), None)):
+        return model_store.open_matrix(build).rows, model_store.load_trees(build)
+    return start_lookups(folder, data_dir, build_dir)
+
+
+def _matrix_with_median(build: OutputFolder) -> SavedMatrix:
+    matrix = model_store.open_matrix(build)
+    if matrix.ltv_median is None and matrix.customers:
+        return matrix._replace(ltv_median=exact_median(matrix.rows, "predicted_ltv"))
+    return matrix if matrix.customers else matrix._replace(ltv_median=None)

@@ -1,6 +1,5 @@
 """Training churn models: splitting and balancing the customers, fitting, judging and saving."""
 
-import uuid
 from dataclasses import asdict
 from functools import partial
 
@@ -11,16 +10,14 @@ from patronage.functions.literals import small_table
 from patronage.models.churn import FEATURES, LABEL, ChurnModels
 from patronage.operators import evaluation, logistic, oversampling, training
 from patronage.operators.boosting import DEFAULT_BOOSTING, Boosting
-from patronage.operators.explanation import feature_importance
+from patronage.operators.explanation import feature_importance, importance_with_balance
 from patronage.operators.neighbors import NEIGHBORS, nearest_neighbors, neighbor_pairs
 from patronage.operators.sampling import TEST_SHARE, deal
 from patronage.plans.churn import churn_features, churn_label
 from patronage.runtime import concurrently, materialize
 from patronage.sources import model_store
 from patronage.sources.outputs import OutputFolder
-
-RUNS = "runs"
-RUN_MODELS = "run_models"
+from patronage.sources.runs import Run
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +92,23 @@ def compare_churn_models(
 ) -> DataFrame:
     """Both churn models' results on the same test customers; each is saved and logged as a run."""
     folder, dealt = OutputFolder(spark, output_dir), deal(churn_features(spark, data_dir))
-    models, run_id = training.train_models(dealt, boosting), uuid.uuid4().hex
-    run_folder = folder.subfolder(f"{RUN_MODELS}/{run_id}")
-    model_store.save_churn_models(run_folder, models)
+    models, run = training.train_models(dealt, boosting), Run.begin(folder)
+    model_store.save_churn_models(run.models, models)
     scores = training.held_out_scores(dealt, models)
     metrics = materialize(evaluation.headline_metrics(scores, "probability", by=["model"]))
-    runs = _run_settings(run_folder, boosting).join(metrics, "model")
-    stamp = (F.lit(run_id).alias("run_id"), F.current_timestamp().alias("finished_at"))
-    folder.append(RUNS, runs.select(*stamp, "*"))
+    run.record("Churn models", _run_settings(run.models, boosting).join(metrics, "model"))
     return metrics
 
 
+def held_out_importance(
+    spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
+    """Train the trees afresh, and rank the features by their effect on the test customers."""
+    dealt = deal(churn_features(spark, data_dir))
+    trees = training.train_trees(dealt, boosting)
+    return importance_with_balance(training.held_out_rows(dealt), trees)
+
+
 def report_held_out(folder: OutputFolder, dealt: DataFrame, models: ChurnModels) -> None:
     """Report both models' class metrics and ROC area on the test rows, and what the trees go by."""
     scores = training.held_out_scores(dealt, models)

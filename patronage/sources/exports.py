@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.parsing import parse_customer_id, parse_decimal
+from patronage.operators.joins import broadcast_if_few
+from patronage.runtime import materialize
+from patronage.sources import csv_pieces
+from patronage.sources.csv_pieces import FILE_FIELDS
 from patronage.sources.tables import EXPORT_FILES, LINE_FIELDS
 
 EXPORT_ENCODING = "ISO-8859-1"
@@ -11,15 +15,15 @@ EXPORT_ENCODING = "ISO-8859-1"
 # Fields are taken by position, so the header may say "Customer ID" or "CustomerID".
 EXPORT_SCHEMA = ", ".join(f"{name} string" for name in LINE_FIELDS)
 
-# The records of a larger file are dealt out to all tasks before they are parsed.
+# The records of a larger row of ``export_files`` are dealt out to all tasks before they are parsed.
 LARGE_FILE_BYTES = 512 * 1024
 
 # A field is quoted if it starts with a quote; only then may it hold commas and line breaks.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 # Most records have no quote at all, which is much quicker to see.
 _PLAIN_RECORD = r'[^"\r\n]*+'
-_RECORD = rf"({_PLAIN_RECORD}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_TOO_MANY_FIELDS = rf"\A(?:{_FIELD},){{{len(LINE_FIELDS)}}}"
+RECORD = rf"({_PLAIN_RECORD}|{FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+_TOO_MANY_FIELDS = rf"\A(?:{FIELD},){{{len(LINE_FIELDS)}}}"
 
 # Quotes are doubled, backslashes are plain text, and white space is kept.
 CSV_DIALECT = {
@@ -30,40 +34,53 @@ CSV_DIALECT = {
 }
 
 
-def read_exports(spark: SparkSession, data_dir: str, from_csv: bool = False) -> DataFrame:
-    """One row per export: the ``export_files`` table, or the ``*.csv`` files below the folder."""
+def list_exports(spark: SparkSession, data_dir: str, from_csv: bool = False) -> DataFrame:
+    """The id, name and time of arrival of each export. No content is read."""
+    files = _csv_files(spark, data_dir, "binaryFile") if from_csv else EXPORT_FILES.read(spark, data_dir)
+    return files.select(*FILE_FIELDS)
+
+
+def read_records(
+    spark: SparkSession, data_dir: str, from_csv: bool = False, only: DataFrame | None = None
+) -> DataFrame:
+    """The data records of the ``export_files`` table, or of the ``*.csv`` files below the folder.
+
+    ``only`` may name the files to read, as stored rows of ``list_exports``. A large file of a folder
+    is read by many tasks, none of which holds more than a piece of it.
+    """
+    since, count = only.agg(F.min("received_at"), F.count("*")).first() if only else (None, 0)
+
+    def chosen(files: DataFrame) -> DataFrame:
+        if only is None:
+            return files
+        recent = files.where(F.col("received_at") >= since.astimezone())
+        return recent.join(broadcast_if_few(only, count), list(FILE_FIELDS), "left_semi")
+
     if not from_csv:
-        return EXPORT_FILES.read(spark, data_dir)
-    files = spark.read.format("binaryFile").load(
-        data_dir, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True
-    )
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").alias("csv_bytes"),
-    )
+        return split_records(chosen(EXPORT_FILES.read(spark, data_dir)))
+    files = _csv_files(spark, data_dir, "binaryFile")
+    is_large = F.col("file_bytes") > csv_pieces.PIECE_BYTES
+    whole = F.lit(0).alias("first_record"), F.col("content").alias("csv_bytes")
+    pieces = chosen(files.where(~is_large)).select(*FILE_FIELDS, *whole)
+    if oldest := chosen(files.where(is_large)).agg(F.min("received_at")).first()[0]:
+        lines = _csv_files(spark, data_dir, "text").where(is_large & (F.col("received_at") >= oldest.astimezone()))
+        lines = lines.select(*FILE_FIELDS, "range_start", F.col("value").cast("binary").alias("line"))
+        pieces = pieces.union(chosen(csv_pieces.pieces_of_records(lines, csv_pieces.PIECE_BYTES)))
+    return _records_of(pieces)
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per data record, with its text and its file."""
-    text = F.decode("csv_bytes", EXPORT_ENCODING)
-    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 1))
-    return files.select(
-        "file_id",
-        "file_name",
-        F.octet_length("csv_bytes").alias("file_bytes"),
-        records.alias("record_number", "record"),
-    ).where("record_number > 0 AND record != ''")
+    """One row per data record of whole files, with its text, its number and its file."""
+    return _records_of(files.withColumn("first_record", F.lit(0).cast("bigint")))
 
 
-def export_lines(records: DataFrame) -> DataFrame:
-    """The records that fit the schema, as raw invoice lines with their ``file_id``."""
-    large = F.col("file_bytes") > LARGE_FILE_BYTES
+def export_lines(records: DataFrame, *more: str) -> DataFrame:
+    """The records that fit the schema, as raw invoice lines with ``file_id`` and ``more``."""
+    large = F.col("piece_bytes") > LARGE_FILE_BYTES
     dealt = records.where(large).repartition("file_id", "record_number")
-    fitting = records.where(~large).union(dealt).where(~_too_many_fields())
+    fitting = records.where(~large).union(dealt).where(~F.col("overlong"))
     fields = F.from_csv("record", F.lit(EXPORT_SCHEMA), CSV_DIALECT)
-    return fitting.select("file_id", F.inline(F.array(fields))).withColumns(
+    return fitting.select("file_id", *more, F.inline(F.array(fields))).withColumns(
         {
             "price": parse_decimal(F.col("price"), "decimal(18,2)"),
             "customer_id": parse_customer_id(F.col("customer_id")),
@@ -73,7 +90,7 @@ def export_lines(records: DataFrame) -> DataFrame:
 
 def overlong_records(records: DataFrame) -> DataFrame:
     """The records that an unquoted comma has broken, with the file that they came in."""
-    return records.where(_too_many_fields()).drop("file_bytes")
+    return records.where("overlong").select("file_id", "file_name", "record_number", "record")
 
 
 def replace_csv(table: DataFrame, path: str) -> DataFrame:
@@ -83,6 +100,34 @@ def replace_csv(table: DataFrame, path: str) -> DataFrame:
     return reader.csv(path, header=True, multiLine=True)
 
 
+def _csv_files(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """Filters on the added columns skip whole files when they are listed."""
+    reader = spark.read.format(source).option("lineSep", "\n")
+    files = reader.load(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    return files.selectExpr(
+        "*",
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_modification_time AS received_at",
+        "_metadata.file_size AS file_bytes",
+        "_metadata.file_block_start AS range_start",
+    )
+
+
+def _records_of(pieces: DataFrame) -> DataFrame:
+    """Stored, so that the good and the overlong records come from a single reading of the files."""
+    text = F.decode("csv_bytes", EXPORT_ENCODING)
+    records = pieces.select(
+        "file_id",
+        "file_name",
+        "first_record",
+        F.octet_length("csv_bytes").alias("piece_bytes"),
+        F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), 1)).alias("place", "record"),
+    ).withColumn("record_number", F.col("first_record") + F.col("place"))
+    data = records.where("record_number > 0 AND record != ''").drop("first_record", "place")
+    return materialize(data.withColumn("overlong", _too_many_fields()))
+
+
 def _too_many_fields() -> Column:
     commas = F.octet_length("record") - F.octet_length(F.replace("record", F.lit(",")))
     return (commas >= len(LINE_FIELDS)) & F.col("record").rlike(_TOO_MANY_FIELDS)

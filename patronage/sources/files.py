@@ -1,4 +1,4 @@
-"""Looking at paths on whatever file system Spark reads them from. Nothing here changes a file."""
+"""Looking at paths on whatever file system Spark reads them from. Nothing here removes a file."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,6 +29,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def edition(spark: SparkSession, path: str) -> str:
+    """A name that changes whenever the file is written anew."""
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears at once or not at all."""
+    system, location = _resolve(spark, path)
+    system.createNewFile(location)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,8 +19,8 @@ from patronage.models.scaling import Scaling
 from patronage.models.segments import MEASURES, Center
 from patronage.runtime import concurrently
 from patronage.sources import files
-from patronage.sources.outputs import OutputFolder, as_build
-from patronage.sources.tables import CHURN_TREES, LTV_MODELS, MATRIX_SCHEMA, SEGMENT_CENTERS
+from patronage.sources.outputs import OutputFolder
+from patronage.sources.tables import CHURN_TREES, LTV_MODELS, MATRIX_SCHEMA, SEGMENT_CENTERS, Table
 
 # Every task that scores holds the whole model, so a larger table is refused as a mistake.
 MAX_MODEL_ROWS = 100_000
@@ -41,9 +42,35 @@ _LOGISTIC_SCHEMA = (
 )
 
 
+class ScoringModels(NamedTuple):
+    """All the models that a decision matrix is made with."""
+
+    lifetime: LifetimeModels
+    trees: TreeEnsemble
+    centers: list[Center]
+
+
+def stored_models(spark: SparkSession, data_dir: str) -> ScoringModels:
+    """The models of a folder: its model tables, or else those of the build that it holds."""
+    loads = (stored_lifetime_models, stored_trees, stored_centers)
+    return ScoringModels(*concurrently(spark, *(partial(load, spark, data_dir) for load in loads)))
+
+
+def save_models(folder: OutputFolder, models: ScoringModels) -> None:
+    """Save models that were fitted elsewhere, as a build saves its own."""
+    purchase, spend = models.lifetime
+    concurrently(
+        folder.spark,
+        partial(_save, folder, PURCHASE_MODEL, [purchase], double_fields(purchase._fields)),
+        partial(_save, folder, SPEND_MODEL, [spend], double_fields(spend._fields)),
+        partial(save_trees, folder, models.trees),
+        partial(save_centers, folder, models.centers),
+    )
+
+
 def stored_releases(spark: SparkSession, data_dir: str) -> dict[int, LifetimeModels]:
     """Every stored release of the lifetime value models, by its id. A build has one."""
-    if build := as_build(spark, data_dir):
+    if build := _build_instead_of(spark, data_dir, LTV_MODELS):
         return {1: LifetimeModels(load_purchase_model(build), load_spend_model(build))}
     rows = _model_rows(spark, LTV_MODELS.path(data_dir), LTV_MODELS.schema)
     return {
@@ -60,13 +87,13 @@ def stored_lifetime_models(spark: SparkSession, data_dir: str) -> LifetimeModels
 
 def stored_trees(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     """The churn model of a data folder."""
-    build = as_build(spark, data_dir)
+    build = _build_instead_of(spark, data_dir, CHURN_TREES)
     return _read_trees(spark, build.path(TREE_MODEL) if build else CHURN_TREES.path(data_dir))
 
 
 def stored_centers(spark: SparkSession, data_dir: str) -> list[Center]:
     """The cluster centres of a data folder."""
-    build = as_build(spark, data_dir)
+    build = _build_instead_of(spark, data_dir, SEGMENT_CENTERS)
     path = build.path(CENTERS) if build else SEGMENT_CENTERS.path(data_dir)
 
     def center(row: Row) -> Center:
@@ -150,31 +177,42 @@ def save_matrix(folder: OutputFolder, matrix: DataFrame, ltv_median: float | Non
     return folder.read(DECISION_MATRIX, MATRIX_SCHEMA)
 
 
-def withdraw_matrix(folder: OutputFolder) -> None:
-    """Empty the matrix, which makes the folder unfit to serve from until a new one is saved."""
-    _save(folder, DECISION_MATRIX, [], MATRIX_SCHEMA)
+class SavedMatrix(NamedTuple):
+    """A readable matrix with its size. The median is None unless it was saved with the rows."""
 
+    rows: DataFrame
+    customers: int
+    ltv_median: float | None
 
-def load_matrix(folder: OutputFolder) -> DataFrame:
-    """The decision matrix that a build saved."""
-    described = f"the decision matrix at {folder.path(DECISION_MATRIX)}"
-    with _reading(described):
-        matrix = folder.read(DECISION_MATRIX, MATRIX_SCHEMA)
-        customers = matrix.count()
-    if customers == 0:
-        raise ArtifactError(f"{described} is missing or empty")
-    return matrix
-
-
-def load_ltv_median(folder: OutputFolder) -> float:
-    """The median lifetime value of the customers in a build's matrix."""
-    load_matrix(folder)
+
+def open_matrix(folder: OutputFolder) -> SavedMatrix:
+    """The decision matrix that a build saved, even if it has no rows."""
     path = folder.path(DECISION_MATRIX)
-    notes = {field.name: field.metadata for field in folder.spark.read.parquet(path).schema}
-    median = notes.get("predicted_ltv", {}).get("median")
-    if median is None:
-        raise ArtifactError(f"the decision matrix at {path} was saved without its median value")
-    return median
+    if not folder.holds(DECISION_MATRIX):
+        raise ArtifactError(f"the decision matrix at {path} is missing")
+    with _reading(f"the decision matrix at {path}"):
+        notes = {field.name: field.metadata for field in folder.spark.read.parquet(path).schema}
+        rows = folder.read(DECISION_MATRIX, MATRIX_SCHEMA)
+        customers = rows.count()
+    if "predicted_ltv" not in notes:
+        raise ArtifactError(f"the decision matrix at {path} has no lifetime values")
+    return SavedMatrix(rows, customers, notes["predicted_ltv"].get("median"))
+
+
+def load_matrix(folder: OutputFolder) -> DataFrame:
+    """The decision matrix that a build saved, which must have rows."""
+    matrix = open_matrix(folder)
+    if matrix.customers == 0:
+        raise ArtifactError(f"the decision matrix at {folder.path(DECISION_MATRIX)} is empty")
+    return matrix.rows
+
+
+def _build_instead_of(spark: SparkSession, data_dir: str, table: Table) -> OutputFolder | None:
+    folder = OutputFolder(spark, data_dir)
+    if folder.holds(table.file_name):
+        return None
+    build = folder.current()
+    return build if build.holds("models") else None
 
 
 @contextmanager

@@ -1,7 +1,8 @@
 """The folder in which a job keeps its tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -12,9 +13,9 @@ from pyspark.sql.types import StructType
 from patronage.functions.literals import small_table
 from patronage.runtime import concurrently, scratch_folder
 from patronage.sources import files
-from patronage.sources.tables import INVOICE_LINES
 
-LINES = "lines"
+VERSIONS = "versions"
+PUBLISHED = "_PUBLISHED"
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +38,25 @@ class OutputFolder:
         """A folder of its own below this one."""
         return OutputFolder(self.spark, self.path(name))
 
+    def new_version(self) -> "OutputFolder":
+        """A fresh folder for tables that belong together. Readers see none until ``publish``."""
+        number = max((number for number, _ in self._versions()), default=0) + 1
+        return self.subfolder(f"{VERSIONS}/{number:06}-{uuid.uuid4().hex[:8]}")
+
+    def publish(self) -> None:
+        """Put this version into service in place of the earlier ones, which stay as they are."""
+        files.leave_marker(self.spark, self.path(PUBLISHED))
+
+    def published(self) -> Iterator["OutputFolder"]:
+        """The versions that were published, newest first."""
+        newest_first = sorted(self._versions(), reverse=True)
+        versions = (self.subfolder(f"{VERSIONS}/{name}") for _, name in newest_first)
+        return (version for version in versions if version.holds(PUBLISHED))
+
+    def current(self) -> "OutputFolder":
+        """The version in service, or this folder itself if none was published."""
+        return next(self.published(), self)
+
     def holds(self, name: str) -> bool:
         """Whether there is a table of this name."""
         return files.exists(self.spark, self.path(name))
@@ -77,6 +97,10 @@ class OutputFolder:
         writes = (partial(self._report, name, summary) for name, summary in summaries.items())
         return concurrently(self.spark, *writes)
 
+    def _versions(self) -> list[tuple[int, str]]:
+        names = files.names_in(self.spark, self.path(VERSIONS))
+        return [(int(number), name) for name in names if (number := name.split("-")[0]).isdigit()]
+
     def _report(self, name: str, summary: DataFrame) -> DataFrame:
         stored = self.replace_small(f"reports/{name}", summary)
         if logger.isEnabledFor(logging.INFO):
@@ -84,12 +108,6 @@ class OutputFolder:
         return stored
 
 
-def as_build(spark: SparkSession, data_dir: str) -> OutputFolder | None:
-    """The data folder as an earlier job's output, if it has stored lines in place of raw ones."""
-    folder = OutputFolder(spark, data_dir)
-    return folder if folder.holds(LINES) and not folder.holds(INVOICE_LINES.file_name) else None
-
-
 class BatchedTable(NamedTuple):
     """A table that grows by batches numbered from 0, each in its own ``batch_id=<n>`` partition.
 

@@ -4,15 +4,18 @@ import csv
 import shutil
 import statistics
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from patronage import cli
 from patronage.cli import JOBS
 from patronage.errors import ArtifactError
 from patronage.functions.actions import ACTION_LABELS
 from patronage.operators.boosting import Boosting
 from patronage.operators.segments import SEGMENT_NAMES
-from patronage.plans import dashboard, inquiries, serving
+from patronage.operators.training import train_models
+from patronage.plans import dashboard, decisions, ingest, inquiries, merging, serving
 from patronage.plans.decisions import build_decision_matrix, rescore_decision_matrix
 from patronage.sources import model_store, tables
 from patronage.sources.outputs import OutputFolder
@@ -36,7 +39,7 @@ def answers(spark, data_dir, build_dir):
 
 @pytest.fixture(scope="module")
 def built(spark, build_dir):
-    return lambda name: spark.read.parquet(f"{build_dir}/{name}")
+    return lambda name: spark.read.parquet(OutputFolder(spark, build_dir).current().path(name))
 
 
 @pytest.fixture(scope="module")
@@ -116,8 +119,11 @@ def test_a_build_holds_its_lines_reports_and_a_hundred_trees(spark, data_dir, bu
     assert built("reports/held_out_classes").count() == 10
     assert built("reports/held_out_roc_auc").count() == 2
     assert built("reports/cross_validation").count() == 5
-    assert len(model_store.load_churn_models(OutputFolder(spark, build_dir)).trees.roots) == 100
-    assert inquiries.check_health(spark, build_dir).first() == ("ok", True, False, [])
+    models = model_store.load_churn_models(OutputFolder(spark, build_dir).current())
+    assert len(models.trees.roots) == 100
+    values = built("decision_matrix").toPandas().predicted_ltv
+    health = inquiries.check_health(spark, build_dir).first()
+    assert health == ("ok", True, False, "", "", len(values), pytest.approx(values.median()))
 
 
 @pytest.mark.parametrize("missing", ["churn_trees", "decision_matrix"])
@@ -126,47 +132,69 @@ def test_nothing_is_scored_without_the_trees_or_the_matrix(
 ):
     with pytest.raises(ArtifactError, match=missing):
         serving.predict_batch(spark, data_dir, output_dir, copy_of(build_dir, tmp_path, missing))
-    assert written("reports/health").select("status", "ready").first() == ("degraded", False)
+    assert written("reports/health").first()[:2] == ("degraded", False)
 
 
 def test_an_unreadable_lifetime_model_is_reported_and_replaced_by_the_estimate(
     spark, data_dir, build_dir, tmp_path, output_dir, written
 ):
     build = copy_of(build_dir, tmp_path, without="spend")
-    (tmp_path / "build" / model_store.SPEND_MODEL).write_text("made up for the test; no Parquet")
+    spend_model = OutputFolder(spark, build).current().path(model_store.SPEND_MODEL)
+    Path(spend_model).write_text("made up for the test; no Parquet")
 
     answers = serving.predict_batch(spark, data_dir, output_dir, build)
 
     assert {row["ltv_source"] for row in records_of(answers)} == {"fallback", None}
     health = written("reports/health").first()
-    assert (health.status, health.ready, health.using_ltv_fallback) == ("ok", True, True)
-    assert [model_store.SPEND_MODEL in error for error in health.load_errors] == [True]
+    assert health[:5] == ("ok", True, True, "ggf", f"ggf: the model at {spend_model} is unreadable")
 
 
-def test_a_stopped_build_is_not_served_and_a_rerun_from_csv_replaces_it(
+def test_a_build_replaces_the_earlier_one_as_a_whole_or_not_at_all(
     spark, tiny_dir, build_dir, tmp_path, monkeypatch
 ):
-    build = copy_of(build_dir, tmp_path)
+    folder = OutputFolder(spark, copy_of(build_dir, tmp_path))
+    dashboard.publish_dashboard(spark, folder.root)
+    health, facts = inquiries.check_health(spark, build_dir), JOBS["basic_facts"](spark, build_dir)
 
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(model_store, "save_centers", stop)
-        build_decision_matrix(spark, tiny_dir, build, boosting=ONE_TREE)
-    assert not inquiries.check_health(spark, build).first().ready
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(decisions, "fit_models")
+        build_decision_matrix(spark, tiny_dir, folder.root)
+    assert inquiries.check_health(spark, folder.root).first() == health.first()
+    assert JOBS["basic_facts"](spark, folder.root).first() == facts.first()
 
     exports = tmp_path / "exports"
     exports.mkdir()
-    lines = only(read_table(tiny_dir, tables.INVOICE_LINES), *tables.LINE_FIELDS)
+    judged = stated("judged_lines", tiny_dir)
+    lines = only((row | {"invoice_date": row["invoice_time"]} for row in judged), *tables.LINE_FIELDS)
     with open(exports / "history.csv", "w", encoding="latin-1", newline="") as export:
         csv.writer(export).writerows([HEADER.split(","), *map(dict.values, lines)])
-    rebuilt = build_decision_matrix(spark, str(exports), build, from_csv=True, boosting=ONE_TREE)
-
-    expected = stated("rfm_scores", tiny_dir)
-    assert_same_rows(rebuilt.select(*expected[0]), expected)
-    assert len(model_store.load_trees(OutputFolder(spark, build)).roots) == 1
-    assert inquiries.check_health(spark, build).first().ready
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(decisions, "train_models", lambda dealt, _: train_models(dealt, ONE_TREE))
+    options = ["--from-csv", "--date-format", "iso", "--output-dir", folder.root]
+    assert cli.main(["build_decision_matrix", str(exports), *options]) == 0
+
+    expected, rebuilt = stated("rfm_scores", tiny_dir), folder.current()
+    assert_same_rows(model_store.load_matrix(rebuilt).select(*expected[0]), expected)
+    assert len(model_store.load_trees(rebuilt).roots) == 1
+    assert inquiries.check_health(spark, folder.root).first().customers == len(expected)
+    assert rebuilt.holds(ingest.OVERLONG_RECORDS) and not rebuilt.holds("reports/key_figures")
+
+
+def test_stored_lines_feed_a_merge_a_build_and_a_rescoring(spark, tiny_dir, make_data_dir, tmp_path):
+    store, build = str(tmp_path / "store"), str(tmp_path / "build")
+    files = read_table(tiny_dir, tables.EXPORT_FILES)
+    everything = read_table(tiny_dir, tables.INVOICE_LINES) + by_hand.export_lines(files)
+    merged_dir = make_data_dir({tables.INVOICE_LINES: everything, tables.SCORE_REQUESTS: []})
+    without_history = make_data_dir({tables.EXPORT_FILES: files})
+
+    ingest.clean_transactions(spark, tiny_dir, store)
+    merging.merge_new_exports(spark, without_history, store)
+    built = build_decision_matrix(spark, store, build, boosting=ONE_TREE)
+    rescored = rescore_decision_matrix(spark, store, model_dir=without_history)
+
+    scores = stated("rfm_scores", merged_dir)
+    assert_same_rows(built.select(*scores[0]), scores)
+    assert_same_rows(rescored, stated("rescore_decision_matrix", merged_dir))
 
 
 @pytest.mark.parametrize("table", [tables.LTV_MODELS, tables.CHURN_TREES, tables.SEGMENT_CENTERS])

@@ -3,16 +3,17 @@
 import csv
 import io
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from patronage.plans import ingest
-from patronage.sources import exports
+from patronage.sources import csv_pieces, exports
 from patronage.sources.tables import EXPORT_FILES, INVOICE_LINES, LINE_FIELDS
 from tests import by_hand
 from tests.samples import HEADER, export_file
-from tests.support import assert_same_rows, frame, only, read_table, records_of, stated
+from tests.support import assert_same_rows, frame, lookup, only, read_table, records_of, stated
 
 OTHER_HEADER = HEADER.replace("Customer ID", "CustomerID")
 TIME = "3/1/25 8:49"
@@ -93,3 +94,46 @@ def test_clean_exports_survive_the_csv_and_replace_earlier_ones(
     history = make_data_dir({INVOICE_LINES: by_hand.export_lines(files)})
     assert_same_rows(saved, stated("clean_transactions", history))
     assert written("lines/status=quarantined").where("date_text = 'soon'").count() == 1
+
+
+def test_a_large_file_is_split_by_many_tasks_like_the_csv_module_reads_it(spark, tmp_path, monkeypatch):
+    chance, note = random.Random(5), '"' + 'made-up note, ""long""\n' * 300 + '"'
+    parts = [scrambled_export(chance).partition("\n")[2] for _ in range(12)]
+    odd = f'0,A,{note},1,{TIME},1,7,{note}\n\n1,B,5" POT,1,{TIME},1,7,X\n2,C,A, B,1,{TIME},1,7,X\n'
+    file = export_file(1, f"{HEADER}\r\n" + odd.join(parts) + "3,D")
+    (tmp_path / "all sales.csv").write_bytes(file["csv_bytes"])
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 1500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+
+    records = exports.read_records(session, str(tmp_path), from_csv=True)
+
+    lines = exports.export_lines(records).drop("file_id")
+    assert_same_rows(lines, only(by_hand.export_lines([file]), *LINE_FIELDS))
+    whole = exports.split_records(frame(spark, EXPORT_FILES, [file]))
+    assert lookup(records, "record_number", "record") == lookup(whole, "record_number", "record")
+    assert records.agg(F.max("piece_bytes")).first()[0] < len(file["csv_bytes"]) / 10
+
+
+def test_each_file_s_date_form_is_told_from_its_first_readable_date(
+    spark, make_data_dir, output_dir, written
+):
+    def export(file_id, *dates):
+        return export_file(file_id, "\n".join([HEADER, *(f"1,A,POT,2,{day},1.5,7,X" for day in dates)]))
+
+    files = [
+        export(1, "soon", "2025-03-01 08:49:00", "3/2/25 9:00", "2025-03-09 02:30:15"),
+        export(2, "2025-02-30 08:49:00", TIME, "03/01/25 08:49", "3/5/25 0:00", "a,b"),
+        export(3, ""),
+        export_file(4, ""),
+    ]
+    report = ingest.infer_export_date_formats(spark, make_data_dir({EXPORT_FILES: files}), output_dir)
+
+    assert sorted(tuple(row.values()) for row in records_of(report)) == [
+        (1, "iso", 4, 2, 2, 6.0, datetime(2025, 3, 1, 8, 49), datetime(2025, 3, 9, 2, 30, 15)),
+        (2, "mdy", 4, 1, 1, 3.0, datetime(2025, 3, 5), datetime(2025, 3, 5)),
+        (3, None, 1, 1, 0, 0.0, None, None),
+        (4, None, 0, 0, 0, 0.0, None, None),
+    ]
+    assert written("lines/status=quarantined").count() == 4
+    assert written(ingest.OVERLONG_RECORDS).count() == 1

@@ -5,12 +5,14 @@ from collections import Counter
 import pytest
 
 from patronage.operators import joins
-from patronage.plans import merging
+from patronage.operators.cleaning import stored_form
+from patronage.plans import lifetime, merging
+from patronage.sources import exports, model_store
 from patronage.sources.outputs import BatchedTable, OutputFolder
-from patronage.sources.tables import EXPORT_FILES, INVOICE_LINES
+from patronage.sources.tables import EXPORT_FILES, INVOICE_LINES, SCORE_REQUESTS
 from tests import by_hand
 from tests.samples import HEADER, export_file, line
-from tests.support import assert_same_rows, frame, read_table, records_of, stated
+from tests.support import assert_same_rows, frame, only, read_table, records_of, stated
 
 HISTORY = [line(), line(customer_id=2, country=None), line(customer_id=3, invoice=None)]
 NEW_RECORDS = [
@@ -41,7 +43,7 @@ def merged_by_hand(make_data_dir, history, files):
 
 
 def test_merging_equals_cleaning_everything_and_a_second_merge_adds_nothing(
-    spark, make_data_dir, tiny_dir, tmp_path
+    spark, make_data_dir, tiny_dir, tmp_path, monkeypatch
 ):
     history = read_table(tiny_dir, INVOICE_LINES) + HISTORY
     files = read_table(tiny_dir, EXPORT_FILES) + [NEW_FILE]
@@ -50,10 +52,14 @@ def test_merging_equals_cleaning_everything_and_a_second_merge_adds_nothing(
     folder = OutputFolder(spark, str(tmp_path / "sales_store"))
 
     assert_same_rows(merging.merge_new_exports(spark, data_dir, str(tmp_path)), expected)
-    tables = {table: records_of(table.read(folder)) for table in (merging.LINES, merging.CUSTOMERS)}
+    tables = {table: records_of(table.read(folder)) for table in (merging.MERGED_LINES, merging.CUSTOMERS)}
 
+    quarantine = folder.path(merging.OVERLONG_RECORDS)
+    quarantined = spark.read.parquet(quarantine).count()
+    monkeypatch.delattr(exports, "read_records")
     again = merging.merge_new_exports(spark, data_dir, str(tmp_path))
     assert_same_rows(again, [row | {"new_lines": 0, "change": "unchanged"} for row in expected])
+    assert spark.read.parquet(quarantine).count() == quarantined
     for table, rows in tables.items():
         assert_same_rows(table.read(folder), rows)
 
@@ -74,8 +80,8 @@ def test_folders_of_exports_are_merged_alike_when_too_large_to_broadcast(
 def test_a_load_that_stopped_midway_does_not_count_and_can_be_repeated(
     spark, make_data_dir, tmp_path, monkeypatch
 ):
-    folder, files = OutputFolder(spark, str(tmp_path)), frame(spark, EXPORT_FILES, [NEW_FILE])
-    merging.SalesStore(folder).load(frame(spark, INVOICE_LINES, HISTORY))
+    folder, files = OutputFolder(spark, str(tmp_path)), make_data_dir({EXPORT_FILES: [NEW_FILE]})
+    merging.SalesStore(folder).load(stored_form(frame(spark, INVOICE_LINES, HISTORY)))
     write = BatchedTable.write
 
     def stop_before_the_last_write(table, *arguments):
@@ -88,8 +94,61 @@ def test_a_load_that_stopped_midway_does_not_count_and_can_be_repeated(
         merging.SalesStore(folder).load_exports(files)
 
     store = merging.SalesStore(folder)
-    assert store.read(merging.LINES).count() == len(HISTORY)
+    assert store.read(merging.MERGED_LINES).count() == len(HISTORY)
     store.load_exports(files)
-    assert_same_rows(store.customers(), merged_by_hand(make_data_dir, HISTORY, [NEW_FILE]))
+    assert_same_rows(store.customers(1), merged_by_hand(make_data_dir, HISTORY, [NEW_FILE]))
     assert spark.read.parquet(folder.path(merging.OVERLONG_RECORDS)).count() == 1
-    assert store.read(merging.LINES).where("status = 'quarantined'").count() == 1
+    assert store.read(merging.MERGED_LINES).where("status = 'quarantined'").count() == 1
+
+
+@pytest.fixture(scope="module")
+def merged_dir(make_data_dir, tiny_dir):
+    exported = by_hand.export_lines(read_table(tiny_dir, EXPORT_FILES))
+    lines = read_table(tiny_dir, INVOICE_LINES) + exported
+    return make_data_dir({INVOICE_LINES: lines, SCORE_REQUESTS: []})
+
+
+def test_a_refresh_lists_changed_actions_and_a_failed_one_leaves_the_matrix_in_service(
+    spark, tiny_dir, merged_dir, output_dir, monkeypatch
+):
+    folder = OutputFolder(spark, output_dir)
+    earlier, later = (stated("rescore_decision_matrix", one) for one in (tiny_dir, merged_dir))
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(merging, "action_changes")
+        merging.refresh_actions_from_exports(spark, tiny_dir, output_dir)
+    assert_same_rows(model_store.load_matrix(folder.current()), earlier)
+
+    changes = merging.refresh_actions_from_exports(spark, tiny_dir, output_dir)
+
+    before = {row["customer_id"]: row for row in earlier}
+    expected = only(later, *changes.columns[:5])
+    for row in expected:
+        old = before.get(row["customer_id"], {})
+        row["previous_ltv"], row["previous_probability"], row["previous_action_code"] = map(
+            old.get, changes.columns[2:5]
+        )
+        known = "same" if row["action_code"] == old.get("action_code") else "changed"
+        row["action_change"] = known if old else "new"
+    assert_same_rows(changes, expected)
+    assert_same_rows(model_store.load_matrix(folder.current()), later)
+    listed = spark.read.parquet(folder.current().path(merging.CHANGED_ACTIONS))
+    assert_same_rows(listed, [row for row in expected if row["action_change"] != "same"])
+    assert listed.count() > 0
+
+    again = merging.refresh_actions_from_exports(spark, tiny_dir, output_dir)
+    assert {row.action_change for row in again.collect()} == {"same"}
+
+
+def test_each_lifetime_value_run_keeps_the_fit_of_its_own_lines(spark, tiny_dir, merged_dir):
+    runs = sorted(records_of(lifetime.record_ltv_runs(spark, tiny_dir)), key=lambda run: run["run_number"])
+
+    assert [run["run_number"] for run in runs] == [1, 2]
+    for run, data_dir in zip(runs, (tiny_dir, merged_dir)):
+        summary, lines = stated("repeat_summary", data_dir), stated("clean_transactions", data_dir)
+        assert run["customers"] == len(summary)
+        assert run["returning_customers"] == sum(row["repeat_count"] > 0 for row in summary)
+        assert run["observed_until"] == max(row["invoice_date"] for row in lines)
+        assert (run["purchase_penalty"], run["spend_penalty"]) == (0.5, 0.01)
+    alone = lifetime.fit_bgnbd(spark, tiny_dir).first()
+    assert (runs[0]["alpha"], runs[0]["purchase_objective"]) == pytest.approx((alone.alpha, alone.objective), rel=1e-4)
+    assert runs[1]["alpha"] != pytest.approx(alone.alpha, rel=1e-3)

@@ -5,16 +5,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.errors import InsufficientDataError
-from patronage.functions.churn_scores import logistic_margin
+from patronage.functions.churn_scores import EFFECTS, logistic_margin
 from patronage.models.churn import FEATURES
 from patronage.operators import logistic
 from patronage.operators.boosting import Boosting, fit_boosted_trees
 from patronage.operators.decisions import with_churn_score
+from patronage.operators.explanation import with_effects
 from patronage.operators.sampling import deal
-from patronage.operators.training import held_out_rows, train_models, with_probabilities
+from patronage.operators.training import (
+    held_out_rows,
+    train_models,
+    train_trees,
+    with_probabilities,
+)
 from patronage.plans import training
 from patronage.sources import model_store
 from patronage.sources.outputs import OutputFolder
+from patronage.sources.runs import RUNS, Run
 from tests import by_hand
 from tests.samples import labelled
 from tests.support import assert_same_rows, lookup, records_of
@@ -118,6 +125,30 @@ def test_every_comparison_is_added_to_the_runs_with_its_models(spark, odd_dir, o
     for row in metrics:
         assert sum(row[2:6]) == row.test_customers
         assert row.accuracy == (row.true_positives + row.true_negatives) / row.test_customers
-    runs = written(training.RUNS).collect()
+    runs = written(RUNS).collect()
     assert sorted(run.settings.get("trees", "none") for run in runs) == ["1", "2", "none", "none"]
     assert all(spark.read.parquet(run.model_path).count() for run in runs)
+
+    latest = max(runs, key=lambda run: run.run_number)
+    saved = model_store.load_churn_models(Run(OutputFolder(spark, output_dir), latest.run_id).models)
+    dealt = deal(training.churn_features(spark, odd_dir))
+    test = with_probabilities(held_out_rows(dealt), saved).toPandas()
+    assert sorted(run.run_number for run in runs) == [1, 1, 2, 2]
+    for row in metrics:
+        chances = test.logistic_probability if row.model == "logistic" else test.tree_probability
+        assert row.test_customers == -(-dealt.count() // 5)
+        assert row.roc_auc == pytest.approx(by_hand.roc_auc(test.churned, chances))
+        assert row.churn_recall == pytest.approx((chances[test.churned == 1] > 0.5).mean())
+
+
+def test_held_out_effects_are_those_of_the_test_customers_and_add_up(spark, odd_dir):
+    settings, dealt = Boosting(trees=2), deal(training.churn_features(spark, odd_dir))
+    rows = sorted(training.held_out_importance(spark, odd_dir, settings).collect(), key=lambda row: row.position)
+    test = with_effects(held_out_rows(dealt), train_trees(dealt, settings)).toPandas()
+
+    assert [row.importance for row in rows] == sorted((row.importance for row in rows), reverse=True)
+    for row in rows:
+        effects = test[EFFECTS[FEATURES.index(row.feature)]]
+        assert row[1:3] == pytest.approx((effects.abs().mean(), effects.mean()))
+        assert row.test_customers == len(test)
+        assert row.base_value + sum(one.mean_effect for one in rows) == pytest.approx(row.mean_margin)
