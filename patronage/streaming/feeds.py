@@ -15,12 +15,16 @@ from patronage.sources import files
 from patronage.sources.outputs import BatchedTable, OutputFolder
 from patronage.sources.tables import Table
 
+PIECES = "pieces"
+RECEIPTS = "receipts"
+
 # A backlog is worked off in about this many batches, none of more than this many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 # By default Spark would pass over a file that is dated a week before the newest one.
 _ANY_AGE = "36500d"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,13 +39,15 @@ _starting = threading.Lock()
 def open_feed(table: Table, data_dir: str, folder: OutputFolder) -> DataFrame:
     """A table as a stream of its files, in which files that are added later appear as well.
 
-    A folder of files is read where it lies. Spark cannot stream a single file, so that is delivered
-    in pieces to a folder below ``folder``, anew on every run.
+    A folder of files is read where it lies. A single file would be one batch however large it is,
+    so it is cut into pieces below ``folder``. That happens once, and again only if the file changes.
     """
     spark, path = folder.spark, table.path(data_dir)
     if files.is_file(spark, path):
-        path = folder.path("deliveries")
-        _deliver_in_pieces(table.read(spark, data_dir), path)
+        receipt, path = f"{RECEIPTS}/{files.edition(spark, path)}", folder.path(PIECES)
+        if not folder.holds(receipt):
+            _cut_into_pieces(table.read(spark, data_dir), path)
+            files.leave_marker(spark, folder.path(receipt))
     share = math.ceil(files.count_files(spark, path) / BACKLOG_BATCHES)
     per_batch = min(share, MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
@@ -52,15 +58,16 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` has not come before, in this batch or any earlier one.
 
     Spark shuffles every copy to the task that remembers its key. Most copies are therefore dropped
-    where they are read, so that a row that is sent over and over does not hold up that task.
+    where they are read, so that a row that is sent over and over does not hold up that task. A
+    stream has no such step in Spark itself, so the keys, and only they, pass through Arrow.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].dictionary_encode().indices, return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        return pa.array(np.diff(np.maximum.accumulate(codes), prepend=-1) > 0)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.where(is_first.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def upserting(aggregate: DataFrame, table: BatchedTable, folder: OutputFolder) -> DataStreamWriter:
@@ -68,33 +75,50 @@ def upserting(aggregate: DataFrame, table: BatchedTable, folder: OutputFolder) -
     return aggregate.writeStream.outputMode("update").foreachBatch(partial(table.write, folder))
 
 
-def start(job: DataStreamWriter, folder: OutputFolder) -> StreamingQuery:
-    """Start a job, or resume it from its progress in ``folder``."""
-    spark = folder.spark
-    tasks = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _starting, _unless_set(spark, _STATE_SETTINGS | tasks):
-        return job.option("checkpointLocation", folder.path("progress")).start()
-
+def start(
+    job: DataStreamWriter, folder: OutputFolder, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a job, or resume it from its progress in ``folder``.
 
-def catch_up(job: DataStreamWriter, folder: OutputFolder) -> None:
+    A job's first start fixes its number of state stores for good. That is ``state_partitions``, or
+    else ``spark.sql.shuffle.partitions``; a local session that has not set this gets one per core.
+    """
+    spark, context = folder.spark, folder.spark.sparkContext
+    defaults = dict(_STATE_SETTINGS)
+    if context.master.startswith("local["):
+        defaults[_PARTITIONS] = str(context.defaultParallelism)
+    with _starting:
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+        if state_partitions:
+            settings[_PARTITIONS] = str(state_partitions)
+        with _briefly_set(spark, settings):
+            return job.option("checkpointLocation", folder.path("progress")).start()
+
+
+def catch_up(
+    job: DataStreamWriter, folder: OutputFolder, state_partitions: int | None = None
+) -> None:
     """Run a job until it has handled everything that has arrived."""
-    start(job.trigger(availableNow=True), folder).awaitTermination()
+    start(job.trigger(availableNow=True), folder, state_partitions).awaitTermination()
 
 
-def _deliver_in_pieces(rows: DataFrame, path: str) -> None:
+def _cut_into_pieces(rows: DataFrame, path: str) -> None:
     pieces = BACKLOG_BATCHES * rows.sparkSession.sparkContext.defaultParallelism
     writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
     writer.parquet(path, mode="append")
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _briefly_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only that long."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -29,31 +29,45 @@ _LEAD_BYTES = 16
 
 
 def clean_lines_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Clean the invoice lines that have arrived since the last run, and give all clean lines."""
     folder = OutputFolder(spark, output_dir).subfolder("clean_lines_stream")
-    catch_up(append_lines(open_feed(INVOICE_LINES, data_dir, folder), folder), folder)
+    feed = open_feed(INVOICE_LINES, data_dir, folder)
+    catch_up(append_lines(feed, folder), folder, state_partitions)
     return cleaning.without_quarantined(LINES.read(folder))
 
 
-def rfm_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Bring the customers' measures and churn labels up to date with the lines that have arrived.
 
     Recency and churn change for everyone as time moves on, so they are derived on reading.
     """
     folder = OutputFolder(spark, output_dir).subfolder("rfm_stream")
-    catch_up(upsert_customers(open_feed(INVOICE_LINES, data_dir, folder), folder), folder)
+    feed = open_feed(INVOICE_LINES, data_dir, folder)
+    catch_up(upsert_customers(feed, folder), folder, state_partitions)
     customers = with_recency(CUSTOMERS.read(folder))
     return customers.select("customer_id", "last_purchase_date", *MEASURES, LABEL)
 
 
 def monthly_revenue_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Bring monthly revenue up to date; a late line corrects the month that it is dated in."""
     folder = OutputFolder(spark, output_dir).subfolder("monthly_revenue_stream")
-    catch_up(upsert_months(open_feed(INVOICE_LINES, data_dir, folder), folder), folder)
+    feed = open_feed(INVOICE_LINES, data_dir, folder)
+    catch_up(upsert_months(feed, folder), folder, state_partitions)
     return with_empty_months(MONTHS.read(folder))
 
 

@@ -1,6 +1,7 @@
 """Answering scoring messages and lookups, and watching the rate limit, as the traffic arrives.
 
 Jobs that take a ``build_dir`` then serve from that build alone, and do not read the sales history.
+Without one they read it on their first run only, and keep what they need of it with their progress.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from patronage.operators.joins import narrowed
 from patronage.operators.requests import parse_messages
 from patronage.operators.scoring import Scorer, answer_lookups, answer_requests
 from patronage.operators.traffic import CALLER_MINUTE, exceeded_minutes
-from patronage.plans.startup import start_lookups, start_scorer
+from patronage.plans.startup import resume_lookups, resume_scorer
 from patronage.runtime import cached
 from patronage.sources.outputs import BatchedTable, OutputFolder
 from patronage.sources.tables import LOOKUP_REQUESTS, REQUEST_MESSAGES, SCORE_REQUESTS
@@ -39,33 +40,45 @@ EXCEEDED_MINUTES = BatchedTable(
 
 
 def predict_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, build_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    build_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Answer the JSON messages that have arrived since the last run, and give all answers."""
     folder = OutputFolder(spark, output_dir).subfolder("predict_stream")
-    scorer = start_scorer(folder, data_dir, build_dir)
+    scorer = resume_scorer(folder, data_dir, build_dir)
     messages = open_feed(REQUEST_MESSAGES, data_dir, folder)
-    catch_up(answer_new_messages(messages, scorer, folder), folder)
+    catch_up(answer_new_messages(messages, scorer, folder), folder, state_partitions)
     return ANSWERS.read(folder)
 
 
 def lookup_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, build_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    build_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Answer the lookups that have arrived since the last run, and give all answers."""
     folder = OutputFolder(spark, output_dir).subfolder("lookup_stream")
-    matrix, trees = start_lookups(folder, data_dir, build_dir)
+    matrix, trees = resume_lookups(folder, data_dir, build_dir)
     lookups = open_feed(LOOKUP_REQUESTS, data_dir, folder)
-    catch_up(answer_new_lookups(lookups, matrix, trees, folder), folder)
+    catch_up(answer_new_lookups(lookups, matrix, trees, folder), folder, state_partitions)
     return LOOKUP_ANSWERS.read(folder)
 
 
 def rate_limit_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Count the requests that have arrived since the last run; give all minutes over the limit."""
     folder = OutputFolder(spark, output_dir).subfolder("rate_limit_stream")
-    catch_up(watch_rate_limit(open_feed(SCORE_REQUESTS, data_dir, folder), folder), folder)
+    feed = open_feed(SCORE_REQUESTS, data_dir, folder)
+    catch_up(watch_rate_limit(feed, folder), folder, state_partitions)
     return EXCEEDED_MINUTES.read(folder)
 
 

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronage.cli import JOBS
+from patronage.plans import inputs
 from patronage.sources import tables
 from patronage.sources.outputs import BatchedTable
 from patronage.streaming import sales, service
 from tests import by_hand
 from tests.samples import line, odd_messages
-from tests.support import arrow_table, assert_same_rows, column, read_table, stated
+from tests.support import arrow_table, assert_same_rows, column, read_table, records_of, stated
 
 FEEDS = {
     "clean_lines_stream": tables.INVOICE_LINES,
@@ -121,3 +122,20 @@ def test_a_single_file_is_streamed_in_batches_and_undated_lines_are_quarantined(
     stored = written("clean_lines_stream/lines")
     assert column(stored.where("status = 'quarantined'"), "date_text") == ["?"]
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("name", ["predict_stream", "lookup_stream"])
+def test_an_unchanged_rerun_writes_nothing_and_reads_no_history(
+    spark, tiny_dir, output_dir, monkeypatch, name
+):
+    def stored_files():
+        return {path: path.stat().st_mtime_ns for path in Path(output_dir).rglob("*") if path.is_file()}
+
+    answers = records_of(JOBS[name](spark, tiny_dir, output_dir, state_partitions=2))
+    before = stored_files()
+    monkeypatch.delattr(inputs, "orders")
+
+    assert_same_rows(JOBS[name](spark, tiny_dir, output_dir), answers)
+
+    assert all("state" in path.parts for path, _ in stored_files().items() - before.items())
+    assert len(list(Path(output_dir, name).glob("progress/state/0/[0-9]*"))) == 2
