@@ -20,9 +20,10 @@ from sentencepiece import SentencePieceProcessor
 
 from patronage.errors import ArtifactError
 from patronage.llm.pretokens import Splitter, compile_splitter
-from patronage.llm.tasks import map_texts, share, whole_text
+from patronage.llm.tasks import map_texts, whole_text
 from patronage.llm.texts import SLAB_BYTES, bounds_of, cut, joined, runs_within
 from patronage.llm.vocabularies import read_ranks
+from patronage.runtime import share
 
 # A byte is written as the character this far above it, which takes two bytes of UTF-8.
 _PIECE_BASE = 0x100

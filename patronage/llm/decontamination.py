@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.tasks import free_name, map_texts, share, whole_text
+from patronage.llm.tasks import free_name, map_texts, whole_text
 from patronage.llm.texts import (
     ASCII_NON_ALPHANUMERIC,
     GOLDEN,
@@ -28,6 +28,7 @@ from patronage.llm.texts import (
     unroll,
 )
 from patronage.operators.ranks import with_running_total
+from patronage.runtime import share
 
 WINDOW_WORDS = 13
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from patronage.errors import InsufficientDataError
 from patronage.llm.pretokens import characters_matching
-from patronage.llm.tasks import free_name, map_texts, share, whole_text
+from patronage.llm.tasks import free_name, map_texts, whole_text
 from patronage.llm.texts import bounds_of, cut, hash_strings, joined, owners, record
+from patronage.runtime import share
 
 UNDETERMINED = "und"
 PREDICTION_TYPE = "struct<lang_pred: string, score: double, bits_per_byte: double>"

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.gru import Network, Shape, Trainer
-from patronage.llm.tasks import VECTOR_SCHEMA, share, sum_vectors, vector_batch, whole_text
+from patronage.llm.tasks import whole_text
 from patronage.llm.texts import Words, bounds_of, joined, owners, slabs, split_words
-from patronage.runtime import materialize
+from patronage.operators.sums import sum_over_tasks
+from patronage.runtime import materialize, share
 
 # No word is empty, so the empty spelling is free for the end token.
 END = b""
@@ -53,7 +54,7 @@ class Lexicon(NamedTuple):
     end: int
 
     def look_up(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of each spelling, and its count, which is 0 if it is not listed here."""
+        """For spellings that all differ, each one's symbol and its count, or 0 if it is not listed."""
         place = pc.index_in(self.spellings, value_set=spellings).fill_null(-1).to_numpy()
         met = np.flatnonzero(place >= 0)
         symbols = self.ending_symbols[ending_of(spellings, len(self.ending_symbols))]
@@ -239,16 +240,15 @@ def _alphabet(
 def _train(
     texts: DataFrame, lexicon: Lexicon, network: Network, window: int, rate: float
 ) -> Network:
-    def train_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train_in_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
         trainer = Trainer(network, window, rate)
         for batch in batches:
             for words in map(split_words, slabs(batch["text"])):
                 trainer.learn(lexicon.sequence(words, lexicon.look_up(words.spellings)[0]))
-        if trainer.symbols_seen:
-            yield vector_batch(np.append(trainer.network.vector, 1.0) * trainer.symbols_seen)
+        seen = trainer.symbols_seen
+        return np.append(trainer.network.vector, 1.0) * seen if seen else None
 
-    copies = texts.mapInArrow(train_in_task, VECTOR_SCHEMA)
-    total = sum_vectors(copies, texts.rdd.getNumPartitions())
+    total = sum_over_tasks(texts, train_in_task)
     if total is None:
         return network
     return Network(network.shape, network.end, (total[:-1] / total[-1]).astype(np.float32))

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from patronage.llm import darts
 from patronage.llm.components import component_roots
-from patronage.llm.tasks import broadcast_if_few, map_texts, whole_text
+from patronage.llm.tasks import map_texts, whole_text
 from patronage.llm.texts import SLAB_BYTES, joined, owners, runs_within, slabs
-from patronage.operators.joins import salted_lookup
+from patronage.operators.joins import broadcast_if_few, salted_lookup
 from patronage.runtime import materialize
 
 # Similarities are ratios of whole numbers; this keeps rounding from losing one at the threshold.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.ordinal import SparseRows, fit_ordinal, tail_probabilities
-from patronage.llm.tasks import free_name, map_texts, share
+from patronage.llm.tasks import free_name, map_texts
 from patronage.llm.texts import (
     ASCII_NON_ALPHANUMERIC,
     bounds_of,
@@ -28,7 +28,7 @@ from patronage.llm.texts import (
     record,
     split_words,
 )
-from patronage.runtime import materialize
+from patronage.runtime import materialize, share
 
 PREDICTION_TYPE = "struct<expected_grade: double, tail_probability: double>"
 

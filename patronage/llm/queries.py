@@ -72,7 +72,7 @@ def encoding_round_trip(
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document stems from benchmark items, from which, and where it stands."""
+    """How much of every document stems from benchmark items, and from which."""
     docs, items = tables.documents(spark, data_dir), tables.benchmark(spark, data_dir)
     return decontamination.with_overlap(docs, items).select(
         "doc_id",
@@ -81,7 +81,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("overlap.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
         "overlap.contaminated",
-        F.size("overlap.spans").cast("long").alias("n_spans"),
     )
 
 

@@ -1,23 +1,12 @@
-"""Running text kernels in Spark tasks, and getting models to and from those tasks."""
+"""Running text kernels in Spark tasks."""
 
-import math
-import pickle
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.texts import SLAB_BYTES, slabs
-from patronage.operators.joins import MAX_BROADCAST_KEYS
-
-VECTOR_SCHEMA = "vector binary"
-
-# No process adds up more vectors than this.
-_FAN_IN = 64
 
 
 def whole_text(text: Column | str) -> Column:
@@ -48,52 +37,7 @@ def map_texts(
     return text_kernel.asNondeterministic()(whole_text(text))
 
 
-def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast a model of bounded size with its code. A Python worker unpacks it once."""
-    return spark.sparkContext.broadcast(_Parcel(cloudpickle.dumps(model)))
-
-
 def spread(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Deal a table out to all cores if it has too few partitions to occupy half of them."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
     return docs.repartition(cores, key) if 2 * docs.rdd.getNumPartitions() <= cores else docs
-
-
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a narrow table of ``count`` rows for broadcast, unless only a shuffle can take it."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
-
-
-def vector_batch(vector: np.ndarray) -> pa.RecordBatch:
-    """A vector as one row of ``VECTOR_SCHEMA``."""
-    return pa.record_batch({"vector": [vector.astype(np.float64).tobytes()]})
-
-
-def sum_vectors(vectors: DataFrame, count: int) -> np.ndarray | None:
-    """Add up at most ``count`` rows of ``VECTOR_SCHEMA`` in a tree of tasks; None without rows."""
-    while count > _FAN_IN:
-        count = math.ceil(count / _FAN_IN)
-        vectors = vectors.repartition(count).mapInArrow(_add_in_task, VECTOR_SCHEMA)
-    return _total(iter(vectors.toArrow().to_batches()))
-
-
-def _add_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = _total(batches)
-    if total is not None:
-        yield vector_batch(total)
-
-
-def _total(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
-    vectors = (np.frombuffer(value.as_py()) for batch in batches for value in batch["vector"])
-    first = next(vectors, None)
-    return None if first is None else sum(vectors, first)
-
-
-class _Parcel:
-    """Unpickles to the object that it was packed from."""
-
-    def __init__(self, packed: bytes) -> None:
-        self._packed = packed
-
-    def __reduce__(self) -> tuple[Callable[[bytes], Any], tuple[bytes]]:
-        return pickle.loads, (self._packed,)

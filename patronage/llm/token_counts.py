@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from patronage.errors import ArtifactError
 from patronage.llm.pretokens import Splitter, compile_splitter
-from patronage.llm.tasks import map_texts, share, whole_text
+from patronage.llm.tasks import map_texts, whole_text
 from patronage.llm.texts import GOLDEN
 from patronage.llm.transducers import START, transduce
 from patronage.llm.vocabularies import piece_bytes
+from patronage.runtime import share
 
 # Added to the last byte of a pre-token.
 _LAST = 256
