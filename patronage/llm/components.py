@@ -1,29 +1,52 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-The rounds grow with the logarithm of a component's size. Each step is a partial aggregate and a
-join that Spark can split, so a node with very many links is no burden to any task.
+Before each round, every task replaces the links that it holds by stars, which settles most small
+components at once. The rounds grow with the logarithm of a component's size. Each step is a partial
+aggregate and a join that Spark can split, so a node with very many links is no burden to any task.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.runtime import materialize
+from patronage.llm.tasks import ROWS_PER_TASK, Counted
+from patronage.runtime import scratch_folder
+
+_BATCHES_AT_ONCE = 256
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, links_per_task: int = ROWS_PER_TASK) -> Counted:
     """For a table of two id columns, each ``node`` that has a smaller ``root`` in its component."""
-    one, other = links.columns
-    ordered = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(ordered.where(F.col("node") != F.col("root")))
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    edges = links.toDF("node", "root")
+    while True:
+        stars = _written(edges.mapInArrow(_as_stars, edges.schema), links_per_task)
+        if _is_forest_of_stars(stars.table):
+            return stars
+        edges = _small_star(_large_star(stars.table))
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(some)
+        ids, ends = np.unique([column.to_numpy() for column in edges.columns], return_inverse=True)
+        root = np.arange(len(ids))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        nodes = np.flatnonzero(root != np.arange(len(ids)))
+        yield pa.record_batch([ids[nodes], ids[root[nodes]]], schema=edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least")).toDF("root", "least")
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    moved = F.coalesce("least", "root").alias("root")
+    return edges.join(least, "root", "left").select("node", moved)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -38,3 +61,10 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "id"))
     tangled = (F.max("points") == 1) & (F.count("*") > 1)
     return not ends.groupBy("id").agg(tangled.alias("tangled")).where("tangled").count()
+
+
+def _written(edges: DataFrame, links_per_task: int) -> Counted:
+    """A checkpoint would keep its size estimate, which every join of a round squares."""
+    path = scratch_folder(edges.sparkSession)
+    edges.write.parquet(path)
+    return Counted.of(edges.sparkSession.read.schema(edges.schema).parquet(path), links_per_task)

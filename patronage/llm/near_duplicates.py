@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 
 from patronage.llm import darts
 from patronage.llm.components import component_roots
-from patronage.llm.tasks import map_texts, whole_text
+from patronage.llm.tasks import Counted, map_texts, store, whole_text
 from patronage.llm.texts import SLAB_BYTES, joined, owners, runs_within, slabs
-from patronage.operators.joins import broadcast_if_few, salted_lookup
-from patronage.runtime import materialize
+from patronage.operators.joins import salted_lookup
 
 # Similarities are ratios of whole numbers; this keeps rounding from losing one at the threshold.
 _ROUNDING = 1e-9
 
+_SIGNATURES_PER_TASK = 10_000
+_TEXTS_PER_TASK = 1_000
+
 
 class Settings(NamedTuple):
     """What counts as a link. With these bands, a pair at 0.8 shares none once in 300,000 times."""
@@ -44,7 +46,7 @@ class _Classes(NamedTuple):
     """Every id with the number of its ``rows``, and the ids that are not the least of their class."""
 
     ids: DataFrame
-    duplicates: DataFrame
+    duplicates: Counted
 
 
 def duplicate_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -54,51 +56,59 @@ def duplicate_classes(docs: DataFrame, settings: Settings = Settings()) -> DataF
     document, which has one of their texts. Rows without an id and other columns are ignored.
     """
     ids, duplicates = _classify(docs, settings)
-    labelled = ids.join(broadcast_if_few(duplicates, duplicates.count()), "doc_id", "left")
+    labelled = ids.join(duplicates.for_join(), "doc_id", "left")
     return labelled.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def keep_one_per_class(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Of each class, one row with the least id, unchanged. Rows without an id all stay."""
     ids, duplicates = _classify(docs, settings)
-    unwanted = broadcast_if_few(duplicates.select("doc_id"), duplicates.count())
-    kept = docs.join(unwanted, "doc_id", "left_anti")
-    repeated = ids.where(F.col("rows") > 1).select("doc_id")
-    if count := repeated.count():
-        repeated = broadcast_if_few(repeated, count)
-        thinned = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").union(thinned)
+    kept = docs.join(duplicates.for_join(), "doc_id", "left_anti")
+    repeated = Counted.of(ids.where(F.col("rows") > 1))
+    if repeated.rows:
+        thinned = kept.join(repeated.for_join(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated.for_join(), "doc_id", "left_anti").union(thinned)
     return kept.to(docs.schema)
 
 
 def _classify(docs: DataFrame, settings: Settings) -> _Classes:
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", whole_text("text").alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    signed = materialize(
-        texts.select("doc_id", "digest", _bands(F.col("text"), settings).alias("bands"))
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("rows"), F.min(F.struct("digest", "bands")).alias("least"))
-        .select("doc_id", "rows", "least.*")
-    )
+    signed = store(_signed(texts, settings), _SIGNATURES_PER_TASK).table
+    copies = store(_exact_copies(signed))
+    members = store(_bucket_members(signed.join(copies.for_join(), "doc_id", "left_anti")))
+    candidates = texts.join(members.for_join(), "doc_id", "left_semi").groupBy("doc_id")
+    candidates = candidates.agg(F.min_by("text", "digest").alias("text"))
+    roots = _link(members, store(candidates, _TEXTS_PER_TASK).table, settings)
+
+    of_copies = copies.table.join(roots.for_join(), F.col("first") == F.col("node"), "left")
+    duplicates = roots.table.union(of_copies.select("doc_id", F.coalesce("root", "first")))
+    return _Classes(signed.select("doc_id", "rows"), store(duplicates.toDF("doc_id", "class_id")))
+
+
+def _link(members: Counted, texts: DataFrame, settings: Settings) -> Counted:
+    roots = component_roots(_verified(_star_pairs(members), texts, settings).table)
+    unsettled = store(_unsettled(members, roots))
+    if not unsettled.rows:
+        return roots
+    further = _verified(_prefix_pairs(unsettled, texts, settings), texts, settings)
+    if not further.rows:
+        return roots
+    return component_roots(Counted.of(roots.table.union(further.table)).table)
+
+
+def _signed(texts: DataFrame, settings: Settings) -> DataFrame:
+    """Each ``doc_id`` with its number of ``rows``, and one text's ``digest`` and ``bands``."""
+    by_id = texts.withColumn("bands", _bands(F.col("text"), settings)).groupBy("doc_id")
+    least = F.min(F.struct("digest", "bands")).alias("least")
+    return by_id.agg(F.count("*").alias("rows"), least).select("doc_id", "rows", "least.*")
+
+
+def _exact_copies(signed: DataFrame) -> DataFrame:
+    """Each ``doc_id`` whose text a smaller id has too, with the ``first`` of those."""
     firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("ids"))
     copies = signed.join(firsts.where(F.col("ids") > 1), "digest").select("doc_id", "first")
-    copies = materialize(copies.where(F.col("doc_id") != F.col("first")))
-    originals = signed.join(broadcast_if_few(copies, copies.count()), "doc_id", "left_anti")
-
-    members = _bucket_members(originals)
-    wanted = broadcast_if_few(members.select("doc_id").distinct(), members.count())
-    candidates = texts.join(wanted, "doc_id", "left_semi").groupBy("doc_id")
-    candidates = materialize(candidates.agg(F.min_by("text", "digest").alias("text")))
-    roots = component_roots(_verified(_star_pairs(members), candidates, settings))
-    unsettled = materialize(_unsettled(members, roots))
-    if count := unsettled.count():
-        doubtful = candidates.join(broadcast_if_few(unsettled, count), "doc_id")
-        further = materialize(_verified(_prefix_pairs(doubtful, settings), candidates, settings))
-        roots = roots if further.isEmpty() else component_roots(roots.union(further))
-
-    of_copies = copies.join(roots, copies["first"] == roots.node, "left")
-    duplicates = roots.union(of_copies.select("doc_id", F.coalesce("root", "first")))
-    return _Classes(signed.select("doc_id", "rows"), materialize(duplicates.toDF("doc_id", "class_id")))
+    return copies.where(F.col("doc_id") != F.col("first"))
 
 
 def _bands(text: Column, settings: Settings) -> Column:
@@ -115,30 +125,29 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     """Each ``doc_id`` in each ``bucket`` that it shares, with that bucket's ``size``."""
     banded = signed.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"))
-    shared = materialize(sizes.where(F.col("size") > 1))
-    return materialize(banded.join(broadcast_if_few(shared, shared.count()), "bucket"))
+    return banded.join(store(sizes.where(F.col("size") > 1)).for_join(), "bucket")
 
 
-def _star_pairs(members: DataFrame) -> DataFrame:
+def _star_pairs(members: Counted) -> DataFrame:
     """Pair each member with the one of its bucket that meets the most texts over all its bands."""
     meetings = F.sum(F.col("size") - 1).over(Window.partitionBy("doc_id"))
     central = F.max_by("doc_id", F.struct("meetings", "doc_id")).alias("other")
-    centres = members.withColumn("meetings", meetings).groupBy("bucket").agg(central)
-    pairs = members.join(centres, "bucket").select(F.col("doc_id").alias("one"), "other")
-    return pairs.where(F.col("one") != F.col("other"))
+    centres = members.table.withColumn("meetings", meetings).groupBy("bucket").agg(central)
+    pairs = members.table.join(members.for_join(centres), "bucket")
+    return pairs.select(F.col("doc_id").alias("one"), "other").where("one != other")
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _unsettled(members: Counted, roots: Counted) -> DataFrame:
     """The members, with their ``class_id``, of buckets that span classes and have untried pairs."""
-    crowded = members.where(F.col("size") > 2)
-    labelled = crowded.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    crowded = members.table.where(F.col("size") > 2)
+    labelled = crowded.join(roots.for_join(), F.col("doc_id") == F.col("node"), "left")
     labelled = labelled.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class_id"))
     is_mixed = (F.min("class_id") < F.max("class_id")).alias("is_mixed")
     mixed = labelled.groupBy("bucket").agg(is_mixed).where("is_mixed")
-    return labelled.join(mixed, "bucket").select("doc_id", "class_id").distinct()
+    return labelled.join(members.for_join(mixed), "bucket").select("doc_id", "class_id").distinct()
 
 
-def _prefix_pairs(doubtful: DataFrame, settings: Settings) -> DataFrame:
+def _prefix_pairs(unsettled: Counted, texts: DataFrame, settings: Settings) -> DataFrame:
     """Pairs from different classes that could reach the threshold; none that can is left out.
 
     Order all shingles from rare to common. If some shingle is the first that two texts share, they
@@ -146,37 +155,31 @@ def _prefix_pairs(doubtful: DataFrame, settings: Settings) -> DataFrame:
     with ``room``, the greatest weight of a text that could meet it first there and still be linked.
     Shingles that many texts have come last, where there is no room.
     """
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for slab in slabs(batch["text"]):
-                sets = darts.shingle_sets(slab, settings.shingle_words)
-                ids = batch["doc_id"].take(owners(sets.bounds) + done)
-                shingles = sets.elements.view(np.int64)
-                yield pa.record_batch({"doc_id": ids, "shingle": shingles, "weight": sets.weights})
-                done += len(slab)
-
-    id_type = doubtful.schema["doc_id"].dataType.simpleString()
-    held = doubtful.mapInArrow(list_shingles, f"doc_id {id_type}, shingle long, weight double")
-    common = held.groupBy("shingle").count().where(F.col("count") > 1)
+    held = _shingles(texts.join(unsettled.for_join(), "doc_id", "left_semi"), settings)
+    common = store(held.groupBy("shingle").count().where(F.col("count") > 1))
     rare_first = Window.partitionBy("doc_id").orderBy("count", "shingle")
-    total = F.sum("weight").over(rare_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    passed = F.sum("weight").over(rare_first.rowsBetween(Window.unboundedPreceding, 0))
-    room = (total - passed + F.col("weight")) * (1 + _ROUNDING + 1 / settings.threshold) - total
-    entries = materialize(
-        held.join(common, "shingle", "left")
+    total, so_far = (
+        F.sum("weight").over(rare_first.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.unboundedFollowing, Window.currentRow)
+    )
+    room = (total - so_far + F.col("weight")) * (1 + _ROUNDING + 1 / settings.threshold) - total
+    entries = store(
+        held.join(common.for_join(), "shingle", "left")
         .select("doc_id", "shingle", "count", total.alias("total"), room.alias("room"))
         .where(F.isnotnull("count") & (F.col("room") >= settings.threshold * F.col("total")))
-        .join(doubtful.select("doc_id", "class_id"), "doc_id")
-    )
+        .join(unsettled.for_join(), "doc_id")
+    ).table
     # Texts of a shingle's commonest class do not look for partners, so they never meet each other.
-    crowds = entries.groupBy("shingle").agg(
-        F.mode("class_id", deterministic=True).alias("commonest"), F.min("total").alias("lightest")
+    by_class = entries.groupBy("shingle", "class_id").agg(
+        F.count("*").alias("texts"), F.min("total").alias("total")
+    )
+    crowds = by_class.groupBy("shingle").agg(
+        F.max_by("class_id", F.struct("texts", "class_id")).alias("commonest"),
+        F.min("total").alias("lightest"),
     )
     viable = entries.join(crowds, "shingle").where(F.col("room") >= F.col("lightest"))
-    seekers = viable.where(F.col("class_id") != F.col("commonest"))
-    met = seekers.alias("one").join(viable.alias("other"), "shingle")
+    seekers = store(viable.where(F.col("class_id") != F.col("commonest")))
+    met = entries.alias("other").join(seekers.for_join().alias("one"), "shingle")
     return met.where(
         (F.col("one.class_id") != F.col("other.class_id"))
         & (F.col("one.room") >= F.col("other.total"))
@@ -187,7 +190,22 @@ def _prefix_pairs(doubtful: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+def _shingles(texts: DataFrame, settings: Settings) -> DataFrame:
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for slab in slabs(batch["text"]):
+                sets = darts.shingle_sets(slab, settings.shingle_words)
+                ids = batch["doc_id"].take(owners(sets.bounds) + done)
+                shingles = sets.elements.view(np.int64)
+                yield pa.record_batch({"doc_id": ids, "shingle": shingles, "weight": sets.weights})
+                done += len(slab)
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(list_shingles, f"doc_id {id_type}, shingle long, weight double")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> Counted:
     """The pairs whose texts reach the threshold. ``other`` may stand in very many of them."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,6 +219,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFra
                 linked = np.fromiter(found, float) >= settings.threshold - _ROUNDING
                 yield part.select(["one", "other"]).filter(linked)
 
-    distinct = materialize(pairs.distinct())
-    half = salted_lookup(distinct, texts.toDF("other", "other_text"), ["other"], "one")
-    return half.join(texts.toDF("one", "text"), "one").mapInArrow(verify, distinct.schema)
+    distinct = store(pairs.distinct(), _TEXTS_PER_TASK)
+    if not distinct.rows:
+        return distinct
+    half = salted_lookup(distinct.table, texts.toDF("other", "other_text"), ["other"], "one")
+    return store(half.join(texts.toDF("one", "text"), "one").mapInArrow(verify, pairs.schema))

@@ -1,12 +1,40 @@
-"""Running text kernels in Spark tasks."""
+"""Running text kernels in Spark tasks, and keeping tasks to a useful size."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.texts import SLAB_BYTES, slabs
+from patronage.operators.joins import broadcast_if_few
+from patronage.runtime import materialize
+
+# A task is worth starting for this many rows of a few numbers each.
+ROWS_PER_TASK = 250_000
+
+
+class Counted(NamedTuple):
+    """A stored table and its number of rows."""
+
+    table: DataFrame
+    rows: int
+
+    @classmethod
+    def of(cls, stored: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> "Counted":
+        """Count a stored table, and have it read by no more tasks than its rows are worth."""
+        rows = stored.coalesce(stored.sparkSession.sparkContext.defaultParallelism).count()
+        return cls(stored.coalesce(rows // rows_per_task + 1), rows)
+
+    def for_join(self, derived: DataFrame | None = None) -> DataFrame:
+        """The table, or a narrow one with no more rows, marked for broadcast if those are few."""
+        return broadcast_if_few(self.table if derived is None else derived, self.rows)
+
+
+def store(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Counted:
+    """Compute a table once into the shared folder, and count it."""
+    return Counted.of(materialize(table), rows_per_task)
 
 
 def whole_text(text: Column | str) -> Column:

@@ -64,10 +64,11 @@ def test_similarity_counts_repeated_shingles():
         assert sets.similarity(one, other) == similarity(shingles(texts[one]), shingles(texts[other]))
 
 
-def test_components_of_a_chain_and_a_star(spark):
+def test_components_of_a_chain_and_a_star_that_span_many_tasks(spark, many_tasks):
     chain = random.Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(200, 250)), (7, 7), (500, 500)]
-    roots = dict(component_roots(small_table(spark, links * 2, "a long, b long")).collect())
+    scattered = small_table(spark, links * 2, "a long, b long").repartition(5, "a")
+    roots = dict(component_roots(scattered, links_per_task=30).table.collect())
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 250), 300], 200)
 
 
