@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.tasks import ROWS_PER_TASK, Counted
-from patronage.runtime import scratch_folder
+from patronage.runtime import materialize, scratch_folder
 
 _BATCHES_AT_ONCE = 256
 
@@ -44,18 +44,22 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
-    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    least = _least_neighbours(edges).toDF("root", "least")
     moved = F.coalesce("least", "root").alias("root")
     return edges.join(least, "root", "left").select("node", moved)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = _least_neighbours(edges)
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return edges.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
+
+
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a root stands in no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "id"))

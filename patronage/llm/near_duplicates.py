@@ -107,8 +107,8 @@ def _signed(texts: DataFrame, settings: Settings) -> DataFrame:
 def _exact_copies(signed: DataFrame) -> DataFrame:
     """Each ``doc_id`` whose text a smaller id has too, with the ``first`` of those."""
     firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("ids"))
-    copies = signed.join(firsts.where(F.col("ids") > 1), "digest").select("doc_id", "first")
-    return copies.where(F.col("doc_id") != F.col("first"))
+    copies = signed.join(store(firsts.where(F.col("ids") > 1)).for_join(), "digest")
+    return copies.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
 
 
 def _bands(text: Column, settings: Settings) -> Column:
@@ -133,7 +133,7 @@ def _star_pairs(members: Counted) -> DataFrame:
     meetings = F.sum(F.col("size") - 1).over(Window.partitionBy("doc_id"))
     central = F.max_by("doc_id", F.struct("meetings", "doc_id")).alias("other")
     centres = members.table.withColumn("meetings", meetings).groupBy("bucket").agg(central)
-    pairs = members.table.join(members.for_join(centres), "bucket")
+    pairs = members.table.join(store(centres).for_join(), "bucket")
     return pairs.select(F.col("doc_id").alias("one"), "other").where("one != other")
 
 
@@ -144,7 +144,7 @@ def _unsettled(members: Counted, roots: Counted) -> DataFrame:
     labelled = labelled.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class_id"))
     is_mixed = (F.min("class_id") < F.max("class_id")).alias("is_mixed")
     mixed = labelled.groupBy("bucket").agg(is_mixed).where("is_mixed")
-    return labelled.join(members.for_join(mixed), "bucket").select("doc_id", "class_id").distinct()
+    return labelled.join(store(mixed).for_join(), "bucket").select("doc_id", "class_id").distinct()
 
 
 def _prefix_pairs(unsettled: Counted, texts: DataFrame, settings: Settings) -> DataFrame:
@@ -177,8 +177,8 @@ def _prefix_pairs(unsettled: Counted, texts: DataFrame, settings: Settings) -> D
         F.max_by("class_id", F.struct("texts", "class_id")).alias("commonest"),
         F.min("total").alias("lightest"),
     )
-    viable = entries.join(crowds, "shingle").where(F.col("room") >= F.col("lightest"))
-    seekers = store(viable.where(F.col("class_id") != F.col("commonest")))
+    placed = entries.join(store(crowds).for_join(), "shingle")
+    seekers = store(placed.where("room >= lightest AND class_id != commonest"))
     met = entries.alias("other").join(seekers.for_join().alias("one"), "shingle")
     return met.where(
         (F.col("one.class_id") != F.col("other.class_id"))

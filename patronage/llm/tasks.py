@@ -27,9 +27,13 @@ class Counted(NamedTuple):
         rows = stored.coalesce(stored.sparkSession.sparkContext.defaultParallelism).count()
         return cls(stored.coalesce(rows // rows_per_task + 1), rows)
 
-    def for_join(self, derived: DataFrame | None = None) -> DataFrame:
-        """The table, or a narrow one with no more rows, marked for broadcast if those are few."""
-        return broadcast_if_few(self.table if derived is None else derived, self.rows)
+    def for_join(self) -> DataFrame:
+        """The table as a narrow lookup: broadcast if its rows are few, and else shuffled.
+
+        Spark splits a hot key's partition in such a shuffle, which it cannot do if the lookup comes
+        straight from an aggregate.
+        """
+        return broadcast_if_few(self.table, self.rows)
 
 
 def store(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Counted:
