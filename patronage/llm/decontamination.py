@@ -28,7 +28,7 @@ from patronage.llm.texts import (
     unroll,
 )
 from patronage.operators.ranks import with_running_total
-from patronage.runtime import share
+from patronage.runtime import materialize, share
 
 WINDOW_WORDS = 13
 
@@ -170,7 +170,7 @@ def with_overlap(
         F.flatten(F.collect_set("part.items")).alias("items"),
     )
     by_text = reduce(DataFrame.union, passes).groupBy(digest).agg(merged.alias(found))
-    answered = keyed.join(by_text, digest).withColumn(name, _judged(F.col(found)))
+    answered = keyed.join(materialize(by_text), digest).withColumn(name, _judged(F.col(found)))
     return answered.drop(digest, found)
 
 
