@@ -175,7 +175,7 @@ def prediction(spark: SparkSession, model: LanguageIdentifier, text: str = "text
     """
     shared = share(spark, model)
     valid = F.make_valid_utf8(whole_text(text))
-    return map_texts(lambda texts: shared.value.predict(texts), valid, PREDICTION_TYPE, 4 << 20)
+    return map_texts(lambda texts: shared.value.predict(texts), valid, PREDICTION_TYPE, 3 << 20)
 
 
 def keep_identified(

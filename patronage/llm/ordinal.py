@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from patronage.llm.texts import owners
+from patronage.llm.texts import owners, runs_within
 
 _MAX_ROUNDS, _ADMITTED_PER_ROUND = 16, 40
 _NEWTON_STEPS, _PROXIMAL_STEPS = 6, 300
+_ENTRIES_AT_ONCE = 1 << 18
 
 # A slope must exceed the penalty by this factor for its column to be admitted.
 _SLACK = 1.1
@@ -33,9 +34,12 @@ class SparseRows(NamedTuple):
 
     def summed(self, factors: np.ndarray, width: int) -> np.ndarray:
         """The sum of the rows, each times its factor."""
-        scaled = np.repeat(factors, np.diff(self.bounds))
-        scaled *= self.values
-        return np.bincount(self.columns, scaled, width)
+        total = np.zeros(width)
+        for first, end in runs_within(self.bounds, _ENTRIES_AT_ONCE):
+            entries = slice(self.bounds[first], self.bounds[end])
+            repeated = np.repeat(factors[first:end], np.diff(self.bounds[first : end + 1]))
+            np.add.at(total, self.columns[entries], repeated * self.values[entries])
+        return total
 
     def dense(self, columns: np.ndarray, width: int) -> np.ndarray:
         """Some of the columns, which must ascend, as a full matrix."""

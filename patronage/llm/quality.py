@@ -118,13 +118,9 @@ def fit(docs: DataFrame, ratings: DataFrame, settings: Settings = Settings()) ->
         return OrdinalModel(np.empty(0), np.empty(0), np.zeros(DIMENSIONS, np.float32))
     fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), settings.max_features, "right")
     last_lot = sizes["lot"][max(int(fitting) - 1, 0)].as_py()
-    sample = examples.where(F.col("lot") <= last_lot).toArrow().sort_by("lot")
-    lists = sample["features"].combine_chunks()
-    indices, values = (field.to_numpy() for field in lists.flatten().flatten())
-    rows = SparseRows(indices, values, lists.offsets.to_numpy())
-    grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
-    weights, thresholds = fit_ordinal(rows, levels, DIMENSIONS, settings.l1_penalty)
-    return OrdinalModel(grades, thresholds, weights.astype(np.float32))
+    model = _fit_sample(examples.where(F.col("lot") <= last_lot), settings.l1_penalty)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def prediction(
@@ -192,6 +188,16 @@ def extract_features(texts: pa.Array) -> SparseRows:
     return SparseRows(keys[order].astype(np.int32), values[order].astype(np.float32), bounds)
 
 
+def _fit_sample(examples: DataFrame, penalty: float) -> OrdinalModel:
+    sample = examples.toArrow().sort_by("lot")
+    lists = sample["features"].combine_chunks()
+    indices, values = (field.to_numpy() for field in lists.flatten().flatten())
+    rows = SparseRows(indices, values, lists.offsets.to_numpy())
+    grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+    weights, thresholds = fit_ordinal(rows, levels, DIMENSIONS, penalty)
+    return OrdinalModel(grades, thresholds, weights.astype(np.float32))
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     indices, values, bounds = extract_features(texts)
     return pa.ListArray.from_arrays(bounds, record(index=indices, value=values))

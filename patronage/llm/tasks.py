@@ -4,16 +4,20 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.texts import SLAB_BYTES, slabs
+from patronage.llm.texts import slabs
 from patronage.operators.joins import broadcast_if_few
 from patronage.runtime import materialize
 
 # A task is worth starting for this many rows of a few numbers each.
 ROWS_PER_TASK = 250_000
 
+# A batch of texts is held several times over, in the JVM and in Python. Spark's default is 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 class Counted(NamedTuple):
     """A stored table and its number of rows."""
@@ -57,13 +61,21 @@ def map_texts(
     kernel: Callable[[pa.Array], pa.Array],
     text: Column | str,
     result_type: str,
-    slab_bytes: int = SLAB_BYTES,
+    slab_bytes: int = 1 << 20,
 ) -> Column:
-    """The value that ``kernel`` gives each text. It sees slabs of whole texts, and no nulls."""
+    """The value that ``kernel`` gives each text. It sees slabs of whole texts, and no nulls.
+
+    A session that has not chosen a size for Arrow batches is given ``BATCH_BYTES``.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def text_kernel(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(slab) for slab in slabs(texts, slab_bytes)])
+        results = pa.concat_arrays([kernel(slab) for slab in slabs(texts, slab_bytes)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     # Otherwise a filter on the result is pushed below it, and the kernel runs twice.
     return text_kernel.asNondeterministic()(whole_text(text))
