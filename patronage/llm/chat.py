@@ -55,7 +55,8 @@ def rotate_perspectives(
     participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     views = dialogues.select("*", F.explode(participants).alias("participant"))
     pieces = F.transform("turns", lambda turn: _piece(turn, F.col("participant"), template))
-    rendered = F.transform("pieces", lambda one: F.concat(one.header, one.body, F.lit(template.separator)))
+    separator = F.lit(template.separator)
+    rendered = F.transform("pieces", lambda piece: F.concat(piece.header, piece.body, separator))
     return views.withColumn("pieces", pieces).select(
         "conv_id",
         "part",
@@ -71,11 +72,11 @@ def _in_parts(said: DataFrame, max_turns: int) -> DataFrame:
     keyed = said.withColumn("dialogue", F.struct("conv_id"))
     sizes = keyed.groupBy("dialogue").count()
     long = materialize(sizes.where(F.col("count") > max_turns).select("dialogue"))
-    count, first_part = long.count(), F.lit(0).cast("long")
+    count, first_part = long.count(), F.lit(0).cast("long").alias("part")
     if not count:
-        return said.withColumn("part", first_part)
+        return said.select("*", first_part)
     long = broadcast_if_few(long, count)
-    whole = keyed.join(long, "dialogue", "left_anti").select(*said.columns, first_part.alias("part"))
+    whole = keyed.join(long, "dialogue", "left_anti").select(*said.columns, first_part)
     divided = keyed.join(long, "dialogue", "left_semi").select(*said.columns).distinct()
     numbered = with_running_total(divided, "number", F.lit(1), ["conv_id"], said.columns[1:])
     return whole.union(numbered.select(*said.columns, F.floor((F.col("number") - 1) / max_turns)))

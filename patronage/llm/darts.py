@@ -126,7 +126,8 @@ def _earliest_darts(sets: WeightedSets, darts: float, coordinates: int) -> np.nd
     seeds = scramble(cell_seeds[its_cell] + number.view(np.uint64))
     its_strip, more_bits = its_strip[its_cell], scramble(seeds)
     along = cell[its_cell] + _fraction(seeds)
-    caught = np.flatnonzero((along < reach[its_strip]) & (_fraction(more_bits) < covered[its_strip]))
+    in_time, low_enough = along < reach[its_strip], _fraction(more_bits) < covered[its_strip]
+    caught = np.flatnonzero(in_time & low_enough)
 
     its_strip = its_strip[caught]
     coordinate = (more_bits[caught].view(np.int64) & 0xFFFFFF) * coordinates >> 24

@@ -212,11 +212,11 @@ def _scan(block: DataFrame, window_words: int) -> Column:
 
 
 def _judged(overlap: Column) -> Column:
-    n_hit = F.aggregate(
-        overlap.spans, F.lit(0).cast("long"), lambda hit, span: hit + span.end_word - span.first_word
-    )
+    none = F.lit(0).cast("long")
+    n_hit = F.aggregate(overlap.spans, none, lambda hit, one: hit + one.end_word - one.first_word)
+    items = F.array_sort(F.array_distinct(F.array_compact(overlap["items"])))
     return (
-        overlap.withField("items", F.array_sort(F.array_distinct(F.array_compact(overlap["items"]))))
+        overlap.withField("items", items)
         .withField("n_hit", n_hit)
         .withField("contaminated", (n_hit > 0) & (WORDS_PER_HIT * n_hit >= overlap.n_words))
     )

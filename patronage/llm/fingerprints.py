@@ -73,25 +73,27 @@ def compare(tree: Column | str, earlier: Column | str) -> Column:
 
     ``edits`` are the spans of characters, from 0 and without their end, that the earlier text has
     no paragraphs for. ``likeness`` is the share of both texts' characters that lies in paragraphs
-    which they have in common; it is 1 for two empty texts, and moving a paragraph does not lower it.
+    which they have in common. It is 1 for two empty texts, and a moved paragraph does not lower it.
     """
 
     @F.arrow_udf(COMPARISON_TYPE)
     def compare_all(trees: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(_read_trees(trees), _read_trees(others))
-        return pa.array([one and other and compare_trees(one, other) for one, other in pairs], _COMPARISON)
+        found = [compare_trees(one, other) if one and other else None for one, other in pairs]
+        return pa.array(found, _COMPARISON)
 
     return compare_all(tree, earlier)
 
 
 def build_tree(text: bytes) -> Tree:
-    """The tree of one text. Each level hashes with a tag of its own, so no node can pose as another."""
+    """The tree of one text. Each level hashes with its own tag, so no node can pose as another."""
     sections, held = [], []
     lines = _PARAGRAPH.findall(text)
     for number, line in enumerate(lines, 1):
         digest = hashlib.sha256(b"P" + line).digest()[:_DIGEST_BYTES]
         held.append((digest, len(line.decode(errors="replace"))))
-        if digest[0] < 256 // _MEAN_SECTION_PARAGRAPHS or line in _EMPTY_LINES or number == len(lines):
+        closes = line in _EMPTY_LINES or digest[0] < 256 // _MEAN_SECTION_PARAGRAPHS
+        if closes or number == len(lines):
             sections.append(Section(_parent(b"S", held)[:_DIGEST_BYTES], held))
             held = []
     return Tree(_parent(b"D", sections).hex(), sections)
@@ -136,7 +138,7 @@ def _parent(tag: bytes, children: list[Paragraph] | list[Section]) -> bytes:
 
 
 def _read_trees(trees: pa.Array) -> Iterator[Tree | None]:
-    """Unpack level by level, which is many times faster than converting nested values one by one."""
+    """Unpack level by level, which is far faster than converting nested values one by one."""
     roots, sections = trees.flatten()
     digests, paragraphs = sections.values.flatten()
     leaves = list(zip(*map(_plain, paragraphs.values.flatten())))

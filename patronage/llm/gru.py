@@ -55,7 +55,7 @@ class _Step(NamedTuple):
 
 
 class Network:
-    """The weights of a network. Symbol ``end`` closes a sequence and, as an input, opens the next."""
+    """A network's weights. Symbol ``end`` closes a sequence and, as an input, opens the next."""
 
     def __init__(self, shape: Shape, end: int, vector: np.ndarray) -> None:
         self.shape, self.end, self.vector = shape, end, vector
@@ -203,7 +203,7 @@ class Trainer:
 
 
 class _Prediction:
-    """Both softmaxes at the places of a window that hold a symbol, ordered by the symbol's class."""
+    """Both softmaxes at the places of a window that hold a symbol, ordered by its class."""
 
     def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> None:
         classes, class_size, hidden = weights.symbol_output.shape
@@ -233,7 +233,7 @@ class _Prediction:
         return np.bincount(self._places % lanes, self._logs, lanes)
 
     def backward(self, slopes: Weights) -> np.ndarray:
-        """Fill in the summed loss's slopes by the output weights, and return those by the states."""
+        """Fill in the summed loss's slopes by the output weights; return those by the states."""
         self._classes.ravel()[self._true_class] -= 1
         self._members.ravel()[self._true_member] -= 1
         slopes.class_output[:] = self._classes @ self._states
@@ -264,7 +264,7 @@ def _layout(shape: Shape) -> list[tuple[int, ...]]:
 
 
 def _logistic(values: np.ndarray, scale: int) -> None:
-    """``scale / (1 + exp(-scale * x))`` in place. At scale 2 that is ``tanh(x) + 1``, but faster."""
+    """``scale / (1 + exp(-scale * x))`` in place. At scale 2 that is a faster ``tanh(x) + 1``."""
     values *= -scale
     with np.errstate(over="ignore"):
         np.exp(values, out=values)

@@ -97,7 +97,7 @@ class Automaton(NamedTuple):
         return phrases
 
     def _parser(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each byte's column, and a table of twice the next row's offset, plus 1 at a new phrase."""
+        """Each byte's column, and a table of twice the next row's offset, plus 1 per new phrase."""
         alphabet = np.flatnonzero(np.bincount(self.labels))
         width = len(alphabet) + 2
         columns = np.ones(256, np.int32)

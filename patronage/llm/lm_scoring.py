@@ -54,7 +54,7 @@ class Lexicon(NamedTuple):
     end: int
 
     def look_up(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For spellings that all differ, each one's symbol and its count, or 0 if it is not listed."""
+        """For spellings that all differ, each one's symbol, and its count or 0 if not listed."""
         place = pc.index_in(self.spellings, value_set=spellings).fill_null(-1).to_numpy()
         met = np.flatnonzero(place >= 0)
         symbols = self.ending_symbols[ending_of(spellings, len(self.ending_symbols))]
@@ -186,7 +186,8 @@ def count_tokens(texts: DataFrame, endings: int) -> DataFrame:
                 yield counts.append_column("ending", pa.array(ending))
 
     counts = texts.mapInArrow(count_in_task, "word binary, count long, ending int")
-    return counts.groupBy("word").agg(F.sum("count").alias("count"), F.max("ending").alias("ending"))
+    totals = F.sum("count").alias("count"), F.max("ending").alias("ending")
+    return counts.groupBy("word").agg(*totals)
 
 
 def ending_of(spellings: pa.Array, endings: int) -> np.ndarray:

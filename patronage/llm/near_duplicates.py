@@ -43,7 +43,7 @@ class Settings(NamedTuple):
 
 
 class _Classes(NamedTuple):
-    """Every id with the number of its ``rows``, and the ids that are not the least of their class."""
+    """Every id with its number of ``rows``, and the ids that are not the least of their class."""
 
     ids: DataFrame
     duplicates: Counted

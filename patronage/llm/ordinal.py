@@ -86,7 +86,8 @@ def negative_log_likelihood(
     gaps = np.diff(edges)
     if (gaps <= 0).any():
         return np.inf
-    outside = np.logaddexp(0, edges[levels] - margins) + np.logaddexp(0, margins - edges[levels + 1])
+    lower, upper = edges[levels], edges[levels + 1]
+    outside = np.logaddexp(0, lower - margins) + np.logaddexp(0, margins - upper)
     return float((outside - np.log(-np.expm1(-gaps))[levels]).sum())
 
 

@@ -19,8 +19,13 @@ from patronage.llm.transducers import transduce
 # The split pattern of byte-level BPE vocabularies, which the transducer follows.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Characters are told apart as far as the pattern does: BLANK is any white space but the space, and
+# the last four are the letters of contractions.
 _Kind = IntEnum("_Kind", "OTHER QUOTE DIGIT SPACE BLANK LETTER STMD RV E L", start=0)
-_State = IntEnum("_State", "START OTHERS DIGITS LETTERS SPACE BLANK QUOTE QUOTE_RV QUOTE_L", start=0)
+# A state says what the current pre-token has so far: nothing, a run, or a contraction's beginning.
+_State = IntEnum(
+    "_State", "START OTHERS DIGITS LETTERS SPACE BLANK QUOTE QUOTE_RV QUOTE_L", start=0
+)
 
 _STARTS_HERE, _STARTED_BEFORE = 1, 2
 

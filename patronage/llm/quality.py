@@ -102,9 +102,10 @@ def fit(docs: DataFrame, ratings: DataFrame, settings: Settings = Settings()) ->
     lowest, and a null text is empty. Without any rated document, the model has no grades.
     """
     grade = F.col("grade").cast("double")
-    rated = ratings.where(~F.isnan(grade) & grade.isNotNull()).groupBy("doc_id")
-    rated = rated.agg(F.min(grade).alias("grade")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = rated.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(settings.max_examples)
+    lowest = ratings.groupBy("doc_id").agg(F.min(grade).alias("grade")).dropna()
+    rated = lowest.join(docs.select("doc_id"), "doc_id", "left_semi")
+    in_order = rated.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot")
+    drawn = in_order.limit(settings.max_examples)
     described = map_texts(_feature_lists, "text", "array<struct<index: int, value: float>>")
     examples = materialize(
         docs.select("doc_id", "text")
@@ -154,7 +155,7 @@ def is_selected(predicted: Column, min_probability: float = 0.5) -> Column:
 
 
 def extract_features(texts: pa.Array) -> SparseRows:
-    """1 for each word and stem of a text, and the scaled root of each trigram's or trait's share."""
+    """1 for each word and stem in a text, and the scaled root of a trigram's or trait's share."""
     words, (data, offsets) = split_words(texts, ASCII_NON_ALPHANUMERIC), joined(texts)
     its_text = owners(words.bounds)
     used, _ = _tally(its_text << 32 | words.codes)

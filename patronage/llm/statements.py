@@ -1,6 +1,8 @@
-"""What the contamination query returns, stated again in DuckDB's SQL for the tests to compare with."""
+"""What the contamination query returns, stated again in DuckDB's SQL for the tests."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 BENCHMARK_CONTAMINATION = rf"""
 WITH texts AS (
@@ -12,16 +14,16 @@ WITH texts AS (
     FROM benchmark
 ), windows AS (
     SELECT item_id, size,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS phrase
+        unnest([
+            array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)
+        ]) AS phrase
     FROM items WHERE size > 0
 ), places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), phrases AS (
-    SELECT doc_id, place,
-        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
-            AS ahead
+    SELECT doc_id, place, list(word) OVER onward AS ahead
     FROM places
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), hits AS (
     SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(range(place, place + size)) AS hit
     FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS length FROM phrases)
@@ -32,6 +34,7 @@ WITH texts AS (
     FROM hits GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit, coalesce(met, 0) AS n_items,
-    sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    sha256(coalesce(listed, '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN totals USING (doc_id)
 """

@@ -27,5 +27,6 @@ def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``grade`` of each labelled ``doc_id``; null where its flags leave the grade open."""
     quality, toxic = F.col("quality"), F.col("toxic")
-    grade = F.when(quality == 0, JUNK).when(quality == 1, F.when(toxic == 1, TOXIC).when(toxic == 0, GOOD))
+    by_tone = F.when(toxic == 1, TOXIC).when(toxic == 0, GOOD)
+    grade = F.when(quality == 0, JUNK).when(quality == 1, by_tone)
     return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", grade.alias("grade"))

@@ -18,7 +18,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """The words of some texts, in order. Text ``i`` has those from ``bounds[i]`` to ``bounds[i+1]``.
+    """The words of some texts in order; text ``i`` has ``bounds[i]`` to ``bounds[i + 1]``.
 
     A word is spelt ``spellings[code]``, and lies from ``start`` to ``end`` in the joined texts.
     """

@@ -44,7 +44,7 @@ class MergeTransducer:
     A state is the run of bytes since the last token boundary that no continuation can move. BPE
     looks only a bounded way ahead (Berglund and van der Merwe, 2023), so the states are finite,
     but far too many to list. Transitions are therefore compiled when first needed, into a table of
-    fixed size. Beyond ``max_states`` the table starts afresh, which costs time but changes no count.
+    fixed size. Beyond ``max_states`` the table starts afresh, which changes no count.
     """
 
     def __init__(self, merges: Sequence[tuple[bytes, bytes]], max_states: int = 600_000) -> None:

@@ -20,7 +20,7 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_for(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

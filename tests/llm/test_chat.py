@@ -16,7 +16,7 @@ def masked(row):
 
 
 def plain_examples(rows, max_turns):
-    turns = {(conv, turn is None, turn, role or "unknown", text or "") for conv, turn, role, text in rows}
+    turns = {(conv, at is None, at, role or "unknown", text or "") for conv, at, role, text in rows}
     examples = {}
     for conv in {turn[0] for turn in turns}:
         ordered = [turn[-2:] for turn in sorted(turn[1:] for turn in turns if turn[0] == conv)]
@@ -34,10 +34,13 @@ def plain_examples(rows, max_turns):
 
 
 def test_each_participant_becomes_the_assistant_once(spark):
-    rows = [(1, 2, "Bo", "Hej 🙂"), (1, 0, "system", "Be kind"), (1, 1, "Al Li", "Hi"), (1, 3, "Cy", "")]
-    template = Template("[", "]", " ")
-    first, second, third = sorted(rotate_perspectives(small_table(spark, rows, TURNS), "role", template).collect())
-    assert second.text == "[system\nBe kind] [user name=Al_Li\nHi] [assistant\nHej 🙂] [user name=Cy\n] "
+    said = [(2, "Bo", "Hej 🙂"), (0, "system", "Be kind"), (1, "Al Li", "Hi"), (3, "Cy", "")]
+    turns = small_table(spark, [(1, *turn) for turn in said], TURNS)
+    rotated = rotate_perspectives(turns, template=Template("[", "]", " "))
+    first, second, third = sorted(rotated.collect())
+    assert second.text == (
+        "[system\nBe kind] [user name=Al_Li\nHi] [assistant\nHej 🙂] [user name=Cy\n] "
+    )
     assert (masked(first), masked(second), masked(third)) == (["Hi]"], ["Hej 🙂]"], ["]"])
 
 
@@ -62,7 +65,7 @@ def test_odd_rows_and_long_dialogues_equal_a_plain_rendering(spark, many_tasks,
 
 
 def test_the_plan_has_one_shuffle_and_no_python(spark, capsys):
-    turns = spark.range(40).selectExpr("id % 5 AS conv_id", "id AS turn", "'a' AS role", "'b' AS text")
+    turns = small_table(spark, [(number % 5, number, "a", "b") for number in range(40)], TURNS)
     rotate_perspectives(turns).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan

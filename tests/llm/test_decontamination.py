@@ -40,7 +40,7 @@ def brute_force(text, items, size=13):
 
 
 def summary(overlap):
-    hit = [word for span in overlap["spans"] for word in range(span["first_word"], span["end_word"])]
+    hit = [word for one in overlap["spans"] for word in range(one["first_word"], one["end_word"])]
     return overlap["n_words"], hit, sorted(overlap["items"])
 
 

@@ -98,7 +98,8 @@ def test_the_model_learns_word_order(spark):
     texts = [" ".join(cycle[chance.randrange(20) :][:100]) for _ in range(120)]
     shuffled = " ".join(chance.sample(texts[0].split(), 100))
     model = lm_scoring.fit(documents(spark, texts[1:]), SMALL)
-    fluent, jumbled = sorted(lm_scoring.score(documents(spark, [texts[0], shuffled]), model).collect())
+    scored = lm_scoring.score(documents(spark, [texts[0], shuffled]), model)
+    fluent, jumbled = sorted(scored.collect())
     assert fluent.base_score == pytest.approx(jumbled.base_score)
     assert jumbled.score < fluent.base_score < 4 * fluent.score
 
@@ -108,6 +109,7 @@ def test_an_empty_corpus_gives_a_model_and_repeated_rows_give_one_score(spark):
     docs = small_table(spark, rows, "doc_id long, text string")
     model = lm_scoring.fit(docs.limit(0), SMALL)
     scored = lm_scoring.score(docs, model).orderBy("doc_id", "n_tokens").collect()
-    assert [row[:4] for row in scored] == [(None, 1, 0, 0), (1, 3, 0, 0), (2, 2, 0, 0), (2, 3, 0, 0)]
+    assert [row[:2] for row in scored] == [(None, 1), (1, 3), (2, 2), (2, 3)]
+    assert {(row.n_known, row.base_score) for row in scored} == {(0, 0)}
     assert scored[1].score == pytest.approx(scored[3].score) and scored[1].score < 0
     assert column(lm_scoring.score(docs.limit(0), model), "score") == []

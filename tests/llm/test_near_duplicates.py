@@ -45,7 +45,8 @@ def test_signatures_agree_as_often_as_the_weighted_sets_overlap(scale):
     chance = np.random.default_rng(1)
     weights = chance.exponential(scale, 40)
     both = np.r_[weights, weights * chance.uniform(0.4, 1.8, 40)]
-    sets = darts.WeightedSets(np.tile(np.arange(40, dtype=np.uint64), 2), both, np.array([0, 40, 80]))
+    elements = np.tile(np.arange(40, dtype=np.uint64), 2)
+    sets = darts.WeightedSets(elements, both, np.array([0, 40, 80]))
     one, other = darts.signatures(sets, 4096)
     assert (one == other).mean() == pytest.approx(sets.similarity(0, 1), abs=0.025)
 
@@ -61,7 +62,8 @@ def test_similarity_counts_repeated_shingles():
     texts = ["a b c d e " * 4, "A b c d e " * 3 + "f", "a b", "a  B", ""]
     sets = darts.shingle_sets(pa.array(texts), 5)
     for one, other in combinations(range(5), 2):
-        assert sets.similarity(one, other) == similarity(shingles(texts[one]), shingles(texts[other]))
+        expected = similarity(shingles(texts[one]), shingles(texts[other]))
+        assert sets.similarity(one, other) == expected
 
 
 def test_components_of_a_chain_and_a_star_that_span_many_tasks(spark, many_tasks):

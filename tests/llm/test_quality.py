@@ -13,7 +13,7 @@ RATINGS = "doc_id long, grade int"
 
 
 def text_of_grade(seed, grade):
-    """Made up for the test: shouting for grade 1, an insult for grade 3, plain prose for grade 5."""
+    """Made up for the test: shouting for grade 1, an insult for 3, and plain prose for 5."""
     text = prose(seed, 30 + seed % 7 * 40)
     return {1: text.upper().replace(" ", "!! "), 3: f"{text} you blockhead", 5: text}[grade]
 

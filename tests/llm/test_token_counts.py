@@ -1,6 +1,7 @@
 """Token counts against the tokenizers library, and the scan against a plain run."""
 
 import json
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -37,7 +38,8 @@ def counter():
 @pytest.fixture(scope="module")
 def expected():
     library = Tokenizer.from_file(vocabulary_path(COUNTING_TOKENIZER))
-    return lambda texts: [len(library.encode(text or "", add_special_tokens=False)) for text in texts]
+    encode = partial(library.encode, add_special_tokens=False)
+    return lambda texts: [len(encode(text or "")) for text in texts]
 
 
 @pytest.mark.parametrize("width", [1, 3, 16])
