@@ -1,4 +1,4 @@
-"""From a raw corpus to token ids: filter by language and quality, deduplicate, decontaminate, encode.
+"""From a raw corpus to token ids, by way of language, quality, duplicate and benchmark filters.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. The
 four filters return their rows unchanged, with whatever extra columns they came with, and every
