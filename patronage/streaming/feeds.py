@@ -41,7 +41,7 @@ def open_feed(table: Table, data_dir: str, folder: OutputFolder) -> DataFrame:
     """A table as a stream of its files, in which files that are added later appear as well.
 
     A folder of files is read where it lies. A single file would be one batch however large it is,
-    so it is cut into pieces below ``folder``. That happens once, and again only if the file changes.
+    so it is cut into pieces below ``folder``. That happens again only if the file changes.
     """
     spark, path = folder.spark, table.path(data_dir)
     if files.is_file(spark, path):
@@ -49,7 +49,8 @@ def open_feed(table: Table, data_dir: str, folder: OutputFolder) -> DataFrame:
         if not folder.holds(receipt):
             _cut_into_pieces(table.read(spark, data_dir), path)
             files.leave_marker(spark, folder.path(receipt))
-    share = math.ceil(files.count_files(spark, path) / BACKLOG_BATCHES)
+    backlog = files.count_files(spark, path)
+    share = max(backlog // BACKLOG_BATCHES, min(backlog, 1))
     per_batch = min(share, MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return reader.option("maxFileAge", _ANY_AGE).parquet(path)
