@@ -106,11 +106,13 @@ def nearest(
     found, distances = np.zeros((len(queries), count), int), np.full((len(queries), count), np.inf)
     if not len(points):
         return found, distances
-    leaves, members = cut_into_boxes(points, (len(points) // max(_LEAF_POINTS, count) // 2).bit_length())
+    depth = (len(points) // max(_LEAF_POINTS, count) // 2).bit_length()
+    leaves, members = cut_into_boxes(points, depth)
     contents = np.where(members[..., None] >= 0, points[members], np.nan)
     places = np.where(members >= 0, np.argsort(np.argsort(ids))[members], np.inf)
     firsts = np.sort(np.pad(places, [(0, 0), (0, count)], constant_values=np.inf))[:, :count]
-    levels = Outline(np.nanmin(contents, axis=1), np.nanmax(contents, axis=1), firsts).with_parents()
+    corners = np.nanmin(contents, axis=1), np.nanmax(contents, axis=1)
+    levels = Outline(*corners, firsts).with_parents()
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         block = slice(first, first + _QUERIES_AT_ONCE)
         asking, limit = queries[block], limits[block]

@@ -75,7 +75,8 @@ def find_yardsticks(valued: DataFrame, centers: Sequence[Center]) -> Yardsticks:
         lambda: exact_quantiles(valued, [*MEASURES, "predicted_ltv"], 2 * rfm.STEPS),
         lambda: segments.segment_names(segments.label_clusters(assigned)),
     )
-    cuts, values = rfm.cuts_from({name: tenths[name][::2] for name in MEASURES}), tenths["predicted_ltv"]
+    cuts = rfm.cuts_from({name: tenths[name][::2] for name in MEASURES})
+    values = tenths["predicted_ltv"]
     return Yardsticks(cuts, centers, names, float(values[rfm.STEPS].value) if values else None)
 
 
@@ -89,7 +90,9 @@ def decision_matrix(valued: DataFrame, yardsticks: Yardsticks, trees: TreeEnsemb
 
 def action_changes(matrix: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each customer's value, risk and action beside those in an ``earlier`` matrix."""
-    now = matrix.select("customer_id", "segment", "predicted_ltv", "churn_probability", "action_code")
+    now = matrix.select(
+        "customer_id", "segment", "predicted_ltv", "churn_probability", "action_code"
+    )
     before = earlier.selectExpr(
         "customer_id",
         "predicted_ltv AS previous_ltv",

@@ -38,8 +38,8 @@ def importance_with_balance(customers: DataFrame, trees: TreeEnsemble) -> DataFr
         "mean_margin": F.avg("margin"),
     }
     explained = with_effects(customers.withColumn("margin", tree_margin(trees)), trees)
-    means = explained.agg(
-        F.array(*features).alias("features"), *(value.alias(name) for name, value in overall.items())
-    )
-    ranked = with_position(means.select(F.inline("features"), *overall), F.desc("importance"), "feature")
+    totals = (value.alias(name) for name, value in overall.items())
+    means = explained.agg(F.array(*features).alias("features"), *totals)
+    by_feature = means.select(F.inline("features"), *overall)
+    ranked = with_position(by_feature, F.desc("importance"), "feature")
     return ranked.select("feature", "importance", "mean_effect", "position", *overall)

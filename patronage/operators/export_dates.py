@@ -30,17 +30,21 @@ def date_forms(lines: DataFrame) -> DataFrame:
     )
 
 
-def stored_form(lines: DataFrame, forms: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def stored_form(
+    lines: DataFrame, forms: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Each product sale once, with its status and the smallest ``file_id`` that brought it.
 
     Dates are read in the form of their file, not that of the ``rules``, and compared as times.
     """
     formats = broadcast_if_few(forms.select("file_id", "date_format"), forms.count())
-    time = F.coalesce(*(F.when(F.col("date_format") == name, _time_in(name)) for name in TIME_FORMS))
+    times = (F.when(F.col("date_format") == name, _time_in(name)) for name in TIME_FORMS)
     sales = product_sales(lines, rules).join(formats, "file_id")
-    timed = sales.withColumn("date_text", F.col("invoice_date")).withColumn("invoice_date", once(time))
+    timed = sales.withColumn("date_text", F.col("invoice_date"))
+    timed = timed.withColumn("invoice_date", once(F.coalesce(*times)))
     undated = F.isnull("invoice_date")
-    distinct = timed.groupBy(*LINE_FIELDS, F.when(undated, F.col("date_text")).alias("unreadable")).agg(
+    unreadable = F.when(undated, F.col("date_text")).alias("unreadable")
+    distinct = timed.groupBy(*LINE_FIELDS, unreadable).agg(
         F.min("file_id").alias("file_id"), F.min("date_text").alias("date_text")
     )
     status = F.when(undated, "quarantined").otherwise("clean")

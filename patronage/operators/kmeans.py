@@ -96,7 +96,7 @@ def run_to_rest(
     moving = dict(enumerate(starts))
     for _ in range(max_passes):
         outcomes |= zip(moving, _measure(rows, list(moving.values())))
-        moving = {start: outcomes[start].means for start in moving if not outcomes[start].is_settled()}
+        moving = {start: end.means for start, end in outcomes.items() if not end.is_settled()}
         if not moving:
             break
     else:

@@ -80,7 +80,7 @@ def neighbor_pairs(customers: DataFrame) -> DataFrame:
 
 
 def cut_space(places: DataFrame, features: Sequence[str], box_places: int | None = None) -> Boxes:
-    """Boxes of up to about ``box_places``. Boxes that are still larger are cut again, each by a task.
+    """Boxes of up to about ``box_places``. Those that are still larger are cut again, by tasks.
 
     The samples decide only how the work is divided, not what an exact search finds.
     """

@@ -44,9 +44,10 @@ def exact_quantiles(
         return {name: [] for name in measures}
     placed = (_placed(number, name, brackets[number]) for number, name in enumerate(measures))
     values = table.select(key, F.inline(F.array(*placed)))
+    bracketed = values.where("inside").select("measure", "value", key)
     (in_order, _), stretches = concurrently(
         table.sparkSession,
-        lambda: ranked(values.where("inside").select("measure", "value", key), "measure", "value", key),
+        lambda: ranked(bracketed, *bracketed.columns),
         lambda: values.groupBy("measure", "zone", "inside").count().collect(),
     )
     stretches.sort(key=lambda stretch: (stretch.measure, stretch.zone, not stretch.inside))
@@ -85,22 +86,27 @@ def approximate_median(table: DataFrame, measure: str) -> float | None:
     return table.select(F.approx_percentile(measure, 0.5, SKETCH_ACCURACY)).first()[0]
 
 
-def _brackets(table: DataFrame, measures: Sequence[str], parts: int) -> tuple[int, list[list[float]]]:
+def _brackets(table: DataFrame, measures: Sequence[str], parts: int) -> tuple[int, list[list]]:
     """The row count and, for each measure, a value safely below and one above each edge in turn."""
     margin = 3 / SKETCH_ACCURACY
     edges = (part / parts for part in range(parts + 1))
     shares = [min(max(edge + side, 0.0), 1.0) for edge in edges for side in (-margin, margin)]
     wanted = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
-    sketches = (F.approx_percentile(F.col(name).cast("double"), wanted, SKETCH_ACCURACY) for name in measures)
+    numbers = (F.col(name).cast("double") for name in measures)
+    sketches = (F.approx_percentile(number, wanted, SKETCH_ACCURACY) for number in numbers)
     rows, *brackets = table.agg(F.count("*"), *sketches).first()
-    # With few rows the margin is less than the gap between two of them.
-    return rows, brackets if rows >= 2 * SKETCH_ACCURACY else [[-math.inf, math.inf]] * len(measures)
+    if rows < 2 * SKETCH_ACCURACY:
+        # With so few rows, the margin might not reach from one of them to the next.
+        brackets = [[-math.inf, math.inf]] * len(measures)
+    return rows, brackets
 
 
 def _placed(number: int, name: str, ends: Sequence[float]) -> Column:
-    """A value with its ``zone``, the brackets that begin at or below it, and whether one holds it."""
+    """A value, the number of brackets that begin at or below it, and whether one holds it."""
     value = f"double({name})"
     lows, highs = ([f"double('{end}')" for end in side] for side in (ends[::2], ends[1::2]))
     zone = " + ".join(f"int({value} >= {low})" for low in lows)
-    inside = " OR ".join(f"({value} >= {low} AND {value} <= {high})" for low, high in zip(lows, highs))
-    return F.expr(f"struct({number} AS measure, {value} AS value, {zone} AS zone, {inside} AS inside)")
+    tests = (f"({value} >= {low} AND {value} <= {high})" for low, high in zip(lows, highs))
+    inside = " OR ".join(tests)
+    fields = f"{number} AS measure, {value} AS value, {zone} AS zone, {inside} AS inside"
+    return F.expr(f"struct({fields})")

@@ -102,7 +102,7 @@ def store_mixed_exports(
 
 
 def store_lines(sales: DataFrame, folder: OutputFolder, *more: str) -> DataFrame:
-    """Write sales by status and month and count them. Give the clean ones, with ``more`` columns."""
+    """Write sales by status and month, count them, and give the clean ones with ``more`` fields."""
     by_month = sales.withColumn("month_end", month_end("invoice_date"))
     stored = folder.replace(LINES, by_month, LINE_PARTITIONS)
     clean = F.col("status") == "clean"

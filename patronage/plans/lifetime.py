@@ -130,6 +130,7 @@ def _record_run(folder: OutputFolder, orders: DataFrame) -> None:
     purchase, spend = fits = lifetime.fit_models(profiles)
     model_store.save_fits(run.models, fits)
     settings = {"purchase_penalty": purchase.penalty, "spend_penalty": spend.penalty}
+    as_text = (F.lit(str(part)) for setting in settings.items() for part in setting)
     facts = {
         "model": "lifetime_value",
         "features": list(SUMMARY_COLUMNS),
@@ -141,7 +142,7 @@ def _record_run(folder: OutputFolder, orders: DataFrame) -> None:
     }
     row = profiles.agg(
         F.max("last_purchase_date").alias("observed_until"),
-        F.create_map(*(F.lit(str(part)) for pair in settings.items() for part in pair)).alias("settings"),
+        F.create_map(*as_text).alias("settings"),
         *(F.lit(value).alias(name) for name, value in facts.items()),
     )
     run.record(RUN_NAME, row)

@@ -1,5 +1,7 @@
 """Adding new exports to the stored history without rewriting it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def merge_new_exports(
     """Merge new exports into the stored lines and customers, and say how each customer changed.
 
     An empty store starts from the clean lines in ``output_dir``, or else from the history in
-    ``data_dir``. With ``from_csv``, ``data_dir`` is a folder of exports. A file is merged only once.
+    ``data_dir``. With ``from_csv``, ``data_dir`` is a folder of exports. No file is merged twice.
     """
     store = open_store(OutputFolder(spark, output_dir), None if from_csv else data_dir, rules)
     first_new_load = store.next_load
@@ -62,7 +64,7 @@ def refresh_actions_from_exports(
     model_dir: str | None = None,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The recurring job: merge new exports, refresh the served matrix, and say whose action changed.
+    """The recurring job: merge new exports, refresh the served matrix, and list changed actions.
 
     The exports are merged as by ``merge_new_exports``. The new matrix and the list of changes are
     published together, so a run that stops leaves the earlier matrix in service.
@@ -71,11 +73,14 @@ def refresh_actions_from_exports(
     models = model_store.stored_models(spark, model_dir or data_dir)
     store = open_store(folder, None if from_csv else data_dir, rules)
     served, held = next(folder.published(), None), store.order_totals()
-    earlier, _ = concurrently(
-        spark,
-        lambda: model_store.open_matrix(served).rows if served else publish_matrix(held, models, folder),
-        lambda: store.load_exports(data_dir, from_csv, rules),
-    )
+
+    def earlier_matrix() -> DataFrame:
+        if served:
+            return model_store.open_matrix(served).rows
+        return publish_matrix(held, models, folder)
+
+    merge = partial(store.load_exports, data_dir, from_csv, rules)
+    earlier, _ = concurrently(spark, earlier_matrix, merge)
     version = folder.new_version()
     changes = action_changes(write_matrix(store.order_totals(), models, version), earlier)
     version.replace(CHANGED_ACTIONS, changes.where(F.col("action_change") != "same"))
@@ -86,12 +91,13 @@ def refresh_actions_from_exports(
 def open_store(
     folder: OutputFolder, history_dir: str | None, rules: CleaningRules = DEFAULT_RULES
 ) -> "SalesStore":
-    """The store in ``folder``; if empty, filled from the lines beside it or from ``history_dir``."""
+    """The store in ``folder``; if empty, filled from the lines beside it or in ``history_dir``."""
     spark, store = folder.spark, SalesStore(folder.subfolder(SALES_STORE))
     if store.next_load == 0:
-        history = stored_sales(spark, folder.root) or (history_dir and inputs.sales(spark, history_dir, rules))
-        if history:
-            store.load(history)
+        if cleaned := stored_sales(spark, folder.root):
+            store.load(cleaned)
+        elif history_dir:
+            store.load(inputs.sales(spark, history_dir, rules))
     return store
 
 
@@ -124,11 +130,12 @@ class SalesStore:
         if new.isEmpty():
             return
         records = exports.read_records(self.folder.spark, data_dir, from_csv, only=new)
-        self.folder.replace_batch(OVERLONG_RECORDS, exports.overlong_records(records), self.next_load)
+        overlong = exports.overlong_records(records)
+        self.folder.replace_batch(OVERLONG_RECORDS, overlong, self.next_load)
         self.load(cleaning.stored_form(exports.export_lines(records), rules), new)
 
     def load(self, sales: DataFrame, files: DataFrame | None = None) -> None:
-        """Add the distinct sales that are not yet held, upsert their customers, note their files."""
+        """Add the distinct sales that are not yet held, upsert their customers, note the files."""
         self._write(MERGED_FILES, files or small_table(self.folder.spark, [], FILE_SCHEMA))
         lines = cleaning.without_quarantined(self._write(MERGED_LINES, self._unseen_lines(sales)))
         count = lines.count()
@@ -140,7 +147,7 @@ class SalesStore:
         self.next_load += 1
 
     def customers(self, load: int) -> DataFrame:
-        """Every customer's measures, and what ``load`` changed: the latest, or one that never came."""
+        """Every customer's measures, and what ``load``, the latest or one to come, changed."""
         inserted, touched = F.col("first_load") == load, F.col("last_load") == load
         change = F.when(inserted, "inserted").when(touched, "updated").otherwise("unchanged")
         return with_recency(materialize(self.read(CUSTOMERS))).select(

@@ -47,8 +47,9 @@ class Startup(NamedTuple):
         """One row that tells an operator whether requests can be answered, and how."""
         state = "ok" if self.ready else "degraded", self.ready, self.lifetime is None
         reasons = "\n".join(f"{part}: {reason}" for part, reason in self.errors.items())
-        figures = (self.matrix.customers, self.matrix.ltv_median or 0.0) if self.matrix else (0, 0.0)
-        return small_table(spark, [(*state, ",".join(self.errors), reasons, *figures)], _HEALTH_SCHEMA)
+        _, customers, median = self.matrix or (None, 0, None)
+        row = (*state, ",".join(self.errors), reasons, customers, median or 0.0)
+        return small_table(spark, [row], _HEALTH_SCHEMA)
 
     def require_scorer(self) -> Scorer:
         """The scorer, or else an error that says what could not be loaded."""
@@ -80,9 +81,11 @@ def load_build(folder: OutputFolder) -> Startup:
             errors[part] = str(error)
             return None
 
-    trees, matrix, purchase, spend = concurrently(build.spark, *(partial(attempt, part) for part in loads))
+    attempts = (partial(attempt, part) for part in loads)
+    trees, matrix, purchase, spend = concurrently(build.spark, *attempts)
     lifetime = LifetimeModels(purchase, spend) if purchase and spend else None
-    return Startup(trees, matrix, lifetime, {part: errors[part] for part in loads if part in errors})
+    in_order = {part: errors[part] for part in loads if part in errors}
+    return Startup(trees, matrix, lifetime, in_order)
 
 
 def start_scorer(folder: OutputFolder, data_dir: str, build_dir: str | None) -> Scorer:

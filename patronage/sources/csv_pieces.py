@@ -56,7 +56,7 @@ def pieces_of_records(lines: DataFrame, piece_bytes: int) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A piece's ``place`` orders it in its file: its range's start plus the range's earlier bytes."""
+    """A piece's ``place`` in its file is its range's start plus the range's earlier bytes."""
     current_range, place = None, 0
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["line"]).to_numpy() + 1)

@@ -36,8 +36,9 @@ CSV_DIALECT = {
 
 def list_exports(spark: SparkSession, data_dir: str, from_csv: bool = False) -> DataFrame:
     """The id, name and time of arrival of each export. No content is read."""
-    files = _csv_files(spark, data_dir, "binaryFile") if from_csv else EXPORT_FILES.read(spark, data_dir)
-    return files.select(*FILE_FIELDS)
+    if from_csv:
+        return _csv_files(spark, data_dir, "binaryFile").select(*FILE_FIELDS)
+    return EXPORT_FILES.read(spark, data_dir).select(*FILE_FIELDS)
 
 
 def read_records(
@@ -45,8 +46,8 @@ def read_records(
 ) -> DataFrame:
     """The data records of the ``export_files`` table, or of the ``*.csv`` files below the folder.
 
-    ``only`` may name the files to read, as stored rows of ``list_exports``. A large file of a folder
-    is read by many tasks, none of which holds more than a piece of it.
+    ``only`` may name some files to read, as stored rows of ``list_exports``. A large file of a
+    folder is read by many tasks, none of which holds more than a piece of it.
     """
     since, count = only.agg(F.min("received_at"), F.count("*")).first() if only else (None, 0)
 
@@ -63,8 +64,9 @@ def read_records(
     whole = F.lit(0).alias("first_record"), F.col("content").alias("csv_bytes")
     pieces = chosen(files.where(~is_large)).select(*FILE_FIELDS, *whole)
     if oldest := chosen(files.where(is_large)).agg(F.min("received_at")).first()[0]:
-        lines = _csv_files(spark, data_dir, "text").where(is_large & (F.col("received_at") >= oldest.astimezone()))
-        lines = lines.select(*FILE_FIELDS, "range_start", F.col("value").cast("binary").alias("line"))
+        text = _csv_files(spark, data_dir, "text").withColumn("line", F.col("value").cast("binary"))
+        recent = text.where(is_large & (F.col("received_at") >= oldest.astimezone()))
+        lines = recent.select(*FILE_FIELDS, "range_start", "line")
         pieces = pieces.union(chosen(csv_pieces.pieces_of_records(lines, csv_pieces.PIECE_BYTES)))
     return _records_of(pieces)
 

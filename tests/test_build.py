@@ -165,7 +165,8 @@ def test_a_build_replaces_the_earlier_one_as_a_whole_or_not_at_all(
     exports = tmp_path / "exports"
     exports.mkdir()
     judged = stated("judged_lines", tiny_dir)
-    lines = only((row | {"invoice_date": row["invoice_time"]} for row in judged), *tables.LINE_FIELDS)
+    in_iso = (row | {"invoice_date": row["invoice_time"]} for row in judged)
+    lines = only(in_iso, *tables.LINE_FIELDS)
     with open(exports / "history.csv", "w", encoding="latin-1", newline="") as export:
         csv.writer(export).writerows([HEADER.split(","), *map(dict.values, lines)])
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
@@ -180,7 +181,7 @@ def test_a_build_replaces_the_earlier_one_as_a_whole_or_not_at_all(
     assert rebuilt.holds(ingest.OVERLONG_RECORDS) and not rebuilt.holds("reports/key_figures")
 
 
-def test_stored_lines_feed_a_merge_a_build_and_a_rescoring(spark, tiny_dir, make_data_dir, tmp_path):
+def test_stored_lines_feed_merge_build_and_rescoring(spark, tiny_dir, make_data_dir, tmp_path):
     store, build = str(tmp_path / "store"), str(tmp_path / "build")
     files = read_table(tiny_dir, tables.EXPORT_FILES)
     everything = read_table(tiny_dir, tables.INVOICE_LINES) + by_hand.export_lines(files)

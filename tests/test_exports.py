@@ -96,7 +96,7 @@ def test_clean_exports_survive_the_csv_and_replace_earlier_ones(
     assert written("lines/status=quarantined").where("date_text = 'soon'").count() == 1
 
 
-def test_a_large_file_is_split_by_many_tasks_like_the_csv_module_reads_it(spark, tmp_path, monkeypatch):
+def test_a_large_file_is_split_by_many_tasks_as_by_the_csv_module(spark, tmp_path, monkeypatch):
     chance, note = random.Random(5), '"' + 'made-up note, ""long""\n' * 300 + '"'
     parts = [scrambled_export(chance).partition("\n")[2] for _ in range(12)]
     odd = f'0,A,{note},1,{TIME},1,7,{note}\n\n1,B,5" POT,1,{TIME},1,7,X\n2,C,A, B,1,{TIME},1,7,X\n'
@@ -119,7 +119,8 @@ def test_each_file_s_date_form_is_told_from_its_first_readable_date(
     spark, make_data_dir, output_dir, written
 ):
     def export(file_id, *dates):
-        return export_file(file_id, "\n".join([HEADER, *(f"1,A,POT,2,{day},1.5,7,X" for day in dates)]))
+        records = (f"1,A,POT,2,{day},1.5,7,X" for day in dates)
+        return export_file(file_id, "\n".join([HEADER, *records]))
 
     files = [
         export(1, "soon", "2025-03-01 08:49:00", "3/2/25 9:00", "2025-03-09 02:30:15"),
@@ -127,7 +128,8 @@ def test_each_file_s_date_form_is_told_from_its_first_readable_date(
         export(3, ""),
         export_file(4, ""),
     ]
-    report = ingest.infer_export_date_formats(spark, make_data_dir({EXPORT_FILES: files}), output_dir)
+    data_dir = make_data_dir({EXPORT_FILES: files})
+    report = ingest.infer_export_date_formats(spark, data_dir, output_dir)
 
     assert sorted(tuple(row.values()) for row in records_of(report)) == [
         (1, "iso", 4, 2, 2, 6.0, datetime(2025, 3, 1, 8, 49), datetime(2025, 3, 9, 2, 30, 15)),

@@ -52,7 +52,8 @@ def test_merging_equals_cleaning_everything_and_a_second_merge_adds_nothing(
     folder = OutputFolder(spark, str(tmp_path / "sales_store"))
 
     assert_same_rows(merging.merge_new_exports(spark, data_dir, str(tmp_path)), expected)
-    tables = {table: records_of(table.read(folder)) for table in (merging.MERGED_LINES, merging.CUSTOMERS)}
+    watched = (merging.MERGED_LINES, merging.CUSTOMERS)
+    tables = {table: records_of(table.read(folder)) for table in watched}
 
     quarantine = folder.path(merging.OVERLONG_RECORDS)
     quarantined = spark.read.parquet(quarantine).count()
@@ -140,7 +141,7 @@ def test_a_refresh_lists_changed_actions_and_a_failed_one_leaves_the_matrix_in_s
 
 
 def test_each_lifetime_value_run_keeps_the_fit_of_its_own_lines(spark, tiny_dir, merged_dir):
-    runs = sorted(records_of(lifetime.record_ltv_runs(spark, tiny_dir)), key=lambda run: run["run_number"])
+    runs = records_of(lifetime.record_ltv_runs(spark, tiny_dir).orderBy("run_number"))
 
     assert [run["run_number"] for run in runs] == [1, 2]
     for run, data_dir in zip(runs, (tiny_dir, merged_dir)):
@@ -150,5 +151,6 @@ def test_each_lifetime_value_run_keeps_the_fit_of_its_own_lines(spark, tiny_dir,
         assert run["observed_until"] == max(row["invoice_date"] for row in lines)
         assert (run["purchase_penalty"], run["spend_penalty"]) == (0.5, 0.01)
     alone = lifetime.fit_bgnbd(spark, tiny_dir).first()
-    assert (runs[0]["alpha"], runs[0]["purchase_objective"]) == pytest.approx((alone.alpha, alone.objective), rel=1e-4)
+    assert runs[0]["alpha"] == pytest.approx(alone.alpha, rel=1e-4)
+    assert runs[0]["purchase_objective"] == pytest.approx(alone.objective, abs=1e-6)
     assert runs[1]["alpha"] != pytest.approx(alone.alpha, rel=1e-3)

@@ -35,7 +35,7 @@ def test_only_the_rows_near_the_edges_are_sorted(spark, monkeypatch):
 
 def test_the_vectors_of_many_tasks_are_summed_in_a_tree(spark, monkeypatch):
     def count_and_total(batches):
-        return sum((np.array([len(batch), batch["id"].sum().as_py()]) for batch in batches), np.zeros(2))
+        return np.sum([[len(batch), batch["id"].sum().as_py()] for batch in batches], axis=0)
 
     monkeypatch.setattr(sums, "FAN_IN", 2)
     assert sums.sum_over_tasks(spark.range(0, 200, 1, 7), count_and_total).tolist() == [200, 19_900]

@@ -129,7 +129,8 @@ def test_approximate_neighbours_are_mostly_the_nearest(spark, size):
     points = np.random.default_rng(0).random((size, 3))
     norms = (points**2).sum(axis=1)
     blocks = np.array_split(points, size // 50)
-    fifth = np.sqrt(norms + np.hstack([np.partition(norms - 2 * some @ points.T, 5)[:, 5].copy() for some in blocks]))
+    nearly_squared = [np.partition(norms - 2 * some @ points.T, 5)[:, 5].copy() for some in blocks]
+    fifth = np.sqrt(norms + np.hstack(nearly_squared))
 
     own, _, other, distance = search(spark, points, exact=False).toPandas().to_dict("list").values()
 

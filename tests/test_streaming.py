@@ -129,7 +129,8 @@ def test_an_unchanged_rerun_writes_nothing_and_reads_no_history(
     spark, tiny_dir, output_dir, monkeypatch, name
 ):
     def stored_files():
-        return {path: path.stat().st_mtime_ns for path in Path(output_dir).rglob("*") if path.is_file()}
+        paths = filter(Path.is_file, Path(output_dir).rglob("*"))
+        return {path: path.stat().st_mtime_ns for path in paths}
 
     answers = records_of(JOBS[name](spark, tiny_dir, output_dir, state_partitions=2))
     before = stored_files()

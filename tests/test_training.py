@@ -130,7 +130,8 @@ def test_every_comparison_is_added_to_the_runs_with_its_models(spark, odd_dir, o
     assert all(spark.read.parquet(run.model_path).count() for run in runs)
 
     latest = max(runs, key=lambda run: run.run_number)
-    saved = model_store.load_churn_models(Run(OutputFolder(spark, output_dir), latest.run_id).models)
+    run_folder = Run(OutputFolder(spark, output_dir), latest.run_id).models
+    saved = model_store.load_churn_models(run_folder)
     dealt = deal(training.churn_features(spark, odd_dir))
     test = with_probabilities(held_out_rows(dealt), saved).toPandas()
     assert sorted(run.run_number for run in runs) == [1, 1, 2, 2]
@@ -143,12 +144,13 @@ def test_every_comparison_is_added_to_the_runs_with_its_models(spark, odd_dir, o
 
 def test_held_out_effects_are_those_of_the_test_customers_and_add_up(spark, odd_dir):
     settings, dealt = Boosting(trees=2), deal(training.churn_features(spark, odd_dir))
-    rows = sorted(training.held_out_importance(spark, odd_dir, settings).collect(), key=lambda row: row.position)
+    rows = training.held_out_importance(spark, odd_dir, settings).orderBy("position").collect()
     test = with_effects(held_out_rows(dealt), train_trees(dealt, settings)).toPandas()
 
-    assert [row.importance for row in rows] == sorted((row.importance for row in rows), reverse=True)
+    assert rows[0].importance >= rows[1].importance >= rows[2].importance
     for row in rows:
         effects = test[EFFECTS[FEATURES.index(row.feature)]]
         assert row[1:3] == pytest.approx((effects.abs().mean(), effects.mean()))
         assert row.test_customers == len(test)
-        assert row.base_value + sum(one.mean_effect for one in rows) == pytest.approx(row.mean_margin)
+        shift = sum(one.mean_effect for one in rows)
+        assert row.base_value + shift == pytest.approx(row.mean_margin)

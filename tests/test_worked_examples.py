@@ -49,12 +49,14 @@ def matrix(spark):
 
     def row(customer_id, value, risk, code):
         segment = "At Risk" if customer_id % 2 else "Hibernating"
-        figures = {"frequency": 1, "monetary": 10.0, "predicted_ltv": value, "churn_probability": risk}
+        figures = {"frequency": 1, "monetary": 10.0}
+        figures |= {"predicted_ltv": value, "churn_probability": risk}
         labels = {"segment": segment, "action_code": code, "action": ACTION_LABELS[code]}
         return {"customer_id": customer_id, **figures, **labels}
 
     rows = [row(n, 100.0 + n, 0.75, "retain") for n in range(18)]
-    rows += [row(n, 50.0, 0.625, "retain") for n in (33, 31, 32, 30)] + [row(40, 1.0, 0.25, "monitor")]
+    rows += [row(n, 50.0, 0.625, "retain") for n in (33, 31, 32, 30)]
+    rows += [row(40, 1.0, 0.25, "monitor")]
     return spark.createDataFrame(arrow_table(MATRIX_SCHEMA, rows))
 
 
@@ -81,7 +83,8 @@ def test_repeated_lines_show_their_surplus_and_their_exports(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(exploration.top_products, "description"), (exploration.top_countries, "country")]
+    ("job", "name"),
+    [(exploration.top_products, "description"), (exploration.top_countries, "country")],
 )
 def test_a_tie_for_the_tenth_place_goes_to_the_first_name(spark, sales_dir, job, name):
     assert "".join(column(job(spark, sales_dir), name, by="position")) == "ABCDEFGHIY"
@@ -109,8 +112,10 @@ def test_the_exploration_report_has_every_section(spark, sales_dir):
 
 
 def test_risks_of_exactly_33_and_66_percent_belong_to_the_higher_tier(spark):
-    scored = small_table(spark, enumerate([0.3299, 0.33, 0.6599, 0.66]), "customer_id bigint, churn_probability double")
-    assert column(dashboard.with_risk_tier(scored), "risk_tier") == ["low", "medium", "medium", "high"]
+    risks = enumerate([0.3299, 0.33, 0.6599, 0.66])
+    scored = small_table(spark, risks, "customer_id bigint, churn_probability double")
+    tiers = column(dashboard.with_risk_tier(scored), "risk_tier")
+    assert tiers == ["low", "medium", "medium", "high"]
 
 
 def test_the_dashboard_s_four_tables(spark, matrix, output_dir, written):
@@ -141,7 +146,8 @@ def test_failed_lookups_are_recorded_once(spark, matrix, make_data_dir, output_d
     model_store.save_trees(build, ORDERS_TREE)
     asked = [{"lookup_id": n, "customer_id": key} for n, key in enumerate([40, 41, None])]
 
-    serving.customer_lookup(spark, make_data_dir({LOOKUP_REQUESTS: asked * 2}), output_dir, output_dir)
+    data_dir = make_data_dir({LOOKUP_REQUESTS: asked * 2})
+    serving.customer_lookup(spark, data_dir, output_dir, build_dir=output_dir)
 
     failed = sorted(written(serving.FAILED_LOOKUPS).collect())
     assert failed == [(1, 41, "Customer not found"), (2, None, "Customer not found")]
@@ -151,7 +157,8 @@ def test_failed_lookups_are_recorded_once(spark, matrix, make_data_dir, output_d
 def test_the_eleventh_request_of_a_minute_is_refused(spark, monkeypatch, window_rows):
     monkeypatch.setattr(ranks, "MAX_WINDOW_ROWS", window_rows)
     seconds = [*[59] * 11, 60, -1]
-    sent = [request(n, received_at=NOON + timedelta(seconds=after)) for n, after in enumerate(seconds)]
+    times = (NOON + timedelta(seconds=after) for after in seconds)
+    sent = [request(n, received_at=time) for n, time in enumerate(times)]
     sent += [*sent[:3], request(13, client_address=None)]
     limited = traffic.rate_limit(frame(spark, SCORE_REQUESTS, sent))
     assert column(limited, "position", by="request_id") == [*range(1, 12), 1, 1, 1]
@@ -163,7 +170,8 @@ def test_a_day_s_requests_are_refused_rejected_or_answered(spark):
     sent += [request(20, client_address=None)]
     outcomes = traffic.daily_outcomes(frame(spark, SCORE_REQUESTS, sent), Scorer(ORDERS_TREE, 0.0))
     counted = {row.outcome: (row.requests, row.callers) for row in outcomes.collect()}
-    assert [counted.pop(name) for name in ("retain", "nurture", "rate_limited")] == [(2, 1), (8, 2), (2, 1)]
+    assert (counted.pop("retain"), counted.pop("nurture")) == ((2, 1), (8, 2))
+    assert counted.pop("rate_limited") == (2, 1)
     assert list(counted.values()) == [(1, 1)]
 
 
@@ -173,7 +181,8 @@ def test_a_single_order_is_worth_nothing_in_the_matrix_but_something_live(spark)
         "customer_id bigint, frequency bigint, monetary double, repeat_count bigint,"
         " repeat_recency int, age_days int, mean_value double, predicted_ltv double"
     )
-    single, loyal = sorted(compare_live_with_matrix(small_table(spark, rows, schema), Scorer(ORDERS_TREE, 1.0)).collect())
+    compared = compare_live_with_matrix(small_table(spark, rows, schema), Scorer(ORDERS_TREE, 1.0))
+    single, loyal = sorted(compared.collect())
     assert single[3:] == ("let_go", "retain", False)
     assert loyal[3:] == ("nurture", "nurture", True)
 
