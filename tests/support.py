@@ -70,10 +70,15 @@ def only(records: Iterable[Record], *names: str) -> list[Record]:
 
 def stated(name: str, data_dir: str) -> list[Record]:
     """The rows that a job's SQL statement gives over a data folder."""
+    return selected(STATEMENTS[name], data_dir)
+
+
+def selected(statement: str, data_dir: str) -> list[Record]:
+    """The rows that DuckDB selects from a data folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
-        result = database.sql(STATEMENTS[name])
+        result = database.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
