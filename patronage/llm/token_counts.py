@@ -23,7 +23,7 @@ from patronage.errors import ArtifactError
 from patronage.llm.pretokens import Splitter, compile_splitter
 from patronage.llm.tasks import map_texts, whole_text
 from patronage.llm.texts import GOLDEN
-from patronage.llm.transducers import START, transduce
+from patronage.llm.transducers import CHUNK_SYMBOLS, START, transduce
 from patronage.llm.vocabularies import piece_bytes
 from patronage.runtime import share
 
@@ -35,6 +35,9 @@ _SYMBOL_BITS = 9
 _COUNT_BITS = 10
 _SLOT_BITS = 22
 
+# Even within one long text, the number of states is checked this often.
+_SYMBOLS_PER_SCAN = 8192 * CHUNK_SYMBOLS
+
 _NO_MERGE = 1 << 30
 
 
@@ -59,14 +62,29 @@ class MergeTransducer:
 
     def count(self, data: bytes, pretoken_offsets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The tokens between consecutive ``offsets``, each of which bounds a pre-token."""
+        symbols = np.frombuffer(data, np.uint8).astype(np.uint16)
+        symbols[pretoken_offsets[1:] - 1] |= _LAST
+        before, pending = np.zeros(len(offsets), np.int64), b""
+        for first in range(0, len(symbols), _SYMBOLS_PER_SCAN):
+            self._make_room()
+            some = symbols[first : first + _SYMBOLS_PER_SCAN]
+            run = transduce(self._step, some, start=self._state(pending))
+            before += run.emitted_before(np.clip(offsets - first, 0, len(some)))
+            pending = self._pending[run.states[-1]]
+        return np.diff(before)
+
+    def _make_room(self) -> None:
         if self._table is None or len(self._pending) > self._max_states:
             self._table = np.full(1 << _SLOT_BITS, -1, np.int64)
             self._pending, self._state_of = [b""], {b"": START}
         if len(self._known_boundaries) > self._max_states:
             self._known_boundaries = {}
-        symbols = np.frombuffer(data, np.uint8).astype(np.uint16)
-        symbols[pretoken_offsets[1:] - 1] |= _LAST
-        return np.diff(transduce(self._step, symbols).emitted_before(offsets))
+
+    def _state(self, pending: bytes) -> int:
+        state = self._state_of.setdefault(pending, len(self._pending))
+        if state == len(self._pending):
+            self._pending.append(pending)
+        return state
 
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = states << _SYMBOL_BITS | symbols
@@ -93,11 +111,7 @@ class MergeTransducer:
         for place in range(len(text) + 1):
             if final and text[place:] in self._unfinished:
                 final &= self._boundaries(text[:place])
-        rest = text[final.bit_length() :]
-        state = self._state_of.setdefault(rest, len(self._pending))
-        if state == len(self._pending):
-            self._pending.append(rest)
-        return state << _COUNT_BITS | final.bit_count()
+        return self._state(text[final.bit_length() :]) << _COUNT_BITS | final.bit_count()
 
     def _boundaries(self, text: bytes) -> int:
         """A mask with a bit for each byte that ends a token, if ``text`` is merged on its own."""

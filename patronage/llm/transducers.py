@@ -22,17 +22,19 @@ Step = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 class StateMaps(NamedTuple):
     """The maps of all chunks, with one entry per chunk and possible entry state.
 
-    Entry 0 is the first chunk in the start state. An entry's ``successor`` is the next chunk's
-    entry for the state that it ends in, and its row of ``emissions`` has one value per symbol.
+    Entry 0 is that of the first chunk. An entry's ``successor`` is the next chunk's entry for the
+    state that it ends in, and its row of ``emissions`` has one value per symbol.
     """
 
+    states: np.ndarray
     successor: np.ndarray
     emissions: np.ndarray
 
 
 class Run(NamedTuple):
-    """What was emitted at each symbol of each chunk, and in all before each chunk."""
+    """Each chunk's entry state, what each of its symbols emitted, and the total before it."""
 
+    states: np.ndarray
     emissions: np.ndarray
     before: np.ndarray
 
@@ -44,24 +46,27 @@ class Run(NamedTuple):
         return self.before[chunk] + (self.emissions[chunk] * in_front).sum(axis=1, dtype=np.int64)
 
 
-def transduce(step: Step, symbols: np.ndarray, width: int = CHUNK_SYMBOLS) -> Run:
-    """Run a transducer over ``symbols`` from ``START``. The last chunk is filled with symbol 0."""
+def transduce(
+    step: Step, symbols: np.ndarray, width: int = CHUNK_SYMBOLS, start: int = START
+) -> Run:
+    """Run a transducer over ``symbols``. The last chunk is never full, and is filled with 0."""
     count = len(symbols) // width + 1
     padded = np.zeros(count * width, symbols.dtype)
     padded[: len(symbols)] = symbols
-    maps = state_maps(step, padded.reshape(count, width))
+    maps = state_maps(step, padded.reshape(count, width), start)
     taken, before = prefix_scan(maps, count)
-    return Run(maps.emissions[taken], before)
+    return Run(maps.states[taken], maps.emissions[taken], before)
 
 
-def state_maps(step: Step, chunks: np.ndarray) -> StateMaps:
-    """Map each chunk from the start state and from every state that the chunk before can end in.
+def state_maps(step: Step, chunks: np.ndarray, start: int = START) -> StateMaps:
+    """Map each chunk from ``START`` and from every state that the chunk before can end in.
 
     Runs from different states soon fall into step, so most maps need two entries, however many
     states the transducer has.
     """
     known = np.empty(0, np.int64)
     fresh = np.arange(len(chunks), dtype=np.int64) << 32 | START
+    fresh[0] = start
     follow_ups, emissions = [], []
     while fresh.size:
         chunk, states = fresh >> 32, fresh & 0xFFFFFFFF
@@ -75,7 +80,7 @@ def state_maps(step: Step, chunks: np.ndarray) -> StateMaps:
         fresh = np.setdiff1d(follow_ups[-1], known)
     order = np.argsort(known)
     successor = order[np.searchsorted(known[order], np.concatenate(follow_ups))]
-    return StateMaps(successor, np.concatenate(emissions))
+    return StateMaps(known & 0xFFFFFFFF, successor, np.concatenate(emissions))
 
 
 def prefix_scan(maps: StateMaps, count: int) -> tuple[np.ndarray, np.ndarray]:

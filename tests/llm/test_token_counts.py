@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from patronage.errors import ArtifactError
+from patronage.llm import token_counts
 from patronage.llm.pretokens import SPLIT_PATTERN, compile_splitter
 from patronage.llm.queries import COUNTING_TOKENIZER
 from patronage.llm.token_counts import (
@@ -23,7 +24,7 @@ from patronage.llm.token_counts import (
     compile_tokenizer,
     with_token_count,
 )
-from patronage.llm.transducers import state_maps, transduce
+from patronage.llm.transducers import CHUNK_SYMBOLS, state_maps, transduce
 from patronage.llm.vocabularies import vocabulary_path
 from tests.llm.support import ODD_TEXTS, column, documents, prose
 
@@ -81,6 +82,13 @@ def test_a_late_byte_can_undo_earlier_merges_and_a_full_table_starts_afresh():
         assert small.count(pa.array(["abcd", "abcde", "abc", "abcdeab"])).tolist() == [2, 3, 2, 4]
 
 
+def test_state_is_carried_through_a_word_that_outlasts_the_table(counter, expected, monkeypatch):
+    monkeypatch.setattr(token_counts, "_SYMBOLS_PER_SCAN", 2 * CHUNK_SYMBOLS)
+    monkeypatch.setattr(counter.merger, "_max_states", 10)
+    texts = ["short", "".join(filter(str.isalpha, prose(3, 300, "bb"))), "end"]
+    assert counter.count(pa.array(texts)).tolist() == expected(texts)
+
+
 def test_odd_long_and_repeated_rows_are_counted_in_full(spark, counter, expected):
     texts = [*ODD_TEXTS, prose(1, 1000) * 320, *[prose(2, 50, "cc")] * 2]
     docs = documents(spark, texts).withColumn("n_tokens", F.lit("stale"))
