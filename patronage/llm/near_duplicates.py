@@ -91,10 +91,19 @@ def _link(members: Counted, texts: DataFrame, settings: Settings) -> Counted:
     unsettled = store(_unsettled(members, roots))
     if not unsettled.rows:
         return roots
-    further = _verified(_prefix_pairs(unsettled, texts, settings), texts, settings)
-    if not further.rows:
-        return roots
-    return component_roots(Counted.of(roots.table.union(further.table)).table)
+    doubtful = texts.join(unsettled.for_join(), "doc_id", "left_semi")
+    prefixes = store(_prefixes(doubtful, settings)).table
+    # Trying the likeliest partner first merges a crowd before its members could all meet.
+    for likeliest_only in (True, False):
+        entries = _with_class(prefixes, roots)
+        seekers = store(_seekers(entries))
+        if not seekers.rows:
+            break
+        pairs = _likeliest_pairs(seekers) if likeliest_only else _possible_pairs(seekers, entries)
+        further = _verified(pairs, texts, settings)
+        if further.rows:
+            roots = component_roots(Counted.of(roots.table.union(further.table)).table)
+    return roots
 
 
 def _signed(texts: DataFrame, settings: Settings) -> DataFrame:
@@ -137,25 +146,28 @@ def _star_pairs(members: Counted) -> DataFrame:
     return pairs.select(F.col("doc_id").alias("one"), "other").where("one != other")
 
 
+def _with_class(rows: DataFrame, roots: Counted) -> DataFrame:
+    rooted = rows.join(roots.for_join(), F.col("doc_id") == F.col("node"), "left")
+    return rooted.select(*rows.columns, F.coalesce("root", "doc_id").alias("class_id"))
+
+
 def _unsettled(members: Counted, roots: Counted) -> DataFrame:
-    """The members, with their ``class_id``, of buckets that span classes and have untried pairs."""
-    crowded = members.table.where(F.col("size") > 2)
-    labelled = crowded.join(roots.for_join(), F.col("doc_id") == F.col("node"), "left")
-    labelled = labelled.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class_id"))
+    """The members of buckets that span several classes and have untried pairs."""
+    crowded = _with_class(members.table.where(F.col("size") > 2), roots)
     is_mixed = (F.min("class_id") < F.max("class_id")).alias("is_mixed")
-    mixed = labelled.groupBy("bucket").agg(is_mixed).where("is_mixed")
-    return labelled.join(store(mixed).for_join(), "bucket").select("doc_id", "class_id").distinct()
+    mixed = crowded.groupBy("bucket").agg(is_mixed).where("is_mixed")
+    return crowded.join(store(mixed).for_join(), "bucket").select("doc_id").distinct()
 
 
-def _prefix_pairs(unsettled: Counted, texts: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs from different classes that could reach the threshold; none that can is left out.
+def _prefixes(texts: DataFrame, settings: Settings) -> DataFrame:
+    """Those shingles of each text at which a linked text could meet it first, and its ``total``.
 
     Order all shingles from rare to common. If some shingle is the first that two texts share, they
     share at most the weight that either has from there on. That leaves each of a text's shingles
-    with ``room``, the greatest weight of a text that could meet it first there and still be linked.
+    with ``room``, the greatest total of a text that could meet it first there and still be linked.
     Shingles that many texts have come last, where there is no room.
     """
-    held = _shingles(texts.join(unsettled.for_join(), "doc_id", "left_semi"), settings)
+    held = _shingles(texts, settings)
     common = store(held.groupBy("shingle").count().where(F.col("count") > 1))
     rare_first = Window.partitionBy("doc_id").orderBy("count", "shingle")
     total, so_far = (
@@ -163,22 +175,38 @@ def _prefix_pairs(unsettled: Counted, texts: DataFrame, settings: Settings) -> D
         for end in (Window.unboundedFollowing, Window.currentRow)
     )
     room = (total - so_far + F.col("weight")) * (1 + _ROUNDING + 1 / settings.threshold) - total
-    entries = store(
+    return (
         held.join(common.for_join(), "shingle", "left")
         .select("doc_id", "shingle", "count", total.alias("total"), room.alias("room"))
         .where(F.isnotnull("count") & (F.col("room") >= settings.threshold * F.col("total")))
-        .join(unsettled.for_join(), "doc_id")
-    ).table
-    # Texts of a shingle's commonest class do not look for partners, so they never meet each other.
+        .drop("count")
+    )
+
+
+def _seekers(entries: DataFrame) -> DataFrame:
+    """The entries that look for partners, each with the ``lightest`` text that has its shingle.
+
+    Those of a shingle's commonest class do not, so that they never meet each other.
+    """
     by_class = entries.groupBy("shingle", "class_id").agg(
-        F.count("*").alias("texts"), F.min("total").alias("total")
+        F.count("*").alias("texts"), F.min(F.struct("total", "doc_id")).alias("lightest")
     )
     crowds = by_class.groupBy("shingle").agg(
         F.max_by("class_id", F.struct("texts", "class_id")).alias("commonest"),
-        F.min("total").alias("lightest"),
+        F.min("lightest").alias("lightest"),
+        F.count("*").alias("classes"),
     )
-    placed = entries.join(store(crowds).for_join(), "shingle")
-    seekers = store(placed.where("room >= lightest AND class_id != commonest"))
+    placed = entries.join(store(crowds.where("classes > 1")).for_join(), "shingle")
+    return placed.where("room >= lightest.total AND class_id != commonest")
+
+
+def _likeliest_pairs(seekers: Counted) -> DataFrame:
+    pairs = seekers.table.selectExpr("doc_id AS one", "lightest.doc_id AS other")
+    return pairs.where("one != other")
+
+
+def _possible_pairs(seekers: Counted, entries: DataFrame) -> DataFrame:
+    """Pairs from different classes that could reach the threshold; none that can is left out."""
     met = entries.alias("other").join(seekers.for_join().alias("one"), "shingle")
     return met.where(
         (F.col("one.class_id") != F.col("other.class_id"))

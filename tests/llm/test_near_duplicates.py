@@ -91,6 +91,24 @@ def test_classes_equal_brute_force_in_crowds_near_the_threshold(spark):
     assert column(classes, "class_id") == brute_force_classes(texts)
 
 
+def test_a_crowd_around_one_passage_costs_few_comparisons_per_text(spark, monkeypatch):
+    compared, verified = [], near_duplicates._verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    tails = [2 + number % 40 for number in range(2000)]
+    passage = " ".join(f"shared{place}" for place in range(104))
+    texts = [" ".join([passage, *(f"{n}-{at}" for at in range(tails[n]))]) for n in range(2000)]
+
+    classes = near_duplicates.duplicate_classes(documents(spark, texts))
+
+    assert column(classes, "class_id") == [0 if tail <= 23 else n for n, tail in enumerate(tails)]
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     long = prose(5, 40_000)
     rows = [(9, long), (8, f"{long} more"), (7, long[: len(long) // 2]), (3, None), (4, " ")]
