@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.gru import Network, Shape, Trainer
-from patronage.llm.tasks import whole_text
-from patronage.llm.texts import Words, bounds_of, joined, owners, slabs, split_words
+from patronage.llm.tasks import limit_batches, whole_text
+from patronage.llm.texts import Words, bounds_of, joined, owners, row_slabs, slabs, split_words
 from patronage.operators.sums import sum_over_tasks
 from patronage.runtime import materialize, share
 
@@ -30,6 +30,9 @@ END = b""
 # A task merges its word counts whenever it holds this many, and sends them on if most differ.
 _MAX_HELD_COUNTS = 1_000_000
 
+# The network scores this many tokens at a time, so that even long texts have others beside them.
+_TOKENS_AT_ONCE = 4_000_000
+
 # Counts are classed by their logarithm, this finely, to choose the words for the broadcast.
 _LEVELS_PER_DOUBLING = 4
 
@@ -96,6 +99,7 @@ def fit(docs: DataFrame, settings: Settings = Settings(), text: str = "text") ->
     tokens that they saw. A null text is empty, and a repeated row counts each time. Without any
     rows the model is uniform over its symbols.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(whole_text(text).alias("text"))
     vocabulary = materialize(count_tokens(texts, settings.endings))
     level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING).alias("level")
@@ -130,18 +134,13 @@ def score(
     the end token alone, and a long one is scored in full. Rows that agree in ``key``, null or not,
     and in text give one row. Other columns are dropped.
     """
+    limit_batches(docs.sparkSession)
     shared = share(docs.sparkSession, (model.lexicon, model.masses, model.network, model.window))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            figures = _read_texts(batch["text"], *shared.value)
-            yield pa.record_batch({"key": batch["key"], "version": batch["version"], **figures})
-
     texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
     partly_scored = texts.withColumn("version", F.hash("text")).mapInArrow(
-        read,
+        lambda batches: _score_in_task(batches, *shared.value),
         f"key {texts.schema['key'].dataType.simpleString()}, version int, n_tokens long,"
-        " n_listed long, listed_logs double, symbol_logs double, unlisted array<binary>",
+        " n_listed long, listed_logs double, unlisted array<binary>, symbol_logs double",
     )
     # A document's figures travel with its first unlisted word, or with a stand-in that is no word.
     figures = F.struct("n_tokens", "n_listed", "listed_logs", "symbol_logs")
@@ -255,28 +254,47 @@ def _train(
     return Network(network.shape, network.end, (total[:-1] / total[-1]).astype(np.float32))
 
 
-def _read_texts(
-    texts: pa.Array, lexicon: Lexicon, masses: np.ndarray, network: Network, window: int
-) -> dict[str, np.ndarray | pa.Array]:
+def _score_in_task(
+    batches: Iterator[pa.RecordBatch],
+    lexicon: Lexicon,
+    masses: np.ndarray,
+    network: Network,
+    window: int,
+) -> Iterator[pa.RecordBatch]:
     """All of each text's score that needs no more than the broadcast, and the words that do."""
-    sequences, sizes, listed_logs, unlisted = [], [], [], []
-    for slab in slabs(texts):
-        words = split_words(slab)
-        symbols, counts = lexicon.look_up(words.spellings)
-        sequences.append(lexicon.sequence(words, symbols))
-        sizes.append(np.diff(words.bounds) + 1)
-        logs = np.log1p(counts)[words.codes]
-        listed_logs.append(np.bincount(owners(words.bounds), logs, len(slab)).astype(float))
-        rare = np.flatnonzero(logs == 0)
-        spellings = words.spellings.take(words.codes[rare]).cast(pa.binary())
-        unlisted.append(pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), spellings))
-    sequence, n_tokens = np.concatenate(sequences), np.concatenate(sizes)
-    bounds, rare_words = bounds_of(n_tokens), pa.concat_arrays(unlisted)
-    mass_logs = np.add.reduceat(np.log(masses)[sequence], bounds[:-1])
-    return {
-        "n_tokens": n_tokens,
-        "n_listed": n_tokens - 1 - pc.list_value_length(rare_words).to_numpy(),
-        "listed_logs": np.concatenate(listed_logs),
-        "symbol_logs": network.log_likelihoods(sequence, bounds, window) - mass_logs,
-        "unlisted": rare_words,
+
+    def scored(held: list[tuple[pa.RecordBatch, np.ndarray]]) -> list[pa.RecordBatch]:
+        parts, sequences = zip(*held)
+        rows, sequence = pa.Table.from_batches(parts), np.concatenate(sequences)
+        bounds = bounds_of(rows["n_tokens"].to_numpy())
+        logs = network.log_likelihoods(sequence, bounds, window)
+        logs -= np.add.reduceat(np.log(masses)[sequence], bounds[:-1])
+        return rows.append_column("symbol_logs", [logs]).to_batches()
+
+    held = []
+    for batch in batches:
+        held += [_look_up(rows, lexicon) for rows in row_slabs(batch)]
+        if sum(len(sequence) for _, sequence in held) > _TOKENS_AT_ONCE:
+            yield from scored(held)
+            held = []
+    if held:
+        yield from scored(held)
+
+
+def _look_up(rows: pa.RecordBatch, lexicon: Lexicon) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The rows with their word counts and unlisted words in place of their texts, and symbols."""
+    words = split_words(rows["text"])
+    symbols, counts = lexicon.look_up(words.spellings)
+    logs = np.log1p(counts)[words.codes]
+    rare = np.flatnonzero(logs == 0)
+    rare_bounds = np.searchsorted(rare, words.bounds)
+    spellings = words.spellings.take(words.codes[rare]).cast(pa.binary())
+    # Copied, since a slice would keep the texts of the whole batch in memory.
+    keys = {name: pa.concat_arrays([rows[name]]) for name in ("key", "version")}
+    figures = {
+        "n_tokens": np.diff(words.bounds) + 1,
+        "n_listed": np.diff(words.bounds - rare_bounds),
+        "listed_logs": np.bincount(owners(words.bounds), logs, len(rows)).astype(float),
+        "unlisted": pa.ListArray.from_arrays(rare_bounds, spellings),
     }
+    return pa.record_batch(keys | figures), lexicon.sequence(words, symbols)

@@ -13,6 +13,7 @@ Every candidate is verified on the whole texts. Only the texts of candidates are
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from patronage.llm import darts
 from patronage.llm.components import component_roots
 from patronage.llm.tasks import Counted, map_texts, store, whole_text
-from patronage.llm.texts import SLAB_BYTES, joined, owners, runs_within, slabs
+from patronage.llm.texts import SLAB_BYTES, joined, owners, row_slabs, runs_within
 from patronage.operators.joins import salted_lookup
 
 # Similarities are ratios of whole numbers; this keeps rounding from losing one at the threshold.
@@ -220,14 +221,10 @@ def _possible_pairs(seekers: Counted, entries: DataFrame) -> DataFrame:
 
 def _shingles(texts: DataFrame, settings: Settings) -> DataFrame:
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for slab in slabs(batch["text"]):
-                sets = darts.shingle_sets(slab, settings.shingle_words)
-                ids = batch["doc_id"].take(owners(sets.bounds) + done)
-                shingles = sets.elements.view(np.int64)
-                yield pa.record_batch({"doc_id": ids, "shingle": shingles, "weight": sets.weights})
-                done += len(slab)
+        for rows in chain.from_iterable(map(row_slabs, batches)):
+            sets = darts.shingle_sets(rows["text"], settings.shingle_words)
+            ids, shingles = rows["doc_id"].take(owners(sets.bounds)), sets.elements.view(np.int64)
+            yield pa.record_batch({"doc_id": ids, "shingle": shingles, "weight": sets.weights})
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(list_shingles, f"doc_id {id_type}, shingle long, weight double")

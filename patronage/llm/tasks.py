@@ -57,19 +57,20 @@ def free_name(table: DataFrame, name: str) -> str:
     return free_name(table, name) if name in taken else name
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give ``BATCH_BYTES`` to a session that has not chosen a size for Arrow batches."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(
     kernel: Callable[[pa.Array], pa.Array],
     text: Column | str,
     result_type: str,
     slab_bytes: int = 1 << 20,
 ) -> Column:
-    """The value that ``kernel`` gives each text. It sees slabs of whole texts, and no nulls.
-
-    A session that has not chosen a size for Arrow batches is given ``BATCH_BYTES``.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+    """The value that ``kernel`` gives each text. It sees slabs of whole texts, and no nulls."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def text_kernel(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Texts as flat numpy arrays, so that no Python object is made for a byte or a word."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -63,12 +64,22 @@ def cut(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def slabs(texts: pa.Array, max_bytes: int = SLAB_BYTES) -> Iterator[pa.Array]:
-    """Runs of whole texts of up to ``max_bytes``. A longer text is a run of its own."""
+    """Runs of whole texts, alike in size, that exceed ``max_bytes`` by less than one text."""
     _, offsets = _buffers(texts)
-    for first, end in runs_within(offsets, max_bytes):
+    count = (offsets[-1] - offsets[0]) // max_bytes + 1
+    cuts = np.searchsorted(offsets, np.linspace(offsets[0], offsets[-1], count + 1)[1:-1])
+    for first, end in pairwise(np.unique([0, *cuts, len(texts)])):
         yield texts[first:end]
 
 
+def row_slabs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in the ``slabs`` of their ``text``."""
+    first = 0
+    for slab in slabs(rows["text"]):
+        yield rows.slice(first, len(slab))
+        first += len(slab)
+
+
 def runs_within(bounds: np.ndarray, budget: float) -> Iterator[tuple[int, int]]:
     """Deal consecutive segments into runs whose sizes fit a budget, or that hold one segment."""
     first = 0
