@@ -35,6 +35,7 @@ _TOKENS_AT_ONCE = 4_000_000
 
 # Counts are classed by their logarithm, this finely, to choose the words for the broadcast.
 _LEVELS_PER_DOUBLING = 4
+_MAX_BROADCAST_WORD_BYTES = 64
 
 
 class Settings(NamedTuple):
@@ -112,7 +113,8 @@ def fit(docs: DataFrame, settings: Settings = Settings(), text: str = "text") ->
     ordinary, train_texts = census[~census.is_end], int(census.tokens[census.is_end].sum())
     from_the_top = ordinary.groupby("level").words.sum().sort_index(ascending=False).cumsum()
     too_low = max(from_the_top.index[from_the_top > settings.max_broadcast_words], default=-1)
-    frequent = vocabulary.where((level > int(too_low)) & (F.col("word") != END)).toArrow()
+    is_short = F.length("word").between(1, _MAX_BROADCAST_WORD_BYTES)
+    frequent = vocabulary.where((level > int(too_low)) & is_short).toArrow()
     by_ending = np.bincount(ordinary.ending, ordinary.words + ordinary.tokens, settings.endings)
     lexicon, masses = _alphabet(frequent, by_ending, train_texts, settings.shape.symbols)
 
