@@ -83,6 +83,8 @@ def map_texts(
 
 
 def spread(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Deal a table out to all cores if it has too few partitions to occupy half of them."""
+    """Deal a small table out to all cores if it has few files, each perhaps one row group."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(cores, key) if 2 * docs.rdd.getNumPartitions() <= cores else docs
+    if docs.rdd.getNumPartitions() > 2 * cores or 2 * len(docs.inputFiles()) > cores:
+        return docs
+    return docs.repartition(cores, key)
