@@ -6,7 +6,8 @@ reaching a grade to select by.
 
 The features are the words and word stems that a text contains, and how common each trigram of
 character classes, each word length and immediately repeated words are in it. A few words can
-disqualify a text of any length, so words are not scaled by the length of the text.
+disqualify a text of any length, so words are not scaled by the length of the text. A stem counts
+double if several different words have it, which carries a rating over to forms that none showed.
 """
 
 from typing import NamedTuple
@@ -35,11 +36,14 @@ PREDICTION_TYPE = "struct<expected_grade: double, tail_probability: double>"
 _WORD_BITS, _SHAPE_BITS = 20, 12
 DIMENSIONS = (1 << _WORD_BITS) + (1 << _SHAPE_BITS)
 
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 6)
 
 # Shares are below 1, so they are scaled up to weigh about as much under the penalty as words do.
 _SHARE_SCALE = 8.0
 
+# Shares are taken as if a text were this much longer, as those of a short text are mostly chance.
+_EXTRA_WORDS, _EXTRA_BYTES = 20, 120
+
 # The classes of bytes whose trigrams are counted; all other bytes are small letters.
 _BYTE_CLASSES = (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -75,7 +79,7 @@ class Settings(NamedTuple):
 
     max_examples: int = 10_000
     max_features: int = 5_000_000
-    l1_penalty: float = 0.7
+    l1_penalty: float = 0.15
 
 
 class OrdinalModel(NamedTuple):
@@ -155,13 +159,12 @@ def is_selected(predicted: Column, min_probability: float = 0.5) -> Column:
 
 
 def extract_features(texts: pa.Array) -> SparseRows:
-    """1 for each word and stem in a text, and the scaled root of a trigram's or trait's share."""
+    """1 or 2 for each word and stem, and the scaled root of a trigram's or trait's share."""
     words, (data, offsets) = split_words(texts, ASCII_NON_ALPHANUMERIC), joined(texts)
     its_text = owners(words.bounds)
     used, _ = _tally(its_text << 32 | words.codes)
-    forms = [words.spellings, *(pc.binary_slice(words.spellings, 0, size) for size in _STEM_BYTES)]
-    slots = np.column_stack([_word_slots(form) for form in forms])[used & 0xFFFFFFFF]
-    present, _ = _tally((used >> 32 << 32)[:, None] | slots)
+    slots = _word_and_stem_slots(words.spellings)[used & 0xFFFFFFFF]
+    present, forms = _tally(((used >> 32 << 32)[:, None] | slots)[slots > 0])
 
     repeated = np.zeros(len(its_text), bool)
     repeated[1:] = (words.codes[1:] == words.codes[:-1]) & (its_text[1:] == its_text[:-1])
@@ -177,13 +180,11 @@ def extract_features(texts: pa.Array) -> SparseRows:
     trigram_keys, trigram_counts = _tally(holder << 32 | trigrams[marked])
 
     keys = np.concatenate([present, trait_keys, trigram_keys])
-    values = np.concatenate(
-        [
-            np.ones(len(present)),
-            _SHARE_SCALE * np.sqrt(trait_counts / np.diff(words.bounds)[trait_keys >> 32]),
-            _SHARE_SCALE * np.sqrt(trigram_counts / np.diff(offsets)[trigram_keys >> 32]),
-        ]
-    )
+    shares = np.r_[
+        trait_counts / (np.diff(words.bounds) + _EXTRA_WORDS)[trait_keys >> 32],
+        trigram_counts / (np.diff(offsets) + _EXTRA_BYTES)[trigram_keys >> 32],
+    ]
+    values = np.r_[np.minimum(forms, 2), _SHARE_SCALE * np.sqrt(shares)]
     order = np.argsort(keys, kind="stable")
     bounds = bounds_of(np.bincount(keys >> 32, minlength=len(texts)))
     return SparseRows(keys[order].astype(np.int32), values[order].astype(np.float32), bounds)
@@ -204,6 +205,16 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, record(index=indices, value=values))
 
 
+def _word_and_stem_slots(spellings: pa.Array) -> np.ndarray:
+    """A row for each word: its own slot, and that of each stem, or 0 if the stem is all of it."""
+    sizes = pc.binary_length(spellings).to_numpy()
+    of_stems = [
+        np.where(sizes > size, _word_slots(pc.binary_slice(spellings, 0, size)), 0)
+        for size in _STEM_BYTES
+    ]
+    return np.column_stack([_word_slots(spellings), *of_stems])
+
+
 def _word_slots(forms: pa.Array) -> np.ndarray:
     coded = forms.dictionary_encode()
     slots = (hash_strings(coded.dictionary) >> np.uint64(64 - _WORD_BITS)).view(np.int64)

@@ -45,6 +45,28 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
     assert quality.extract_features(texts).times(weights) == pytest.approx(alone)
 
 
+def test_a_stem_counts_double_only_if_different_words_have_it():
+    def word_values(text):
+        columns, values, _ = quality.extract_features(pa.array([text]))
+        return sorted(values[columns >= quality.DIMENSIONS - (1 << 20)])
+
+    assert word_values("walk walk walk") == [1]
+    assert word_values("walks walks") == [1, 1]
+    assert word_values("walk walks walked") == [1, 1, 2]
+
+
+def test_a_rating_carries_over_to_unseen_forms_of_a_stem(spark):
+    def insulting(seed):
+        """Made up for the test: two forms of an invented insult, which no other text has."""
+        return f"{prose(seed, 60)} grub{seed % 26 + 97:c}{seed // 26 + 97:c} grub{seed + 300:c}"
+
+    texts = [insulting(seed) if seed % 4 == 0 else prose(seed, 62) for seed in range(120)]
+    docs = documents(spark, texts)
+    ratings = small_table(spark, [(seed, int(seed % 4 > 0)) for seed in range(80)], RATINGS)
+    kept = quality.select_documents(docs.where("doc_id >= 80"), quality.fit(docs, ratings), 1)
+    assert ids(kept) == [seed for seed in range(80, 120) if seed % 4]
+
+
 def test_held_out_texts_get_their_grades(spark, model):
     grades = [(1, 3, 5)[seed % 3] for seed in range(60)]
     docs = documents(spark, list(map(text_of_grade, range(500, 560), grades)))
