@@ -4,46 +4,61 @@ A paragraph is a line with its line end. A section closes with an empty line, or
 whose digest happens to be small; such cuts depend on content alone, so an insertion leaves the
 other sections as they were. Equal roots mean equal texts, and the branches in which two trees
 differ lead to the edits.
+
+Each leaf also notes a short hash of each of its sentences. These have no part in the root. They
+narrow an edit down within a changed paragraph, which matters most for texts without line breaks.
 """
 
 import hashlib
 import re
+import struct
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from patronage.llm.tasks import map_texts
 
 TREE_TYPE = (
-    "struct<root: string, sections: array<struct<digest: binary,"
-    " paragraphs: array<struct<digest: binary, n_chars: int>>>>>"
+    "struct<root: string, sections: array<struct<digest: binary, n_chars: int,"
+    " paragraphs: array<struct<digest: binary, n_chars: int, sentences: binary>>>>>"
 )
 COMPARISON_TYPE = "struct<likeness: double, edits: array<struct<start: int, end: int>>>"
 
-_LEAVES = pa.list_(pa.struct({"digest": pa.binary(), "n_chars": pa.int32()}))
-_BRANCHES = pa.list_(pa.struct({"digest": pa.binary(), "paragraphs": _LEAVES}))
+_NODE = {"digest": pa.binary(), "n_chars": pa.int32()}
+_LEAVES = pa.list_(pa.struct({**_NODE, "sentences": pa.binary()}))
+_BRANCHES = pa.list_(pa.struct({**_NODE, "paragraphs": _LEAVES}))
 _TREE = pa.struct({"root": pa.string(), "sections": _BRANCHES})
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _COMPARISON = pa.struct({"likeness": pa.float64(), "edits": _SPANS})
 
 _PARAGRAPH = re.compile(rb"[^\n]*+\n|[^\n]+")
+_SENTENCE = re.compile(r"[^.!?。！？]*+[.!?。！？]++\s*+|[^.!?。！？]++")
 _EMPTY_LINES = (b"\n", b"\r\n")
 _MEAN_SECTION_PARAGRAPHS = 8
 _DIGEST_BYTES = 16
 
-# A digest and a length in characters.
-Paragraph = tuple[bytes, int]
+# How a sentence's hash and its length in characters are packed.
+_SENTENCE_NOTE = "<QI"
+
+# A digest, a length in characters, and the notes of the sentences in a row.
+Paragraph = tuple[bytes, int, bytes]
+
+# A first character, and a section, paragraph or sentence: each starts with its hash and its length.
+_Placed = tuple[int, tuple]
 
 
 class Section(NamedTuple):
     """A branch of a tree."""
 
     digest: bytes
+    n_chars: int
     paragraphs: list[Paragraph]
 
 
@@ -72,7 +87,7 @@ def compare(tree: Column | str, earlier: Column | str) -> Column:
     """How a tree differs from an ``earlier`` one, as ``COMPARISON_TYPE``; null if either is null.
 
     ``edits`` are the spans of characters, from 0 and without their end, that the earlier text has
-    no paragraphs for. ``likeness`` is the share of both texts' characters that lies in paragraphs
+    no sentences for. ``likeness`` is the share of both texts' characters that lies in sentences
     which they have in common. It is 1 for two empty texts, and a moved paragraph does not lower it.
     """
 
@@ -91,46 +106,60 @@ def build_tree(text: bytes) -> Tree:
     lines = _PARAGRAPH.findall(text)
     for number, line in enumerate(lines, 1):
         digest = hashlib.sha256(b"P" + line).digest()[:_DIGEST_BYTES]
-        held.append((digest, len(line.decode(errors="replace"))))
+        characters = line.decode(errors="replace")
+        held.append((digest, len(characters), _sentence_notes(characters)))
         closes = line in _EMPTY_LINES or digest[0] < 256 // _MEAN_SECTION_PARAGRAPHS
         if closes or number == len(lines):
-            sections.append(Section(_parent(b"S", held)[:_DIGEST_BYTES], held))
+            sections.append(Section(_parent(b"S", held)[:_DIGEST_BYTES], _size(held), held))
             held = []
     return Tree(_parent(b"D", sections).hex(), sections)
 
 
 def compare_trees(tree: Tree, earlier: Tree) -> tuple[float, list[tuple[int, int]]]:
-    """Likeness and edits as in ``compare``. Only the sections that differ are opened."""
+    """Likeness and edits as in ``compare``. Only the branches and leaves that differ are opened."""
     if tree.root == earlier.root:
         return 1.0, []
-    spare = Counter(leaf for _, section in _differing(earlier, tree) for leaf in section.paragraphs)
+    new, old = _placed(0, tree.sections), _placed(0, earlier.sections)
+    for unpack in (iter, partial(struct.iter_unpack, _SENTENCE_NOTE)):
+        new, old = (
+            [child for start, node in differing for child in _placed(start, unpack(node[2]))]
+            for differing in (_unmatched(new, old), _unmatched(old, new))
+        )
     edits: list[tuple[int, int]] = []
-    for start, section in _differing(tree, earlier):
-        for leaf in section.paragraphs:
-            end = start + leaf[1]
-            if spare.get(leaf):
-                spare[leaf] -= 1
-            else:
-                edits.append((edits.pop()[0] if edits and edits[-1][1] == start else start, end))
-            start = end
-    size, earlier_size = (sum(map(_size, one.sections)) for one in (tree, earlier))
+    for start, (_, n_chars) in _unmatched(new, old):
+        first = edits.pop()[0] if edits and edits[-1][1] == start else start
+        edits.append((first, start + n_chars))
+    size, earlier_size = _size(tree.sections), _size(earlier.sections)
     common = size - sum(end - start for start, end in edits)
     return 2 * common / (size + earlier_size), edits
 
 
-def _differing(tree: Tree, other: Tree) -> Iterator[tuple[int, Section]]:
-    """The sections that ``other`` has no counterpart for, each with its first character."""
-    spare, start = Counter(section.digest for section in other.sections), 0
-    for section in tree.sections:
-        if spare.get(section.digest):
-            spare[section.digest] -= 1
+def _sentence_notes(paragraph: str) -> bytes:
+    sentences = _SENTENCE.findall(paragraph)
+    hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, sentences))
+    return b"".join(map(partial(struct.pack, _SENTENCE_NOTE), hashes, map(len, sentences)))
+
+
+def _placed(start: int, nodes: Iterable[tuple]) -> list[_Placed]:
+    placed = []
+    for node in nodes:
+        placed.append((start, node))
+        start += node[1]
+    return placed
+
+
+def _unmatched(nodes: list[_Placed], others: list[_Placed]) -> Iterator[_Placed]:
+    """The nodes that ``others`` has no counterpart for; each counterpart serves once."""
+    spare = Counter(node[0] for _, node in others)
+    for start, node in nodes:
+        if spare.get(node[0]):
+            spare[node[0]] -= 1
         else:
-            yield start, section
-        start += _size(section)
+            yield start, node
 
 
-def _size(section: Section) -> int:
-    return sum(n_chars for _, n_chars in section.paragraphs)
+def _size(nodes: list[Paragraph] | list[Section]) -> int:
+    return sum(node[1] for node in nodes)
 
 
 def _parent(tag: bytes, children: list[Paragraph] | list[Section]) -> bytes:
@@ -140,11 +169,11 @@ def _parent(tag: bytes, children: list[Paragraph] | list[Section]) -> bytes:
 def _read_trees(trees: pa.Array) -> Iterator[Tree | None]:
     """Unpack level by level, which is far faster than converting nested values one by one."""
     roots, sections = trees.flatten()
-    digests, paragraphs = sections.values.flatten()
+    digests, sizes, paragraphs = sections.values.flatten()
     leaves = list(zip(*map(_plain, paragraphs.values.flatten())))
     branches = [
-        Section(digest, leaves[first:end])
-        for digest, (first, end) in zip(_plain(digests), _extents(paragraphs))
+        Section(digest, size, leaves[first:end])
+        for digest, size, (first, end) in zip(_plain(digests), _plain(sizes), _extents(paragraphs))
     ]
     for root, (first, end) in zip(_plain(roots), _extents(sections)):
         yield root and Tree(root, branches[first:end])

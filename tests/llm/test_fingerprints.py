@@ -12,6 +12,7 @@ from patronage.llm.fingerprints import build_tree, compare_trees
 from tests.llm.support import ODD_TEXTS, column, documents, prose
 
 TEXTS = st.text("abé\n", max_size=40)
+SENTENCES = st.lists(st.sampled_from(["a. ", "bé!? ", "c.\n", "文。", "d\n"]), max_size=30)
 
 
 @given(TEXTS, TEXTS)
@@ -25,6 +26,22 @@ def test_roots_and_likeness_equal_a_plain_comparison_of_paragraphs(text, earlier
     assert sum(end - start for start, end in edits) == len(text) - common
 
 
+@given(SENTENCES, SENTENCES)
+def test_likeness_equals_a_plain_comparison_of_sentences(sentences, earlier):
+    texts = "".join(sentences), "".join(earlier)
+    likeness, edits = compare_trees(*(build_tree(text.encode()) for text in texts))
+    common = len("".join((Counter(sentences) & Counter(earlier)).elements()))
+    assert likeness == pytest.approx(2 * common / len("".join(texts)) if any(texts) else 1)
+    assert sum(end - start for start, end in edits) == len(texts[0]) - common
+
+
+def test_an_edit_within_a_single_line_is_narrowed_to_its_sentence():
+    earlier, edited = "Één. Two is old! Three?", "Één. Two is new! Three?"
+    likeness, edits = compare_trees(build_tree(edited.encode()), build_tree(earlier.encode()))
+    assert [edited[start:end] for start, end in edits] == ["Two is new! "]
+    assert likeness == pytest.approx(11 / 23)
+
+
 def test_edits_are_located_and_leave_most_sections_alone():
     lines = prose(1, 5000, "bb").splitlines(True)
     edited = "".join([*lines[:20], "a new paragraph\n", *lines[20:200], "ö\n", "ü\n", *lines[202:]])
@@ -36,7 +53,7 @@ def test_edits_are_located_and_leave_most_sections_alone():
 
 
 def test_an_empty_line_closes_a_section():
-    sizes = [[size for _, size in one.paragraphs] for one in build_tree(b"ab\n\ncde").sections]
+    sizes = [[size for _, size, _ in one.paragraphs] for one in build_tree(b"ab\n\ncde").sections]
     assert sizes[-1] == [3] and sizes[-2][-1] == 1
 
 
