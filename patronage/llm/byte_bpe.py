@@ -20,8 +20,8 @@ from sentencepiece import SentencePieceProcessor
 
 from patronage.errors import ArtifactError
 from patronage.llm.pretokens import Splitter, compile_splitter
-from patronage.llm.tasks import map_texts, whole_text
-from patronage.llm.texts import SLAB_BYTES, bounds_of, cut, joined, runs_within
+from patronage.llm.tasks import free_name, map_texts, whole_text
+from patronage.llm.texts import SLAB_BYTES, bounds_of, cut, joined, record, runs_within
 from patronage.llm.vocabularies import read_ranks
 from patronage.runtime import share
 
@@ -138,6 +138,29 @@ def with_decoded(encoded: DataFrame, codec: ByteCodec, ids: str = "token_ids") -
     return encoded.withColumn("decoded", decode(ids))
 
 
+def with_round_trip(docs: DataFrame, codec: ByteCodec, text: str = "text") -> DataFrame:
+    """Add ``token_ids``, ``n_tokens``, and as ``round_trip`` whether the ids decode to the text.
+
+    Both ways are gone in one Python worker, so the ids reach the JVM once and the decoded bytes
+    never. Columns of these names are replaced. Odd texts are encoded as in ``with_token_ids``, so
+    one that is not UTF-8 does not come back.
+    """
+    shared, name = share(docs.sparkSession, codec), free_name(docs, "encoded")
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return record(ids=ids, same=pc.equal(shared.value.decode(ids), texts.cast(pa.binary())))
+
+    valid, encoded = F.make_valid_utf8(whole_text(text)), F.col(name)
+    both_ways = map_texts(there_and_back, valid, "struct<ids: array<int>, same: boolean>")
+    added = {
+        "token_ids": encoded.ids,
+        "n_tokens": F.size(encoded.ids).cast("long"),
+        "round_trip": encoded.same & F.is_valid_utf8(whole_text(text)),
+    }
+    return docs.withColumn(name, both_ways).withColumns(added).drop(name)
+
+
 def _to_pieces(tokens: pa.Array) -> list[str]:
     data, offsets = joined(tokens)
     characters = np.frombuffer(data, np.uint8).astype("<u2") + _PIECE_BASE

@@ -74,3 +74,19 @@ def test_lists_with_foreign_ids_decode_to_null(spark, codec):
     encoded = small_table(spark, enumerate(lists), "doc_id long, token_ids array<int>").coalesce(1)
     decoded = column(byte_bpe.with_decoded(encoded, codec), "decoded")
     assert decoded == [None, b"", b"!", None, None, None]
+
+
+def test_a_round_trip_takes_one_pass_and_keeps_other_columns(spark, codec, capsys):
+    # The last text is corrupted on purpose: it is not UTF-8.
+    broken = spark.range(99, 100).selectExpr("id AS doc_id", "string(unhex('61ff')) AS text")
+    docs = documents(spark, [*ODD_TEXTS, "twice", "twice", "long text " * 300_000]).union(broken)
+    clashing = ["decoded", "_encoded", "token_ids", "round_trip"]
+    found = byte_bpe.with_round_trip(docs.withColumns(dict.fromkeys(clashing, F.lit("x"))), codec)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    expected = column(byte_bpe.with_token_ids(docs, codec), "token_ids")
+    assert column(found, "token_ids") == expected
+    assert column(found, "n_tokens") == list(map(len, expected))
+    assert column(found, "round_trip") == [True] * (len(expected) - 1) + [False]
+    assert found.select("decoded", "_encoded").distinct().collect() == [("x", "x")]
+    assert byte_bpe.with_round_trip(docs.limit(0), codec).collect() == []
