@@ -6,11 +6,9 @@ stage turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.llm import byte_bpe, decontamination, language_id, near_duplicates, quality, tables
 from patronage.llm.queries import ENCODING_RANKS
-from patronage.llm.tasks import whole_text
 from patronage.llm.vocabularies import vocabulary_path
 from patronage.runtime import scratch_folder
 
@@ -44,13 +42,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text has no ids. Columns that have these names already are replaced.
     """
-    codec = byte_bpe.load_codec(vocabulary_path(ENCODING_RANKS))
-    decoded = byte_bpe.with_decoded(byte_bpe.with_token_ids(docs, codec), codec)
-    figures = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.col("decoded") == whole_text("text").cast("binary"),
-    }
-    return decoded.withColumns(figures).drop("decoded")
+    return byte_bpe.with_round_trip(docs, byte_bpe.load_codec(vocabulary_path(ENCODING_RANKS)))
 
 
 STAGES = [
