@@ -10,6 +10,10 @@ from patronage.runtime import shuffle_tasks
 # Up to this many 8-byte key hashes are broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A sieve has at most this many 64-bit words, and a key sets a few bits in one of them.
+_SIEVE_WORDS = 2_000_000
+_BITS_PER_KEY = 4
+
 # Salts are hashed to tasks, so it takes several per task for each to get a like share.
 _SALTS_PER_TASK = 16
 
@@ -44,6 +48,26 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str], row_count:
     return table.select("*", digest).join(wanted, "_digest", "left_semi").drop("_digest")
 
 
+def sieved(table: DataFrame, rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Like ``narrowed``, but most of the table is dropped as it is read even with many rows.
+
+    Their keys are then broadcast as a Bloom filter of bounded size. It loses no match, and lets
+    other rows through only as it fills up: a few in a hundred at 20 million keys.
+    """
+    if row_count <= MAX_BROADCAST_KEYS:
+        return narrowed(table, rows, keys, row_count)
+    bits = (f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    word = F.shiftrightunsigned("_digest", 6 * _BITS_PER_KEY) % _SIEVE_WORDS
+    place = {"_word": word, "_bits": F.expr(" | ".join(bits))}
+
+    def placed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_digest", F.xxhash64(*keys)).withColumns(place)
+
+    sieve = placed(rows).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    passed = placed(table).join(F.broadcast(sieve), "_word").where("(_set & _bits) = _bits")
+    return passed.select(table.columns)
+
+
 def unseen(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` no row of ``held`` has. Nulls are equal to each other."""
     key = F.struct(*keys).alias("_key")

@@ -11,7 +11,7 @@ from patronage.operators import cleaning
 from patronage.operators.cleaning import DEFAULT_RULES, CleaningRules
 from patronage.operators.customers import with_recency
 from patronage.operators.decisions import action_changes
-from patronage.operators.joins import narrowed, unseen
+from patronage.operators.joins import sieved, unseen
 from patronage.plans import inputs
 from patronage.plans.decisions import publish_matrix, write_matrix
 from patronage.plans.ingest import OVERLONG_RECORDS
@@ -139,7 +139,7 @@ class SalesStore:
         self._write(MERGED_FILES, files or small_table(self.folder.spark, [], FILE_SCHEMA))
         lines = cleaning.without_quarantined(self._write(MERGED_LINES, self._unseen_lines(sales)))
         count = lines.count()
-        held_orders = narrowed(self.read(ORDERS), lines, _ORDER_KEY, count)
+        held_orders = sieved(self.read(ORDERS), lines, _ORDER_KEY, count)
         orders = lines.select(*_ORDER_KEY).dropna().distinct()
         orders = self._write(ORDERS, orders.join(held_orders, list(_ORDER_KEY), "left_anti"))
         self._write(CUSTOMERS, self._updated_totals(lines, orders, count))
@@ -172,7 +172,7 @@ class SalesStore:
         months = dict(lines.groupBy("month_end").count().collect())
         same_month = F.col("month_end").isin(list(months)) | F.isnull("month_end")
         held = self.read(MERGED_LINES).where(same_month)
-        return unseen(lines, narrowed(held, lines, _LINE_KEY, sum(months.values())), _LINE_KEY)
+        return unseen(lines, sieved(held, lines, _LINE_KEY, sum(months.values())), _LINE_KEY)
 
     def _updated_totals(self, lines: DataFrame, orders: DataFrame, count: int) -> DataFrame:
         this_load = F.lit(self.next_load).cast("bigint")
@@ -182,7 +182,7 @@ class SalesStore:
             F.count("*").alias("new_lines"),
         )
         ordered = orders.groupBy("customer_id").agg(F.count("*").alias("new_orders"))
-        earlier = narrowed(self.read(CUSTOMERS), lines, ["customer_id"], count).drop("new_lines")
+        earlier = sieved(self.read(CUSTOMERS), lines, ["customer_id"], count).drop("new_lines")
         joined = sold.join(ordered, "customer_id", "left").join(earlier, "customer_id", "left")
         return joined.withColumns(
             {
