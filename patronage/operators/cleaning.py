@@ -4,6 +4,7 @@ A line must name a customer, have a positive quantity and price, and be neither
 Of equal lines one is kept, and its date must be readable.
 """
 
+import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,13 @@ GIFT_PREFIX = "gift_"
 
 ORDER_FIELDS = ("customer_id", "invoice", "invoice_date")
 
+# How many raw lines a task is given when whole orders are dealt out.
+LINES_PER_TASK = 750_000
+
+# Orders too large to be dealt out whole are found in a sample of this many lines per task.
+_SAMPLED_PER_TASK = 200
+_LARGE_ORDER_SHARE = 0.1
+
 _QUANTITY_TYPE = "decimal(12,3)"
 
 
@@ -73,9 +81,13 @@ def product_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return _units_as_quantity(passed)
 
 
-def distinct_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Each product sale once, priced."""
-    return priced(_count_copies(product_sales(raw, rules), LINE_FIELDS).drop("copies"))
+def distinct_sales(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, by_order: bool = False
+) -> DataFrame:
+    """Each product sale once, priced. With ``by_order``, the lines of an order stay together."""
+    parts = _sales_by_order(raw, rules) if by_order else [product_sales(raw, rules)]
+    counted = reduce(DataFrame.union, (_count_copies(part, LINE_FIELDS) for part in parts))
+    return priced(counted.drop("copies"))
 
 
 def priced(sales: DataFrame) -> DataFrame:
@@ -105,9 +117,15 @@ def with_status(sales: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return timed.withColumn("status", status)
 
 
-def stored_form(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Each product sale once, with its status."""
-    return with_status(distinct_sales(raw, rules), rules)
+def stored_form(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, by_order: bool = False
+) -> DataFrame:
+    """Each product sale once, with its status.
+
+    ``by_order`` costs a first look at ``raw``. In return the lines take much less space, in the
+    shuffle and as a table, and a task that reads them back can sum whole orders by itself.
+    """
+    return with_status(distinct_sales(raw, rules, by_order), rules)
 
 
 def without_quarantined(stored: DataFrame, *more: str) -> DataFrame:
@@ -158,6 +176,26 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     return totals.select(steps.alias("step", "step_name", "rows_left", "rows_dropped"))
 
 
+def _sales_by_order(raw: DataFrame, rules: CleaningRules) -> list[DataFrame]:
+    """All product sales, in parts that share no order. The first is dealt out by order.
+
+    Orders that would overload a task form a second part, which is left to be spread line by line.
+    The sample decides only which way an order takes.
+    """
+    count = raw.count()
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    least = min(cores, 1 + count * cores // LINES_PER_TASK)
+    tasks = max(least, math.ceil(count / LINES_PER_TASK))
+    order, large = F.xxhash64(*ORDER_FIELDS), []
+    if count > LINES_PER_TASK:
+        sample = raw.select(*ORDER_FIELDS).sample(_SAMPLED_PER_TASK / LINES_PER_TASK, seed=0)
+        too_many = F.col("count") > _SAMPLED_PER_TASK * _LARGE_ORDER_SHARE
+        large = [digest for digest, _ in sample.groupBy(order).count().where(too_many).collect()]
+    sales, is_large = product_sales(raw, rules), order.isin(large)
+    dealt = sales.where(~is_large).repartition(tasks, *ORDER_FIELDS)
+    return [dealt, sales.where(is_large)] if large else [dealt]
+
+
 def _count_copies(lines: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Every task merges its own copies before the shuffle, so a line may come any number of times.
 

@@ -17,7 +17,7 @@ from patronage.sources.tables import INVOICE_LINES
 def sales(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The distinct product sales as they are stored, those with unreadable dates included."""
     stored = stored_sales(spark, data_dir)
-    return stored or cleaning.stored_form(INVOICE_LINES.read(spark, data_dir), rules)
+    return stored or cleaning.stored_form(INVOICE_LINES.read(spark, data_dir), rules, by_order=True)
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

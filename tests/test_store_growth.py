@@ -51,3 +51,20 @@ def test_a_sieve_loses_and_repeats_no_match_however_full_it_is(spark, monkeypatc
     passed = joins.sieved(table, rows, ["key"], joins.MAX_BROADCAST_KEYS + 1)
 
     assert_same_rows(passed.where("id % 10 = 0"), records_of(rows))
+
+
+def test_the_lines_of_an_order_are_stored_in_one_file(store):
+    places = store.read(merging.MERGED_LINES).selectExpr("invoice", "input_file_name() AS file")
+    assert places.distinct().count() == 30
+
+
+def test_a_huge_order_is_still_spread_and_cleaned_alike(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 400)
+    huge = [line(invoice=None, stock_code=str(number % 1000)) for number in range(3000)]
+    raw = frame(spark, INVOICE_LINES, [*HISTORY, *HISTORY[:5], *huge, line(invoice_date=None)])
+
+    stored = cleaning.stored_form(raw, by_order=True)
+
+    assert_same_rows(stored, records_of(cleaning.stored_form(raw)))
+    loads = stored.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in loads.collect()) < 400
