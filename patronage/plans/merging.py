@@ -164,15 +164,22 @@ class SalesStore:
         return table.write(self.folder, rows, self.next_load)
 
     def _unseen_lines(self, sales: DataFrame) -> DataFrame:
-        """A copy has the date of its original, so only the months of the new lines are searched."""
+        """A copy has the date of its original, so a line later than all held ones is no copy.
+
+        The other lines are searched for, and only in their own months.
+        """
         lines = sales.withColumn("month_end", month_end("invoice_date"))
         if self.next_load == 0:
             return lines
-        lines = materialize(lines)
-        months = dict(lines.groupBy("month_end").count().collect())
+        lines, held = materialize(lines), self.read(MERGED_LINES)
+        time = F.unix_micros("invoice_date")
+        latest = F.lit(held.agg(F.max(time)).first()[0])
+        is_later = F.coalesce(time > latest, F.lit(False))
+        doubtful = lines.where(~is_later)
+        months = dict(doubtful.groupBy("month_end").count().collect())
         same_month = F.col("month_end").isin(list(months)) | F.isnull("month_end")
-        held = self.read(MERGED_LINES).where(same_month)
-        return unseen(lines, sieved(held, lines, _LINE_KEY, sum(months.values())), _LINE_KEY)
+        alike = sieved(held.where(same_month), doubtful, _LINE_KEY, sum(months.values()))
+        return lines.where(is_later).unionByName(unseen(doubtful, alike, _LINE_KEY))
 
     def _updated_totals(self, lines: DataFrame, orders: DataFrame, count: int) -> DataFrame:
         this_load = F.lit(self.next_load).cast("bigint")

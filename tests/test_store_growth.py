@@ -68,3 +68,12 @@ def test_a_huge_order_is_still_spread_and_cleaned_alike(spark, monkeypatch):
     assert_same_rows(stored, records_of(cleaning.stored_form(raw)))
     loads = stored.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(count for _, count in loads.collect()) < 400
+
+
+def test_lines_later_than_all_held_ones_are_not_searched_for(spark, store, compared):
+    later = [line(invoice_date="3/7/24 9:06", stock_code=str(number)) for number in range(50)]
+    new = [HISTORY[0], line(invoice_date="########"), *later]
+    store.load(cleaning.stored_form(frame(spark, INVOICE_LINES, new)))
+
+    assert compared == [(2, 1)]
+    assert store.read(merging.MERGED_LINES).count() == len(HISTORY) + 51
