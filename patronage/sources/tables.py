@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.sources.splits import read_in_splits
+
 # What an invoice line consists of, in the order of an export's header.
 LINE_FIELDS = (
     "invoice",
@@ -21,11 +23,13 @@ class Table(NamedTuple):
     """A Parquet table, stored as one file or as a folder of files.
 
     Rows with the same ``delivery_id`` are copies of one message that was delivered several times.
+    ``split_bytes`` limits how much of the files one task reads.
     """
 
     name: str
     schema: str
     delivery_id: str | None = None
+    split_bytes: int | None = None
 
     @property
     def file_name(self) -> str:
@@ -38,6 +42,8 @@ class Table(NamedTuple):
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows, typed as declared."""
+        if self.split_bytes:
+            return read_in_splits(spark, self.path(data_dir), self.schema, self.split_bytes)
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def read_once(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +51,12 @@ class Table(NamedTuple):
         return self.read(spark, data_dir).dropDuplicates([self.delivery_id])
 
 
+# A task that drops copies holds all its lines in memory, at some twenty times their stored size.
 INVOICE_LINES = Table(
     "invoice_lines",
     "invoice string, stock_code string, description string, quantity string, invoice_date string,"
     " price decimal(18,2), customer_id bigint, country string, export_day date",
+    split_bytes=16 * 1024 * 1024,
 )
 EXPORT_FILES = Table(
     "export_files", "file_id bigint, file_name string, received_at timestamp, csv_bytes binary"
