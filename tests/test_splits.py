@@ -10,6 +10,7 @@ from tests.support import frame
 
 JOBS = [
     "repeated_lines",
+    "cleaning_funnel",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
