@@ -11,6 +11,7 @@ from tests.support import frame
 JOBS = [
     "repeated_lines",
     "cleaning_funnel",
+    "top_countries",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
