@@ -12,6 +12,7 @@ JOBS = [
     "repeated_lines",
     "cleaning_funnel",
     "top_countries",
+    "top_products",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
