@@ -13,6 +13,7 @@ JOBS = [
     "cleaning_funnel",
     "top_countries",
     "top_products",
+    "monthly_revenue",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
