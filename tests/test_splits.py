@@ -14,6 +14,7 @@ JOBS = [
     "top_countries",
     "top_products",
     "monthly_revenue",
+    "basic_facts",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
