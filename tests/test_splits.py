@@ -15,6 +15,7 @@ JOBS = [
     "top_products",
     "monthly_revenue",
     "basic_facts",
+    "action_backtest",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
