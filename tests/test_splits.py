@@ -16,6 +16,7 @@ JOBS = [
     "monthly_revenue",
     "basic_facts",
     "action_backtest",
+    "action_counts",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
