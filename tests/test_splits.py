@@ -17,6 +17,7 @@ JOBS = [
     "basic_facts",
     "action_backtest",
     "action_counts",
+    "action_matrix",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
