@@ -18,6 +18,7 @@ JOBS = [
     "action_backtest",
     "action_counts",
     "action_matrix",
+    "action_matrix_approx",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
