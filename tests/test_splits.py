@@ -19,6 +19,7 @@ JOBS = [
     "action_counts",
     "action_matrix",
     "action_matrix_approx",
+    "assign_centers",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
