@@ -20,6 +20,7 @@ JOBS = [
     "action_matrix",
     "action_matrix_approx",
     "assign_centers",
+    "bgnbd_loglik",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
