@@ -22,6 +22,7 @@ JOBS = [
     "assign_centers",
     "bgnbd_loglik",
     "build_lifetime_value",
+    "churn_features",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
