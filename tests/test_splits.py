@@ -23,6 +23,7 @@ JOBS = [
     "bgnbd_loglik",
     "build_lifetime_value",
     "churn_features",
+    "classification_report",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
