@@ -24,6 +24,7 @@ JOBS = [
     "build_lifetime_value",
     "churn_features",
     "classification_report",
+    "compare_churn_models",
 ]
 
 FILES, LINES_PER_FILE = 24, 10
