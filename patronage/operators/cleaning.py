@@ -6,14 +6,15 @@ Of equal lines one is kept, and its date must be readable.
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.parsing import DEFAULT_DATE_FORMAT, once, parse_decimal, parse_invoice_time
+from patronage.runtime import shuffle_tasks
 from patronage.sources.tables import LINE_FIELDS
 
 # Stock codes of postage, fees, discounts, samples and manual entries.
@@ -23,12 +24,12 @@ GIFT_PREFIX = "gift_"
 
 ORDER_FIELDS = ("customer_id", "invoice", "invoice_date")
 
-# How many raw lines a task is given when whole orders are dealt out.
+# How many raw lines a task is given when they are dealt out.
 LINES_PER_TASK = 750_000
 
-# Orders too large to be dealt out whole are found in a sample of this many lines per task.
+# Huge orders and much repeated lines are found in a sample of this many lines per task.
 _SAMPLED_PER_TASK = 200
-_LARGE_ORDER_SHARE = 0.1
+_LARGE_SHARE = 0.1
 
 _QUANTITY_TYPE = "decimal(12,3)"
 
@@ -85,7 +86,8 @@ def distinct_sales(
     raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, by_order: bool = False
 ) -> DataFrame:
     """Each product sale once, priced. With ``by_order``, the lines of an order stay together."""
-    parts = _sales_by_order(raw, rules) if by_order else [product_sales(raw, rules)]
+    sales = partial(product_sales, rules=rules)
+    parts = _dealt(raw, sales, by_order) if by_order else [sales(raw)]
     counted = reduce(DataFrame.union, (_count_copies(part, LINE_FIELDS) for part in parts))
     return priced(counted.drop("copies"))
 
@@ -153,10 +155,14 @@ def repeated_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
 
 
 def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """How many lines each step of cleaning leaves and drops, from one scan."""
+    """How many lines each step of cleaning leaves and drops, all counted in one pass."""
     checks = rules.checks()
-    judged = _units_as_quantity(_with_units(raw).withColumn("failed", _first_failed(checks)))
-    groups = _count_copies(judged, ["failed", *LINE_FIELDS])
+
+    def judged(lines: DataFrame) -> DataFrame:
+        return _units_as_quantity(_with_units(lines).withColumn("failed", _first_failed(checks)))
+
+    parts = (_count_copies(part, ["failed", *LINE_FIELDS]) for part in _dealt(raw, judged))
+    groups = reduce(DataFrame.union, parts)
 
     failed, copies = F.col("failed"), F.col("copies")
     losses = {
@@ -176,37 +182,60 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     return totals.select(steps.alias("step", "step_name", "rows_left", "rows_dropped"))
 
 
-def _sales_by_order(raw: DataFrame, rules: CleaningRules) -> list[DataFrame]:
-    """All product sales, in parts that share no order. The first is dealt out by order.
+def tasks_for(row_count: int) -> int:
+    """How many tasks it takes to hold so many lines, or their order totals, in memory."""
+    return math.ceil(row_count / LINES_PER_TASK)
+
 
-    Orders that would overload a task form a second part, which is left to be spread line by line.
-    The sample decides only which way an order takes.
+def _dealt(
+    raw: DataFrame, prepare: Callable[[DataFrame], DataFrame], by_order: bool = False
+) -> list[DataFrame]:
+    """All lines that ``prepare`` makes of ``raw``, in parts that keep copies together.
+
+    If the session's shuffle has tasks enough, the lines are left to it, unless ``by_order`` is set.
+    Otherwise they are dealt out by order, to as many tasks as they need. Orders that would overload
+    a task form a second part, dealt out line by line. Lines whose copies alone would do so form a
+    third, which is left to be merged before its shuffle. The sample decides only a line's way.
     """
-    count = raw.count()
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    least = min(cores, 1 + count * cores // LINES_PER_TASK)
-    tasks = max(least, math.ceil(count / LINES_PER_TASK))
-    order, large = F.xxhash64(*ORDER_FIELDS), []
-    if count > LINES_PER_TASK:
-        sample = raw.select(*ORDER_FIELDS).sample(_SAMPLED_PER_TASK / LINES_PER_TASK, seed=0)
-        too_many = F.col("count") > _SAMPLED_PER_TASK * _LARGE_ORDER_SHARE
-        large = [digest for digest, _ in sample.groupBy(order).count().where(too_many).collect()]
-    sales, is_large = product_sales(raw, rules), order.isin(large)
-    dealt = sales.where(~is_large).repartition(tasks, *ORDER_FIELDS)
-    return [dealt, sales.where(is_large)] if large else [dealt]
+    spark, count, lines = raw.sparkSession, raw.count(), prepare(raw)
+    if not by_order and tasks_for(count) <= shuffle_tasks(spark):
+        return [lines]
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(tasks_for(count), min(cores, 1 + count * cores // LINES_PER_TASK))
+    if count <= LINES_PER_TASK:
+        return [lines.repartition(tasks, *ORDER_FIELDS)]
+
+    sample = prepare(raw.sample(_SAMPLED_PER_TASK / LINES_PER_TASK, seed=0))
+    too_many = F.col("count") > _SAMPLED_PER_TASK * _LARGE_SHARE
+    # The keys must be those of ``_count_copies``, or it would shuffle the lines again.
+    whole_line = [_description_bytes() if name == "description" else name for name in LINE_FIELDS]
+    parts = []
+    for keys in (ORDER_FIELDS, whole_line):
+        digest = F.xxhash64(*keys)
+        large = [value for value, _ in sample.groupBy(digest).count().where(too_many).collect()]
+        is_large = digest.isin(large)
+        parts.append(lines.where(~is_large).repartition(tasks, *keys))
+        if not large:
+            return parts
+        lines, sample = lines.where(is_large), sample.where(is_large)
+    return [*parts, lines]
 
 
 def _count_copies(lines: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """Every task merges its own copies before the shuffle, so a line may come any number of times.
+    """Every task merges its own copies before any shuffle, so a line may come any number of times.
 
     Nearly every line is a group of its own. With a binary column among the keys, Spark skips the
     small hash map that it otherwise tries first, which here would only cost time.
     """
-    as_bytes = lines.withColumn("description", F.col("description").cast("binary"))
+    as_bytes = lines.withColumn("description", _description_bytes())
     counted = as_bytes.groupBy(*keys).agg(F.count("*").alias("copies"), *more)
     return counted.withColumn("description", F.col("description").cast("string"))
 
 
+def _description_bytes() -> Column:
+    return F.col("description").cast("binary")
+
+
 def _with_units(raw: DataFrame) -> DataFrame:
     return raw.withColumn("units", once(parse_decimal(F.col("quantity"), _QUANTITY_TYPE)))
 
