@@ -86,10 +86,7 @@ def distinct_sales(
     raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, by_order: bool = False
 ) -> DataFrame:
     """Each product sale once, priced. With ``by_order``, the lines of an order stay together."""
-    sales = partial(product_sales, rules=rules)
-    parts = _dealt(raw, sales, by_order) if by_order else [sales(raw)]
-    counted = reduce(DataFrame.union, (_count_copies(part, LINE_FIELDS) for part in parts))
-    return priced(counted.drop("copies"))
+    return reduce(DataFrame.union, _distinct_parts(raw, rules, by_order))
 
 
 def priced(sales: DataFrame) -> DataFrame:
@@ -124,7 +121,7 @@ def stored_form(
 ) -> DataFrame:
     """Each product sale once, with its status.
 
-    ``by_order`` costs a first look at ``raw``. In return the lines take much less space, in the
+    ``by_order`` costs a sample of ``raw``. In return the lines take much less space, in the
     shuffle and as a table, and a task that reads them back can sum whole orders by itself.
     """
     return with_status(distinct_sales(raw, rules, by_order), rules)
@@ -144,12 +141,12 @@ def rejected_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
 
 def repeated_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The sales that were exported more than once, and the revenue that their copies would add."""
-    counted = _count_copies(
-        product_sales(raw, rules),
-        LINE_FIELDS,
+    days = (
         F.min("export_day").alias("first_export_day"),
         F.max("export_day").alias("last_export_day"),
     )
+    parts = _dealt(raw, partial(product_sales, rules=rules))
+    counted = reduce(DataFrame.union, (_count_copies(part, LINE_FIELDS, *days) for part in parts))
     surplus = F.expr("(copies - 1) * (quantity * price)").cast("double")
     return counted.where(F.col("copies") > 1).withColumn("surplus_value", surplus)
 
@@ -187,6 +184,13 @@ def tasks_for(row_count: int) -> int:
     return math.ceil(row_count / LINES_PER_TASK)
 
 
+def _distinct_parts(
+    raw: DataFrame, rules: CleaningRules, by_order: bool = False
+) -> list[DataFrame]:
+    parts = _dealt(raw, partial(product_sales, rules=rules), by_order)
+    return [priced(_count_copies(part, LINE_FIELDS).drop("copies")) for part in parts]
+
+
 def _dealt(
     raw: DataFrame, prepare: Callable[[DataFrame], DataFrame], by_order: bool = False
 ) -> list[DataFrame]:

@@ -6,14 +6,19 @@ from patronage import cli
 from patronage.operators import cleaning
 from patronage.sources.tables import INVOICE_LINES
 from tests.samples import line
-from tests.support import assert_same_rows, read_table, stated
+from tests.support import assert_same_rows, frame, read_table, stated
 from tests.test_splits import task_loads
 
 COPY_DROPPING_JOBS = [
     "cleaning_funnel",
+    "top_countries",
+    "repeated_lines",
+    "clean_transactions",
 ]
 STATED_JOBS = [
     "cleaning_funnel",
+    "top_countries",
+    "repeated_lines",
 ]
 
 LINES_PER_TASK = 400
@@ -68,3 +73,20 @@ def test_a_task_is_sent_a_bounded_share_of_the_lines(spark, history_dir, monkeyp
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_lines_that_are_dealt_out_give_the_stated_result(spark, lopsided_dir, job):
     assert_same_rows(cli.JOBS[job](spark, lopsided_dir), stated(job, lopsided_dir))
+
+
+def test_neither_a_huge_order_nor_a_much_repeated_line_overloads_a_task(spark, monkeypatch):
+    count_copies, arriving = cleaning._count_copies, []
+
+    def watched(lines, *arguments):
+        arriving.extend(task_loads(lines))
+        return count_copies(lines, *arguments)
+
+    monkeypatch.setattr(cleaning, "_count_copies", watched)
+    raw = frame(spark, INVOICE_LINES, HISTORY + HUGE_ORDER).repartition(13)
+
+    held = task_loads(cleaning.clean_lines(raw))
+
+    assert sum(arriving) == len(HISTORY) + len(HUGE_ORDER)
+    assert sum(held) == len(HISTORY) + 1501
+    assert max(arriving + held) < LINES_PER_TASK
