@@ -14,11 +14,13 @@ COPY_DROPPING_JOBS = [
     "top_countries",
     "repeated_lines",
     "clean_transactions",
+    "top_products",
 ]
 STATED_JOBS = [
     "cleaning_funnel",
     "top_countries",
     "repeated_lines",
+    "top_products",
 ]
 
 LINES_PER_TASK = 400
