@@ -15,12 +15,14 @@ COPY_DROPPING_JOBS = [
     "repeated_lines",
     "clean_transactions",
     "top_products",
+    "monthly_revenue",
 ]
 STATED_JOBS = [
     "cleaning_funnel",
     "top_countries",
     "repeated_lines",
     "top_products",
+    "monthly_revenue",
 ]
 
 LINES_PER_TASK = 400
