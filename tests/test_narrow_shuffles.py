@@ -16,6 +16,7 @@ COPY_DROPPING_JOBS = [
     "clean_transactions",
     "top_products",
     "monthly_revenue",
+    "basic_facts",
 ]
 STATED_JOBS = [
     "cleaning_funnel",
@@ -23,6 +24,7 @@ STATED_JOBS = [
     "repeated_lines",
     "top_products",
     "monthly_revenue",
+    "basic_facts",
 ]
 
 LINES_PER_TASK = 400
