@@ -33,7 +33,7 @@ class SplitHistory(NamedTuple):
 
     def profiles(self) -> DataFrame:
         """The customers as they stood at the cut-off, even if nobody bought on that day."""
-        return customer_profiles(self.earlier, as_of=self.cut_off)
+        return customer_profiles(self.earlier, as_of=self.cut_off, row_count=self.earlier.count())
 
 
 def split_history(lines: DataFrame, days: int = FORECAST_DAYS) -> SplitHistory:
@@ -80,10 +80,11 @@ def segment_moves(history: SplitHistory, centers: Sequence[Center]) -> DataFrame
 
     A cluster has the same name on both dates: the one that its present members earn it.
     """
+    lines = history.earlier.union(history.later)
     profiles = concurrently(
         history.earlier.sparkSession,
         history.profiles,
-        lambda: customer_profiles(history.earlier.union(history.later)),
+        lambda: customer_profiles(lines, row_count=lines.count()),
     )
     then, now = (segments.with_nearest_center(customers, centers) for customers in profiles)
     names = dict.fromkeys((center.cluster_id for center in centers), segments.UNCLASSIFIED)

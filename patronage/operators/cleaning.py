@@ -68,7 +68,12 @@ def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
 
 def clean_orders(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The clean lines summed per order, which spares reading the same date on each of its lines."""
-    return dated(order_totals(distinct_sales(raw, rules)), rules)
+    ordinary, *huge = _distinct_parts(raw, rules)
+    # Summed apart from the huge ones, orders that were dealt out whole need no second shuffle.
+    totals = order_totals(ordinary)
+    if huge:
+        totals = totals.union(order_totals(reduce(DataFrame.union, huge)))
+    return dated(totals, rules)
 
 
 def order_times(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.times import MICROS_PER_DAY, utc_date, whole_days_between
 from patronage.models.churn import LABEL
-from patronage.runtime import materialize
+from patronage.operators.cleaning import tasks_for
+from patronage.runtime import materialize, shuffle_tasks
 
 # A customer has churned after more than this many whole days without a purchase.
 CHURN_DAYS = 90
@@ -47,7 +48,10 @@ def churn_rate(customers: DataFrame) -> DataFrame:
 
 
 def customer_profiles(
-    lines: DataFrame, churn_days: int = CHURN_DAYS, as_of: datetime | None = None
+    lines: DataFrame,
+    churn_days: int = CHURN_DAYS,
+    as_of: datetime | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """All that the models know of a customer, from a single pass over the lines.
 
@@ -56,8 +60,11 @@ def customer_profiles(
     to the last (``repeat_recency``) and to the end of the history (``age_days``), and the mean
     spend on those later days (``mean_value``). The history ends at ``as_of``, by default with its
     latest line. The result is stored, so it is cheap to read again.
+
+    Given a ``row_count`` that the lines do not exceed, they are grouped in as many tasks as that
+    takes, even if the session's shuffle has fewer.
     """
-    totals = materialize(_totals(lines))
+    totals = materialize(_totals(lines, tasks_for(row_count)))
     latest = F.lit(as_of) if as_of else _latest_purchase(totals)
     later_spend = (F.col("spend") - F.col("first_spend")).cast("double")
     summary = {
@@ -75,13 +82,20 @@ def with_recency(customers: DataFrame, churn_days: int = CHURN_DAYS) -> DataFram
     return customers.withColumns(_recency(_latest_purchase(customers), churn_days))
 
 
-def _totals(lines: DataFrame) -> DataFrame:
+def _totals(lines: DataFrame, tasks: int) -> DataFrame:
     """An invoice may span days and a day hold several invoices, so the two are grouped apart."""
-    by_invoice, by_day = ["customer_id", "invoice"], ["customer_id", "day"]
-    groups = (
-        lines.withColumn("day", utc_date("invoice_date"))
-        .groupingSets([by_invoice, by_day], "customer_id", "invoice", "day")
-        .agg(F.max("invoice_date").alias("time"), F.sum("total_price").alias("spend"))
+    keys, by_day = ["customer_id", "invoice", "day"], F.col("by_day")
+    twice = lines.withColumn("by_day", F.explode(F.lit([False, True]))).select(
+        "customer_id",
+        F.when(~by_day, F.col("invoice")).alias("invoice"),
+        F.when(by_day, utc_date("invoice_date")).alias("day"),
+        "invoice_date",
+        "total_price",
+    )
+    if tasks > shuffle_tasks(lines.sparkSession):
+        twice = twice.repartition(tasks, *keys)
+    groups = twice.groupBy(*keys).agg(
+        F.max("invoice_date").alias("time"), F.sum("total_price").alias("spend")
     )
     return groups.groupBy("customer_id").agg(
         F.max("time").alias("last_purchase_date"),

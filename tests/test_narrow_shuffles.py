@@ -1,12 +1,14 @@
 """A large history is grouped in as many tasks as it needs, however few the session would use."""
 
+import re
+
 import pytest
 
 from patronage import cli
-from patronage.operators import cleaning
+from patronage.operators import cleaning, customers
 from patronage.sources.tables import INVOICE_LINES
 from tests.samples import line
-from tests.support import assert_same_rows, frame, read_table, stated
+from tests.support import assert_same_rows, frame, read_table, records_of, stated
 from tests.test_splits import task_loads
 
 COPY_DROPPING_JOBS = [
@@ -18,6 +20,10 @@ COPY_DROPPING_JOBS = [
     "monthly_revenue",
     "basic_facts",
 ]
+BACKTESTS = ["action_backtest", "forecast_backtest"]
+PROFILING_JOBS = [
+    *BACKTESTS,
+]
 STATED_JOBS = [
     "cleaning_funnel",
     "top_countries",
@@ -30,12 +36,12 @@ STATED_JOBS = [
 LINES_PER_TASK = 400
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
-# Made up: a thousand orders of two lines each. One account has placed half of them.
+# Made up: a thousand orders of two lines each, half of them by one account, and a much later line.
 HISTORY = [
     line(customer_id=order * (order % 2), invoice=str(order), stock_code=code)
     for order in range(1000)
     for code in "AB"
-]
+] + [line(invoice_date="12/1/24 9:05")]
 # Made up: one order of many lines, one of which was exported again and again.
 HUGE_ORDER = [line(invoice=None, stock_code=str(min(number, 1500))) for number in range(3000)]
 
@@ -59,7 +65,7 @@ def narrow_shuffle(spark, monkeypatch):
     spark.conf.set(SHUFFLE_SETTING, earlier)
 
 
-@pytest.mark.parametrize("job", COPY_DROPPING_JOBS)
+@pytest.mark.parametrize("job", COPY_DROPPING_JOBS + PROFILING_JOBS)
 def test_a_task_is_sent_a_bounded_share_of_the_lines(spark, history_dir, monkeypatch, job):
     count_copies, loads = cleaning._count_copies, []
 
@@ -96,3 +102,34 @@ def test_neither_a_huge_order_nor_a_much_repeated_line_overloads_a_task(spark, m
     assert sum(arriving) == len(HISTORY) + len(HUGE_ORDER)
     assert sum(held) == len(HISTORY) + 1501
     assert max(arriving + held) < LINES_PER_TASK
+
+
+@pytest.mark.parametrize("job", PROFILING_JOBS)
+def test_only_totals_per_customer_take_the_sessions_shuffle(
+    spark, history_dir, monkeypatch, capsys, job
+):
+    def stop_at_the_totals(totals):
+        totals.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(customers, "materialize", stop_at_the_totals)
+    with pytest.raises(InterruptedError):
+        cli.JOBS[job](spark, history_dir)
+
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", capsys.readouterr().out)
+    (last_keys, _), *earlier = shuffles
+    assert re.fullmatch(r"customer_id#\d+L", last_keys)
+    # A backtest has stored its orders by now; the others shuffle lines and orders once each.
+    assert len(earlier) == (1 if job in BACKTESTS else 2)
+    assert all(int(tasks) >= 1000 / LINES_PER_TASK for _, tasks in earlier)
+
+
+def test_profiles_do_not_depend_on_how_the_lines_are_dealt_out(spark, lopsided_dir, monkeypatch):
+    raw = INVOICE_LINES.read(spark, lopsided_dir)
+    dealt = customers.customer_profiles(cleaning.clean_orders(raw), row_count=raw.count())
+    orders = cleaning.clean_orders(raw)
+
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", raw.count())
+
+    assert_same_rows(orders, records_of(cleaning.clean_orders(raw)))
+    assert_same_rows(dealt, records_of(customers.customer_profiles(cleaning.clean_lines(raw))))
