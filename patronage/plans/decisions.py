@@ -38,7 +38,8 @@ def build_decision_matrix(
         sales = stored_form(ingest.read_transactions(spark, data_dir, folder.root, from_csv), rules)
     else:
         sales = inputs.sales(spark, data_dir, rules)
-    profiles = customer_profiles(order_totals(ingest.store_lines(sales, folder)))
+    lines = ingest.store_lines(sales, folder)
+    profiles = customer_profiles(order_totals(lines), row_count=lines.count())
     fits = fit_models(profiles)
     dealt = deal(with_lifetime_value(profiles, fits.models))
     models, yardsticks, folds = concurrently(
@@ -74,22 +75,28 @@ def rescore_decision_matrix(
     The lines come from ``data_dir``, and the models from ``model_dir`` if they lie elsewhere.
     """
     models = model_store.stored_models(spark, model_dir or data_dir)
-    return publish_matrix(inputs.orders(spark, data_dir), models, OutputFolder(spark, output_dir))
+    orders, count = inputs.orders(spark, data_dir), inputs.line_count(spark, data_dir)
+    return publish_matrix(orders, models, OutputFolder(spark, output_dir), count)
 
 
-def publish_matrix(orders: DataFrame, models: ScoringModels, folder: OutputFolder) -> DataFrame:
+def publish_matrix(
+    orders: DataFrame, models: ScoringModels, folder: OutputFolder, row_count: int = 0
+) -> DataFrame:
     """Put the matrix of a history into service, as a new version of ``folder``."""
     version = folder.new_version()
-    matrix = write_matrix(orders, models, version)
+    matrix = write_matrix(orders, models, version, row_count)
     version.publish()
     return matrix
 
 
-def write_matrix(orders: DataFrame, models: ScoringModels, version: OutputFolder) -> DataFrame:
-    """Save the matrix of a history together with the models that it is made with."""
+def write_matrix(
+    orders: DataFrame, models: ScoringModels, version: OutputFolder, row_count: int = 0
+) -> DataFrame:
+    """Save the matrix of at most ``row_count`` orders, if known, and the models that made it."""
 
     def score() -> DataFrame:
-        valued = materialize(with_lifetime_value(customer_profiles(orders), models.lifetime))
+        profiles = customer_profiles(orders, row_count=row_count)
+        valued = materialize(with_lifetime_value(profiles, models.lifetime))
         yardsticks = decisions.find_yardsticks(valued, models.centers)
         matrix = decisions.decision_matrix(valued, yardsticks, models.trees)
         return model_store.save_matrix(version, matrix, yardsticks.ltv_median)

@@ -48,9 +48,15 @@ def order_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.order_times(INVOICE_LINES.read(spark, data_dir))
 
 
+def line_count(spark: SparkSession, data_dir: str) -> int:
+    """How many lines the folder holds, clean or not. Only the files' footers are read."""
+    return (stored_sales(spark, data_dir) or INVOICE_LINES.read(spark, data_dir)).count()
+
+
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer with everything that the invoice lines say."""
-    return customers.customer_profiles(orders(spark, data_dir))
+    count = line_count(spark, data_dir)
+    return customers.customer_profiles(orders(spark, data_dir), row_count=count)
 
 
 def valued_customers(spark: SparkSession, data_dir: str) -> DataFrame:

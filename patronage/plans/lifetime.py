@@ -39,13 +39,13 @@ def record_ltv_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = OutputFolder(spark, output_dir)
     store = open_store(folder, data_dir)
-    held = store.order_totals()
+    held, held_count = store.order_totals(), store.line_count()
     concurrently(
         spark,
-        lambda: _record_run(folder, held) if _runs(folder).isEmpty() else None,
+        lambda: _record_run(folder, held, held_count) if _runs(folder).isEmpty() else None,
         lambda: store.load_exports(data_dir),
     )
-    _record_run(folder, store.order_totals())
+    _record_run(folder, store.order_totals(), store.line_count())
     return _runs_with_parameters(folder)
 
 
@@ -125,8 +125,8 @@ def _forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime.with_expected_purchases(repeat_summary(spark, data_dir), model)
 
 
-def _record_run(folder: OutputFolder, orders: DataFrame) -> None:
-    profiles, run = customer_profiles(orders), Run.begin(folder)
+def _record_run(folder: OutputFolder, orders: DataFrame, row_count: int) -> None:
+    profiles, run = customer_profiles(orders, row_count=row_count), Run.begin(folder)
     purchase, spend = fits = lifetime.fit_models(profiles)
     model_store.save_fits(run.models, fits)
     settings = {"purchase_penalty": purchase.penalty, "spend_penalty": spend.penalty}

@@ -73,16 +73,18 @@ def refresh_actions_from_exports(
     models = model_store.stored_models(spark, model_dir or data_dir)
     store = open_store(folder, None if from_csv else data_dir, rules)
     served, held = next(folder.published(), None), store.order_totals()
+    held_count = store.line_count()
 
     def earlier_matrix() -> DataFrame:
         if served:
             return model_store.open_matrix(served).rows
-        return publish_matrix(held, models, folder)
+        return publish_matrix(held, models, folder, held_count)
 
     merge = partial(store.load_exports, data_dir, from_csv, rules)
     earlier, _ = concurrently(spark, earlier_matrix, merge)
     version = folder.new_version()
-    changes = action_changes(write_matrix(store.order_totals(), models, version), earlier)
+    matrix = write_matrix(store.order_totals(), models, version, store.line_count())
+    changes = action_changes(matrix, earlier)
     version.replace(CHANGED_ACTIONS, changes.where(F.col("action_change") != "same"))
     version.publish()
     return changes
@@ -117,6 +119,10 @@ class SalesStore:
         """One of the tables as the finished loads left it."""
         return table.read(self.folder, before=self.next_load)
 
+    def line_count(self) -> int:
+        """How many lines are held now, the quarantined ones included."""
+        return self.read(MERGED_LINES).count()
+
     def order_totals(self) -> DataFrame:
         """The clean lines that are held now, summed per order."""
         return cleaning.order_totals(cleaning.without_quarantined(self.read(MERGED_LINES)))

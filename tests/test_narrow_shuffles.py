@@ -23,6 +23,8 @@ COPY_DROPPING_JOBS = [
 BACKTESTS = ["action_backtest", "forecast_backtest"]
 PROFILING_JOBS = [
     *BACKTESTS,
+    "action_counts",
+    "rescore_decision_matrix",
 ]
 STATED_JOBS = [
     "cleaning_funnel",
@@ -31,6 +33,7 @@ STATED_JOBS = [
     "top_products",
     "monthly_revenue",
     "basic_facts",
+    "action_counts",
 ]
 
 LINES_PER_TASK = 400
