@@ -25,6 +25,7 @@ PROFILING_JOBS = [
     *BACKTESTS,
     "action_counts",
     "rescore_decision_matrix",
+    "action_matrix",
 ]
 STATED_JOBS = [
     "cleaning_funnel",
@@ -34,6 +35,7 @@ STATED_JOBS = [
     "monthly_revenue",
     "basic_facts",
     "action_counts",
+    "action_matrix",
 ]
 
 LINES_PER_TASK = 400
