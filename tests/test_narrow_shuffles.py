@@ -27,6 +27,7 @@ PROFILING_JOBS = [
     "rescore_decision_matrix",
     "action_matrix",
     "action_matrix_approx",
+    "assign_centers",
 ]
 STATED_JOBS = [
     "cleaning_funnel",
@@ -37,6 +38,7 @@ STATED_JOBS = [
     "basic_facts",
     "action_counts",
     "action_matrix",
+    "assign_centers",
 ]
 
 LINES_PER_TASK = 400
