@@ -28,6 +28,7 @@ PROFILING_JOBS = [
     "action_matrix",
     "action_matrix_approx",
     "assign_centers",
+    "bgnbd_loglik",
 ]
 STATED_JOBS = [
     "cleaning_funnel",
@@ -39,6 +40,7 @@ STATED_JOBS = [
     "action_counts",
     "action_matrix",
     "assign_centers",
+    "bgnbd_loglik",
 ]
 
 LINES_PER_TASK = 400
