@@ -30,6 +30,7 @@ PROFILING_JOBS = [
     "assign_centers",
     "bgnbd_loglik",
     "build_lifetime_value",
+    "churn_features",
 ]
 STATED_JOBS = [
     "cleaning_funnel",
@@ -42,6 +43,7 @@ STATED_JOBS = [
     "action_matrix",
     "assign_centers",
     "bgnbd_loglik",
+    "churn_features",
 ]
 
 LINES_PER_TASK = 400
