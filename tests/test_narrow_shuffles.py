@@ -6,7 +6,7 @@ import pytest
 
 from patronage import cli
 from patronage.operators import cleaning, customers
-from patronage.sources.tables import INVOICE_LINES
+from patronage.sources.tables import INVOICE_LINES, LOOKUP_REQUESTS, SCORE_REQUESTS
 from tests.samples import line
 from tests.support import assert_same_rows, frame, read_table, records_of, stated
 from tests.test_splits import task_loads
@@ -33,6 +33,7 @@ PROFILING_JOBS = [
     "churn_features",
     "classification_report",
     "compare_churn_models",
+    "customer_lifetime_value",
 ]
 STATED_JOBS = [
     "cleaning_funnel",
@@ -47,6 +48,7 @@ STATED_JOBS = [
     "bgnbd_loglik",
     "churn_features",
     "classification_report",
+    "customer_lifetime_value",
 ]
 
 LINES_PER_TASK = 400
@@ -69,7 +71,8 @@ def history_dir(make_data_dir):
 
 @pytest.fixture(scope="module")
 def lopsided_dir(make_data_dir, odd_dir):
-    return make_data_dir({INVOICE_LINES: read_table(odd_dir, INVOICE_LINES) + HUGE_ORDER})
+    lines = read_table(odd_dir, INVOICE_LINES) + HUGE_ORDER
+    return make_data_dir({INVOICE_LINES: lines, SCORE_REQUESTS: [], LOOKUP_REQUESTS: []})
 
 
 @pytest.fixture(autouse=True)
