@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.parsing import DEFAULT_DATE_FORMAT, once, parse_decimal, parse_invoice_time
-from patronage.runtime import shuffle_tasks
 from patronage.sources.tables import LINE_FIELDS
 
 # Stock codes of postage, fees, discounts, samples and manual entries.
@@ -201,13 +200,16 @@ def _dealt(
 ) -> list[DataFrame]:
     """All lines that ``prepare`` makes of ``raw``, in parts that keep copies together.
 
-    If the session's shuffle has tasks enough, the lines are left to it, unless ``by_order`` is set.
-    Otherwise they are dealt out by order, to as many tasks as they need. Orders that would overload
-    a task form a second part, dealt out line by line. Lines whose copies alone would do so form a
-    third, which is left to be merged before its shuffle. The sample decides only a line's way.
+    Lines that one task can hold are left as they are, unless ``by_order`` is set. Otherwise they
+    are dealt out by order, to as many tasks as they need. Orders that would overload a task form a
+    second part, dealt out line by line. Lines whose copies alone would do so form a third, which is
+    left to be merged before its shuffle. The sample decides only a line's way.
+
+    The session's shuffle gives no such bound, however wide it is: ahead of it a task would hold all
+    that it reads, which is a whole row group or more, and behind it Spark merges partitions.
     """
     spark, count, lines = raw.sparkSession, raw.count(), prepare(raw)
-    if not by_order and tasks_for(count) <= shuffle_tasks(spark):
+    if not by_order and count <= LINES_PER_TASK:
         return [lines]
     cores = spark.sparkContext.defaultParallelism
     tasks = max(tasks_for(count), min(cores, 1 + count * cores // LINES_PER_TASK))

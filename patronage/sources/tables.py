@@ -51,7 +51,7 @@ class Table(NamedTuple):
         return self.read(spark, data_dir).dropDuplicates([self.delivery_id])
 
 
-# A task that drops copies holds all its lines in memory, at some twenty times their stored size.
+# A task that groups lines as it reads them holds them at up to twenty times their stored size.
 INVOICE_LINES = Table(
     "invoice_lines",
     "invoice string, stock_code string, description string, quantity string, invoice_date string,"
