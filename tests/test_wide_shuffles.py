@@ -13,6 +13,7 @@ from tests.test_splits import task_loads
 
 REPORTS = [
     "top_products",
+    "monthly_revenue",
 ]
 
 
