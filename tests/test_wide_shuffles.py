@@ -14,6 +14,7 @@ from tests.test_splits import task_loads
 REPORTS = [
     "top_products",
     "monthly_revenue",
+    "basic_facts",
 ]
 
 
