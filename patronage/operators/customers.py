@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patronage.functions.times import MICROS_PER_DAY, utc_date, whole_days_between
 from patronage.models.churn import LABEL
 from patronage.operators.cleaning import tasks_for
-from patronage.runtime import materialize, shuffle_tasks
+from patronage.runtime import materialize
 
 # A customer has churned after more than this many whole days without a purchase.
 CHURN_DAYS = 90
@@ -62,7 +62,7 @@ def customer_profiles(
     latest line. The result is stored, so it is cheap to read again.
 
     Given a ``row_count`` that the lines do not exceed, they are grouped in as many tasks as that
-    takes, even if the session's shuffle has fewer.
+    takes. The session's shuffle may have fewer, or be merged into fewer.
     """
     totals = materialize(_totals(lines, tasks_for(row_count)))
     latest = F.lit(as_of) if as_of else _latest_purchase(totals)
@@ -92,8 +92,9 @@ def _totals(lines: DataFrame, tasks: int) -> DataFrame:
         "invoice_date",
         "total_price",
     )
-    if tasks > shuffle_tasks(lines.sparkSession):
-        twice = twice.repartition(tasks, *keys)
+    if tasks > 1:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        twice = twice.repartition(max(tasks, cores), *keys)
     groups = twice.groupBy(*keys).agg(
         F.max("invoice_date").alias("time"), F.sum("total_price").alias("spend")
     )

@@ -3,10 +3,12 @@
 Spark reads a Parquet row group in one task, and merges shuffle partitions that take few bytes.
 """
 
+import re
+
 import pytest
 
 from patronage import cli
-from patronage.operators import cleaning
+from patronage.operators import cleaning, customers
 from patronage.sources.tables import INVOICE_LINES
 from tests.test_narrow_shuffles import HISTORY, LINES_PER_TASK, SHUFFLE_SETTING
 from tests.test_splits import task_loads
@@ -16,6 +18,9 @@ REPORTS = [
     "monthly_revenue",
     "basic_facts",
 ]
+PROFILING_JOBS = [
+    "action_matrix",
+]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +40,7 @@ def wide_shuffle(spark, monkeypatch):
     spark.conf.set(SHUFFLE_SETTING, earlier)
 
 
-@pytest.mark.parametrize("job", REPORTS)
+@pytest.mark.parametrize("job", REPORTS + PROFILING_JOBS)
 def test_no_task_holds_a_large_row_group_to_drop_its_copies(spark, history_dir, monkeypatch, job):
     count_copies, arriving, held = cleaning._count_copies, [], []
 
@@ -50,3 +55,22 @@ def test_no_task_holds_a_large_row_group_to_drop_its_copies(spark, history_dir,
 
     assert sum(arriving) == sum(held) == len(HISTORY)
     assert max(arriving + held) < 1.5 * LINES_PER_TASK
+
+
+@pytest.mark.parametrize("job", PROFILING_JOBS)
+def test_the_tasks_that_sum_invoices_and_days_cannot_be_merged(
+    spark, history_dir, monkeypatch, capsys, job
+):
+    def stop_at_the_totals(totals):
+        totals.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(customers, "materialize", stop_at_the_totals)
+    with pytest.raises(InterruptedError):
+        cli.JOBS[job](spark, history_dir)
+
+    plan = capsys.readouterr().out
+    (last_keys, *_), *earlier = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), (\w+)", plan)
+    assert re.fullmatch(r"customer_id#\d+L", last_keys)
+    assert [origin for *_, origin in earlier] == ["REPARTITION_BY_NUM"] * 2
+    assert all(int(tasks) >= len(HISTORY) / LINES_PER_TASK for _, tasks, _ in earlier)
