@@ -21,6 +21,7 @@ REPORTS = [
 PROFILING_JOBS = [
     "action_matrix",
     "action_matrix_approx",
+    "assign_centers",
 ]
 
 
