@@ -22,6 +22,7 @@ PROFILING_JOBS = [
     "action_matrix",
     "action_matrix_approx",
     "assign_centers",
+    "bgnbd_loglik",
 ]
 
 
