@@ -24,6 +24,7 @@ PROFILING_JOBS = [
     "assign_centers",
     "bgnbd_loglik",
     "build_lifetime_value",
+    "churn_features",
 ]
 
 
